@@ -1,0 +1,13 @@
+"""Lists of pattern numbers as the sparse vectors that Spark ML trains on."""
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def with_features(rows: DataFrame, n_patterns: int) -> DataFrame:
+    """Add ``features``, with a 1 at index ``n - 1`` for each number ``n`` in ``patterns``."""
+    names = [str(number) for number in range(1, n_patterns + 1)]
+    vectoriser = CountVectorizerModel.from_vocabulary(names, "pattern_names", "features")
+    named = rows.withColumn("pattern_names", F.col("patterns").cast("array<string>"))
+    return vectoriser.transform(named).drop("pattern_names")

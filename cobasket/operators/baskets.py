@@ -1,0 +1,120 @@
+"""Baskets: the distinct items seen under each key."""
+
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cobasket.execution.joins import lookup
+from cobasket.execution.lineage import Saved, save
+from cobasket.execution.settings import LONG_BASKET_ROWS
+from cobasket.operators.support import MinSupport
+
+# Unique, and smaller for rarer items: the top byte holds the logarithm of the row count.
+_ITEM_CODE = "shiftleft(floor(2 * log2(n_rows)), 56) + monotonically_increasing_id()"
+
+
+class Baskets:
+    """Baskets held as ``(basket_id, item)`` rows, without nulls but possibly with repeats.
+
+    Rows rather than arrays, because a single key may own a large part of the table. The columns
+    named in ``by`` split the rows into groups that have their own baskets and are mined apart.
+    """
+
+    def __init__(self, rows: DataFrame, by: Sequence[str] = ()) -> None:
+        self.rows = rows
+        self.by = list(by)
+        self.key = [*by, "basket_id"]
+
+    @classmethod
+    def of(
+        cls, table: DataFrame, key: Column | str, item: Column | str, by: Sequence[str] = ()
+    ) -> "Baskets":
+        """The ``item`` values, as strings, under each ``key``. Rows with a null are ignored."""
+        rows = table.select(*by, key, item).toDF(*by, "basket_id", "item")
+        filled = " AND ".join(f"`{name}` IS NOT NULL" for name in rows.columns)
+        return cls(rows.where(filled).withColumn("item", F.col("item").cast("string")), by)
+
+    def transposed(self) -> "Baskets":
+        """The same rows with keys and items swapped."""
+        return Baskets.of(self.rows, "item", "basket_id", self.by)
+
+    def saved(self) -> "Baskets":
+        """The same baskets checkpointed. Mining reads its rows twice, so save costly ones."""
+        return Baskets(save(self.rows).frame, self.by)
+
+    def with_more_rows_than(self, n_rows: int) -> "Baskets":
+        """The baskets of keys with strictly more than ``n_rows`` rows, repeats included."""
+        counts = self.rows.groupBy(*self.key).count()
+        return self.restricted_to(counts.where(F.col("count") > n_rows).select(*self.key))
+
+    def restricted_to(self, keys: Saved | DataFrame) -> "Baskets":
+        """The baskets whose key is listed in ``keys``."""
+        return Baskets(lookup(self.rows, keys, self.key, "semi"), self.by)
+
+    def members(self) -> DataFrame:
+        """One row per basket and item, with the ``n_rows`` that it stands for."""
+        return self.rows.groupBy(*self.key, "item").agg(F.count("*").alias("n_rows"))
+
+    def sizes(self) -> DataFrame:
+        """One row per basket with its ``size`` in distinct items and its ``n_rows``."""
+        counts = [F.count("*").alias("size"), F.sum("n_rows").alias("n_rows")]
+        return self.members().groupBy(*self.key).agg(*counts)
+
+    def assembled(self) -> DataFrame:
+        """One row per basket with its sorted ``items``, their ``size`` and its ``n_rows``.
+
+        Meant for output. Repeats are merged across the cluster first, so the task that writes a
+        basket receives nothing but the items of that output row.
+        """
+        return self.members().groupBy(*self.key).agg(
+            F.sort_array(F.collect_list("item")).alias("items"),
+            F.count("*").alias("size"),
+            F.sum("n_rows").alias("n_rows"),
+        )
+
+    def item_supports(self) -> DataFrame:
+        """One row per item with its ``support``, the number of baskets that hold it."""
+        return self.members().groupBy(*self.by, "item").agg(F.count("*").alias("support"))
+
+    @property
+    def count(self) -> int:
+        """The number of baskets in all groups together."""
+        return self._census.metrics["n_baskets"]
+
+    def counts(self) -> DataFrame:
+        """One row per group with its ``n_baskets``."""
+        total = F.expr("coalesce(sum(n_baskets), 0) AS n_baskets")
+        return self._census.frame.groupBy(*self.by).agg(total)
+
+    def thresholds(self, support: MinSupport) -> DataFrame:
+        """One row per group with its ``n_baskets`` and the ``min_support`` that follows."""
+        return self.counts().withColumn("min_support", support.column("n_baskets"))
+
+    def item_codes(self) -> Saved:
+        """One row per group and item: its ``n_rows`` and a ``code`` that sorts rare items first."""
+        items = self._census.frame.where("item IS NOT NULL")
+        return self._census.reduced_to(items.select(*self.by, "item", "n_rows", "code"))
+
+    def long_keys(self) -> Saved | None:
+        """The keys with too many rows to gather in one array, or None if there are none."""
+        if not self._census.metrics["n_long"]:
+            return None
+        keys = self._census.frame.where("basket_id IS NOT NULL")
+        return self._census.reduced_to(keys.select(*self.key))
+
+    @cached_property
+    def _census(self) -> Saved:
+        """Rows per item, baskets per group and the long keys, all from one pass over the rows."""
+        limit = LONG_BASKET_ROWS.get(self.rows.sparkSession)
+        counts = self.rows.groupingSets([self.key, [*self.by, "item"]], *self.key, "item").count()
+        long_key = F.expr(f"if(count > {limit}, basket_id, NULL) AS basket_id")
+        summary = counts.groupBy(*self.by, "item", long_key).agg(
+            F.expr("count_if(item IS NULL) AS n_baskets"), F.expr("sum(count) AS n_rows")
+        )
+        return save(
+            summary.withColumn("code", F.expr(_ITEM_CODE)),
+            n_baskets="coalesce(sum(n_baskets), 0)",
+            n_long="count(basket_id)",
+        )

@@ -1,0 +1,131 @@
+"""Candidate itemsets, whether or not a basket holds them.
+
+The miner never lists these. They serve to size a run, and to know which sets to watch.
+"""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cobasket.execution.joins import lookup
+from cobasket.execution.lineage import Saved, save, tasks_for
+from cobasket.execution.ordering import numbered
+from cobasket.functions.itemsets import size_of
+from cobasket.operators.baskets import Baskets
+from cobasket.operators.coding import branches
+from cobasket.operators.containment import match_coded, number_sets
+from cobasket.operators.mining import encode_frequent
+from cobasket.operators.search import search
+from cobasket.operators.support import MinSupport
+
+
+def surviving_items(itemsets: DataFrame) -> DataFrame:
+    """Per ``size`` and ``item``: the ``n_itemsets`` that hold it, and their ``max_support``."""
+    return (
+        itemsets.selectExpr("size", "explode(itemset) AS item", "support")
+        .groupBy("size", "item")
+        .agg(F.count("*").alias("n_itemsets"), F.max("support").alias("max_support"))
+    )
+
+
+def combinations(rows: DataFrame, size: int, order: str = "item") -> DataFrame:
+    """Every choice of ``size`` rows; each column becomes an array, ascending by ``order``.
+
+    The rows are numbered, and each choice is extended by the numbers after its last one. That makes
+    only the rows of the result, spread over as many tasks as their known count calls for.
+    """
+    ranked = numbered(rows, [order], "rank")
+    chosen = ranked.frame.select("rank", *(F.array(name).alias(name) for name in rows.columns))
+    added = ranked.reduced_to(ranked.frame.select("rank", F.struct(*rows.columns).alias("added")))
+    for length in range(2, size + 1):
+        n_tasks = tasks_for(rows.sparkSession, math.comb(ranked.n_rows, length))
+        extended = (
+            chosen.where(f"rank < {ranked.n_rows}")
+            .repartition(n_tasks, order)
+            .withColumn("rank", F.expr(f"explode(sequence(rank + 1, {ranked.n_rows}))"))
+        )
+        chosen = lookup(extended, added, "rank").select(
+            "rank",
+            *(F.array_append(name, F.col("added")[name]).alias(name) for name in rows.columns),
+        )
+    return chosen.drop("rank")
+
+
+def triples_of_survivors(pairs: DataFrame) -> DataFrame:
+    """All triples of the items in frequent pairs, and whether ``all_pairs_frequent`` in each."""
+    frequent = save(pairs.select("item_a", "item_b"))
+    survivors = frequent.frame.selectExpr("explode(array(item_a, item_b)) AS item").distinct()
+    triples = combinations(survivors, 3).selectExpr(
+        "item[0] AS item_a", "item[1] AS item_b", "item[2] AS item_c", "true AS all_pairs_frequent"
+    )
+    for side in (["item_a", "item_b"], ["item_a", "item_c"], ["item_b", "item_c"]):
+        found = frequent.reduced_to(frequent.frame.toDF(*side).withColumn("found", F.lit(True)))
+        triples = (
+            lookup(triples, found, side, "left")
+            .withColumn("all_pairs_frequent", F.expr("all_pairs_frequent AND found IS NOT NULL"))
+            .select(*triples.columns)
+        )
+    return triples
+
+
+def negative_border(baskets: Baskets, support: MinSupport) -> DataFrame:
+    """The infrequent sets whose proper subsets are all frequent, with supports that may be 0."""
+    threshold = support.among(baskets.count)
+    coded = encode_frequent(baskets, support).saved()
+    frequent = save(search(coded))
+
+    items = baskets.item_supports().selectExpr("array(item) AS itemset", "support")
+    frequent_codes = frequent.frame.where("size(codes) = 1").selectExpr("codes[0] AS codes")
+    pair_counts = search(coded.at_support(1), min_size=2, max_size=2)
+    pairs = combinations(frequent_codes, 2, "codes").join(pair_counts, "codes", "left").fillna(0)
+    unmet = _larger_candidates(frequent).join(frequent.frame, "codes", "anti")
+    larger = match_coded(coded, number_sets(coded.decode(unmet))).counted("support")
+
+    def missing(sets: DataFrame) -> DataFrame:
+        return sets.where(F.col("support") < threshold)
+
+    border = missing(items).unionByName(coded.decode(missing(pairs)).drop("codes"))
+    return border.unionByName(larger).select("itemset", size_of("itemset").alias("size"), "support")
+
+
+def level_profile(baskets: Baskets, support: MinSupport) -> DataFrame:
+    """Per ``size``, up to the first with nothing frequent, what a level-wise search meets.
+
+    ``n_items`` survive from the size before, ``n_candidates`` sets have only frequent subsets,
+    and ``n_frequent`` of them prove frequent.
+    """
+    frequent = save(search(encode_frequent(baskets, support)))
+
+    def per_size(sets: DataFrame, aggregate: str) -> dict[int, int]:
+        return dict(sets.groupBy(F.size("codes")).agg(F.expr(aggregate)).collect())
+
+    n_frequent = per_size(frequent.frame, "count(*)")
+    members = frequent.frame.withColumn("code", F.explode("codes"))
+    n_survivors = {0: baskets.item_codes().frame.count()} | per_size(members, "count(DISTINCT code)")
+    n_candidates = {1: n_survivors[0], 2: math.comb(n_frequent.get(1, 0), 2)}
+    n_candidates |= per_size(_larger_candidates(frequent), "count(*)")
+    levels = [
+        (size, n_survivors[size - 1], n_candidates.get(size, 0), n_frequent.get(size, 0))
+        for size in range(1, len(n_frequent) + 2)
+    ]
+    schema = "size bigint, n_items bigint, n_candidates bigint, n_frequent bigint"
+    return baskets.rows.sparkSession.createDataFrame(levels, schema)
+
+
+def _larger_candidates(frequent: Saved) -> DataFrame:
+    """The sets of three or more ``codes`` whose subsets one smaller are all frequent."""
+    siblings = save(
+        frequent.frame.where("size(codes) > 1")
+        .groupBy(F.expr("slice(codes, 1, size(codes) - 1) AS prefix"))
+        .agg(F.expr("sort_array(collect_list(element_at(codes, -1))) AS codes")),
+        n_pairs="coalesce(sum(pow(size(codes), 2)) / 2, 0)",
+    )
+    unions = (
+        branches(siblings.spread_for(siblings.metrics["n_pairs"]))
+        .withColumn("second", F.explode("codes"))
+        .selectExpr("concat(prefix, array(first, second)) AS candidate", "explode(prefix) AS code")
+    )
+    subsets = unions.selectExpr("candidate", "array_remove(candidate, code) AS codes")
+    held = lookup(subsets, frequent, "codes", "semi").groupBy("candidate").count()
+    return held.where("count = size(candidate) - 2").selectExpr("candidate AS codes")

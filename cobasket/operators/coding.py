@@ -1,0 +1,117 @@
+"""Baskets cut down to the items that matter, with numbers in place of the items' text."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cobasket.execution.joins import lookup
+from cobasket.execution.lineage import Saved, save
+from cobasket.execution.settings import LONG_BASKET_ROWS
+from cobasket.operators.baskets import Baskets
+
+
+@dataclass(frozen=True)
+class CodedBaskets:
+    """The working form of baskets for mining and matching.
+
+    ``short`` has one row per ordinary basket, with its ``codes`` in ascending order. ``long`` has
+    one row per ``code`` of each long basket, or is None. Both carry the basket's ``key``, its
+    ``min_support`` and the ``measures`` that it adds to every itemset it contains.
+
+    A code belongs to one group, so work on codes needs no group columns.
+    """
+
+    vocabulary: Saved
+    short: DataFrame
+    long: Saved | None
+    key: list[str]
+    measures: list[str]
+
+    def saved(self) -> "CodedBaskets":
+        """The same baskets checkpointed, for callers that go through them more than once."""
+        return replace(self, short=save(self.short).frame)
+
+    def at_support(self, min_support: int) -> "CodedBaskets":
+        """The same baskets and vocabulary, to be searched at another threshold."""
+        threshold = F.lit(min_support).cast("long")
+        long = self.long and self.long.reduced_to(
+            self.long.frame.withColumn("min_support", threshold)
+        )
+        return replace(self, short=self.short.withColumn("min_support", threshold), long=long)
+
+    def decode(self, sets: DataFrame) -> DataFrame:
+        """Add the group and the ``itemset`` to rows with ``codes``.
+
+        Each further column of the vocabulary becomes a list of the items' values, in any order.
+        """
+        by = self.key[:-1]
+        names = self.vocabulary.reduced_to(self.vocabulary.frame.drop("min_support"))
+        facts = [name for name in names.frame.columns if name not in (*by, "item", "code")]
+        named = lookup(sets.selectExpr("*", "explode(codes) AS code"), names, "code")
+        return named.groupBy(*by, *sets.columns).agg(
+            F.expr("sort_array(collect_list(item)) AS itemset"),
+            *(F.collect_list(name).alias(name) for name in facts),
+        )
+
+    def decode_pairs(self, pairs: DataFrame) -> DataFrame:
+        """Replace two ``codes`` by the group, ``item_a`` and a later ``item_b``."""
+        by, names = self.key[:-1], self.vocabulary
+        firsts = names.frame.select(*by, "code", "item").toDF(*by, "first", "first_item")
+        seconds = names.frame.selectExpr("code AS second", "item AS second_item")
+        named = pairs.selectExpr("*", "codes[0] AS first", "codes[1] AS second")
+        named = lookup(named, names.reduced_to(firsts), "first")
+        return lookup(named, names.reduced_to(seconds), "second").select(
+            *by,
+            F.least("first_item", "second_item").alias("item_a"),
+            F.greatest("first_item", "second_item").alias("item_b"),
+            *pairs.drop("codes").columns,
+        )
+
+
+def encode(baskets: Baskets, vocabulary: DataFrame, weight: str | None = None) -> CodedBaskets:
+    """Keep the items in ``vocabulary`` (group, item, code, min_support) and pack the baskets.
+
+    Every basket has a ``support`` of 1. If ``weight`` names a column of the rows, its total over
+    the basket's kept rows is a second measure.
+    """
+    saved = save(vocabulary)
+    item_key = [*baskets.by, "item"]
+    codes = saved.reduced_to(saved.frame.select(*item_key, "code", "min_support"))
+    rows = lookup(baskets.rows, codes, item_key)
+    key = [*baskets.key, "min_support"]
+    weights = [weight] if weight else []
+    aggregates = [
+        F.expr("sort_array(collect_set(code)) AS codes"),
+        F.expr("1L AS support"),
+        *(F.sum(name).alias(name) for name in weights),
+    ]
+    measures = ["support", *weights]
+
+    long_keys = baskets.long_keys()
+    if long_keys is None or saved.n_rows <= LONG_BASKET_ROWS.get(rows.sparkSession):
+        return CodedBaskets(saved, rows.groupBy(*key).agg(*aggregates), None, baskets.key, measures)
+
+    flags = long_keys.reduced_to(long_keys.frame.withColumn("is_long", F.lit(True)))
+    long_code = F.expr("if(is_long, code, NULL) AS long_code")
+    packed = save(lookup(rows, flags, baskets.key, "left").groupBy(*key, long_code).agg(*aggregates))
+    short = packed.frame.where("long_code IS NULL").drop("long_code")
+    long = packed.frame.where("long_code IS NOT NULL").withColumnRenamed("long_code", "code")
+    if weight:
+        long = lookup(long.drop(weight), totals(long, baskets.key, weights), baskets.key)
+    return CodedBaskets(saved, short, save(long.drop("codes")), baskets.key, measures)
+
+
+def totals(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Add up the measures per key."""
+    return rows.groupBy(*key).agg(*(F.expr(f"sum(`{name}`) AS `{name}`") for name in measures))
+
+
+def branches(rows: DataFrame) -> DataFrame:
+    """One row per element of ``codes``: that element as ``first``, and the ``codes`` after it."""
+    return (
+        rows.selectExpr("*", "posexplode(codes) AS (place, first)")
+        .withColumn("codes", F.expr("slice(codes, place + 2, size(codes))"))
+        .drop("place")
+    )

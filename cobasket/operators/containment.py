@@ -1,0 +1,119 @@
+"""The set-containment join: which baskets hold every item of which itemsets.
+
+It is an equi-join on each set's rarest item, with the subset test as a further condition. A set
+meets only the baskets that hold that item, so a popular item costs nothing unless it stands alone.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cobasket.execution.joins import lookup
+from cobasket.execution.lineage import Saved, save
+from cobasket.execution.ordering import numbered
+from cobasket.functions.itemsets import is_subset, size_of
+from cobasket.operators.baskets import Baskets
+from cobasket.operators.coding import CodedBaskets, branches, encode
+from cobasket.operators.mining import encode_frequent
+from cobasket.operators.search import search
+from cobasket.operators.support import MinSupport
+
+
+@dataclass(frozen=True)
+class Matches:
+    """Itemsets, each with a unique ``set_no``, and their ``hits``: a set_no and a basket's key."""
+
+    sets: Saved
+    hits: DataFrame
+
+    def hits_with(self, *columns: str) -> DataFrame:
+        """The hits, with the named columns of their sets."""
+        wanted = self.sets.reduced_to(self.sets.frame.select("set_no", *columns))
+        return lookup(self.hits, wanted, "set_no")
+
+    def ranked(self, *order: Column | str) -> "Matches":
+        """The same matches, with the sets numbered from 1 in a further column ``rank``."""
+        return Matches(numbered(self.sets.frame, order, "rank"), self.hits)
+
+    def ranks_per_basket(self) -> DataFrame:
+        """Per basket with a hit, the sorted ranks of the ``patterns`` that it contains.
+
+        Such a list is bounded by the number of sets, not by the basket's rows.
+        """
+        ranks = F.sort_array(F.collect_list("rank")).alias("patterns")
+        return self.hits_with("rank").groupBy("basket_id").agg(ranks)
+
+    def counted(self, name: str) -> DataFrame:
+        """The sets, with their number of hits in the column ``name``."""
+        counts = self.hits.groupBy("set_no").agg(F.count("*").alias(name))
+        return self.sets.frame.join(counts, "set_no", "left").fillna({name: 0}).drop("set_no")
+
+
+def match(baskets: Baskets, itemsets: DataFrame) -> Matches:
+    """Match distinct rows that have a non-empty ``itemset`` with the baskets of their group."""
+    items = baskets.item_codes()
+    members = itemsets.selectExpr("*", "explode(itemset) AS item")
+    known = "if(count(code) = count(*), sort_array(collect_set(code)), NULL) AS codes"
+    sets = number_sets(
+        lookup(members, items.reduced_to(items.frame.drop("n_rows")), [*baskets.by, "item"], "left")
+        .groupBy(*itemsets.columns)
+        .agg(F.expr(known))
+    )
+    wanted = sets.reduced_to(sets.frame.selectExpr("explode(codes) AS code").distinct())
+    vocabulary = lookup(items.frame, wanted, "code", "semi").withColumn("min_support", F.lit(1))
+    return match_coded(encode(baskets, vocabulary), sets)
+
+
+def match_frequent(baskets: Baskets, support: MinSupport, min_size: int = 2) -> Matches:
+    """Mine the baskets and match them with the result, assembling them only once."""
+    coded = encode_frequent(baskets, support).saved()
+    sets = coded.decode(search(coded, min_size)).withColumn("size", size_of("itemset"))
+    return match_coded(coded, number_sets(sets))
+
+
+def count_support(baskets: Baskets, itemsets: DataFrame, name: str = "support") -> DataFrame:
+    """Add to each row the number of baskets, possibly 0, that contain its ``itemset``."""
+    return match(baskets, itemsets).counted(name)
+
+
+def number_sets(sets: DataFrame) -> Saved:
+    """Give each row a ``set_no``. The checkpoint keeps the numbers stable when tasks are rerun."""
+    return save(sets.withColumn("set_no", F.monotonically_increasing_id()))
+
+
+def match_coded(coded: CodedBaskets, sets: Saved) -> Matches:
+    """Match numbered sets of ascending ``codes``; null codes match nothing."""
+    anchored = sets.frame.where("codes IS NOT NULL").selectExpr(
+        "set_no", "codes[0] AS first", "slice(codes, 2, size(codes)) AS others"
+    )
+    hits = _short_hits(coded, sets.reduced_to(anchored))
+    if coded.long is not None:
+        hits = hits.unionByName(_long_hits(coded, anchored))
+    return Matches(sets.reduced_to(sets.frame.drop("codes")), hits)
+
+
+def _short_hits(coded: CodedBaskets, anchored: Saved) -> DataFrame:
+    tried = lookup(branches(coded.short.select(*coded.key, "codes")), anchored, "first")
+    # Looking for the second rarest item is far cheaper than the subset test, and mostly decides.
+    holds_others = (
+        F.when(F.size("others") == 0, True)
+        .when(F.expr("NOT array_contains(codes, others[0])"), False)
+        .when(F.size("others") == 1, True)
+        .otherwise(is_subset("others", "codes"))
+    )
+    return tried.where(holds_others).select("set_no", *coded.key)
+
+
+def _long_hits(coded: CodedBaskets, anchored: DataFrame) -> DataFrame:
+    members = coded.long.reduced_to(coded.long.frame.select(*coded.key, "code"))
+    anchors = members.reduced_to(members.frame.withColumnRenamed("code", "first"))
+    needed = lookup(anchored, anchors, "first").select(
+        "set_no",
+        *coded.key,
+        F.expr("size(others) + 1 AS n_needed"),
+        F.expr("explode(array_append(others, first)) AS code"),
+    )
+    held = lookup(needed, members, [*coded.key, "code"], "semi")
+    counts = held.groupBy("set_no", *coded.key, "n_needed").count()
+    return counts.where("count = n_needed").select("set_no", *coded.key)

@@ -1,0 +1,143 @@
+"""Keeping frequent itemsets exact as rows arrive, after Cheung, Han, Ng and Wong (1996).
+
+A *tally* has the exact ``support`` of every frequent ``itemset`` and of some that come close, per
+group. Its row for the empty itemset holds the number of baskets.
+
+A set outside the tally was below the old threshold. To reach the new one it must gain more than the
+difference between them, all within the baskets that the new rows touch. So only those baskets are
+mined, and the stored ones are read just for sets that the tally does not know yet.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cobasket.execution.joins import lookup, rows_of_keys
+from cobasket.execution.lineage import Saved, save
+from cobasket.functions.itemsets import size_of
+from cobasket.operators.baskets import Baskets
+from cobasket.operators.coding import totals
+from cobasket.operators.containment import count_support, match
+from cobasket.operators.mining import frequent_itemsets
+from cobasket.operators.support import MinSupport
+
+TALLY_SCHEMA = "itemset array<string>, support bigint"
+
+_EMPTY_SET = "cast(array() AS array<string>) AS itemset"
+
+
+class IncrementalMining:
+    """Builds, updates and reads the tally for one support rule, grouping and range of sizes."""
+
+    def __init__(
+        self,
+        support: MinSupport,
+        by: Sequence[str] = (),
+        min_size: int = 1,
+        max_size: int | None = None,
+    ) -> None:
+        self.support = support
+        self.by = list(by)
+        self._set_key = [*by, "itemset"]
+        self._sizes = {"min_size": min_size, "max_size": max_size}
+
+    def first_tally(self, baskets: Baskets) -> DataFrame:
+        """The tally of baskets that have no history."""
+        sets = frequent_itemsets(baskets, self.support, **self._sizes).drop("size")
+        return sets.unionByName(baskets.counts().selectExpr(*self.by, _EMPTY_SET, "n_baskets support"))
+
+    def updated(self, tally: DataFrame, stored: DataFrame, touched: DataFrame) -> DataFrame:
+        """The tally after a change, with each set's ``old_support`` beside the new one.
+
+        ``stored`` has the basket rows that the tally covers; ``touched`` is the result of
+        :func:`touched_baskets`.
+        """
+        plan = self._plan(tally, touched)
+        searched = touched.drop("is_new").unionByName(self._in_groups(stored, plan, "in_full"))
+        found = frequent_itemsets(Baskets(searched, self.by), plan.frame, **self._sizes)
+        unknown = save(found.drop("size").join(tally, self._set_key, "anti"))
+
+        old = tally
+        gains = plan.frame.selectExpr(*self.by, _EMPTY_SET, "n_added AS support")
+        gains = gains.unionByName(self._in_groups(unknown.frame, plan, "is_first"))
+        if plan.metrics["has_history"]:
+            if unknown.n_rows:
+                risers = self._in_groups(unknown.frame.drop("support"), plan, "has_history")
+                history = Baskets(self._in_groups(stored, plan, "has_history"), self.by)
+                old = save(tally.unionByName(count_support(history, risers))).frame
+            gains = gains.unionByName(self._gains(old, self._in_groups(touched, plan, "has_history")))
+        changes = old.selectExpr("*", "support AS old_support").unionByName(
+            gains.selectExpr("*", "0L AS old_support")
+        )
+        return totals(changes, self._set_key, ["old_support", "support"])
+
+    def with_thresholds(self, tally: Saved) -> DataFrame:
+        """Add each group's ``n_baskets`` and ``min_support``, which the next two methods need."""
+        sizes = tally.frame.where("size(itemset) = 0").selectExpr(*self.by, "support AS n_baskets")
+        if self.by:
+            sized = lookup(tally.frame, tally.reduced_to(sizes), self.by)
+        else:
+            sized = tally.frame.withColumn("n_baskets", F.lit(sizes.first()[0]).cast("long"))
+        return sized.withColumn("min_support", self.support.column("n_baskets"))
+
+    @staticmethod
+    def worth_keeping(tally: DataFrame) -> DataFrame:
+        """Forget the sets below half the threshold; they are counted afresh if they come back."""
+        return tally.where("size(itemset) = 0 OR 2 * support >= min_support")
+
+    @staticmethod
+    def frequent(tally: DataFrame) -> DataFrame:
+        """The frequent sets, with their ``size``."""
+        sets = tally.withColumn("size", size_of("itemset"))
+        return sets.where("size > 0 AND support >= min_support")
+
+    def _plan(self, tally: DataFrame, touched: DataFrame) -> Saved:
+        """Per touched group, the ``min_support`` to search at and whether to search it ``in_full``.
+
+        When few baskets are new the threshold hardly moves, and a search for every set that gains
+        so little would find far more than mining the whole group does.
+        """
+        stored = tally.where("size(itemset) = 0").selectExpr(*self.by, "support AS n_stored")
+        counts = (
+            touched.groupBy(*self.by, "basket_id")
+            .agg(F.expr("cast(every(is_new) AS long) AS n_added"), F.lit(1).alias("n_touched"))
+            .unionByName(stored, allowMissingColumns=True)
+        )
+        threshold = self.support.column(F.expr("n_stored + n_added"))
+        least_gain = threshold - self.support.column("n_stored") + 1
+        is_too_low = least_gain < self.support.column(F.expr("n_touched div 2"))
+        in_full = (F.col("n_stored") > 0) & is_too_low
+        plan = (
+            totals(counts, self.by, ["n_stored", "n_added", "n_touched"])
+            .fillna({"n_stored": 0, "n_added": 0, "n_touched": 0})
+            .where(F.lit(not self.by) | (F.col("n_touched") > 0))
+            .selectExpr("*", "n_stored = 0 AS is_first", "n_stored > 0 AS has_history")
+            .withColumn("in_full", in_full)
+            .withColumn("min_support", F.when(F.col("is_first") | in_full, threshold).otherwise(least_gain))
+        )
+        flags = ("is_first", "has_history", "in_full")
+        return save(plan, **{flag: f"count_if({flag})" for flag in flags})
+
+    def _in_groups(self, rows: DataFrame, plan: Saved, flag: str) -> DataFrame:
+        """The rows of the groups for which the plan has ``flag`` set."""
+        if not plan.metrics[flag]:
+            return rows.where("false")
+        if not self.by:
+            return rows
+        return lookup(rows, plan.reduced_to(plan.frame.where(flag).select(*self.by)), self.by, "semi")
+
+    def _gains(self, tally: DataFrame, touched: DataFrame) -> DataFrame:
+        """Each set's support in the touched baskets as they are, less that in them as they were."""
+        signed = touched.selectExpr("*", "explode(if(is_new, array(1), array(1, -1))) AS sign")
+        states = Baskets.of(signed, F.struct("basket_id", "sign"), "item", self.by)
+        matches = match(states, tally.where("size(itemset) > 0").select(*self._set_key))
+        gains = matches.hits.groupBy("set_no").agg(F.sum("basket_id.sign").alias("support"))
+        return lookup(gains, matches.sets, "set_no").drop("set_no")
+
+
+def touched_baskets(stored: DataFrame, arrived: Baskets) -> DataFrame:
+    """All items of the baskets that have new rows, one row each, and whether the item ``is_new``."""
+    earlier = rows_of_keys(stored, arrived.rows, arrived.key).withColumn("is_new", F.lit(False))
+    both = earlier.unionByName(arrived.rows.withColumn("is_new", F.lit(True)))
+    return save(both.groupBy(*arrived.key, "item").agg(F.every("is_new").alias("is_new"))).frame

@@ -1,0 +1,77 @@
+"""Frequent itemsets with exact supports."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cobasket.execution.joins import lookup
+from cobasket.functions.itemsets import size_of
+from cobasket.operators.baskets import Baskets
+from cobasket.operators.coding import CodedBaskets, encode
+from cobasket.operators.search import search
+from cobasket.operators.support import MinSupport
+
+
+def frequent_itemsets(
+    baskets: Baskets,
+    support: MinSupport | DataFrame,
+    *,
+    min_size: int = 1,
+    max_size: int | None = None,
+    items: DataFrame | None = None,
+    keep: Column | None = None,
+    weight: str | None = None,
+) -> DataFrame:
+    """One row per group and frequent set: ``itemset``, ``size`` and ``support``.
+
+    :param support: the rule applied to each group's baskets, or a table of the group columns and
+        each group's own ``min_support``.
+    :param min_size: leave smaller sets out of the result.
+    :param max_size: stop the search at this size; by default it runs until nothing is frequent.
+    :param items: mine only these items, one row for each ``item``. All baskets still count towards
+        a relative support. Every further column appears in the result as a list of the set's values.
+    :param keep: a further condition on the result's columns. It prunes the search, so whenever it
+        holds for a set it must hold for the set's subsets.
+    :param weight: a column of the baskets' rows. The result has a column of the same name, with the
+        total weight that the mined items have in the baskets that contain the set.
+    """
+    if min_size < 1 or (max_size is not None and max_size < min_size):
+        raise ValueError(f"no itemset has a size from {min_size} to {max_size}")
+    coded = encode_frequent(baskets, support, items, weight)
+    sets = coded.decode(search(coded, min_size, max_size, keep))
+    if keep is not None:
+        sets = sets.where(keep)
+    others = [name for name in sets.columns if name not in (*baskets.by, "itemset", "codes")]
+    return sets.select(*baskets.by, "itemset", size_of("itemset").alias("size"), *others)
+
+
+def frequent_items(baskets: Baskets, support: MinSupport) -> DataFrame:
+    """One row per frequent ``item`` of ungrouped baskets, with its ``support``."""
+    return baskets.item_supports().where(F.col("support") >= support.among(baskets.count))
+
+
+def frequent_pairs(
+    baskets: Baskets, support: MinSupport, items: DataFrame | None = None
+) -> DataFrame:
+    """One row per group and frequent pair: ``item_a``, a later ``item_b`` and their ``support``."""
+    coded = encode_frequent(baskets, support, items)
+    return coded.decode_pairs(search(coded, min_size=2, max_size=2))
+
+
+def encode_frequent(
+    baskets: Baskets,
+    support: MinSupport | DataFrame,
+    items: DataFrame | None = None,
+    weight: str | None = None,
+) -> CodedBaskets:
+    """Encode the baskets without the items that have too few rows to be frequent."""
+    vocabulary = baskets.item_codes().frame
+    is_rule = isinstance(support, MinSupport)
+    if baskets.by:
+        thresholds = baskets.thresholds(support) if is_rule else support
+        vocabulary = lookup(vocabulary, thresholds.select(*baskets.by, "min_support"), baskets.by)
+    else:
+        threshold = support.among(baskets.count) if is_rule else support.first().min_support
+        vocabulary = vocabulary.withColumn("min_support", F.lit(threshold).cast("long"))
+    if items is not None:
+        vocabulary = vocabulary.join(items, "item")
+    return encode(baskets, vocabulary.where("n_rows >= min_support").drop("n_rows"), weight)

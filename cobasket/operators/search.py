@@ -1,0 +1,143 @@
+"""The level-wise search for frequent itemsets (Agrawal and Srikant, 1994), on item codes.
+
+The search keeps *projections*: rows with a frequent ``prefix``, the ``codes`` that follow it in a
+basket and are each frequent together with it, and the number of baskets that look like that. At the
+start the prefix is empty and the codes are whole baskets. Each level
+
+1. counts the prefix with every two of the codes, and keeps the frequent combinations;
+2. moves one code into the prefix and drops the codes that are not frequent with the longer prefix;
+3. merges equal rows.
+
+So only combinations that occur are counted, and only if both their parents are frequent. Codes put
+rare items first, which leaves popular items with few codes after them and no hot prefix. Once the
+rows are short, all remaining levels are counted in one step.
+"""
+
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cobasket.execution.joins import lookup
+from cobasket.execution.lineage import Saved, save, save_as_table
+from cobasket.operators.coding import CodedBaskets, branches, totals
+from cobasket.operators.long_baskets import add_long_baskets, long_branches
+
+_NO_PREFIX = "cast(array() AS array<bigint>)"
+
+# The last step lists all subsets of every row. It is taken when no row is longer than this, and
+# the subsets are few, either outright or next to the pairs that one more level would count.
+_LAST_STEP_LENGTH = 18
+_LAST_STEP_SUBSETS = 500_000
+_LAST_STEP_SUBSETS_PER_PAIR = 2
+
+# How often a deep search writes a table in place of a checkpoint, to reset the size estimates.
+_LEVELS_PER_TABLE = 5
+
+
+def search(
+    coded: CodedBaskets, min_size: int = 1, max_size: int | None = None, keep: Column | None = None
+) -> DataFrame:
+    """The ``codes`` and measures of every frequent set within the size limits.
+
+    Sets that fail ``keep`` are not extended, but some of them may still be in the result.
+    """
+    measures = coded.measures
+    projections = _merged(coded.short.select("min_support", "codes", *measures), measures)
+    found = [_single_items(projections, coded)] if min_size == 1 else []
+    size = 1
+    while size != max_size:
+        size += 1
+        with_long = size == 2 and coded.long is not None
+        if not with_long and size != max_size and _is_last_step(projections):
+            most_codes = None if max_size is None else max_size - size + 2
+            found.append(_all_subsets(projections, measures, most_codes))
+            break
+        rows = branches(projections.spread_for(projections.metrics["n_pairs"]))
+        level = _next_level(rows, coded, with_long, keep)
+        found.append(level.frame)
+        if level.n_rows < 2 or size == max_size:
+            break
+        narrowed = _narrowed(_with_prefix(rows), level)
+        if with_long:
+            narrowed = narrowed.unionByName(_with_prefix(long_branches(level.frame, coded)))
+        store = save if size % _LEVELS_PER_TABLE else save_as_table
+        projections = _merged(_descended(narrowed), measures, store)
+    sets = reduce(DataFrame.unionByName, (part.select("codes", *measures) for part in found))
+    return sets.where(F.size("codes") >= min_size)
+
+
+def _merged(rows: DataFrame, measures: list[str], store: Callable[..., Saved] = save) -> Saved:
+    """Merge equal projections, and measure the work of either way to go on."""
+    return store(
+        totals(rows, [name for name in rows.columns if name not in measures], measures),
+        longest="coalesce(max(size(codes)), 0)",
+        n_pairs="coalesce(sum(pow(size(codes), 2)) / 2, 0)",
+        n_subsets="coalesce(sum(pow(2, size(codes))), 0)",
+    )
+
+
+def _with_prefix(rows: DataFrame) -> DataFrame:
+    """Give whole baskets their empty prefix, as a constant that the optimizer folds away."""
+    return rows if "prefix" in rows.columns else rows.withColumn("prefix", F.expr(_NO_PREFIX))
+
+
+def _is_last_step(projections: Saved) -> bool:
+    work = projections.metrics
+    affordable = max(_LAST_STEP_SUBSETS, _LAST_STEP_SUBSETS_PER_PAIR * work["n_pairs"])
+    return work["longest"] <= _LAST_STEP_LENGTH and work["n_subsets"] <= affordable
+
+
+def _single_items(baskets: Saved, coded: CodedBaskets) -> DataFrame:
+    columns = ["min_support", "code", *coded.measures]
+    members = baskets.frame.withColumn("code", F.explode("codes")).select(*columns)
+    if coded.long is not None:
+        members = members.unionByName(coded.long.frame.select(*columns))
+    counts = totals(members, ["min_support", "code"], coded.measures)
+    return counts.where("support >= min_support").withColumn("codes", F.array("code"))
+
+
+def _next_level(rows: DataFrame, coded: CodedBaskets, with_long: bool, keep: Column | None) -> Saved:
+    """The frequent sets made of a prefix, a ``first`` and a ``second`` code."""
+    occurrences = rows.withColumn("second", F.explode("codes")).drop("codes")
+    key = [name for name in occurrences.columns if name not in coded.measures]
+    counts = totals(occurrences, key, coded.measures)
+    if with_long:
+        counts = add_long_baskets(counts, coded)
+    level = _with_prefix(counts.where("support >= min_support")).withColumn(
+        "codes", F.expr("concat(prefix, array(first, second))")
+    )
+    if keep is not None:
+        level = coded.decode(level).where(keep)
+    return save(level.select("prefix", "first", "second", "codes", *coded.measures))
+
+
+def _narrowed(rows: DataFrame, level: Saved) -> DataFrame:
+    """Keep in each branch the codes that are frequent together with its prefix and first code."""
+    partners = (
+        level.frame.groupBy("prefix", "first")
+        .agg(F.collect_list("second").alias("partners"))
+        .where("size(partners) > 1")
+    )
+    matched = lookup(rows.where("size(codes) > 1"), level.reduced_to(partners), ["prefix", "first"])
+    return matched.withColumn("codes", F.array_intersect("codes", "partners")).drop("partners")
+
+
+def _descended(rows: DataFrame) -> DataFrame:
+    """Move the first code into the prefix. Rows with one code left have nothing more to give."""
+    longer = F.expr("concat(prefix, array(first))")
+    return rows.where("size(codes) > 1").withColumn("prefix", longer).drop("first")
+
+
+def _all_subsets(projections: Saved, measures: list[str], most_codes: int | None) -> DataFrame:
+    """The frequent sets made of a prefix and two or more codes, picked by the bits of a mask."""
+    picks = (
+        _with_prefix(projections.spread_for(projections.metrics["n_subsets"]))
+        .where("size(codes) > 1")
+        .withColumn("mask", F.expr("explode(sequence(3, shiftleft(1, size(codes)) - 1))"))
+        .where(f"bit_count(mask) BETWEEN 2 AND {most_codes or _LAST_STEP_LENGTH}")
+    )
+    picked = "concat(prefix, filter(codes, (code, place) -> getbit(mask, place) = 1))"
+    counts = totals(picks.withColumn("codes", F.expr(picked)), ["min_support", "codes"], measures)
+    return counts.where("support >= min_support")

@@ -1,0 +1,86 @@
+"""Two-pass mining over chunks of baskets (Savasere, Omiecinski and Navathe, 1995).
+
+A set that is frequent overall reaches a proportional share of the support in at least one chunk.
+The first pass collects such sets as candidates; the second counts them over all baskets.
+
+A chunk is a column, not a partition: every chunk is mined by the whole cluster, and the candidates
+do not depend on how the input files are laid out.
+"""
+
+from dataclasses import dataclass
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cobasket.operators.baskets import Baskets
+from cobasket.operators.containment import count_support
+from cobasket.operators.mining import frequent_itemsets
+from cobasket.operators.support import MinSupport
+
+
+@dataclass(frozen=True)
+class Chunking:
+    """Deal baskets into ``n_chunks`` by a hash of the key, or by the remainder of a numeric key.
+
+    Keep ``support / n_chunks`` at about 10 or more: in a chunk whose threshold falls to 1, every
+    subset of every basket is a candidate.
+    """
+
+    n_chunks: int = 1
+    hashed: bool = True
+
+    def __post_init__(self) -> None:
+        if self.n_chunks < 1:
+            raise ValueError(f"there must be at least one chunk, not {self.n_chunks}")
+
+    def chunk_of(self, key: str) -> Column:
+        """The chunk, from 0, of the basket with this key."""
+        number = F.xxhash64(key) if self.hashed else F.col(key)
+        return F.pmod(number, F.lit(self.n_chunks)).cast("long")
+
+
+class TwoPassMining:
+    """The steps of one run over ungrouped baskets."""
+
+    def __init__(self, baskets: Baskets, support: MinSupport, chunking: Chunking) -> None:
+        if baskets.by:
+            raise ValueError("grouped baskets cannot be split into chunks")
+        self.baskets = baskets
+        self.support = support
+        self.chunking = chunking
+        chunk = chunking.chunk_of("basket_id")
+        self.chunks = Baskets(baskets.rows.withColumn("chunk", chunk), ["chunk"])
+
+    def thresholds(self) -> DataFrame:
+        """Per ``chunk`` that has baskets: ``n_baskets`` and its ``threshold``."""
+        scaled = self.chunks.thresholds(self._local_support())
+        return scaled.withColumnRenamed("min_support", "threshold")
+
+    def local_itemsets(self) -> DataFrame:
+        """Per ``chunk``, the itemsets whose ``local_support`` reaches its threshold."""
+        local = frequent_itemsets(self.chunks, self._local_support())
+        return local.withColumnRenamed("support", "local_support")
+
+    def candidates(self) -> DataFrame:
+        """The first pass: each locally frequent set, and the ``n_chunks`` that it is frequent in."""
+        return self.local_itemsets().groupBy("itemset", "size").agg(F.count("*").alias("n_chunks"))
+
+    def verify(self, candidates: DataFrame) -> DataFrame:
+        """The second pass: add each candidate's ``support`` and whether it ``is_frequent``."""
+        return self._marked(count_support(self.baskets, candidates))
+
+    def verified_candidates(self) -> DataFrame:
+        """Both passes. With a single chunk the first already gives the true supports."""
+        if self.chunking.n_chunks > 1:
+            return self.verify(self.candidates())
+        frequent = frequent_itemsets(self.baskets, self.support)
+        return self._marked(frequent.selectExpr("itemset", "size", "1L AS n_chunks", "support"))
+
+    def _marked(self, counted: DataFrame) -> DataFrame:
+        threshold = self.support.among(self.baskets.count)
+        return counted.withColumn("is_frequent", F.col("support") >= threshold)
+
+    def _local_support(self) -> MinSupport:
+        n_baskets = self.chunks.count
+        return MinSupport(share=Fraction(self.support.among(n_baskets), max(n_baskets, 1)))
