@@ -22,9 +22,12 @@ def lookup(
     they need. Finding those keys takes one more pass over the key columns of ``rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    limit = BROADCAST_BYTES.get(rows.sparkSession)
     if isinstance(table, DataFrame):
         table = save(table)
-    if table.n_bytes <= BROADCAST_BYTES.get(rows.sparkSession):
+    elif table.is_reduced and table.n_bytes > limit:
+        table = save(table.frame)
+    if table.n_bytes <= limit:
         return rows.join(F.broadcast(table.frame), keys, how)
     return _salted_join(rows, table.frame, keys, how)
 

@@ -26,10 +26,11 @@ class Saved:
     n_bytes: int
     n_partitions: int
     metrics: Mapping[str, Any]
+    is_reduced: bool = False
 
     def reduced_to(self, frame: DataFrame) -> "Saved":
         """Wrap a filter, projection or aggregate of this frame; the sizes become upper bounds."""
-        return replace(self, frame=frame)
+        return replace(self, frame=frame, is_reduced=True)
 
     def spread_for(self, output_rows: float) -> DataFrame:
         """The frame, in enough partitions for a step that expands it into ``output_rows`` rows."""
@@ -64,6 +65,11 @@ def save(frame: DataFrame, **metrics: str) -> Saved:
     return _measured(frame, metrics, lambda observed: observed.checkpoint())
 
 
+def as_saved(table: Saved | DataFrame) -> Saved:
+    """Checkpoint a table unless that has been done."""
+    return table if isinstance(table, Saved) else save(table)
+
+
 def save_as_table(frame: DataFrame, **metrics: str) -> Saved:
     """Like :func:`save`, for loops that join each result with itself.
 

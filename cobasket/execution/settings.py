@@ -28,3 +28,6 @@ HOT_KEY_ROWS = Setting("spark.cobasket.hotKeyRows", 1_000_000)
 
 # Rows that one task should produce when it expands baskets into item combinations.
 ROWS_PER_TASK = Setting("spark.cobasket.rowsPerTask", 4_000_000)
+
+# An item with fewer rows than this is rare enough for all its partners to be sorted in one array.
+RARE_ITEM_ROWS = Setting("spark.cobasket.rareItemRows", 1024)

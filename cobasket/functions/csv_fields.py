@@ -1,28 +1,55 @@
-"""Strict splitting of one CSV line into fields.
+"""Strict reading of the fields in one CSV line.
 
 Spark's CSV reader repairs bad quoting silently and reads empty and missing fields alike, so it can
-neither set bad lines aside nor keep the empty string as a value.
+neither set bad lines aside nor keep the empty string as a value. Lines without any quote, which are
+nearly all, never reach a regular expression.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A field is quoted, with "" for a quote inside, or does not start with a quote. The quantifiers
 # are possessive, so that matching takes linear time and no stack however long the field is.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
-_NEXT_FIELD = rf"\G({_FIELD}),"
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+
+
+def is_well_quoted(line: Column) -> Column:
+    """Whether every quoted field is closed right before a comma or the end of the line."""
+    return ~line.contains('"') | line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
+def has_fields(line: Column, n: int) -> Column:
+    """Whether a well-quoted line has ``n`` or more fields, for ``n`` from 2."""
+    plain = F.octet_length(F.substring_index(line, ",", n - 1)) < F.octet_length(line)
+    return F.when(line.contains('"'), line.rlike(rf"\A(?:{_FIELD},){{{n - 1}}}")).otherwise(plain)
+
+
+def field(line: Column, index: int) -> Column:
+    """The value of the field at ``index``, from 0, in a well-quoted line that has it."""
+    plain = F.substring_index(F.substring_index(line, ",", index + 1), ",", -1)
+    written = F.regexp_extract(line, rf"\A(?:{_FIELD},){{{index}}}({_FIELD})", 1)
+    unquoted = F.regexp_replace(written, r'\A"|"("|\z)', "$1")
+    return F.when(~line.contains('"'), plain).when(written.startswith('"'), unquoted).otherwise(written)
+
+
+def has_values(line: Column, values: Sequence[str]) -> Column:
+    """Whether the line's fields are exactly ``values``, each of them quoted or not."""
+    spellings = [_spellings(value) for value in values]
+    pattern = ",".join(f"(?:{'|'.join(map(re.escape, ways))})" for ways in spellings)
+    plain = ",".join(ways[-1] for ways in spellings)
+    return F.when(line.contains('"'), line.rlike(rf"\A{pattern}\z")).otherwise(line == plain)
 
 
-def csv_fields(line: Column) -> Column:
-    """The values of the line's fields, or null if a quoted field is not closed where it ends."""
-    terminated = F.concat(line, F.lit(","))
-    is_whole = F.regexp_replace(terminated, _NEXT_FIELD, "") == ""
-    quoted_fields = F.regexp_extract_all(terminated, F.lit(_NEXT_FIELD))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        is_whole, F.transform(quoted_fields, _unquoted)
-    )
+def values_of(line: str) -> list[str]:
+    """The values of all fields of one well-quoted line, such as a header."""
+    written = re.findall(f"({_FIELD}),", f"{line},")
+    return [text[1:-1].replace('""', '"') if text.startswith('"') else text for text in written]
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _spellings(value: str) -> list[str]:
+    """The value quoted and, if it can do without quotes, plain."""
+    quoted = '"' + value.replace('"', '""') + '"'
+    return [quoted] if "," in value or value.startswith('"') else [quoted, value]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cobasket.operators.baskets import Baskets
 from cobasket.operators.coding import totals
-from cobasket.operators.long_baskets import add_long_baskets
+from cobasket.operators.long_baskets import LongBaskets
 from cobasket.operators.mining import encode_frequent, frequent_itemsets
 from cobasket.operators.support import MinSupport
 
@@ -55,8 +55,8 @@ def heavy_pairs(baskets: Baskets, share: Fraction, error: Fraction) -> DataFrame
         .mapInPandas(_lossy_counter(pair, error), f"{' long, '.join(pair)} long, support long")
     )
     counts = totals(survivors, pair, ["support"])
-    if coded.long is not None:
-        counts = add_long_baskets(counts, coded)
+    if coded.long:
+        counts = LongBaskets(coded).added_to(counts)
     heavy = counts.where("support >= min_support")
     return coded.decode_pairs(heavy.selectExpr("array(first, second) codes", "support est_support"))
 

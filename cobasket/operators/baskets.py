@@ -1,5 +1,6 @@
 """Baskets: the distinct items seen under each key."""
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -15,6 +16,11 @@ from cobasket.operators.support import MinSupport
 _ITEM_CODE = "shiftleft(floor(2 * log2(n_rows)), 56) + monotonically_increasing_id()"
 
 
+def lowest_code(n_rows: int) -> int:
+    """Every item with a smaller code than this has fewer than ``n_rows`` rows."""
+    return math.floor(2 * math.log2(n_rows)) << 56
+
+
 class Baskets:
     """Baskets held as ``(basket_id, item)`` rows, without nulls but possibly with repeats.
 
@@ -88,9 +94,10 @@ class Baskets:
         total = F.expr("coalesce(sum(n_baskets), 0) AS n_baskets")
         return self._census.frame.groupBy(*self.by).agg(total)
 
-    def thresholds(self, support: MinSupport) -> DataFrame:
+    def thresholds(self, support: MinSupport) -> Saved:
         """One row per group with its ``n_baskets`` and the ``min_support`` that follows."""
-        return self.counts().withColumn("min_support", support.column("n_baskets"))
+        scaled = self.counts().withColumn("min_support", support.column("n_baskets"))
+        return self._census.reduced_to(scaled)
 
     def item_codes(self) -> Saved:
         """One row per group and item: its ``n_rows`` and a ``code`` that sorts rare items first."""

@@ -79,28 +79,25 @@ def encode(baskets: Baskets, vocabulary: DataFrame, weight: str | None = None) -
     saved = save(vocabulary)
     item_key = [*baskets.by, "item"]
     codes = saved.reduced_to(saved.frame.select(*item_key, "code", "min_support"))
-    rows = lookup(baskets.rows, codes, item_key)
-    key = [*baskets.key, "min_support"]
-    weights = [weight] if weight else []
-    aggregates = [
-        F.expr("sort_array(collect_set(code)) AS codes"),
-        F.expr("1L AS support"),
-        *(F.sum(name).alias(name) for name in weights),
-    ]
-    measures = ["support", *weights]
+    key, weights = [*baskets.key, "min_support"], [weight] if weight else []
 
+    rows, long = baskets.rows, None
     long_keys = baskets.long_keys()
-    if long_keys is None or saved.n_rows <= LONG_BASKET_ROWS.get(rows.sparkSession):
-        return CodedBaskets(saved, rows.groupBy(*key).agg(*aggregates), None, baskets.key, measures)
-
-    flags = long_keys.reduced_to(long_keys.frame.withColumn("is_long", F.lit(True)))
-    long_code = F.expr("if(is_long, code, NULL) AS long_code")
-    packed = save(lookup(rows, flags, baskets.key, "left").groupBy(*key, long_code).agg(*aggregates))
-    short = packed.frame.where("long_code IS NULL").drop("long_code")
-    long = packed.frame.where("long_code IS NOT NULL").withColumnRenamed("long_code", "code")
-    if weight:
-        long = lookup(long.drop(weight), totals(long, baskets.key, weights), baskets.key)
-    return CodedBaskets(saved, short, save(long.drop("codes")), baskets.key, measures)
+    if long_keys and saved.n_rows > LONG_BASKET_ROWS.get(rows.sparkSession):
+        long_rows = lookup(lookup(rows, long_keys, baskets.key, "semi"), codes, item_key)
+        members = long_rows.selectExpr(*key, "code", "1L AS support").distinct()
+        long = save(lookup(members, totals(long_rows, key, weights), key) if weight else members)
+        rows = lookup(rows, long_keys, baskets.key, "anti")
+    short = (
+        lookup(rows, codes, item_key)
+        .groupBy(*key)
+        .agg(
+            F.expr("sort_array(collect_set(code)) AS codes"),
+            F.expr("1L AS support"),
+            *(F.sum(name).alias(name) for name in weights),
+        )
+    )
+    return CodedBaskets(saved, short, long, baskets.key, ["support", *weights])
 
 
 def totals(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -88,7 +88,7 @@ def match_coded(coded: CodedBaskets, sets: Saved) -> Matches:
         "set_no", "codes[0] AS first", "slice(codes, 2, size(codes)) AS others"
     )
     hits = _short_hits(coded, sets.reduced_to(anchored))
-    if coded.long is not None:
+    if coded.long:
         hits = hits.unionByName(_long_hits(coded, anchored))
     return Matches(sets.reduced_to(sets.frame.drop("codes")), hits)
 

@@ -18,7 +18,7 @@ from cobasket.execution.lineage import Saved, save
 from cobasket.functions.itemsets import size_of
 from cobasket.operators.baskets import Baskets
 from cobasket.operators.coding import totals
-from cobasket.operators.containment import count_support, match
+from cobasket.operators.containment import count_support
 from cobasket.operators.mining import frequent_itemsets
 from cobasket.operators.support import MinSupport
 
@@ -43,34 +43,32 @@ class IncrementalMining:
         self._sizes = {"min_size": min_size, "max_size": max_size}
 
     def first_tally(self, baskets: Baskets) -> DataFrame:
-        """The tally of baskets that have no history."""
+        """The tally of baskets that have no history, so that every ``old_support`` is 0."""
         sets = frequent_itemsets(baskets, self.support, **self._sizes).drop("size")
-        return sets.unionByName(baskets.counts().selectExpr(*self.by, _EMPTY_SET, "n_baskets support"))
+        sizes = baskets.counts().selectExpr(*self.by, _EMPTY_SET, "n_baskets AS support")
+        return sets.unionByName(sizes).selectExpr("*", "0L AS old_support")
 
-    def updated(self, tally: DataFrame, stored: DataFrame, touched: DataFrame) -> DataFrame:
-        """The tally after a change, with each set's ``old_support`` beside the new one.
+    def updated(self, tally: DataFrame, stored: DataFrame, arrived: Baskets) -> DataFrame:
+        """The tally once rows have ``arrived``, with each ``old_support`` beside the new one.
 
-        ``stored`` has the basket rows that the tally covers; ``touched`` is the result of
-        :func:`touched_baskets`.
+        ``stored`` has the basket rows that the given tally covers.
         """
+        touched = _touched_baskets(stored, arrived)
         plan = self._plan(tally, touched)
         searched = touched.drop("is_new").unionByName(self._in_groups(stored, plan, "in_full"))
-        found = frequent_itemsets(Baskets(searched, self.by), plan.frame, **self._sizes)
+        found = frequent_itemsets(Baskets(searched, self.by), plan, **self._sizes)
         unknown = save(found.drop("size").join(tally, self._set_key, "anti"))
 
-        old = tally
         gains = plan.frame.selectExpr(*self.by, _EMPTY_SET, "n_added AS support")
         gains = gains.unionByName(self._in_groups(unknown.frame, plan, "is_first"))
+        terms = tally.selectExpr("*", "support AS old_support")
+        terms = terms.unionByName(gains.selectExpr("*", "0L AS old_support"))
         if plan.metrics["has_history"]:
-            if unknown.n_rows:
-                risers = self._in_groups(unknown.frame.drop("support"), plan, "has_history")
-                history = Baskets(self._in_groups(stored, plan, "has_history"), self.by)
-                old = save(tally.unionByName(count_support(history, risers))).frame
-            gains = gains.unionByName(self._gains(old, self._in_groups(touched, plan, "has_history")))
-        changes = old.selectExpr("*", "support AS old_support").unionByName(
-            gains.selectExpr("*", "0L AS old_support")
-        )
-        return totals(changes, self._set_key, ["old_support", "support"])
+            tracked = self._in_groups(tally.where("size(itemset) > 0"), plan, "has_history")
+            risers = unknown.reduced_to(self._in_groups(unknown.frame, plan, "has_history"))
+            changed = self._in_groups(touched, plan, "has_history")
+            terms = terms.unionByName(self._counted_terms(tracked, risers, stored, changed))
+        return totals(terms, self._set_key, ["old_support", "support"])
 
     def with_thresholds(self, tally: Saved) -> DataFrame:
         """Add each group's ``n_baskets`` and ``min_support``, which the next two methods need."""
@@ -127,17 +125,33 @@ class IncrementalMining:
             return rows
         return lookup(rows, plan.reduced_to(plan.frame.where(flag).select(*self.by)), self.by, "semi")
 
-    def _gains(self, tally: DataFrame, touched: DataFrame) -> DataFrame:
-        """Each set's support in the touched baskets as they are, less that in them as they were."""
-        signed = touched.selectExpr("*", "explode(if(is_new, array(1), array(1, -1))) AS sign")
-        states = Baskets.of(signed, F.struct("basket_id", "sign"), "item", self.by)
-        matches = match(states, tally.where("size(itemset) > 0").select(*self._set_key))
-        gains = matches.hits.groupBy("set_no").agg(F.sum("basket_id.sign").alias("support"))
-        return lookup(gains, matches.sets, "set_no").drop("set_no")
+    def _counted_terms(
+        self, tracked: DataFrame, risers: Saved, stored: DataFrame, touched: DataFrame
+    ) -> DataFrame:
+        """What is left to count, in one join over three parts of the rows.
+
+        Every set gains its support in the touched baskets as they are *now*, less that in them as
+        they *were*. The risers, which the tally lacks, also need their *stored* support.
+        """
+        rising = risers.frame.select(*self._set_key)
+        their_items = rising.selectExpr(*self.by, "explode(itemset) AS item").distinct()
+        history = lookup(stored, risers.reduced_to(their_items), their_items.columns, "semi")
+        states = "explode(if(is_new, array('now'), array('now', 'were'))) AS part"
+        rows = touched.selectExpr(*stored.columns, states)
+        rows = rows.unionByName(history.selectExpr("*", "'stored' AS part"))
+
+        sets = tracked.select(*self._set_key).unionByName(rising)
+        sets = sets.selectExpr("*", "explode(array('now', 'were')) AS part")
+        sets = sets.unionByName(rising.selectExpr("*", "'stored' AS part"))
+        return count_support(Baskets(rows, [*self.by, "part"]), sets).selectExpr(
+            *self._set_key,
+            "if(part = 'were', -support, support) AS support",
+            "if(part = 'stored', support, 0) AS old_support",
+        )
 
 
-def touched_baskets(stored: DataFrame, arrived: Baskets) -> DataFrame:
-    """All items of the baskets that have new rows, one row each, and whether the item ``is_new``."""
-    earlier = rows_of_keys(stored, arrived.rows, arrived.key).withColumn("is_new", F.lit(False))
-    both = earlier.unionByName(arrived.rows.withColumn("is_new", F.lit(True)))
-    return save(both.groupBy(*arrived.key, "item").agg(F.every("is_new").alias("is_new"))).frame
+def _touched_baskets(stored: DataFrame, arrived: Baskets) -> DataFrame:
+    """All rows of the baskets that have new ones, and whether each row ``is_new``."""
+    earlier = save(rows_of_keys(stored, arrived.rows, arrived.key).distinct()).frame
+    new = arrived.rows.selectExpr("*", "true AS is_new")
+    return new.unionByName(earlier.selectExpr("*", "false AS is_new"))

@@ -9,88 +9,94 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
-from cobasket.execution.lineage import Saved, save
+from cobasket.execution.lineage import save
 from cobasket.execution.settings import LONG_BASKET_ROWS
 from cobasket.operators.coding import CodedBaskets, totals
 
+_PAIR = ["min_support", "first", "second"]
 
-def add_long_baskets(short_counts: DataFrame, coded: CodedBaskets) -> DataFrame:
-    """Extend the short baskets' pair counts (min_support, first, second, measures) to all baskets.
-
-    Pairs that cannot reach their ``min_support`` may be left out.
-    """
-    pair = ["min_support", "first", "second"]
-    candidates = save(_candidates(short_counts, coded).select(*pair, *coded.measures)).frame
-    in_long = probe(candidates.select("first", "second"), coded).select(*pair, *coded.measures)
-    return totals(candidates.unionByName(in_long), pair, coded.measures)
-
-
-def probe(pairs: DataFrame, coded: CodedBaskets) -> DataFrame:
-    """One row per pair (first, second) and long basket that holds it, with the basket's columns."""
-    long = coded.long
-    firsts = long.reduced_to(long.frame.withColumnRenamed("code", "first"))
-    seconds = long.reduced_to(long.frame.select(*coded.key, F.col("code").alias("second")))
-    return lookup(lookup(pairs, firsts, "first"), seconds, [*coded.key, "second"], "semi")
-
-
-def long_branches(pairs: DataFrame, coded: CodedBaskets) -> DataFrame:
-    """Per long basket and ``first`` item, the ``codes`` that complete one of the given pairs.
-
-    These arrays are as short as one item's list of frequent partners, so from here on the search
-    treats long baskets like all others.
-    """
-    return (
-        probe(pairs.select("first", "second"), coded)
-        .groupBy(*coded.key, "min_support", "first", *coded.measures)
-        .agg(F.expr("sort_array(collect_list(second)) AS codes"))
-        .drop(*coded.key)
-    )
-
-
-def _candidates(short_counts: DataFrame, coded: CodedBaskets) -> DataFrame:
-    """The pairs that might be frequent, with their measures in the short baskets."""
-    reach = save(
-        coded.long.frame.groupBy("code", "min_support").agg(F.count("*").alias("n_long")),
-        n_crowded="count_if(n_long >= min_support)",
-    )
-    seen = short_counts.withColumn("n_shared", F.lit(0))
-    if reach.metrics["n_crowded"]:
-        crowded = reach.reduced_to(reach.frame.where("n_long >= min_support").select("code"))
-        both = seen.unionByName(_crowded_pairs(coded, crowded), allowMissingColumns=True)
-        seen = totals(
-            both.fillna(0), ["min_support", "first", "second"], [*coded.measures, "n_shared"]
+
+class LongBaskets:
+    """The long baskets' part in finding the frequent pairs and in going on from them."""
+
+    def __init__(self, coded: CodedBaskets) -> None:
+        self._members, self._key, self._measures = coded.long, coded.key, coded.measures
+        self._reach = save(
+            coded.long.frame.groupBy("code", "min_support").agg(F.count("*").alias("n_long")),
+            n_crowded="count_if(n_long >= min_support)",
+            most="coalesce(max(n_long), 0)",
+        )
+
+    @property
+    def most_per_item(self) -> int:
+        """The most long baskets that hold one item, and so the most they add to any support."""
+        return self._reach.metrics["most"]
+
+    def added_to(self, short_counts: DataFrame) -> DataFrame:
+        """Extend the short baskets' counts (min_support, first, second, measures) to all baskets.
+
+        Pairs that cannot reach their ``min_support`` are left out.
+        """
+        columns = [*_PAIR, *self._measures]
+        candidates = save(self._candidates(short_counts).select(*columns)).frame
+        both = candidates.unionByName(self._probe(candidates).select(*columns))
+        return totals(both, _PAIR, self._measures)
+
+    def branches(self, pairs: DataFrame) -> DataFrame:
+        """Per long basket and ``first`` item, the ``codes`` that complete one of the given pairs.
+
+        These arrays are as short as one item's list of frequent partners, so from here on the
+        search treats long baskets like all others.
+        """
+        return (
+            self._probe(pairs)
+            .groupBy(*self._key, "min_support", "first", *self._measures)
+            .agg(F.expr("sort_array(collect_list(second)) AS codes"))
+            .drop(*self._key)
+        )
+
+    def _probe(self, pairs: DataFrame) -> DataFrame:
+        """One row per pair and long basket that holds it, with the basket's columns."""
+        members = self._members
+        firsts = members.reduced_to(members.frame.withColumnRenamed("code", "first"))
+        seconds = members.reduced_to(members.frame.selectExpr(*self._key, "code AS second"))
+        tried = lookup(pairs.select("first", "second"), firsts, "first")
+        return lookup(tried, seconds, [*self._key, "second"], "semi")
+
+    def _candidates(self, short_counts: DataFrame) -> DataFrame:
+        """The pairs that might be frequent, with their measures in the short baskets."""
+        seen = short_counts.withColumn("n_shared", F.lit(0))
+        if self._reach.metrics["n_crowded"]:
+            both = seen.unionByName(self._crowded_pairs(), allowMissingColumns=True)
+            seen = totals(both.fillna(0), _PAIR, [*self._measures, "n_shared"])
+        seen = seen.where(f"support + {self.most_per_item} >= min_support")
+        for side in ("first", "second"):
+            counts = self._reach.frame.selectExpr(f"code AS {side}", f"n_long AS {side}_long")
+            seen = lookup(seen, self._reach.reduced_to(counts), side, "left")
+        most = "least(coalesce(first_long, 0), coalesce(second_long, 0))"
+        return seen.where(f"support + if({most} >= min_support, n_shared, {most}) >= min_support")
+
+    def _crowded_pairs(self) -> DataFrame:
+        """One row per long basket and pair of crowded items in it.
+
+        Each basket is hashed into blocks of ordinary length, and each pair of blocks is its own
+        unit of work, so one basket is shared by as many tasks as it needs.
+        """
+        key = [*self._key, "min_support"]
+        crowded = self._reach.reduced_to(self._reach.frame.where("n_long >= min_support"))
+        members = lookup(self._members.frame, crowded, "code", "semi")
+        block_size = LONG_BASKET_ROWS.get(members.sparkSession)
+        sizes = members.groupBy(*key).agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+        blocks = save(
+            lookup(members, sizes, key)
+            .groupBy(*key, "n_blocks", F.expr("pmod(xxhash64(code), n_blocks) AS block"))
+            .agg(F.collect_list("code").alias("codes"))
+        )
+        left = blocks.frame.selectExpr(*key, "codes firsts", "explode(sequence(0, n_blocks - 1)) block")
+        tiles = save(lookup(left, blocks, [*key, "block"]), work="sum(size(firsts) * size(codes))")
+        return (
+            tiles.spread_for(tiles.metrics["work"])
+            .selectExpr("min_support", "codes", "explode(firsts) AS first")
+            .selectExpr("min_support", "first", "explode(codes) AS second", "1 AS n_shared")
+            .where("first < second")
         )
-    for side in ("first", "second"):
-        counts = reach.frame.selectExpr(f"code AS {side}", f"n_long AS {side}_long")
-        seen = lookup(seen, reach.reduced_to(counts), side, "left")
-    at_most = "least(coalesce(first_long, 0), coalesce(second_long, 0))"
-    return seen.where(f"support + if({at_most} >= min_support, n_shared, {at_most}) >= min_support")
-
-
-def _crowded_pairs(coded: CodedBaskets, crowded: Saved) -> DataFrame:
-    """One row per long basket and pair of crowded items in it.
-
-    Each basket is hashed into blocks of ordinary length, and each pair of blocks is its own unit
-    of work, so one basket is shared by as many tasks as it needs.
-    """
-    key = [*coded.key, "min_support"]
-    members = lookup(coded.long.frame, crowded, "code", "semi")
-    block_size = LONG_BASKET_ROWS.get(members.sparkSession)
-    sizes = save(
-        members.groupBy(*key).agg(F.ceil(F.count("*") / block_size).alias("n_blocks")),
-    )
-    blocks = save(
-        lookup(members, sizes, key)
-        .groupBy(*key, "n_blocks", F.expr("pmod(xxhash64(code), n_blocks) AS block"))
-        .agg(F.collect_list("code").alias("codes"))
-    )
-    left = blocks.frame.select(
-        *key, F.col("codes").alias("firsts"), F.expr("explode(sequence(0, n_blocks - 1)) AS block")
-    )
-    tiles = save(lookup(left, blocks, [*key, "block"]), work="sum(size(firsts) * size(codes))")
-    return (
-        tiles.spread_for(tiles.metrics["work"])
-        .selectExpr("min_support", "codes", "explode(firsts) AS first")
-        .selectExpr("min_support", "first", "explode(codes) AS second", "1 AS n_shared")
-        .where("first < second")
-    )

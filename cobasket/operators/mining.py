@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
+from cobasket.execution.lineage import Saved
 from cobasket.functions.itemsets import size_of
 from cobasket.operators.baskets import Baskets
 from cobasket.operators.coding import CodedBaskets, encode
@@ -13,7 +14,7 @@ from cobasket.operators.support import MinSupport
 
 def frequent_itemsets(
     baskets: Baskets,
-    support: MinSupport | DataFrame,
+    support: MinSupport | Saved,
     *,
     min_size: int = 1,
     max_size: int | None = None,
@@ -23,8 +24,8 @@ def frequent_itemsets(
 ) -> DataFrame:
     """One row per group and frequent set: ``itemset``, ``size`` and ``support``.
 
-    :param support: the rule applied to each group's baskets, or a table of the group columns and
-        each group's own ``min_support``.
+    :param support: the rule applied to each group's baskets, or a saved table of the group columns
+        and each group's own ``min_support``.
     :param min_size: leave smaller sets out of the result.
     :param max_size: stop the search at this size; by default it runs until nothing is frequent.
     :param items: mine only these items, one row for each ``item``. All baskets still count towards
@@ -59,7 +60,7 @@ def frequent_pairs(
 
 def encode_frequent(
     baskets: Baskets,
-    support: MinSupport | DataFrame,
+    support: MinSupport | Saved,
     items: DataFrame | None = None,
     weight: str | None = None,
 ) -> CodedBaskets:
@@ -67,10 +68,11 @@ def encode_frequent(
     vocabulary = baskets.item_codes().frame
     is_rule = isinstance(support, MinSupport)
     if baskets.by:
-        thresholds = baskets.thresholds(support) if is_rule else support
-        vocabulary = lookup(vocabulary, thresholds.select(*baskets.by, "min_support"), baskets.by)
+        table = baskets.thresholds(support) if is_rule else support
+        thresholds = table.reduced_to(table.frame.select(*baskets.by, "min_support"))
+        vocabulary = lookup(vocabulary, thresholds, baskets.by)
     else:
-        threshold = support.among(baskets.count) if is_rule else support.first().min_support
+        threshold = support.among(baskets.count) if is_rule else support.frame.first().min_support
         vocabulary = vocabulary.withColumn("min_support", F.lit(threshold).cast("long"))
     if items is not None:
         vocabulary = vocabulary.join(items, "item")

@@ -52,12 +52,13 @@ def run_requests(requests: DataFrame, pairs: Baskets) -> RequestResults:
     """
     checked = save(validated(requests))
     valid = checked.frame.where("problem IS NULL")
-    variants = valid.groupBy(*_VARIANT).agg(F.min("min_support").alias("min_support"))
+    lowest = F.min("min_support").alias("min_support")
+    variants = checked.reduced_to(valid.groupBy(*_VARIANT).agg(lowest))
 
     both_cases = "stack(2, 1, basket_id, item, 2, item, basket_id) AS (case_no, basket_id, item)"
     oriented = pairs.rows.selectExpr(both_cases)
     row_counts = oriented.groupBy("case_no", "basket_id").count()
-    keys = lookup(row_counts, checked.reduced_to(variants), "case_no").where("count > row_filter")
+    keys = lookup(row_counts, variants, "case_no").where("count > row_filter")
     rows = lookup(oriented, keys.select(*_VARIANT, "basket_id"), ["case_no", "basket_id"])
     baskets = Baskets(rows, _VARIANT)
 

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import Saved, save, save_as_table
 from cobasket.operators.coding import CodedBaskets, branches, totals
-from cobasket.operators.long_baskets import add_long_baskets, long_branches
+from cobasket.operators.long_baskets import LongBaskets
+from cobasket.operators.pair_counts import count_basket_pairs, count_pairs
 
 _NO_PREFIX = "cast(array() AS array<bigint>)"
 
@@ -49,19 +50,20 @@ def search(
     size = 1
     while size != max_size:
         size += 1
-        with_long = size == 2 and coded.long is not None
-        if not with_long and size != max_size and _is_last_step(projections):
+        long = LongBaskets(coded) if size == 2 and coded.long else None
+        if not long and size != max_size and _is_last_step(projections):
             most_codes = None if max_size is None else max_size - size + 2
             found.append(_all_subsets(projections, measures, most_codes))
             break
         rows = branches(projections.spread_for(projections.metrics["n_pairs"]))
-        level = _next_level(rows, coded, with_long, keep)
+        counts = count_basket_pairs(rows, coded, long) if size == 2 else count_pairs(rows, measures)
+        level = _frequent_level(counts, coded, keep)
         found.append(level.frame)
         if level.n_rows < 2 or size == max_size:
             break
         narrowed = _narrowed(_with_prefix(rows), level)
-        if with_long:
-            narrowed = narrowed.unionByName(_with_prefix(long_branches(level.frame, coded)))
+        if long:
+            narrowed = narrowed.unionByName(_with_prefix(long.branches(level.frame)))
         store = save if size % _LEVELS_PER_TABLE else save_as_table
         projections = _merged(_descended(narrowed), measures, store)
     sets = reduce(DataFrame.unionByName, (part.select("codes", *measures) for part in found))
@@ -92,19 +94,14 @@ def _is_last_step(projections: Saved) -> bool:
 def _single_items(baskets: Saved, coded: CodedBaskets) -> DataFrame:
     columns = ["min_support", "code", *coded.measures]
     members = baskets.frame.withColumn("code", F.explode("codes")).select(*columns)
-    if coded.long is not None:
+    if coded.long:
         members = members.unionByName(coded.long.frame.select(*columns))
     counts = totals(members, ["min_support", "code"], coded.measures)
     return counts.where("support >= min_support").withColumn("codes", F.array("code"))
 
 
-def _next_level(rows: DataFrame, coded: CodedBaskets, with_long: bool, keep: Column | None) -> Saved:
+def _frequent_level(counts: DataFrame, coded: CodedBaskets, keep: Column | None) -> Saved:
     """The frequent sets made of a prefix, a ``first`` and a ``second`` code."""
-    occurrences = rows.withColumn("second", F.explode("codes")).drop("codes")
-    key = [name for name in occurrences.columns if name not in coded.measures]
-    counts = totals(occurrences, key, coded.measures)
-    if with_long:
-        counts = add_long_baskets(counts, coded)
     level = _with_prefix(counts.where("support >= min_support")).withColumn(
         "codes", F.expr("concat(prefix, array(first, second))")
     )

@@ -13,7 +13,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cobasket.execution.lineage import save
+from cobasket.functions.itemsets import size_of
 from cobasket.operators.baskets import Baskets
+from cobasket.operators.coding import totals
 from cobasket.operators.containment import count_support
 from cobasket.operators.mining import frequent_itemsets
 from cobasket.operators.support import MinSupport
@@ -54,7 +57,7 @@ class TwoPassMining:
 
     def thresholds(self) -> DataFrame:
         """Per ``chunk`` that has baskets: ``n_baskets`` and its ``threshold``."""
-        scaled = self.chunks.thresholds(self._local_support())
+        scaled = self.chunks.thresholds(self._local_support()).frame
         return scaled.withColumnRenamed("min_support", "threshold")
 
     def local_itemsets(self) -> DataFrame:
@@ -63,23 +66,32 @@ class TwoPassMining:
         return local.withColumnRenamed("support", "local_support")
 
     def candidates(self) -> DataFrame:
-        """The first pass: each locally frequent set, and the ``n_chunks`` that it is frequent in."""
-        return self.local_itemsets().groupBy("itemset", "size").agg(F.count("*").alias("n_chunks"))
+        """The first pass: each locally frequent set, its ``chunks`` and its ``support`` in those."""
+        return (
+            self.local_itemsets()
+            .groupBy("itemset", "size")
+            .agg(F.collect_list("chunk").alias("chunks"), F.sum("local_support").alias("support"))
+        )
 
     def verify(self, candidates: DataFrame) -> DataFrame:
-        """The second pass: add each candidate's ``support`` and whether it ``is_frequent``."""
-        return self._marked(count_support(self.baskets, candidates))
+        """The second pass: each candidate's ``n_chunks``, whole ``support`` and ``is_frequent``.
+
+        A candidate is counted only in the chunks where the first pass has not already done so.
+        """
+        known = save(candidates.withColumn("n_chunks", size_of("chunks"))).frame
+        others = f"explode(array_except(sequence(0L, {self.chunking.n_chunks - 1}), chunks)) chunk"
+        key = ["itemset", "size", "n_chunks"]
+        counted = count_support(self.chunks, known.selectExpr(*key, others))
+        supports = totals(counted.unionByName(known, allowMissingColumns=True), key, ["support"])
+        threshold = self.support.among(self.chunks.count)
+        return supports.withColumn("is_frequent", F.col("support") >= threshold)
 
     def verified_candidates(self) -> DataFrame:
         """Both passes. With a single chunk the first already gives the true supports."""
         if self.chunking.n_chunks > 1:
             return self.verify(self.candidates())
         frequent = frequent_itemsets(self.baskets, self.support)
-        return self._marked(frequent.selectExpr("itemset", "size", "1L AS n_chunks", "support"))
-
-    def _marked(self, counted: DataFrame) -> DataFrame:
-        threshold = self.support.among(self.baskets.count)
-        return counted.withColumn("is_frequent", F.col("support") >= threshold)
+        return frequent.selectExpr("itemset", "size", "1L n_chunks", "support", "true is_frequent")
 
     def _local_support(self) -> MinSupport:
         n_baskets = self.chunks.count

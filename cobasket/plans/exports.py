@@ -47,9 +47,9 @@ def mine_exports(
         baskets = baskets.with_more_rows_than(row_filter)
 
     verified = TwoPassMining(baskets, min_support, chunking).verified_candidates()
-    candidates = numbered(verified, [F.desc("is_frequent"), "size", "itemset"]).frame
+    candidates = numbered(verified, [F.desc("is_frequent"), "size", "itemset"])
     write_report(candidates, output, gap=row_filter is None)
-    frequent = candidates.where("is_frequent")
+    frequent = candidates.frame.where("is_frequent")
     return frequent.select("ordinal", "size", label("itemset").alias("label"), "support")
 
 

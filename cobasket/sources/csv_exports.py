@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobasket.functions.csv_fields import csv_fields
+from cobasket.functions import csv_fields
 from cobasket.operators.baskets import Baskets
 from cobasket.sources import files
 
@@ -54,65 +54,60 @@ def as_lines(text: DataFrame) -> DataFrame:
 
 
 def header_of_files(spark: SparkSession, paths: Sequence[str]) -> list[str] | None:
-    """The fields of the first record in the files. Normally only one block has to be read."""
+    """The fields of the first record in the files. Normally only one line has to be read."""
     for path in paths:
-        lines = read_lines(spark, [path])
-        for blocks in (lines.where("block_start = 0"), lines.where("block_start > 0")):
-            placed = blocks.withColumn("place", F.monotonically_increasing_id())
-            if header := _first_record(placed, "block_start", "place"):
-                return header
+        records = read_lines(spark, [path]).where(_is_record())
+        placed = records.withColumn("place", F.monotonically_increasing_id())
+        in_order = placed.orderBy("block_start", "place")
+        if first := records.where("block_start = 0").first() or in_order.first():
+            return csv_fields.values_of(first.raw_line)
     return None
 
 
 def header_of_lines(lines: DataFrame) -> list[str] | None:
-    """The fields of the first record in a table of lines. Normally only one line is parsed."""
-    order = ("file_name", "line_no")
-    return _first_record(lines.orderBy(*order).limit(1), *order) or _first_record(lines, *order)
+    """The fields of the first record in a table of lines."""
+    first = lines.where(_is_record()).orderBy("file_name", "line_no").first()
+    return first and csv_fields.values_of(first.raw_line)
 
 
 def classified(lines: DataFrame, header: Sequence[str] | None) -> DataFrame:
-    """Add each line's ``fields`` and its ``kind``, the first of ``LINE_KINDS`` that applies."""
-    is_header = F.col("fields") == F.lit(list(header)) if header else F.lit(False)
+    """Add each line's ``kind``, the first of ``LINE_KINDS`` that applies.
+
+    The added ``basket_id`` and ``item`` have a meaning only where the kind is "pair".
+    """
+    line = F.col("raw_line")
     kind = (
-        F.when(F.expr("raw_line IS NULL OR raw_line = ''"), "blank")
-        .when(F.isnull("fields"), "broken")
-        .when(is_header, "header")
-        .when(F.size("fields") < 2, "short")
+        F.when(line.isNull() | (line == ""), "blank")
+        .when(~csv_fields.is_well_quoted(line), "broken")
+        .when(csv_fields.has_values(line, header) if header else F.lit(False), "header")
+        .when(~csv_fields.has_fields(line, 2), "short")
         .otherwise("pair")
     )
-    return _with_fields(lines).withColumn("kind", kind)
+    first, second = csv_fields.field(line, 0), csv_fields.field(line, 1)
+    return lines.withColumns({"kind": kind, "basket_id": first, "item": second})
 
 
 def pairs(lines: DataFrame, header: Sequence[str] | None) -> DataFrame:
     """The ``basket_id`` and ``item`` of every record, repeats included."""
-    records = classified(lines, header).where("kind = 'pair'")
-    return records.selectExpr("get(fields, 0) AS basket_id", "get(fields, 1) AS item")
+    return classified(lines, header).where("kind = 'pair'").select("basket_id", "item")
 
 
 def audit(lines: DataFrame, header: Sequence[str] | None) -> DataFrame:
     """Per file, its lines counted by kind, and its pairs with extra fields or an empty field."""
-
-    def pairs_where(condition: str) -> Column:
-        return F.expr(f"count_if(kind = 'pair' AND ({condition}))")
-
+    is_pair = F.col("kind") == "pair"
     return (
         classified(lines, header)
         .groupBy("file_name")
         .agg(
             F.count("*").alias("n_lines"),
             *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in LINE_KINDS),
-            pairs_where("size(fields) > 2").alias("n_wide"),
-            pairs_where("get(fields, 0) = '' OR get(fields, 1) = ''").alias("n_empty"),
+            F.count_if(is_pair & csv_fields.has_fields(F.col("raw_line"), 3)).alias("n_wide"),
+            F.count_if(is_pair & F.expr("'' IN (basket_id, item)")).alias("n_empty"),
         )
         .withColumnRenamed("n_pair", "n_pairs")
     )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    # Exploding an array of one keeps the optimizer from copying the parser into every later filter.
-    return lines.select("*", F.explode(F.array(csv_fields(F.col("raw_line")))).alias("fields"))
-
-
-def _first_record(lines: DataFrame, *order: str) -> list[str] | None:
-    first = _with_fields(lines).where("size(fields) > 1").orderBy(*order).select("fields").first()
-    return first and first.fields
+def _is_record() -> Column:
+    line = F.col("raw_line")
+    return csv_fields.is_well_quoted(line) & csv_fields.has_fields(line, 2)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
-from cobasket.execution.lineage import save
+from cobasket.execution.lineage import Saved, as_saved
 from cobasket.functions.itemsets import label
 from cobasket.sources import files
 
@@ -24,39 +24,35 @@ _PART_BYTES = 128 * 1024 * 1024
 
 
 def write_report(
-    candidates: DataFrame, folder: str, gap: bool = True, part_bytes: int = _PART_BYTES
+    candidates: Saved | DataFrame, folder: str, gap: bool = True, part_bytes: int = _PART_BYTES
 ) -> None:
     """Write ``folder/report``, in place of an earlier report there.
 
     ``candidates`` has ``itemset``, ``size`` and ``is_frequent``. ``gap`` puts a blank line between
     the sections.
     """
-    sections = "explode(if(is_frequent, array(1, 2), array(1))) AS section"
-    entries = save(candidates.selectExpr(sections, "size", "itemset"), last_section="max(section)")
-    openings = {1: f"{CANDIDATES_HEADING}\n", 2: "\n" * (1 + gap) + f"{FREQUENT_HEADING}\n"}
-
-    opens_section = F.col("size") == F.min("size").over(Window.partitionBy("section"))
-    heading = F.element_at(F.lit(list(openings.values())), F.col("section"))
-    line_starts = (
-        entries.frame.groupBy("section", "size")
-        .agg(F.min("itemset").alias("itemset"))
-        .withColumn("lead", F.when(opens_section, heading).otherwise("\n\n"))
-    )
+    candidates = as_saved(candidates)
     order = ["section", "size", "itemset"]
-    piece = F.concat(F.coalesce("lead", F.lit(",")), label("itemset"))
+    sections = "explode(if(is_frequent, array(0, 1), array(0))) AS section"
+    entries = candidates.frame.selectExpr(sections, "size", "itemset")
+
+    openings = {0: f"{CANDIDATES_HEADING}\n", 1: "\n" * (1 + gap) + f"{FREQUENT_HEADING}\n"}
+    lead = F.lit(",")
+    line_starts = entries.groupBy("section", "size").agg(F.min("itemset")).collect()
+    for section, _, itemset in sorted(line_starts):
+        starts_line = (F.col("section") == section) & (F.col("itemset") == F.lit(itemset))
+        lead = F.when(starts_line, openings.pop(section, "\n\n")).otherwise(lead)
+
     # The text writer must end each row with something, so it supplies the label's closing bracket.
     (
-        lookup(entries.frame, line_starts, order, "left")
-        .repartitionByRange(max(1, math.ceil(entries.n_bytes / part_bytes)), *order)
+        entries.repartitionByRange(max(1, math.ceil(candidates.n_bytes / part_bytes)), *order)
         .sortWithinPartitions(*order)
-        .select(F.rtrim(piece, F.lit(")")))
+        .select(F.concat(lead, F.rtrim(label("itemset"), F.lit(")"))))
         .write.mode("overwrite")
         .text(_location(folder), lineSep=")")
     )
-    empty_sections = list(openings.values())[entries.metrics["last_section"] or 0 :]
-    if empty_sections:
-        last_part = f"{_location(folder)}/part-last.txt"
-        files.write_text(candidates.sparkSession, last_part, "".join(empty_sections))
+    if empty_sections := "".join(openings.values()):
+        files.write_text(entries.sparkSession, f"{_location(folder)}/part-last.txt", empty_sections)
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:

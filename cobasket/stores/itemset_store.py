@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from cobasket.execution.lineage import save
 from cobasket.functions.itemsets import size_of
 from cobasket.operators.baskets import Baskets
-from cobasket.operators.incremental import TALLY_SCHEMA, IncrementalMining, touched_baskets
+from cobasket.operators.incremental import TALLY_SCHEMA, IncrementalMining
 from cobasket.operators.support import MinSupport
 from cobasket.stores.versioned import VersionedTable
 
@@ -48,10 +48,9 @@ class ItemsetStore:
         added = self._rows.latest(before=delivery + 1)
         if self._tally.versions(before=delivery):
             stored = self._baskets(self._history(added, delivery)).rows
-            touched = touched_baskets(stored, self._baskets(added))
-            tally = self._mining.updated(self._tally.latest(before=delivery), stored, touched)
+            tally = self._mining.updated(self._tally.latest(delivery), stored, self._baskets(added))
         else:
-            tally = self._mining.first_tally(self._baskets(added)).selectExpr("*", "0L old_support")
+            tally = self._mining.first_tally(self._baskets(added))
         tally = self._mining.with_thresholds(save(tally))
         self._tally.write(self._mining.worth_keeping(tally), delivery)
         self._frequent.write(self._mining.frequent(tally), delivery)

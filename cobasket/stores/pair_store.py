@@ -47,8 +47,8 @@ def _routed(lines: DataFrame) -> DataFrame:
     return lines.where("kind NOT IN ('blank', 'header')").selectExpr(
         "if(kind = 'pair', 'pairs', 'quarantine') AS part",
         "file_name",
-        "if(kind = 'pair', fields[0], NULL) AS basket_id",
-        "if(kind = 'pair', fields[1], NULL) AS item",
+        "if(kind = 'pair', basket_id, NULL) AS basket_id",
+        "if(kind = 'pair', item, NULL) AS item",
         "CASE kind WHEN 'short' THEN 'one_field' WHEN 'broken' THEN 'broken_quote' END AS reason",
         "if(kind = 'pair', NULL, raw_line) AS raw_line",
     )

@@ -10,6 +10,9 @@ from cobasket.operators.two_pass import TwoPassMining
 from cobasket.sources import files
 from cobasket.stores.versioned import VersionedTable
 
+_ITEMSET_SCHEMA = "itemset array<string>, size long, support long"
+_CANDIDATE_SCHEMA = f"{_ITEMSET_SCHEMA}, chunks array<long>"
+
 
 class ResumableRun:
     """Keeps a run's candidates and result under ``folder``.
@@ -30,14 +33,9 @@ class ResumableRun:
         self._parameters = json.dumps(parameters, default=str, indent=2, sort_keys=True)
         digest = hashlib.sha256(self._parameters.encode()).hexdigest()
         self.folder = f"{folder.rstrip('/')}/run-{digest[:32]}"
-        self._candidates = VersionedTable(
-            rows.sparkSession, f"{self.folder}/candidates", "itemset array<string>, size long"
-        )
-        self._itemsets = VersionedTable(
-            rows.sparkSession,
-            f"{self.folder}/itemsets",
-            "itemset array<string>, size long, support long",
-        )
+        spark = rows.sparkSession
+        self._candidates = VersionedTable(spark, f"{self.folder}/candidates", _CANDIDATE_SCHEMA)
+        self._itemsets = VersionedTable(spark, f"{self.folder}/itemsets", _ITEMSET_SCHEMA)
 
     def find_candidates(self) -> DataFrame:
         """Run and save the first pass, unless that has been done."""
