@@ -62,7 +62,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
             .fillna({"_n_salts": 1})
         )
 
-    salt = F.pmod(F.hash(*rows.columns), F.col("_n_salts"))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    # The partition number parts even identical rows, and is the same when a lost task is rerun.
+    salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), F.col("_n_salts"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1))
     salted = with_salt_count(rows).select(*rows.columns, salt.alias("_salt"))
     copies = with_salt_count(table).select(*table.columns, every_salt.alias("_salt"))

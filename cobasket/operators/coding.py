@@ -29,6 +29,11 @@ class CodedBaskets:
     key: list[str]
     measures: list[str]
 
+    @property
+    def has_details(self) -> bool:
+        """Whether ``short`` has ``details``, a map from its codes, and ``long`` a ``detail``."""
+        return "details" in self.short.columns
+
     def saved(self) -> "CodedBaskets":
         """The same baskets checkpointed, for callers that go through them more than once."""
         return replace(self, short=save(self.short).frame)
@@ -70,34 +75,35 @@ class CodedBaskets:
         )
 
 
-def encode(baskets: Baskets, vocabulary: DataFrame, weight: str | None = None) -> CodedBaskets:
+def encode(
+    baskets: Baskets, vocabulary: DataFrame, weight: str | None = None, detail: str | None = None
+) -> CodedBaskets:
     """Keep the items in ``vocabulary`` (group, item, code, min_support) and pack the baskets.
 
     Every basket has a ``support`` of 1. If ``weight`` names a column of the rows, its total over
-    the basket's kept rows is a second measure.
+    the basket's kept rows is a second measure. If ``detail`` names one, each item keeps its value
+    of it; the rows must then be without repeats.
     """
     saved = save(vocabulary)
-    item_key = [*baskets.by, "item"]
+    item_key, key = [*baskets.by, "item"], [*baskets.key, "min_support"]
     codes = saved.reduced_to(saved.frame.select(*item_key, "code", "min_support"))
-    key, weights = [*baskets.key, "min_support"], [weight] if weight else []
+    per_item = ["code", "1L AS support"]
+    per_basket = ["sort_array(collect_set(code)) AS codes", "1L AS support"]
+    if detail:
+        per_item.append(f"`{detail}` AS detail")
+        per_basket.append(f"map_from_entries(collect_list(struct(code, `{detail}`))) AS details")
+    if weight:
+        per_basket.append(f"sum(`{weight}`) AS `{weight}`")
 
     rows, long = baskets.rows, None
     long_keys = baskets.long_keys()
     if long_keys and saved.n_rows > LONG_BASKET_ROWS.get(rows.sparkSession):
         long_rows = lookup(lookup(rows, long_keys, baskets.key, "semi"), codes, item_key)
-        members = long_rows.selectExpr(*key, "code", "1L AS support").distinct()
-        long = save(lookup(members, totals(long_rows, key, weights), key) if weight else members)
+        members = long_rows.selectExpr(*key, *per_item).distinct()
+        long = save(lookup(members, totals(long_rows, key, [weight]), key) if weight else members)
         rows = lookup(rows, long_keys, baskets.key, "anti")
-    short = (
-        lookup(rows, codes, item_key)
-        .groupBy(*key)
-        .agg(
-            F.expr("sort_array(collect_set(code)) AS codes"),
-            F.expr("1L AS support"),
-            *(F.sum(name).alias(name) for name in weights),
-        )
-    )
-    return CodedBaskets(saved, short, long, baskets.key, ["support", *weights])
+    short = lookup(rows, codes, item_key).groupBy(*key).agg(*map(F.expr, per_basket))
+    return CodedBaskets(saved, short, long, baskets.key, ["support", *filter(None, [weight])])
 
 
 def totals(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -89,15 +89,10 @@ def high_value_itemsets(sales: DataFrame, support: MinSupport, min_share: Fracti
         total="coalesce(sum(value), 0)",
     )
     enough = F.col("value") >= math.ceil(min_share * lines.metrics["total"])
-    coded = encode_frequent(Baskets(lines.frame), support, weight="value").saved()
+    coded = encode_frequent(Baskets(lines.frame), support, weight="value", detail="value").saved()
     promising = search(coded, keep=enough).where(enough).drop("value")
     matches = match_coded(coded, number_sets(coded.decode(promising)))
-    values = (
-        matches.hits_with("itemset")
-        .selectExpr("set_no", "basket_id", "explode(itemset) AS item")
-        .transform(lookup, lines, ["basket_id", "item"])
-        .groupBy("set_no")
-        .agg(F.sum("value").alias("value"))
-    )
+    in_basket = F.expr("aggregate(details, 0L, (total, one) -> total + one)")
+    values = matches.hits.groupBy("set_no").agg(F.sum(in_basket).alias("value"))
     valuable = matches.sets.frame.join(values.where(enough), "set_no")
     return valuable.select("itemset", size_of("itemset").alias("size"), "support", "value")

@@ -50,8 +50,12 @@ class Matches:
         return self.sets.frame.join(counts, "set_no", "left").fillna({name: 0}).drop("set_no")
 
 
-def match(baskets: Baskets, itemsets: DataFrame) -> Matches:
-    """Match distinct rows that have a non-empty ``itemset`` with the baskets of their group."""
+def match(baskets: Baskets, itemsets: DataFrame, detail: str | None = None) -> Matches:
+    """Match distinct rows that have a non-empty ``itemset`` with the baskets of their group.
+
+    If ``detail`` names a column of basket rows without repeats, each hit lists its values for the
+    set's items as ``details``.
+    """
     items = baskets.item_codes()
     members = itemsets.selectExpr("*", "explode(itemset) AS item")
     known = "if(count(code) = count(*), sort_array(collect_set(code)), NULL) AS codes"
@@ -62,7 +66,7 @@ def match(baskets: Baskets, itemsets: DataFrame) -> Matches:
     )
     wanted = sets.reduced_to(sets.frame.selectExpr("explode(codes) AS code").distinct())
     vocabulary = lookup(items.frame, wanted, "code", "semi").withColumn("min_support", F.lit(1))
-    return match_coded(encode(baskets, vocabulary), sets)
+    return match_coded(encode(baskets, vocabulary, detail=detail), sets)
 
 
 def match_frequent(baskets: Baskets, support: MinSupport, min_size: int = 2) -> Matches:
@@ -94,7 +98,7 @@ def match_coded(coded: CodedBaskets, sets: Saved) -> Matches:
 
 
 def _short_hits(coded: CodedBaskets, anchored: Saved) -> DataFrame:
-    tried = lookup(branches(coded.short.select(*coded.key, "codes")), anchored, "first")
+    tried = lookup(branches(coded.short.drop("min_support", *coded.measures)), anchored, "first")
     # Looking for the second rarest item is far cheaper than the subset test, and mostly decides.
     holds_others = (
         F.when(F.size("others") == 0, True)
@@ -102,18 +106,22 @@ def _short_hits(coded: CodedBaskets, anchored: Saved) -> DataFrame:
         .when(F.size("others") == 1, True)
         .otherwise(is_subset("others", "codes"))
     )
-    return tried.where(holds_others).select("set_no", *coded.key)
+    columns = ["set_no", *coded.key]
+    if coded.has_details:
+        columns.append("transform(array_append(others, first), code -> details[code]) AS details")
+    return tried.where(holds_others).selectExpr(*columns)
 
 
 def _long_hits(coded: CodedBaskets, anchored: DataFrame) -> DataFrame:
-    members = coded.long.reduced_to(coded.long.frame.select(*coded.key, "code"))
-    anchors = members.reduced_to(members.frame.withColumnRenamed("code", "first"))
-    needed = lookup(anchored, anchors, "first").select(
-        "set_no",
-        *coded.key,
-        F.expr("size(others) + 1 AS n_needed"),
-        F.expr("explode(array_append(others, first)) AS code"),
+    anchors = coded.long.reduced_to(coded.long.frame.selectExpr(*coded.key, "code AS first"))
+    needed = lookup(anchored, anchors, "first").selectExpr(
+        "set_no", *coded.key, "size(others) + 1 n_needed", "explode(array_append(others, first)) code"
+    )
+    details = [F.collect_list("detail").alias("details")] if coded.has_details else []
+    return (
+        lookup(needed, coded.long, [*coded.key, "code"])
+        .groupBy("set_no", *coded.key, "n_needed")
+        .agg(F.count("*").alias("n_held"), *details)
+        .where("n_held = n_needed")
+        .drop("n_held", "n_needed")
     )
-    held = lookup(needed, members, [*coded.key, "code"], "semi")
-    counts = held.groupBy("set_no", *coded.key, "n_needed").count()
-    return counts.where("count = n_needed").select("set_no", *coded.key)

@@ -20,7 +20,6 @@ def frequent_itemsets(
     max_size: int | None = None,
     items: DataFrame | None = None,
     keep: Column | None = None,
-    weight: str | None = None,
 ) -> DataFrame:
     """One row per group and frequent set: ``itemset``, ``size`` and ``support``.
 
@@ -32,12 +31,10 @@ def frequent_itemsets(
         a relative support. Every further column appears in the result as a list of the set's values.
     :param keep: a further condition on the result's columns. It prunes the search, so whenever it
         holds for a set it must hold for the set's subsets.
-    :param weight: a column of the baskets' rows. The result has a column of the same name, with the
-        total weight that the mined items have in the baskets that contain the set.
     """
     if min_size < 1 or (max_size is not None and max_size < min_size):
         raise ValueError(f"no itemset has a size from {min_size} to {max_size}")
-    coded = encode_frequent(baskets, support, items, weight)
+    coded = encode_frequent(baskets, support, items)
     sets = coded.decode(search(coded, min_size, max_size, keep))
     if keep is not None:
         sets = sets.where(keep)
@@ -63,6 +60,7 @@ def encode_frequent(
     support: MinSupport | Saved,
     items: DataFrame | None = None,
     weight: str | None = None,
+    detail: str | None = None,
 ) -> CodedBaskets:
     """Encode the baskets without the items that have too few rows to be frequent."""
     vocabulary = baskets.item_codes().frame
@@ -76,4 +74,5 @@ def encode_frequent(
         vocabulary = vocabulary.withColumn("min_support", F.lit(threshold).cast("long"))
     if items is not None:
         vocabulary = vocabulary.join(items, "item")
-    return encode(baskets, vocabulary.where("n_rows >= min_support").drop("n_rows"), weight)
+    common = vocabulary.where("n_rows >= min_support").drop("n_rows")
+    return encode(baskets, common, weight, detail)

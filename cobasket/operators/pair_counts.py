@@ -16,17 +16,19 @@ def count_pairs(rows: DataFrame, measures: list[str]) -> DataFrame:
 
 
 def count_basket_pairs(rows: DataFrame, coded: CodedBaskets, long: LongBaskets | None) -> DataFrame:
-    """:func:`count_pairs` for whole short baskets, which may leave out pairs that are hopeless.
+    """The pair counts of all baskets, given the short ones' branches. Hopeless pairs may be absent.
 
     Among many rare items nearly every pair occurs once, so combining saves nothing and a hash table
     of pairs is the whole cost. Their branches are counted as stripes (Lin and Dyer, 2010) instead.
     """
     rare_rows = RARE_ITEM_ROWS.get(rows.sparkSession)
-    if coded.vocabulary.n_rows <= 2 * rare_rows or coded.measures != ["support"]:
-        return count_pairs(rows, coded.measures)
-    is_rare = F.col("first") < lowest_code(rare_rows)
-    stripes = _count_stripes(rows.where(is_rare), slack=long.most_per_item if long else 0)
-    return count_pairs(rows.where(~is_rare), coded.measures).unionByName(stripes)
+    if coded.vocabulary.n_rows > 2 * rare_rows and coded.measures == ["support"]:
+        is_rare = F.col("first") < lowest_code(rare_rows)
+        stripes = _count_stripes(rows.where(is_rare), slack=long.most_per_item if long else 0)
+        counts = count_pairs(rows.where(~is_rare), coded.measures).unionByName(stripes)
+    else:
+        counts = count_pairs(rows, coded.measures)
+    return long.added_to(counts) if long else counts
 
 
 def _count_stripes(rows: DataFrame, slack: int) -> DataFrame:

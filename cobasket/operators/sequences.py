@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import save
+from cobasket.execution.settings import ROWS_PER_TASK
 from cobasket.operators.baskets import Baskets
 from cobasket.operators.mining import frequent_items
 from cobasket.operators.support import MinSupport
@@ -31,7 +32,11 @@ def frequent_sequences(visits: DataFrame, support: MinSupport) -> DataFrame:
     )
     # PrefixSpan takes a share of its input rows and raises it to a whole count.
     share = (support.among(keys.count) - 0.5) / max(histories.n_rows, 1)
-    miner = PrefixSpan(minSupport=min(share, 1.0), maxPatternLength=histories.metrics["longest"])
+    miner = PrefixSpan(
+        minSupport=min(share, 1.0),
+        maxPatternLength=histories.metrics["longest"],
+        maxLocalProjDBSize=ROWS_PER_TASK.get(visits.sparkSession),
+    )
     searched = histories.spread_for(histories.metrics["n_pairs"]).where(F.lit(share <= 1))
     return miner.findFrequentSequentialPatterns(searched).select(
         F.transform("sequence", lambda step: F.sort_array(step)).alias("sequence"),

@@ -5,7 +5,6 @@ and every record equal to it is dropped wherever it stands. Fields after the sec
 """
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +35,7 @@ def baskets_of_lines(lines: DataFrame) -> Baskets:
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """The data files at or under ``path``, ordered by name, folder by folder."""
     found = spark.read.options(**TEXT_OPTIONS).text(path).inputFiles()
-    return sorted(map(unquote, found), key=lambda name: name.split("/"))
+    return sorted(map(files.path_of, found), key=lambda name: name.split("/"))
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -55,13 +54,14 @@ def as_lines(text: DataFrame) -> DataFrame:
 
 def header_of_files(spark: SparkSession, paths: Sequence[str]) -> list[str] | None:
     """The fields of the first record in the files. Normally only one line has to be read."""
-    for path in paths:
-        records = read_lines(spark, [path]).where(_is_record())
-        placed = records.withColumn("place", F.monotonically_increasing_id())
-        in_order = placed.orderBy("block_start", "place")
-        if first := records.where("block_start = 0").first() or in_order.first():
-            return csv_fields.values_of(first.raw_line)
-    return None
+    if not paths:
+        return None
+    first = read_lines(spark, paths[:1]).where(_is_record()).where("block_start = 0").first()
+    if first is None:
+        name = F.expr("split(url_decode(replace(file_name, '+', '%2B')), '/')")
+        placed = read_lines(spark, paths).withColumn("place", F.monotonically_increasing_id())
+        first = placed.where(_is_record()).orderBy(name, "block_start", "place").first()
+    return first and csv_fields.values_of(first.raw_line)
 
 
 def header_of_lines(lines: DataFrame) -> list[str] | None:

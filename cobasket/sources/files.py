@@ -1,10 +1,16 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def path_of(uri: str) -> str:
+    """The path behind a URI that Spark reports, in one form: ``file:/a b`` for ``file:///a%20b``."""
+    return unquote(uri.replace(":///", ":/", 1))
+
+
 def literal(path: str) -> str:
     """Escape a path for Spark's readers, which would take brackets and stars in it as a pattern."""
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)

@@ -1,10 +1,8 @@
 """Loading CSV exports into a table of pairs, with unreadable lines in a quarantine."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
-from cobasket.sources import csv_exports
+from cobasket.sources import csv_exports, files
 from cobasket.stores.versioned import VersionedTable
 
 _SCHEMA = "file_name string, basket_id string, item string, reason string, raw_line string"
@@ -25,7 +23,7 @@ class PairStore:
         """Add the files under ``exports`` that have not been loaded before."""
         paths = csv_exports.list_files(self._spark, exports)
         names = self._part("*").select("file_name").distinct().collect()
-        loaded = {unquote(row.file_name) for row in names}
+        loaded = {files.path_of(row.file_name) for row in names}
         if new_paths := [path for path in paths if path not in loaded]:
             lines = csv_exports.read_lines(self._spark, new_paths)
             header = csv_exports.header_of_files(self._spark, paths)
@@ -44,11 +42,13 @@ class PairStore:
 
 
 def _routed(lines: DataFrame) -> DataFrame:
-    return lines.where("kind NOT IN ('blank', 'header')").selectExpr(
-        "if(kind = 'pair', 'pairs', 'quarantine') AS part",
+    """Headers and blank lines leave just their file's name, to mark it as loaded."""
+    reason = "CASE kind WHEN 'short' THEN 'one_field' WHEN 'broken' THEN 'broken_quote' END"
+    return lines.selectExpr("*", f"{reason} AS reason").selectExpr(
+        "if(kind = 'pair', 'pairs', if(reason IS NULL, 'skipped', 'quarantine')) AS part",
         "file_name",
         "if(kind = 'pair', basket_id, NULL) AS basket_id",
         "if(kind = 'pair', item, NULL) AS item",
-        "CASE kind WHEN 'short' THEN 'one_field' WHEN 'broken' THEN 'broken_quote' END AS reason",
-        "if(kind = 'pair', NULL, raw_line) AS raw_line",
+        "reason",
+        "if(reason IS NULL, NULL, raw_line) AS raw_line",
     )

@@ -42,7 +42,8 @@ class VersionedTable:
             version = max(complete, default=-1) + 1
         if version not in complete:
             split = [split_by] if split_by else []
-            writer = rows.select(*self.schema.names, *split).write.partitionBy(*split)
+            columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
+            writer = rows.select(*columns, *split).write.partitionBy(*split)
             writer.parquet(f"{self.folder}/v{version:010d}-{uuid.uuid4().hex}")
 
     def latest(self, before: int | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobasket.execution.joins import lookup, rows_of_keys
+from cobasket.execution.joins import rows_of_keys
 from cobasket.execution.lineage import save
 from cobasket.execution.ordering import top_per_group
 from cobasket.operators.baskets import Baskets
@@ -70,13 +70,16 @@ class WatchSetAlerts(BatchJob):
 
         arrived = self._entries.latest(before=batch_id + 1)
         earlier = rows_of_keys(self._entries.accumulated(before=batch_id), arrived, ["basket_id"])
-        both = earlier.selectExpr("*", "false is_new").unionByName(arrived.selectExpr("*", "true is_new"))
-        touched = save(both.groupBy(*pair).agg(first_entry, F.every("is_new").alias("is_new")))
-        return (
-            match(Baskets(touched.frame), self.watch_sets)
-            .hits_with("set_id", "itemset")
-            .selectExpr("set_id", "basket_id", "explode(itemset) AS item")
-            .transform(lookup, touched, pair)
-            .groupBy("set_id", "basket_id")
-            .agg(F.max("entered_at").alias("completed_at"), F.some("is_new").alias("is_new"))
+        touched = (
+            arrived.withColumn("is_new", F.lit(True))
+            .unionByName(earlier.withColumn("is_new", F.lit(False)))
+            .groupBy(*pair)
+            .agg(F.struct(first_entry, F.every("is_new").alias("is_new")).alias("entry"))
+        )
+        matches = match(Baskets(touched).saved(), self.watch_sets, detail="entry")
+        return matches.hits_with("set_id").select(
+            "set_id",
+            "basket_id",
+            F.array_max("details.entered_at").alias("completed_at"),
+            F.array_contains("details.is_new", True).alias("is_new"),
         )
