@@ -5,9 +5,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from typing import Any
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -16,10 +16,13 @@ from cobasket.execution.settings import ROWS_PER_TASK
 # Producing fewer rows than this takes less time than starting another task.
 _SMALLEST_USEFUL_TASK = 100_000
 
+# Beyond this, more tasks no longer balance the load and only cut a shuffle into smaller blocks.
+_MOST_TASKS_PER_CORE = 16
+
 
 @dataclass(frozen=True)
 class Saved:
-    """A checkpointed frame, with what was measured while it was written."""
+    """A frame that lies on durable storage and is cheap to read again, with its measured size."""
 
     frame: DataFrame
     n_rows: int
@@ -28,10 +31,26 @@ class Saved:
     metrics: Mapping[str, Any]
     is_reduced: bool = False
 
-    def reduced_to(self, frame: DataFrame) -> "Saved":
+    def reduced_to(self, frame: DataFrame) -> Self:
         """Wrap a filter, projection or aggregate of this frame; the sizes become upper bounds."""
         return replace(self, frame=frame, is_reduced=True)
 
+    def select(self, *columns: Column | str) -> Self:
+        """Pick columns."""
+        return self.reduced_to(self.frame.select(*columns))
+
+    def selectExpr(self, *expressions: str) -> Self:
+        """Pick or rename columns in SQL, as the DataFrame method of this name does."""
+        return self.reduced_to(self.frame.selectExpr(*expressions))
+
+    def where(self, condition: Column | str) -> Self:
+        """Keep some of the rows."""
+        return self.reduced_to(self.frame.where(condition))
+
+    def renamed(self, *names: str) -> Self:
+        """Give all columns new names."""
+        return replace(self, frame=self.frame.toDF(*names))
+
     def spread_for(self, output_rows: float) -> DataFrame:
         """The frame, in enough partitions for a step that expands it into ``output_rows`` rows."""
         n_tasks = tasks_for(self.frame.sparkSession, output_rows)
@@ -62,7 +81,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def save(frame: DataFrame, **metrics: str) -> Saved:
     """Checkpoint ``frame``, taking its size and the given SQL aggregates in the same pass."""
     shared_folder(frame.sparkSession)
-    return _measured(frame, metrics, lambda observed: observed.checkpoint())
+    return _observed(frame, metrics, lambda observed: observed.checkpoint())
 
 
 def as_saved(table: Saved | DataFrame) -> Saved:
@@ -83,7 +102,13 @@ def save_as_table(frame: DataFrame, **metrics: str) -> Saved:
         observed.write.parquet(path)
         return spark.read.schema(observed.schema).parquet(path)
 
-    return _measured(frame, metrics, written)
+    return _observed(frame, metrics, written)
+
+
+def in_place(table: DataFrame) -> Saved:
+    """Measure a stored table, or some columns of one, without copying it."""
+    sizes = (f"{sql} AS {name}" for name, sql in _size_aggregates(table).items())
+    return Saved(table, metrics={}, **_placed(table).selectExpr(*sizes).first().asDict())
 
 
 def tasks_for(spark: SparkSession, output_rows: float) -> int:
@@ -91,23 +116,20 @@ def tasks_for(spark: SparkSession, output_rows: float) -> int:
 
     Spark sizes partitions by their input bytes, which says little about the work of an explode.
     """
-    busy_cores = min(spark.sparkContext.defaultParallelism, output_rows // _SMALLEST_USEFUL_TASK)
-    return max(1, int(busy_cores), math.ceil(output_rows / ROWS_PER_TASK.get(spark)))
+    n_cores = spark.sparkContext.defaultParallelism
+    busy_cores = min(n_cores, int(output_rows // _SMALLEST_USEFUL_TASK))
+    wanted = max(1, busy_cores, math.ceil(output_rows / ROWS_PER_TASK.get(spark)))
+    n_shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(wanted, max(_MOST_TASKS_PER_CORE * n_cores, n_shuffle_partitions))
 
 
-def _measured(
+def _observed(
     frame: DataFrame, metrics: dict[str, str], store: Callable[[DataFrame], DataFrame]
 ) -> Saved:
-    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
-    sizes = {
-        "n_rows": "count(*)",
-        "n_bytes": f"coalesce(sum(8L + {row_bytes}), 0)",
-        "n_partitions": "coalesce(max(_partition) + 1, 0)",
-    }
+    sizes = _size_aggregates(frame)
     observation = Observation()
     aggregates = (F.expr(f"{sql} AS {name}") for name, sql in (sizes | metrics).items())
-    placed = frame.selectExpr("*", "spark_partition_id() AS _partition")
-    stored = store(placed.observe(observation, *aggregates).drop("_partition"))
+    stored = store(_placed(frame).observe(observation, *aggregates).drop("_partition"))
     measured = observation.get
     return Saved(
         stored,
@@ -116,6 +138,19 @@ def _measured(
     )
 
 
+def _placed(frame: DataFrame) -> DataFrame:
+    return frame.selectExpr("*", "spark_partition_id() AS _partition")
+
+
+def _size_aggregates(frame: DataFrame) -> dict[str, str]:
+    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return {
+        "n_rows": "count(*)",
+        "n_bytes": f"coalesce(sum(8L + {row_bytes}), 0)",
+        "n_partitions": "coalesce(max(_partition) + 1, 0)",
+    }
+
+
 def _bytes_sql(value: str, kind: DataType) -> str:
     """SQL for the approximate size of ``value`` in Spark's in-memory row format."""
     if isinstance(kind, (StringType, BinaryType)):

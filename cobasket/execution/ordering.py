@@ -19,11 +19,13 @@ def numbered(frame: DataFrame, order: Sequence[Column | str], name: str = "ordin
     """
     placed = save(frame.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _PLACE_BITS).cast("int")
-    sizes = dict(placed.frame.groupBy(partition).count().collect()) if placed.n_partitions > 1 else {}
+    sizes = {}
+    if placed.n_partitions > 1:
+        sizes = dict(placed.frame.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(placed.n_partitions)), initial=1)
     start = F.get(F.lit(list(starts)), partition)
     number = start + F.col("_place") % (1 << _PLACE_BITS)
-    return placed.reduced_to(placed.frame.select(number.alias(name), *frame.columns))
+    return placed.select(number.alias(name), *frame.columns)
 
 
 def top_per_group(

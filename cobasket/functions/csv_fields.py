@@ -32,7 +32,8 @@ def field(line: Column, index: int) -> Column:
     plain = F.substring_index(F.substring_index(line, ",", index + 1), ",", -1)
     written = F.regexp_extract(line, rf"\A(?:{_FIELD},){{{index}}}({_FIELD})", 1)
     unquoted = F.regexp_replace(written, r'\A"|"("|\z)', "$1")
-    return F.when(~line.contains('"'), plain).when(written.startswith('"'), unquoted).otherwise(written)
+    value = F.when(written.startswith('"'), unquoted).otherwise(written)
+    return F.when(line.contains('"'), value).otherwise(plain)
 
 
 def has_values(line: Column, values: Sequence[str]) -> Column:

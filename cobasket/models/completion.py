@@ -1,6 +1,7 @@
 """A recommender that completes a basket from the items already in it."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ class CompletionModel:
     votes: Saved
 
     @classmethod
-    def fit(cls, baskets: Baskets, support: MinSupport, min_vote: float = 0.02) -> "CompletionModel":
+    def fit(cls, baskets: Baskets, support: MinSupport, min_vote: float = 0.02) -> Self:
         """Learn from the frequent pairs. Votes below ``min_vote`` are noise and are not kept."""
         popularity = numbered(baskets.item_supports(), [F.desc("support"), "item"], "rank")
         both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (item, companion)"
@@ -41,7 +42,8 @@ class CompletionModel:
     def suggest(self, baskets: Baskets, n: int) -> DataFrame:
         """Per basket, the best ``n`` known items that it lacks, with their place as ``ordinal``."""
         members = save(baskets.members()).frame
-        voted = lookup(members, self.votes, "item").selectExpr("basket_id", "companion item", "vote")
+        voted = lookup(members, self.votes, "item")
+        voted = voted.selectExpr("basket_id", "companion AS item", "vote")
         enough_ranks = f"explode(sequence(1, least(count + {n}, {self.popularity.n_rows}))) AS rank"
         ranks = members.groupBy("basket_id").count().selectExpr("basket_id", enough_ranks)
         popular = lookup(ranks, self.popularity, "rank").selectExpr("basket_id", "item", "0 vote")

@@ -8,23 +8,24 @@ where no earlier set has taken one of its items.
 
 import math
 from collections import Counter
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
-from cobasket.execution.lineage import Saved, save
+from cobasket.execution.lineage import save, save_as_table
+from cobasket.models.shortlist import best_disjoint
 from cobasket.operators.baskets import Baskets
 from cobasket.operators.coding import totals
 from cobasket.operators.containment import match_frequent
 from cobasket.operators.support import MinSupport
 
-# One pass over the baskets looks at this many of the best sets, and may take those that share no
-# item and save at least this part of what the very best saves.
-_SHORTLIST = 1000
+# Disjoint sets do not take each other's uses, so one pass over the baskets can list several: all
+# that save at least this part of what the best one saves.
 _WORTH_TAKING = 0.25
 
+_ENTRY_SCHEMA = "ordinal long, rank long, n_uses long, bits_saved double, size_left double"
+
 
 def compressing_itemsets(baskets: Baskets, support: MinSupport, n_itemsets: int) -> DataFrame:
     """Greedily list up to ``n_itemsets`` frequent sets, as long as each shortens the description.
@@ -32,95 +33,97 @@ def compressing_itemsets(baskets: Baskets, support: MinSupport, n_itemsets: int)
     A row has the set's place ``ordinal``, its ``n_uses``, the ``bits_saved`` and ``size_left``, the
     length of the description so far as a share of its length with single items alone.
     """
-    spark = baskets.rows.sparkSession
-    items = save(baskets.item_supports(), n="sum(support)", n_log_n="sum(support * log2(support))")
-    n_codes = items.metrics["n"] or 0
-    plain_bits = bits = _n_log_n(n_codes) - (items.metrics["n_log_n"] or 0)
-
+    items = save(
+        baskets.item_supports(),
+        n_codes="coalesce(sum(support), 0)",
+        n_log_n="coalesce(sum(support * log2(support)), 0)",
+    )
+    table = _CodeTable(**items.metrics)
     matches = match_frequent(baskets, support).ranked("size", "itemset")
-    ranked = matches.sets
-    members = ranked.frame.selectExpr("rank", "explode(itemset) AS item")
-    spelled = F.expr(f"sum(log2({n_codes} / support)) AS spelling_bits")
+    members = matches.sets.frame.selectExpr("rank", "itemset", "explode(itemset) AS item")
     candidates = save(
         lookup(members, items, "item")
-        .groupBy("rank")
-        .agg(F.expr("sort_array(collect_list(struct(item, support))) AS members"), spelled)
+        .groupBy("rank", "itemset")
+        .agg(
+            F.expr("collect_list(struct(item, support)) AS members"),
+            F.expr(f"sum(log2({table.n_codes} / support)) AS spelling_bits"),
+        )
     )
-    listed = matches.ranks_per_basket()
-    usable = listed.groupBy("patterns").agg(F.count("*").alias("n_uses"))
-
-    picks, taken = [], Counter()
-    while len(picks) < n_itemsets:
-        usable = save(usable).frame
-        chosen = []
-        for best in _disjoint(_shortlist(usable, candidates, taken, n_codes)):
-            n_fewer = (len(best.members) - 1) * best.n_uses
-            saving = _n_log_n(n_codes) - _n_log_n(n_codes - n_fewer) + best.own_bits
-            if saving > 0 and len(picks) < n_itemsets:
-                n_codes, bits = n_codes - n_fewer, bits - saving
-                taken.update({member.item: best.n_uses for member in best.members})
-                picks.append((len(picks) + 1, best.rank, best.n_uses, saving, bits / plain_bits))
-                chosen.append(best.rank)
-        if not chosen:
+
+    usable = matches.ranks_per_basket().selectExpr("patterns", "1L AS n_uses")
+    while len(table.entries) < n_itemsets:
+        usable = save_as_table(totals(usable, ["patterns"], ["n_uses"])).frame
+        uses = totals(usable.selectExpr("explode(patterns) rank", "n_uses"), ["rank"], ["n_uses"])
+        added = table.add_best(lookup(uses, candidates, "rank"), n_itemsets)
+        if not added:
             break
-        usable = _still_usable(usable, members, chosen)
+        usable = _still_usable(usable, members, added)
 
-    schema = "ordinal long, rank long, n_uses long, bits_saved double, size_left double"
-    return lookup(spark.createDataFrame(picks, schema), ranked, "rank").select(
+    entries = members.sparkSession.createDataFrame(table.entries, _ENTRY_SCHEMA)
+    return lookup(entries, matches.sets, "rank").select(
         "ordinal", "itemset", "size", "support", "n_uses", "bits_saved", "size_left"
     )
 
 
-def _n_log_n(n: int) -> float:
-    return n * math.log2(n) if n else 0.0
-
-
-def _shortlist(usable: DataFrame, candidates: Saved, taken: Counter, n_codes: int) -> list[Row]:
-    """The sets that would save most. ``own_bits`` is the part that disjoint picks do not affect."""
+class _CodeTable:
+    """The sets listed so far, and the few totals from which a further set's saving follows."""
+
+    def __init__(self, n_codes: int, n_log_n: float) -> None:
+        self.entries: list[tuple] = []
+        self.n_codes = n_codes
+        self._bits = self._plain_bits = _n_log_n(n_codes) - n_log_n
+        self._taken: Counter[str] = Counter()
+
+    def add_best(self, candidates: DataFrame, n_itemsets: int) -> list[int]:
+        """List the best disjoint candidates, up to ``n_itemsets`` in all; return their ranks."""
+        added: list[Row] = []
+        for row in best_disjoint(self._with_savings(candidates)):
+            is_minor = added and row.merit < _WORTH_TAKING * added[0].merit
+            if is_minor or len(self.entries) == n_itemsets:
+                break
+            n_codes = self.n_codes - (len(row.itemset) - 1) * row.n_uses
+            saving = _n_log_n(self.n_codes) - _n_log_n(n_codes) + row.own_bits
+            if saving > 0:
+                added.append(row)
+                self.n_codes, self._bits = n_codes, self._bits - saving
+                self._taken.update(dict.fromkeys(row.itemset, row.n_uses))
+                ordinal, size_left = len(self.entries) + 1, self._bits / self._plain_bits
+                self.entries.append((ordinal, row.rank, row.n_uses, saving, size_left))
+        return [row.rank for row in added]
+
+    def _with_savings(self, candidates: DataFrame) -> DataFrame:
+        """Add the bits saved as ``merit``; disjoint sets do not affect its part ``own_bits``."""
+
+        def n_log_n(n: Column) -> Column:
+            return F.coalesce(n * F.log2(n), F.lit(0.0))
+
+        def add_item(bits: Column, member: Column) -> Column:
+            free = member["support"] - F.coalesce(F.try_element_at(taken, member["item"]), F.lit(0))
+            return bits + n_log_n(free - n_uses) - n_log_n(free)
+
+        n_uses = F.col("n_uses")
+        taken = F.map_from_arrays(
+            F.lit(list(self._taken)).cast("array<string>"),
+            F.lit(list(self._taken.values())).cast("array<long>"),
+        )
+        own_bits = F.aggregate("members", n_log_n(n_uses) - F.col("spelling_bits"), add_item)
+        n_codes = self.n_codes - (F.size("itemset") - 1) * n_uses
+        merit = F.col("own_bits") + _n_log_n(self.n_codes) - n_log_n(n_codes)
+        return candidates.withColumn("own_bits", own_bits).withColumn("merit", merit)
 
-    def n_log_n(n: Column) -> Column:
-        return F.coalesce(n * F.log2(n), F.lit(0.0))
 
-    n_uses = F.col("n_uses")
-    used_up = F.map_from_arrays(
-        F.lit(list(taken)).cast("array<string>"), F.lit(list(taken.values())).cast("array<long>")
-    )
+def _n_log_n(n: int) -> float:
+    return n * math.log2(n) if n else 0.0
 
-    def add_item(bits: Column, member: Column) -> Column:
-        free = member["support"] - F.coalesce(F.try_element_at(used_up, member["item"]), F.lit(0))
-        return bits + n_log_n(free - n_uses) - n_log_n(free)
 
-    own_bits = F.aggregate("members", n_log_n(n_uses) - F.col("spelling_bits"), add_item)
-    shorter_codes = _n_log_n(n_codes) - n_log_n(n_codes - (F.size("members") - 1) * n_uses)
-    uses = totals(usable.selectExpr("explode(patterns) AS rank", "n_uses"), ["rank"], ["n_uses"])
+def _still_usable(usable: DataFrame, members: DataFrame, added: list[int]) -> DataFrame:
+    """From each list of patterns, drop those that share an item with an added one in that list."""
+    claims = members.where(F.col("rank").isin(added)).selectExpr("rank AS rival", "item")
+    rivals = members.join(claims, "item").groupBy("rank").agg(F.expr("collect_set(rival) rivals"))
     return (
-        lookup(uses, candidates, "rank")
-        .withColumn("own_bits", own_bits)
-        .withColumn("saving", F.round(F.col("own_bits") + shorter_codes, 3))
-        .orderBy(F.desc("saving"), "rank")
-        .take(_SHORTLIST)
-    )
-
-
-def _disjoint(shortlist: list[Row]) -> Iterable[Row]:
-    """The good sets that share no item with a better one, so that their uses do not interfere."""
-    claimed = set()
-    for candidate in shortlist:
-        items = {member.item for member in candidate.members}
-        if candidate.saving >= _WORTH_TAKING * shortlist[0].saving and claimed.isdisjoint(items):
-            claimed |= items
-            yield candidate
-
-
-def _still_usable(usable: DataFrame, members: DataFrame, chosen: list[int]) -> DataFrame:
-    """From each list of patterns, drop those that share an item with a chosen one in that list."""
-    claims = members.where(F.col("rank").isin(chosen)).toDF("pick", "item")
-    rivals = members.join(claims, "item").groupBy("rank").agg(F.collect_set("pick").alias("picks"))
-    remaining = (
         lookup(usable.selectExpr("*", "explode(patterns) AS rank"), rivals, "rank", "left")
-        .where("picks IS NULL OR NOT arrays_overlap(picks, patterns)")
+        .where("rivals IS NULL OR NOT arrays_overlap(rivals, patterns)")
         .groupBy("patterns", "n_uses")
         .agg(F.sort_array(F.collect_list("rank")).alias("left_over"))
         .selectExpr("left_over AS patterns", "n_uses")
     )
-    return totals(remaining, ["patterns"], ["n_uses"])

@@ -1,14 +1,15 @@
 """A classifier of customers by the frequent itemsets they have bought."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import save
-from cobasket.models.features import with_features
 from cobasket.operators.baskets import Baskets
 from cobasket.operators.containment import Matches, match, match_frequent
 from cobasket.operators.support import MinSupport
@@ -40,34 +41,22 @@ class ResponseModel:
     @classmethod
     def fit(
         cls, baskets: Baskets, labels: DataFrame, support: MinSupport, penalty: float = 0.3
-    ) -> "ResponseModel":
+    ) -> Self:
         """Mine all baskets, and train on ``labels``: one ``customer`` and boolean ``label`` each.
 
         A set and its subsets are nearly the same feature, hence the strong ridge ``penalty``.
         """
-        spark = labels.sparkSession
         matches = match_frequent(baskets, support, min_size=1).ranked("size", "itemset")
-        ranked = matches.sets
         bought = _per_customer(matches).ranks_per_basket().toDF("customer", "patterns")
-        examples = save(
-            labels.join(bought, "customer", "left").selectExpr(
-                "cast(label AS double) AS label", "coalesce(patterns, array()) AS patterns"
-            )
-        )
-        values = [0.0]
-        if examples.n_rows:
-            vectors = with_features(examples.frame, max(ranked.n_rows, 1))
-            fitted = LogisticRegression(regParam=penalty, family="binomial").fit(vectors)
-            values = [max(-_CERTAIN, min(fitted.intercept, _CERTAIN))]
-            values += fitted.coefficients.toArray()[: ranked.n_rows].tolist()
-        numbers = spark.createDataFrame(list(enumerate(values)), "rank long, weight double")
-        weights = lookup(numbers, ranked, "rank", "left").selectExpr(
+        values = _regression(labels.join(bought, "customer", "left"), matches.sets.n_rows, penalty)
+        numbers = labels.sparkSession.createDataFrame(enumerate(values), "rank long, weight double")
+        weights = lookup(numbers, matches.sets, "rank", "left").selectExpr(
             "coalesce(itemset, array()) AS itemset", f"cast(weight AS {_WEIGHT_TYPE}) AS weight"
         )
         return cls(weights)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "ResponseModel":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """The model last saved in ``folder``."""
         return cls(VersionedTable(spark, folder, _SCHEMA).latest())
 
@@ -94,3 +83,17 @@ def _per_customer(matches: Matches) -> Matches:
     """One hit for each customer and set, however many of their baskets contain it."""
     hits = matches.hits.selectExpr("basket_id.customer AS basket_id", "set_no")
     return Matches(matches.sets, hits.distinct())
+
+
+def _regression(examples: DataFrame, n_patterns: int, penalty: float) -> list[float]:
+    """The intercept and then each rank's weight, from rows with a ``label`` and ``patterns``."""
+    names = "cast(coalesce(patterns, array()) AS array<string>) AS names"
+    saved = save(examples.selectExpr("double(label) AS label", names))
+    if not saved.n_rows:
+        return [0.0]
+    vocabulary = [str(rank) for rank in range(1, max(n_patterns, 1) + 1)]
+    vectoriser = CountVectorizerModel.from_vocabulary(vocabulary, "names", "features")
+    learner = LogisticRegression(regParam=penalty, family="binomial")
+    fitted = learner.fit(vectoriser.transform(saved.frame))
+    intercept = max(-_CERTAIN, min(fitted.intercept, _CERTAIN))
+    return [intercept, *fitted.coefficients.toArray()[:n_patterns].tolist()]

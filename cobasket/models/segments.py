@@ -1,26 +1,32 @@
-"""Shopping missions: groups of baskets that contain the same frequent itemsets."""
+"""Shopping missions: groups of baskets that contain the same frequent itemsets.
+
+After Fung, Wang and Ester (2003), each group starts from one frequent set. Baskets then join the
+group whose typical patterns they match best, and the typical patterns are taken anew from the
+members. A basket that matches no group stays out, so no group becomes a bin for the rest.
+"""
 
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
-from cobasket.execution.lineage import Saved, save, tasks_for
-from cobasket.execution.ordering import numbered, top_per_group
-from cobasket.models.features import with_features
+from cobasket.execution.lineage import Saved, save
+from cobasket.functions.itemsets import is_subset
+from cobasket.models.shortlist import best_disjoint
 from cobasket.operators.baskets import Baskets
+from cobasket.operators.coding import totals
 from cobasket.operators.containment import match_frequent
 from cobasket.operators.support import MinSupport
 
 
 @dataclass(frozen=True)
 class Segmentation:
-    """``assignments`` gives each ``basket_id`` a ``segment``, or null if it contains no pattern.
+    """``assignments`` gives each ``basket_id`` a ``segment``, or null if it fits none.
 
-    ``descriptions`` has each segment's ``n_baskets`` and its most common sets: the ``share`` of its
-    baskets that contain them, and the ``lift`` of that over their share of all baskets.
+    ``descriptions`` has each segment's ``n_baskets`` and its typical sets: the ``share`` of its
+    baskets that contain the ``itemset``, and the ``lift`` of that over the share of all baskets.
     """
 
     assignments: DataFrame
@@ -28,49 +34,77 @@ class Segmentation:
 
 
 def segment_baskets(
-    baskets: Baskets, support: MinSupport, n_segments: int, n_typical: int, seed: int = 1
+    baskets: Baskets,
+    support: MinSupport,
+    n_segments: int,
+    typical_share: float = 0.25,
+    n_passes: int = 2,
 ) -> Segmentation:
-    """Cluster baskets by the cosine between their pattern lists; segment 1 is the largest.
+    """Find up to ``n_segments`` groups, numbered from the most striking one.
 
-    Baskets with the same patterns are clustered as one weighted point.
+    A pattern is typical of a group if ``typical_share`` of its baskets contain it. Baskets with the
+    same patterns are handled as one weighted row.
     """
     matches = match_frequent(baskets, support).ranked("size", "itemset")
-    ranked = matches.sets
     listed = save(matches.ranks_per_basket()).frame
-    profiles = save(
-        listed.groupBy("patterns").agg(F.count("*").alias("weight")), n_entries="sum(size(patterns))"
+    profiles = save(listed.groupBy("patterns").agg(F.count("*").alias("n_baskets"))).frame
+
+    typical = save(_seed_patterns(baskets, matches.sets, n_segments))
+    for _ in range(n_passes):
+        members = save(_assigned(profiles, typical))
+        typical = save(_pattern_shares(members).where(F.col("share") >= typical_share))
+
+    placed = lookup(listed, members, "patterns").select("basket_id", "segment")
+    lift = f"share * {baskets.count} / support AS lift"
+    described = lookup(typical.frame, matches.sets, "rank")
+    return Segmentation(
+        assignments=baskets.rows.select("basket_id").distinct().join(placed, "basket_id", "left"),
+        descriptions=described.selectExpr("segment", "n_baskets", "itemset", "share", lift),
     )
-    clustered = save(_clustered(profiles, ranked.n_rows, n_segments, seed))
-    sizes = clustered.frame.groupBy("cluster").agg(F.sum("weight").alias("n_baskets"))
-    segments = numbered(sizes, [F.desc("n_baskets"), "cluster"], "segment")
 
-    placed = lookup(lookup(listed, clustered, "patterns"), segments, "cluster")
-    assignments = baskets.rows.select("basket_id").distinct().join(placed, "basket_id", "left")
-    counts = (
-        clustered.frame.selectExpr("cluster", "weight", "explode(patterns) AS rank")
-        .groupBy("cluster", "rank")
-        .agg(F.sum("weight").alias("n_with"))
+
+def _seed_patterns(baskets: Baskets, sets: Saved, n_segments: int) -> DataFrame:
+    """Each ``segment`` with the ``rank`` of every pattern within its seed.
+
+    The seeds are the disjoint sets that stand out most, by support times the logarithm of lift.
+    """
+    members = sets.frame.selectExpr("rank", "itemset", "support", "explode(itemset) AS item")
+    log_lift = f"ln(support / {baskets.count}) - sum(ln(n_item / {baskets.count}))"
+    merits = (
+        lookup(members, baskets.item_supports().toDF("item", "n_item"), "item")
+        .groupBy("itemset", "support")
+        .agg(F.expr(f"support * ({log_lift}) AS merit"))
     )
-    typical = top_per_group(counts, ["cluster"], [F.desc("n_with"), "rank"], n_typical)
-    descriptions = lookup(lookup(typical, segments, "cluster"), ranked, "rank").selectExpr(
-        "segment",
-        "n_baskets",
-        "ordinal",
-        "itemset",
-        "n_with / n_baskets AS share",
-        f"n_with / n_baskets * {baskets.count} / support AS lift",
+    seed_items = [
+        (segment, seed.itemset, item)
+        for segment, seed in enumerate(islice(best_disjoint(merits), n_segments), 1)
+        for item in seed.itemset
+    ]
+    schema = "segment long, seed array<string>, item string"
+    near = lookup(members, members.sparkSession.createDataFrame(seed_items, schema), "item")
+    within = near.where(is_subset("itemset", "seed") & F.expr("item = itemset[0]"))
+    return within.selectExpr("segment", "rank", "1D AS share")
+
+
+def _assigned(profiles: DataFrame, typical: Saved) -> DataFrame:
+    """Give each list of patterns the ``segment`` in which those have the greatest total share."""
+    shares = typical.select("segment", "rank", "share")
+    # Shares are added as decimals, so that ties do not depend on the order of adding.
+    return (
+        lookup(profiles.selectExpr("*", "explode(patterns) AS rank"), shares, "rank")
+        .groupBy("patterns", "n_baskets", "segment")
+        .agg(F.expr("sum(cast(share AS decimal(7, 6))) AS fit"))
+        .groupBy("patterns", "n_baskets")
+        .agg(F.expr("min_by(segment, struct(-fit, segment)) AS segment"))
     )
-    return Segmentation(assignments.select("basket_id", "segment"), descriptions)
-
-
-def _clustered(profiles: Saved, n_patterns: int, n_segments: int, seed: int) -> DataFrame:
-    if profiles.n_rows <= n_segments:
-        return numbered(profiles.frame, ["patterns"], "cluster").frame
-    # The seeded start depends on the layout of the points, so that is fixed first.
-    n_tasks = tasks_for(profiles.frame.sparkSession, profiles.metrics["n_entries"])
-    laid_out = profiles.frame.repartition(n_tasks, "patterns").sortWithinPartitions("patterns")
-    points = with_features(laid_out, n_patterns)
-    means = KMeans(
-        k=n_segments, seed=seed, distanceMeasure="cosine", weightCol="weight", predictionCol="cluster"
+
+
+def _pattern_shares(members: Saved) -> DataFrame:
+    """Per ``segment`` and pattern ``rank``: the segment's ``n_baskets`` and ``share`` with it."""
+    sizes = members.reduced_to(totals(members.frame, ["segment"], ["n_baskets"]))
+    counts = (
+        members.frame.selectExpr("segment", "n_baskets", "explode(patterns) AS rank")
+        .groupBy("segment", "rank")
+        .agg(F.sum("n_baskets").alias("n_with"))
     )
-    return means.fit(points).transform(points).drop("features")
+    return lookup(counts, sizes, "segment").selectExpr("*", "n_with / n_baskets AS share")

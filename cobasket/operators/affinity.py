@@ -46,7 +46,7 @@ def similar_baskets(baskets: Baskets, min_shared: int, min_jaccard: Fraction) ->
     pairs = frequent_pairs(transposed, MinSupport(min_shared)).toDF("key_a", "key_b", "n_shared")
     sizes = save(frequent_items(transposed, MinSupport(min_shared)))
     for side in ("key_a", "key_b"):
-        pairs = lookup(pairs, sizes.reduced_to(sizes.frame.toDF(side, f"{side}_size")), side)
+        pairs = lookup(pairs, sizes.renamed(side, f"{side}_size"), side)
     n_either = F.expr("key_a_size + key_b_size - n_shared")
     return pairs.where(
         exact_product("n_shared", min_jaccard.denominator)

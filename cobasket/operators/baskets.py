@@ -4,21 +4,27 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
-from cobasket.execution.lineage import Saved, save
-from cobasket.execution.settings import LONG_BASKET_ROWS
+from cobasket.execution.lineage import Saved, save, save_as_table
+from cobasket.execution.settings import LONG_BASKET_ROWS, RARE_ITEM_ROWS
 from cobasket.operators.support import MinSupport
 
 # Unique, and smaller for rarer items: the top byte holds the logarithm of the row count.
-_ITEM_CODE = "shiftleft(floor(2 * log2(n_rows)), 56) + monotonically_increasing_id()"
+_ITEM_CODE = "shiftleft(floor(2 * log2(n_rows)), 56) + monotonically_increasing_id() AS code"
 
+# Column names that mining uses for itself, and that a group column therefore cannot have.
+_RESERVED = set(
+    "basket_id item itemset items size support count n_rows n_baskets min_support "
+    "code codes first second others place block set_no detail details".split()
+)
 
-def lowest_code(n_rows: int) -> int:
-    """Every item with a smaller code than this has fewer than ``n_rows`` rows."""
-    return math.floor(2 * math.log2(n_rows)) << 56
+
+def is_rare_sql(spark: SparkSession, code: str) -> str:
+    """A condition that holds only for the codes of items with fewer than ``RARE_ITEM_ROWS``."""
+    return f"{code} < {math.floor(2 * math.log2(RARE_ITEM_ROWS.get(spark))) << 56}"
 
 
 class Baskets:
@@ -29,6 +35,8 @@ class Baskets:
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str] = ()) -> None:
+        if unusable := [name for name in by if name in _RESERVED or not name.isidentifier()]:
+            raise ValueError(f"rename the group columns {unusable}")
         self.rows = rows
         self.by = list(by)
         self.key = [*by, "basket_id"]
@@ -39,7 +47,7 @@ class Baskets:
     ) -> "Baskets":
         """The ``item`` values, as strings, under each ``key``. Rows with a null are ignored."""
         rows = table.select(*by, key, item).toDF(*by, "basket_id", "item")
-        filled = " AND ".join(f"`{name}` IS NOT NULL" for name in rows.columns)
+        filled = " AND ".join(f"{name} IS NOT NULL" for name in rows.columns)
         return cls(rows.where(filled).withColumn("item", F.col("item").cast("string")), by)
 
     def transposed(self) -> "Baskets":
@@ -47,8 +55,8 @@ class Baskets:
         return Baskets.of(self.rows, "item", "basket_id", self.by)
 
     def saved(self) -> "Baskets":
-        """The same baskets checkpointed. Mining reads its rows twice, so save costly ones."""
-        return Baskets(save(self.rows).frame, self.by)
+        """The same baskets written down. Mining reads its rows three times, so save costly ones."""
+        return Baskets(save_as_table(self.rows).frame, self.by)
 
     def with_more_rows_than(self, n_rows: int) -> "Baskets":
         """The baskets of keys with strictly more than ``n_rows`` rows, repeats included."""
@@ -101,27 +109,27 @@ class Baskets:
 
     def item_codes(self) -> Saved:
         """One row per group and item: its ``n_rows`` and a ``code`` that sorts rare items first."""
-        items = self._census.frame.where("item IS NOT NULL")
-        return self._census.reduced_to(items.select(*self.by, "item", "n_rows", "code"))
+        return self._census.where("item IS NOT NULL").select(*self.by, "item", "n_rows", "code")
 
     def long_keys(self) -> Saved | None:
         """The keys with too many rows to gather in one array, or None if there are none."""
         if not self._census.metrics["n_long"]:
             return None
-        keys = self._census.frame.where("basket_id IS NOT NULL")
-        return self._census.reduced_to(keys.select(*self.key))
+        return self._census.where("basket_id IS NOT NULL").select(*self.key)
 
     @cached_property
     def _census(self) -> Saved:
-        """Rows per item, baskets per group and the long keys, all from one pass over the rows."""
+        """Rows per item, baskets per group and the long keys, in one table."""
         limit = LONG_BASKET_ROWS.get(self.rows.sparkSession)
-        counts = self.rows.groupingSets([self.key, [*self.by, "item"]], *self.key, "item").count()
-        long_key = F.expr(f"if(count > {limit}, basket_id, NULL) AS basket_id")
-        summary = counts.groupBy(*self.by, "item", long_key).agg(
-            F.expr("count_if(item IS NULL) AS n_baskets"), F.expr("sum(count) AS n_rows")
+        items = self.rows.groupBy(*self.by, "item").agg(F.expr("count(*) AS n_rows"))
+        keys = (
+            self.rows.groupBy(*self.key)
+            .count()
+            .groupBy(*self.by, F.expr(f"if(count > {limit}, basket_id, NULL) AS basket_id"))
+            .agg(F.expr("count(*) AS n_baskets"))
         )
         return save(
-            summary.withColumn("code", F.expr(_ITEM_CODE)),
+            items.selectExpr("*", _ITEM_CODE).unionByName(keys, allowMissingColumns=True),
             n_baskets="coalesce(sum(n_baskets), 0)",
             n_long="count(basket_id)",
         )

@@ -37,7 +37,7 @@ def combinations(rows: DataFrame, size: int, order: str = "item") -> DataFrame:
     """
     ranked = numbered(rows, [order], "rank")
     chosen = ranked.frame.select("rank", *(F.array(name).alias(name) for name in rows.columns))
-    added = ranked.reduced_to(ranked.frame.select("rank", F.struct(*rows.columns).alias("added")))
+    added = ranked.select("rank", F.struct(*rows.columns).alias("added"))
     for length in range(2, size + 1):
         n_tasks = tasks_for(rows.sparkSession, math.comb(ranked.n_rows, length))
         extended = (
@@ -102,7 +102,8 @@ def level_profile(baskets: Baskets, support: MinSupport) -> DataFrame:
 
     n_frequent = per_size(frequent.frame, "count(*)")
     members = frequent.frame.withColumn("code", F.explode("codes"))
-    n_survivors = {0: baskets.item_codes().frame.count()} | per_size(members, "count(DISTINCT code)")
+    n_survivors = per_size(members, "count(DISTINCT code)")
+    n_survivors[0] = baskets.item_codes().frame.count()
     n_candidates = {1: n_survivors[0], 2: math.comb(n_frequent.get(1, 0), 2)}
     n_candidates |= per_size(_larger_candidates(frequent), "count(*)")
     levels = [

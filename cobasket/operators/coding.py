@@ -1,7 +1,8 @@
 """Baskets cut down to the items that matter, with numbers in place of the items' text."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from cobasket.execution.lineage import Saved, save
 from cobasket.execution.settings import LONG_BASKET_ROWS
 from cobasket.operators.baskets import Baskets
 
+# A vocabulary smaller than this fits the bits of one bigint.
+_MASK_BITS = 64
+
 
 @dataclass(frozen=True)
 class CodedBaskets:
@@ -34,11 +38,11 @@ class CodedBaskets:
         """Whether ``short`` has ``details``, a map from its codes, and ``long`` a ``detail``."""
         return "details" in self.short.columns
 
-    def saved(self) -> "CodedBaskets":
+    def saved(self) -> Self:
         """The same baskets checkpointed, for callers that go through them more than once."""
         return replace(self, short=save(self.short).frame)
 
-    def at_support(self, min_support: int) -> "CodedBaskets":
+    def at_support(self, min_support: int) -> Self:
         """The same baskets and vocabulary, to be searched at another threshold."""
         threshold = F.lit(min_support).cast("long")
         long = self.long and self.long.reduced_to(
@@ -62,12 +66,11 @@ class CodedBaskets:
 
     def decode_pairs(self, pairs: DataFrame) -> DataFrame:
         """Replace two ``codes`` by the group, ``item_a`` and a later ``item_b``."""
-        by, names = self.key[:-1], self.vocabulary
-        firsts = names.frame.select(*by, "code", "item").toDF(*by, "first", "first_item")
-        seconds = names.frame.selectExpr("code AS second", "item AS second_item")
-        named = pairs.selectExpr("*", "codes[0] AS first", "codes[1] AS second")
-        named = lookup(named, names.reduced_to(firsts), "first")
-        return lookup(named, names.reduced_to(seconds), "second").select(
+        by = self.key[:-1]
+        firsts = self.vocabulary.selectExpr(*by, "code AS first", "item AS first_item")
+        seconds = self.vocabulary.selectExpr("code AS second", "item AS second_item")
+        split = pairs.selectExpr("*", "codes[0] AS first", "codes[1] AS second")
+        return lookup(lookup(split, firsts, "first"), seconds, "second").select(
             *by,
             F.least("first_item", "second_item").alias("item_a"),
             F.greatest("first_item", "second_item").alias("item_b"),
@@ -86,15 +89,19 @@ def encode(
     """
     saved = save(vocabulary)
     item_key, key = [*baskets.by, "item"], [*baskets.key, "min_support"]
-    codes = saved.reduced_to(saved.frame.select(*item_key, "code", "min_support"))
+    codes = saved.select(*item_key, "code", "min_support")
+    gathered = "sort_array(collect_set(code))"
+    if 0 < saved.n_rows < _MASK_BITS:
+        codes, gathered = _as_bits(codes)
     per_item = ["code", "1L AS support"]
-    per_basket = ["sort_array(collect_set(code)) AS codes", "1L AS support"]
+    per_basket = [f"{gathered} AS codes", "1L AS support"]
     if detail:
         per_item.append(f"`{detail}` AS detail")
         per_basket.append(f"map_from_entries(collect_list(struct(code, `{detail}`))) AS details")
     if weight:
         per_basket.append(f"sum(`{weight}`) AS `{weight}`")
 
+    # No basket outgrows the vocabulary, so with a small one even the busiest key stays short.
     rows, long = baskets.rows, None
     long_keys = baskets.long_keys()
     if long_keys and saved.n_rows > LONG_BASKET_ROWS.get(rows.sparkSession):
@@ -118,3 +125,19 @@ def branches(rows: DataFrame) -> DataFrame:
         .withColumn("codes", F.expr("slice(codes, place + 2, size(codes))"))
         .drop("place")
     )
+
+
+def picked_sql(mask: str, codes: Iterable[str]) -> str:
+    """SQL for the array of those ``codes`` whose bit is set in ``mask``.
+
+    It is spelled out because Spark generates no code for a lambda function.
+    """
+    choices = (f"if(getbit({mask}, {bit}) = 1, {code}, -1L)" for bit, code in enumerate(codes))
+    return f"array_remove(array({', '.join(choices)}), -1L)"
+
+
+def _as_bits(codes: Saved) -> tuple[Saved, str]:
+    """Give each of a few codes a ``bit``, and an aggregate that is far cheaper than a set."""
+    known = [f"{code}L" for (code,) in sorted(codes.frame.select("code").collect())]
+    bit = f"shiftleft(1L, int(array_position(array({', '.join(known)}), code)) - 1) AS bit"
+    return codes.selectExpr("*", bit), picked_sql("bit_or(bit)", known)

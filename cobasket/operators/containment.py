@@ -29,7 +29,7 @@ class Matches:
 
     def hits_with(self, *columns: str) -> DataFrame:
         """The hits, with the named columns of their sets."""
-        wanted = self.sets.reduced_to(self.sets.frame.select("set_no", *columns))
+        wanted = self.sets.select("set_no", *columns)
         return lookup(self.hits, wanted, "set_no")
 
     def ranked(self, *order: Column | str) -> "Matches":
@@ -56,11 +56,12 @@ def match(baskets: Baskets, itemsets: DataFrame, detail: str | None = None) -> M
     If ``detail`` names a column of basket rows without repeats, each hit lists its values for the
     set's items as ``details``.
     """
-    items = baskets.item_codes()
+    item_key = [*baskets.by, "item"]
+    items = baskets.item_codes().select(*item_key, "code")
     members = itemsets.selectExpr("*", "explode(itemset) AS item")
     known = "if(count(code) = count(*), sort_array(collect_set(code)), NULL) AS codes"
     sets = number_sets(
-        lookup(members, items.reduced_to(items.frame.drop("n_rows")), [*baskets.by, "item"], "left")
+        lookup(members, items, item_key, "left")
         .groupBy(*itemsets.columns)
         .agg(F.expr(known))
     )
@@ -88,12 +89,12 @@ def number_sets(sets: DataFrame) -> Saved:
 
 def match_coded(coded: CodedBaskets, sets: Saved) -> Matches:
     """Match numbered sets of ascending ``codes``; null codes match nothing."""
-    anchored = sets.frame.where("codes IS NOT NULL").selectExpr(
+    anchored = sets.where("codes IS NOT NULL").selectExpr(
         "set_no", "codes[0] AS first", "slice(codes, 2, size(codes)) AS others"
     )
-    hits = _short_hits(coded, sets.reduced_to(anchored))
+    hits = _short_hits(coded, anchored)
     if coded.long:
-        hits = hits.unionByName(_long_hits(coded, anchored))
+        hits = hits.unionByName(_long_hits(coded, anchored.frame))
     return Matches(sets.reduced_to(sets.frame.drop("codes")), hits)
 
 
@@ -113,9 +114,12 @@ def _short_hits(coded: CodedBaskets, anchored: Saved) -> DataFrame:
 
 
 def _long_hits(coded: CodedBaskets, anchored: DataFrame) -> DataFrame:
-    anchors = coded.long.reduced_to(coded.long.frame.selectExpr(*coded.key, "code AS first"))
+    anchors = coded.long.selectExpr(*coded.key, "code AS first")
     needed = lookup(anchored, anchors, "first").selectExpr(
-        "set_no", *coded.key, "size(others) + 1 n_needed", "explode(array_append(others, first)) code"
+        "set_no",
+        *coded.key,
+        "size(others) + 1 AS n_needed",
+        "explode(array_append(others, first)) AS code",
     )
     details = [F.collect_list("detail").alias("details")] if coded.has_details else []
     return (

@@ -27,7 +27,7 @@ def basket_coverage(baskets: Baskets, patterns: Matches) -> DataFrame:
             F.min("rank").alias("rank"),
         )
     )
-    names = ranked.sets.reduced_to(ranked.sets.frame.selectExpr("rank", "itemset AS best_pattern"))
+    names = ranked.sets.selectExpr("rank", "itemset AS best_pattern")
     return (
         baskets.sizes()
         .join(lookup(covered, names, "rank"), "basket_id", "left")

@@ -38,14 +38,14 @@ def _components(links: Saved) -> DataFrame:
         merges.append(leaders)
         contracted = links.frame
         for end in ("node", "neighbour"):
-            moves = leaders.reduced_to(leaders.frame.toDF(end, "leader"))
+            moves = leaders.renamed(end, "leader")
             contracted = lookup(contracted, moves, end).drop(end).withColumnRenamed("leader", end)
         links = save_as_table(contracted.where("node != neighbour").distinct())
         if not links.n_rows:
             break
     final = merges.pop()
     for leaders in reversed(merges):
-        onward = final.reduced_to(final.frame.toDF("leader", "final_leader"))
+        onward = final.renamed("leader", "final_leader")
         followed = lookup(leaders.frame, onward, "leader", "left")
         final = save(followed.selectExpr("node", "coalesce(final_leader, leader) AS leader"))
     return final.frame

@@ -97,24 +97,25 @@ class IncrementalMining:
         so little would find far more than mining the whole group does.
         """
         stored = tally.where("size(itemset) = 0").selectExpr(*self.by, "support AS n_stored")
-        counts = (
-            touched.groupBy(*self.by, "basket_id")
-            .agg(F.expr("cast(every(is_new) AS long) AS n_added"), F.lit(1).alias("n_touched"))
-            .unionByName(stored, allowMissingColumns=True)
+        baskets = touched.groupBy(*self.by, "basket_id").agg(
+            F.expr("bigint(every(is_new)) AS n_added"), F.expr("1L AS n_touched")
         )
+        numbers = ["n_stored", "n_added", "n_touched"]
+        counts = totals(baskets.unionByName(stored, allowMissingColumns=True), self.by, numbers)
+        if self.by:
+            counts = counts.where("n_touched > 0")
+
         threshold = self.support.column(F.expr("n_stored + n_added"))
         least_gain = threshold - self.support.column("n_stored") + 1
-        is_too_low = least_gain < self.support.column(F.expr("n_touched div 2"))
-        in_full = (F.col("n_stored") > 0) & is_too_low
-        plan = (
-            totals(counts, self.by, ["n_stored", "n_added", "n_touched"])
-            .fillna({"n_stored": 0, "n_added": 0, "n_touched": 0})
-            .where(F.lit(not self.by) | (F.col("n_touched") > 0))
-            .selectExpr("*", "n_stored = 0 AS is_first", "n_stored > 0 AS has_history")
-            .withColumn("in_full", in_full)
-            .withColumn("min_support", F.when(F.col("is_first") | in_full, threshold).otherwise(least_gain))
-        )
-        flags = ("is_first", "has_history", "in_full")
+        has_history = F.col("n_stored") > 0
+        by_gain = has_history & (least_gain >= self.support.column(F.expr("n_touched div 2")))
+        flags = {
+            "is_first": ~has_history,
+            "has_history": has_history,
+            "in_full": has_history & ~by_gain,
+        }
+        min_support = F.when(by_gain, least_gain).otherwise(threshold)
+        plan = counts.fillna(0, numbers).withColumns(flags | {"min_support": min_support})
         return save(plan, **{flag: f"count_if({flag})" for flag in flags})
 
     def _in_groups(self, rows: DataFrame, plan: Saved, flag: str) -> DataFrame:
@@ -123,7 +124,7 @@ class IncrementalMining:
             return rows.where("false")
         if not self.by:
             return rows
-        return lookup(rows, plan.reduced_to(plan.frame.where(flag).select(*self.by)), self.by, "semi")
+        return lookup(rows, plan.where(flag).select(*self.by), self.by, "semi")
 
     def _counted_terms(
         self, tracked: DataFrame, risers: Saved, stored: DataFrame, touched: DataFrame

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import save
 from cobasket.execution.settings import LONG_BASKET_ROWS
+from cobasket.operators.baskets import is_rare_sql
 from cobasket.operators.coding import CodedBaskets, totals
 
 _PAIR = ["min_support", "first", "second"]
@@ -21,16 +22,18 @@ class LongBaskets:
 
     def __init__(self, coded: CodedBaskets) -> None:
         self._members, self._key, self._measures = coded.long, coded.key, coded.measures
+        is_rare = is_rare_sql(coded.short.sparkSession, "code")
         self._reach = save(
             coded.long.frame.groupBy("code", "min_support").agg(F.count("*").alias("n_long")),
             n_crowded="count_if(n_long >= min_support)",
             most="coalesce(max(n_long), 0)",
+            most_if_rare=f"coalesce(max(if({is_rare}, n_long, 0)), 0)",
         )
 
     @property
-    def most_per_item(self) -> int:
-        """The most long baskets that hold one item, and so the most they add to any support."""
-        return self._reach.metrics["most"]
+    def most_per_rare_item(self) -> int:
+        """The most long baskets that hold one rare item, and so the most they add to its pairs."""
+        return self._reach.metrics["most_if_rare"]
 
     def added_to(self, short_counts: DataFrame) -> DataFrame:
         """Extend the short baskets' counts (min_support, first, second, measures) to all baskets.
@@ -59,7 +62,7 @@ class LongBaskets:
         """One row per pair and long basket that holds it, with the basket's columns."""
         members = self._members
         firsts = members.reduced_to(members.frame.withColumnRenamed("code", "first"))
-        seconds = members.reduced_to(members.frame.selectExpr(*self._key, "code AS second"))
+        seconds = members.selectExpr(*self._key, "code AS second")
         tried = lookup(pairs.select("first", "second"), firsts, "first")
         return lookup(tried, seconds, [*self._key, "second"], "semi")
 
@@ -69,10 +72,10 @@ class LongBaskets:
         if self._reach.metrics["n_crowded"]:
             both = seen.unionByName(self._crowded_pairs(), allowMissingColumns=True)
             seen = totals(both.fillna(0), _PAIR, [*self._measures, "n_shared"])
-        seen = seen.where(f"support + {self.most_per_item} >= min_support")
+        seen = seen.where(f"support + {self._reach.metrics['most']} >= min_support")
         for side in ("first", "second"):
-            counts = self._reach.frame.selectExpr(f"code AS {side}", f"n_long AS {side}_long")
-            seen = lookup(seen, self._reach.reduced_to(counts), side, "left")
+            counts = self._reach.selectExpr(f"code AS {side}", f"n_long AS {side}_long")
+            seen = lookup(seen, counts, side, "left")
         most = "least(coalesce(first_long, 0), coalesce(second_long, 0))"
         return seen.where(f"support + if({most} >= min_support, n_shared, {most}) >= min_support")
 
@@ -83,7 +86,7 @@ class LongBaskets:
         unit of work, so one basket is shared by as many tasks as it needs.
         """
         key = [*self._key, "min_support"]
-        crowded = self._reach.reduced_to(self._reach.frame.where("n_long >= min_support"))
+        crowded = self._reach.where("n_long >= min_support")
         members = lookup(self._members.frame, crowded, "code", "semi")
         block_size = LONG_BASKET_ROWS.get(members.sparkSession)
         sizes = members.groupBy(*key).agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
@@ -92,7 +95,8 @@ class LongBaskets:
             .groupBy(*key, "n_blocks", F.expr("pmod(xxhash64(code), n_blocks) AS block"))
             .agg(F.collect_list("code").alias("codes"))
         )
-        left = blocks.frame.selectExpr(*key, "codes firsts", "explode(sequence(0, n_blocks - 1)) block")
+        every_block = "explode(sequence(0, n_blocks - 1)) AS block"
+        left = blocks.frame.selectExpr(*key, "codes AS firsts", every_block)
         tiles = save(lookup(left, blocks, [*key, "block"]), work="sum(size(firsts) * size(codes))")
         return (
             tiles.spread_for(tiles.metrics["work"])

@@ -28,7 +28,7 @@ def frequent_itemsets(
     :param min_size: leave smaller sets out of the result.
     :param max_size: stop the search at this size; by default it runs until nothing is frequent.
     :param items: mine only these items, one row for each ``item``. All baskets still count towards
-        a relative support. Every further column appears in the result as a list of the set's values.
+        a relative support. Each further column is in the result as a list of the set's values.
     :param keep: a further condition on the result's columns. It prunes the search, so whenever it
         holds for a set it must hold for the set's subsets.
     """
@@ -67,7 +67,7 @@ def encode_frequent(
     is_rule = isinstance(support, MinSupport)
     if baskets.by:
         table = baskets.thresholds(support) if is_rule else support
-        thresholds = table.reduced_to(table.frame.select(*baskets.by, "min_support"))
+        thresholds = table.select(*baskets.by, "min_support")
         vocabulary = lookup(vocabulary, thresholds, baskets.by)
     else:
         threshold = support.among(baskets.count) if is_rule else support.frame.first().min_support

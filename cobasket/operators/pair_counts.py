@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.execution.settings import RARE_ITEM_ROWS
-from cobasket.operators.baskets import lowest_code
+from cobasket.operators.baskets import is_rare_sql
 from cobasket.operators.coding import CodedBaskets, totals
 from cobasket.operators.long_baskets import LongBaskets
 
 
 def count_pairs(rows: DataFrame, measures: list[str]) -> DataFrame:
-    """Total the measures per ``second`` code and all other columns, combining before the shuffle."""
+    """Total the measures per ``second`` code and the other columns, combining within each task."""
     pairs = rows.withColumn("second", F.explode("codes")).drop("codes")
     return totals(pairs, [name for name in pairs.columns if name not in measures], measures)
 
@@ -21,10 +21,10 @@ def count_basket_pairs(rows: DataFrame, coded: CodedBaskets, long: LongBaskets |
     Among many rare items nearly every pair occurs once, so combining saves nothing and a hash table
     of pairs is the whole cost. Their branches are counted as stripes (Lin and Dyer, 2010) instead.
     """
-    rare_rows = RARE_ITEM_ROWS.get(rows.sparkSession)
-    if coded.vocabulary.n_rows > 2 * rare_rows and coded.measures == ["support"]:
-        is_rare = F.col("first") < lowest_code(rare_rows)
-        stripes = _count_stripes(rows.where(is_rare), slack=long.most_per_item if long else 0)
+    spark = rows.sparkSession
+    if coded.vocabulary.n_rows > 2 * RARE_ITEM_ROWS.get(spark) and coded.measures == ["support"]:
+        is_rare = F.expr(is_rare_sql(spark, "first"))
+        stripes = _count_stripes(rows.where(is_rare), slack=long.most_per_rare_item if long else 0)
         counts = count_pairs(rows.where(~is_rare), coded.measures).unionByName(stripes)
     else:
         counts = count_pairs(rows, coded.measures)
@@ -38,12 +38,13 @@ def _count_stripes(rows: DataFrame, slack: int) -> DataFrame:
     length bound it. A code occurs more than ``n`` times if it is also found ``n`` places on.
     """
     repeated = "if(support = 1, codes, flatten(array_repeat(codes, int(support))))"
+    with_later = "arrays_zip(codes, slice(codes, n + 1, size(codes)))"
     return (
         rows.where("size(codes) > 0")
         .groupBy("min_support", "first")
         .agg(F.expr(f"sort_array(flatten(collect_list({repeated}))) AS codes"))
         .selectExpr("*", f"int(greatest(min_support - {slack} - 1, 0)) AS n")
-        .selectExpr("*", "inline(arrays_zip(codes, slice(codes, n + 1, size(codes)))) (second, later)")
+        .selectExpr("min_support", "first", "n", f"inline({with_later}) AS (second, later)")
         .where("second = later")
         .groupBy("min_support", "first", "second")
         .agg(F.expr("count(*) + max(n) AS support"))

@@ -45,7 +45,8 @@ def _top_pairs(coded: CodedBaskets, k: int) -> tuple[Saved, int]:
     """The best ``k`` pairs and the support of the last, which is 0 if there are fewer."""
     pairs = coded.decode_pairs(search(coded, 2, 2))
     best = pairs.orderBy(F.desc("support"), "item_a", "item_b").limit(k)
-    saved = save(best.selectExpr("array(item_a, item_b) AS itemset", "support"), last="min(support)")
+    best = best.selectExpr("array(item_a, item_b) AS itemset", "support")
+    saved = save(best, last="min(support)")
     return saved, saved.metrics["last"] if saved.n_rows == k else 0
 
 
@@ -61,7 +62,7 @@ def top_companions(baskets: Baskets, n: int) -> DataFrame:
     repeated = save(top_per_group(pairs, ["item"], order, n))
 
     members = save(baskets.members().drop("n_rows")).frame
-    settled = repeated.reduced_to(repeated.frame.where(F.col("ordinal") == n).select("item"))
+    settled = repeated.where(F.col("ordinal") == n).select("item")
     unsettled = save(lookup(members, settled, "item", "anti"))
     their_keys = unsettled.reduced_to(unsettled.frame.select("basket_id").distinct())
     near = lookup(members, their_keys, "basket_id", "semi").withColumnRenamed("item", "companion")
@@ -77,7 +78,7 @@ def top_companions(baskets: Baskets, n: int) -> DataFrame:
     best = top_per_group(contenders, ["item"], order, n)
     supports = save(members.groupBy("item").count())
     for side in ("item", "companion"):
-        best = lookup(best, supports.reduced_to(supports.frame.toDF(side, f"n_{side}")), side)
+        best = lookup(best, supports.renamed(side, f"n_{side}"), side)
     return best.selectExpr(
         "item",
         "ordinal",

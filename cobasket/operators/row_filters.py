@@ -15,9 +15,8 @@ def row_filter_profile(baskets: Baskets, filters: range) -> DataFrame:
     and ``max_size`` those in the largest. All are 0 where nothing is left.
     """
     members = save(baskets.members()).frame
-    sizes = save(
-        members.groupBy("basket_id").agg(F.count("*").alias("size"), F.sum("n_rows").alias("n_rows"))
-    )
+    counts = [F.count("*").alias("size"), F.sum("n_rows").alias("n_rows")]
+    sizes = save(members.groupBy("basket_id").agg(*counts))
     busiest_holders = (
         lookup(members.drop("n_rows"), sizes, "basket_id")
         .groupBy("item")
@@ -26,9 +25,12 @@ def row_filter_profile(baskets: Baskets, filters: range) -> DataFrame:
 
     def per_filter(rows: DataFrame, *aggregates: str) -> DataFrame:
         tried = rows.withColumn("row_filter", F.explode(F.lit(list(filters))))
-        return tried.where("n_rows > row_filter").groupBy("row_filter").agg(*map(F.expr, aggregates))
+        passed = tried.where("n_rows > row_filter")
+        return passed.groupBy("row_filter").agg(*map(F.expr, aggregates))
 
-    left = per_filter(sizes.frame, "count(*) n_baskets", "sum(n_rows) n_rows", "max(size) max_size")
+    left = per_filter(
+        sizes.frame, "count(*) AS n_baskets", "sum(n_rows) AS n_rows", "max(size) AS max_size"
+    )
     return (
         members.sparkSession.range(filters.start, filters.stop, filters.step)
         .toDF("row_filter")

@@ -31,13 +31,13 @@ def association_rules(baskets: Baskets, support: MinSupport, min_confidence: Fra
         .selectExpr("*", "explode(itemset) AS consequent")
         .selectExpr("array_remove(itemset, consequent) AS antecedent", "consequent", "support")
     )
-    antecedents = sets.frame.selectExpr("itemset AS antecedent", "support AS n_antecedent")
-    items = sets.frame.where("size = 1").selectExpr("itemset[0] AS consequent", "support AS n_item")
-    confident = lookup(splits, sets.reduced_to(antecedents), "antecedent").where(
+    antecedents = sets.selectExpr("itemset AS antecedent", "support AS n_antecedent")
+    items = sets.where("size = 1").selectExpr("itemset[0] AS consequent", "support AS n_item")
+    confident = lookup(splits, antecedents, "antecedent").where(
         exact_product("support", min_confidence.denominator)
         >= exact_product("n_antecedent", min_confidence.numerator)
     )
-    return lookup(confident, sets.reduced_to(items), "consequent").selectExpr(
+    return lookup(confident, items, "consequent").selectExpr(
         "antecedent",
         "consequent",
         "support",
@@ -46,6 +46,24 @@ def association_rules(baskets: Baskets, support: MinSupport, min_confidence: Fra
     )
 
 
+def with_improvement(rules: DataFrame) -> DataFrame:
+    """Add each rule's ``improvement`` (Bayardo, Agrawal and Gunopulos, 1999).
+
+    That is its confidence less the best that any part of its antecedent, even the empty one, has
+    for the same consequent. So ``rules`` must have been learned at a confidence of 0.
+    """
+    saved = save(rules)
+    parts = saved.frame.selectExpr(
+        "*", "explode(sequence(0, shiftleft(1, size(antecedent)) - 2)) AS mask"
+    ).selectExpr("*", "filter(antecedent, (item, place) -> getbit(mask, place) = 1) AS part")
+    simpler = saved.selectExpr("antecedent AS part", "consequent", "confidence AS simpler")
+    return (
+        lookup(parts, simpler, ["part", "consequent"], "left")
+        .groupBy(*rules.columns)
+        .agg(F.expr("confidence - max(coalesce(simpler, confidence / lift)) AS improvement"))
+    )
+
+
 def validate_rules(rules: DataFrame, baskets: Baskets) -> DataFrame:
     """Test rules on other baskets.
 
@@ -57,7 +75,7 @@ def validate_rules(rules: DataFrame, baskets: Baskets) -> DataFrame:
     sets = tested.selectExpr("explode(array(antecedent, whole_set)) AS itemset").distinct()
     counts = save(count_support(baskets, sets))
     for column, count in (("antecedent", "n_fired"), ("whole_set", "n_hits")):
-        tested = lookup(tested, counts.reduced_to(counts.frame.toDF(column, count)), column)
+        tested = lookup(tested, counts.renamed(column, count), column)
     ratio = F.try_divide("n_hits", "n_fired").alias("test_confidence")
     return tested.select(*rules.columns, "n_fired", "n_hits", ratio)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import Saved, save, save_as_table
-from cobasket.operators.coding import CodedBaskets, branches, totals
+from cobasket.operators.coding import CodedBaskets, branches, picked_sql, totals
 from cobasket.operators.long_baskets import LongBaskets
 from cobasket.operators.pair_counts import count_basket_pairs, count_pairs
 
@@ -135,6 +135,7 @@ def _all_subsets(projections: Saved, measures: list[str], most_codes: int | None
         .withColumn("mask", F.expr("explode(sequence(3, shiftleft(1, size(codes)) - 1))"))
         .where(f"bit_count(mask) BETWEEN 2 AND {most_codes or _LAST_STEP_LENGTH}")
     )
-    picked = "concat(prefix, filter(codes, (code, place) -> getbit(mask, place) = 1))"
+    places = (f"codes[{place}]" for place in range(max(projections.metrics["longest"], 1)))
+    picked = f"concat(prefix, {picked_sql('mask', places)})"
     counts = totals(picks.withColumn("codes", F.expr(picked)), ["min_support", "codes"], measures)
     return counts.where("support >= min_support")

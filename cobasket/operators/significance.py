@@ -35,9 +35,8 @@ def significant_itemsets(baskets: Baskets, support: MinSupport, risk: float) ->
     )
     n_items = baskets.item_codes().frame.count()
     log_tail = F.expr("support - expected - support * ln(support / expected)")
-    log_tests = F.expr(
-        f"aggregate(sequence(1, size), (size - 1) * ln(2), (t, i) -> t + ln(({n_items} - i + 1) / i))"
-    )
+    log_sets = f"aggregate(sequence(1, size), 0D, (t, i) -> t + ln(({n_items} - i + 1) / i))"
+    log_tests = F.expr(f"{log_sets} + (size - 1) * ln(2)")
     return (
         expected.withColumn("lift", F.col("support") / F.col("expected"))
         .withColumn("log10_p", (log_tail + log_tests) / math.log(10))
@@ -46,7 +45,7 @@ def significant_itemsets(baskets: Baskets, support: MinSupport, risk: float) ->
 
 
 def _shares_by_basket_size(baskets: Baskets) -> DataFrame:
-    """Per item and ``basket_size``: the ``n_baskets`` of that size, and the ``share`` holding it."""
+    """Per item and ``basket_size``: the ``n_baskets`` of that size and the ``share`` with it."""
     members = save(baskets.members().drop("n_rows")).frame
     sizes = save(members.groupBy("basket_id").agg(F.count("*").alias("basket_size")))
     strata = sizes.frame.groupBy("basket_size").agg(F.count("*").alias("n_baskets"))

@@ -7,6 +7,7 @@ A chunk is a column, not a partition: every chunk is mined by the whole cluster,
 do not depend on how the input files are laid out.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -66,7 +67,7 @@ class TwoPassMining:
         return local.withColumnRenamed("support", "local_support")
 
     def candidates(self) -> DataFrame:
-        """The first pass: each locally frequent set, its ``chunks`` and its ``support`` in those."""
+        """The first pass: each locally frequent set, its ``chunks`` and its ``support`` there."""
         return (
             self.local_itemsets()
             .groupBy("itemset", "size")
@@ -94,5 +95,29 @@ class TwoPassMining:
         return frequent.selectExpr("itemset", "size", "1L n_chunks", "support", "true is_frequent")
 
     def _local_support(self) -> MinSupport:
-        n_baskets = self.chunks.count
-        return MinSupport(share=Fraction(self.support.among(n_baskets), max(n_baskets, 1)))
+        return _as_share(self.support, self.chunks.count)
+
+
+def compare_chunkings(
+    baskets: Baskets, support: MinSupport, chunk_counts: Sequence[int], hashed: bool = True
+) -> DataFrame:
+    """Per ``n_chunks`` and ``size``: the first pass's ``n_candidates`` and ``n_false`` among them.
+
+    All chunkings are mined in one run. A single chunk is always among them, and since its
+    candidates are the frequent sets, no second pass is needed.
+    """
+    places = [
+        F.struct(F.lit(n).cast("long"), Chunking(n, hashed).chunk_of("basket_id"))
+        for n in sorted({1, *chunk_counts})
+    ]
+    by = ["n_chunks", "chunk"]
+    chunks = Baskets(baskets.rows.select("*", F.inline(F.array(*places)).alias(*by)), by)
+    local = frequent_itemsets(chunks, _as_share(support, chunks.count // len(places)))
+    counts = local.groupBy("n_chunks", "size").agg(F.countDistinct("itemset").alias("n_candidates"))
+    n_frequent = "sum(if(n_chunks = 1, n_candidates, 0)) OVER (PARTITION BY size)"
+    return counts.selectExpr("*", f"n_candidates - {n_frequent} AS n_false")
+
+
+def _as_share(support: MinSupport, n_baskets: int) -> MinSupport:
+    """The share of its baskets that a set needs in some chunk, to have a chance overall."""
+    return MinSupport(share=Fraction(support.among(n_baskets), max(n_baskets, 1)))

@@ -1,8 +1,10 @@
 """Jobs that boil a mining result down to what a person can read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cobasket.execution.lineage import new_folder
+from cobasket.execution.ordering import top_per_group
 from cobasket.models.compression import compressing_itemsets
 from cobasket.models.segments import segment_baskets
 from cobasket.operators import condensed, coverage, ranking, significance
@@ -137,9 +139,13 @@ def compressing_itemset_summary(spark: SparkSession, data_dir: str) -> DataFrame
 def basket_pattern_segments(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Group receipts into 12 shopping missions, store each one's group and describe the groups."""
-    receipts = retail.receipt_baskets(spark, data_dir)
-    found = segment_baskets(receipts, one_receipt_in(500), n_segments=12, n_typical=5)
+    """Group receipts into 20 shopping missions, store each one's group and describe the groups.
+
+    A group is described by the five typical sets that account for most items in its receipts.
+    """
+    found = segment_baskets(retail.receipt_baskets(spark, data_dir), one_receipt_in(500), 20)
     output = output or new_folder(spark, "segments")
     VersionedTable(spark, output, "basket_id long, segment long").write(found.assignments)
-    return flat(found.descriptions)
+    order = [F.expr("-share * size(itemset)"), "itemset"]
+    described = top_per_group(found.descriptions, ["segment"], order, 5)
+    return flat(described.select("segment", "n_baskets", "ordinal", "itemset", "share", "lift"))

@@ -61,7 +61,7 @@ def ingest_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
 
 
 def mining_requests_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check each requested run on the visit exports, and mine the valid ones into own subfolders."""
+    """Check each requested run on the visit exports; give each valid one's result a subfolder."""
     requests = retail.table(spark, data_dir, "mining_requests")
     results = run_requests(requests, retail.visitor_baskets(spark, data_dir).saved())
     publish_itemsets(results.itemsets, output or new_folder(spark, "requests"), "request_id")

@@ -21,13 +21,14 @@ def _learn_rules(receipts: Baskets) -> DataFrame:
     return rules.association_rules(receipts, one_receipt_in(500), min_confidence=Fraction(1, 2))
 
 
-_RULES_SQL = """rules AS MATERIALIZED (
-    SELECT whole.itemset AS whole_set, rest.itemset AS antecedent, consequent, whole.support,
-        whole.support / rest.support AS confidence
-    FROM (SELECT *, unnest(itemset) AS consequent FROM frequent) whole
-    JOIN frequent rest ON rest.itemset = list_filter(whole.itemset, lambda i: i != consequent)
-    WHERE confidence >= 0.5
-)"""
+def _rules_sql(min_confidence: float) -> str:
+    return f"""rules AS MATERIALIZED (
+        SELECT rest.itemset AS antecedent, consequent, whole.support,
+            whole.support / rest.support AS confidence
+        FROM (SELECT *, unnest(itemset) AS consequent FROM frequent) whole
+        JOIN frequent rest ON rest.itemset = list_filter(whole.itemset, lambda i: i != consequent)
+        WHERE confidence >= {min_confidence}
+    )"""
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +36,33 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat(_learn_rules(retail.receipt_baskets(spark, data_dir)), "antecedent")
 
 
-ASSOCIATION_RULES_SQL = f"""{sql.mined_receipts(500)}, {_RULES_SQL}
+ASSOCIATION_RULES_SQL = f"""{sql.mined_receipts(500)}, {_rules_sql(0.5)}
     SELECT array_to_string(antecedent, '|') AS antecedent, consequent, rules.support, confidence,
         confidence * n / items.support AS lift
     FROM rules JOIN items ON item = consequent JOIN sizes USING (grp)
 """
 
 
+def productive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules worth reading: those at least 5 points more confident than any simpler rule."""
+    receipts = retail.receipt_baskets(spark, data_dir)
+    all_rules = rules.association_rules(receipts, one_receipt_in(500), min_confidence=Fraction(0))
+    judged = rules.with_improvement(all_rules)
+    return flat(judged.where("confidence >= 0.5 AND round(improvement, 9) >= 0.05"), "antecedent")
+
+
+PRODUCTIVE_RULES_SQL = f"""{sql.mined_receipts(500)}, {_rules_sql(0)}
+    SELECT array_to_string(r.antecedent, '|') AS antecedent, r.consequent, r.support, r.confidence,
+        r.confidence * n / items.support AS lift,
+        r.confidence - greatest(max(simpler.confidence), items.support / n) AS improvement
+    FROM rules r JOIN items ON item = r.consequent JOIN sizes USING (grp)
+    LEFT JOIN rules simpler ON simpler.consequent = r.consequent
+        AND simpler.antecedent != r.antecedent AND list_has_all(r.antecedent, simpler.antecedent)
+    GROUP BY r.antecedent, r.consequent, r.support, r.confidence, n, items.support
+    HAVING r.confidence >= 0.5 AND round(improvement, 9) >= 0.05
+"""
+
+
 def rule_model_cart_suggestions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -52,7 +73,7 @@ def rule_model_cart_suggestions(
     return suggestions.withColumnsRenamed({"basket_id": "cart_id", "item": "sku"})
 
 
-CART_SUGGESTIONS_SQL = f"""{sql.mined_receipts(500)}, {_RULES_SQL}
+CART_SUGGESTIONS_SQL = f"""{sql.mined_receipts(500)}, {_rules_sql(0.5)}
     SELECT cart_id, row_number() OVER (PARTITION BY cart_id ORDER BY score DESC, sku) AS ordinal,
         sku, score
     FROM (
@@ -68,10 +89,10 @@ def rule_holdout_validation(
     """Learn rules on receipts first received before ``split``, and test them on the later ones."""
     scans = retail.table(spark, data_dir, "till_scans").dropna(subset=["receipt_id", "sku"])
     is_early = F.min("received_at") < F.lit(split).cast("timestamp_ntz")
-    keys = save(scans.groupBy(F.col("receipt_id").alias("basket_id")).agg(is_early.alias("is_early")))
+    keys = save(scans.groupBy("receipt_id").agg(is_early).toDF("basket_id", "is_early"))
     receipts = Baskets.of(scans, "receipt_id", "sku")
     training, held_out = (
-        receipts.restricted_to(keys.reduced_to(keys.frame.where(side)))
+        receipts.restricted_to(keys.where(side))
         for side in ("is_early", "NOT is_early")
     )
     tested = rules.validate_rules(_learn_rules(training).drop("support", "lift"), held_out)
@@ -85,7 +106,7 @@ _RECEIPTS_BY_ARRIVAL_SQL = """
 """
 
 RULE_HOLDOUT_VALIDATION_SQL = f"""
-    {sql.mined(_RECEIPTS_BY_ARRIVAL_SQL.format("<"), "greatest(n / 500, 7)")}, {_RULES_SQL},
+    {sql.mined(_RECEIPTS_BY_ARRIVAL_SQL.format("<"), "greatest(n / 500, 7)")}, {_rules_sql(0.5)},
     held_out AS (
         SELECT list(item) AS skus FROM ({_RECEIPTS_BY_ARRIVAL_SQL.format(">=")}) GROUP BY basket_id
     )
@@ -98,10 +119,11 @@ RULE_HOLDOUT_VALIDATION_SQL = f"""
 
 
 def basket_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from receipts what completes a basket; guess each cart's hidden last product in five."""
+    """Learn what completes a receipt, and make five guesses at each cart's hidden last product."""
     receipts = retail.receipt_baskets(spark, data_dir)
     model = CompletionModel.fit(receipts, MinSupport.one_in(50_000, at_least=3))
-    carts = retail.table(spark, data_dir, "open_carts").selectExpr("cart_id basket_id", "skus items")
+    carts = retail.table(spark, data_dir, "open_carts")
+    carts = carts.selectExpr("cart_id AS basket_id", "skus AS items")
     return model.test(carts, 5).withColumnsRenamed({"basket_id": "cart_id", "item": "sku"})
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
+from cobasket.execution.lineage import in_place
 from cobasket.functions.itemsets import joined, size_of
 from cobasket.operators import constraints, trends
 from cobasket.operators.baskets import Baskets
@@ -21,7 +22,7 @@ def itemsets_per_territory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations on one receipt in 200 within each sales territory."""
     scans = retail.table(spark, data_dir, "till_scans").select("store_id", "receipt_id", "sku")
     stores = retail.table(spark, data_dir, "stores").select("store_id", "territory")
-    placed = lookup(scans, stores, "store_id", "left").fillna({"territory": "unknown"})
+    placed = lookup(scans, in_place(stores), "store_id", "left").fillna({"territory": "unknown"})
     receipts = Baskets.of(placed, "receipt_id", "sku", by=["territory"])
     return flat(frequent_itemsets(receipts, one_receipt_in(200)))
 
@@ -122,7 +123,8 @@ CONSTRAINED_ITEMSETS_SQL = f"""{sql.mined_receipts(2000)}
 def cohesive_rare_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products, however rare, that sell together on a quarter of the receipts of each of them."""
     receipts = retail.receipt_baskets(spark, data_dir)
-    return flat(constraints.cohesive_itemsets(receipts, MinSupport(FEWEST_RECEIPTS), Fraction(1, 4)))
+    support = MinSupport(FEWEST_RECEIPTS)
+    return flat(constraints.cohesive_itemsets(receipts, support, min_cohesion=Fraction(1, 4)))
 
 
 COHESIVE_RARE_ITEMSETS_SQL = f"""{sql.mined(sql.RECEIPTS, "7")}
@@ -139,7 +141,7 @@ def high_revenue_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
         retail.table(spark, data_dir, "till_scans")
         .where("receipt_id IS NOT NULL AND quantity > 0")
         .select("scan_id", "receipt_id", "sku", "quantity")
-        .transform(lookup, prices.where("price_cents > 0"), "sku")
+        .transform(lookup, in_place(prices.where("price_cents > 0")), "sku")
         .distinct()
         .selectExpr("receipt_id AS basket_id", "sku AS item", "quantity * price_cents AS value")
     )

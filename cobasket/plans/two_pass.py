@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cobasket.execution.lineage import new_folder
 from cobasket.operators.support import MinSupport
-from cobasket.operators.two_pass import Chunking, TwoPassMining
+from cobasket.operators.two_pass import Chunking, TwoPassMining, compare_chunkings
 from cobasket.plans import sql_parts as sql
 from cobasket.plans.common import flat
 from cobasket.sources import retail
@@ -83,6 +83,28 @@ REPORT_TEXT_SQL = f"""{_VERIFIED_SQL}, listed AS (
 """
 
 
+def chunk_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many false candidates 1, 2, 4 and 8 chunks of receipts give, to help choose a number."""
+    receipts = retail.receipt_baskets(spark, data_dir)
+    return compare_chunkings(receipts, MinSupport.one_in(500, 80), (2, 4, 8), hashed=False)
+
+
+_ALL_CHUNKINGS_SQL = sql.mined(
+    """
+    SELECT [k, (receipt_id % k + k) % k], receipt_id, sku
+    FROM till_scans, unnest([1, 2, 4, 8]) t(k)
+    """,
+    "(greatest(ceil(sum(n) OVER () / 4 / 500), 80)::BIGINT * n - 1) // (sum(n) OVER () // 4) + 1",
+    grouped=True,
+)
+
+CHUNK_COUNT_SWEEP_SQL = f"""{_ALL_CHUNKINGS_SQL}
+    SELECT n_chunks, size, count(*) AS n_candidates,
+        count(*) FILTER (itemset NOT IN (SELECT itemset FROM frequent WHERE grp[1] = 1)) AS n_false
+    FROM (SELECT DISTINCT grp[1] AS n_chunks, itemset, size FROM frequent) GROUP BY n_chunks, size
+"""
+
+
 def mining_resume_after_stop(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -15,7 +15,9 @@ from cobasket.stores.basket_table import BasketTable
 from cobasket.stores.itemset_store import ItemsetStore
 
 
-def itemset_table_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def itemset_table_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the sets on one receipt in 1,000 as a table with a folder per size, and read it."""
     itemsets = frequent_itemsets(retail.receipt_baskets(spark, data_dir), one_receipt_in(1000))
     return flat(publish_itemsets(itemsets, output or new_folder(spark, "published")))
@@ -57,9 +59,10 @@ def itemset_incremental_refresh(
     """Store the itemsets of scans received before ``since``, add the rest and show what changed."""
     store = ItemsetStore(spark, output or new_folder(spark, "itemsets"), one_receipt_in(500))
     scans = retail.table(spark, data_dir, "till_scans")
-    is_later = F.col("received_at") >= F.lit(since).cast("timestamp_ntz")
-    store.absorb(Baskets.of(scans.where(~is_later), "receipt_id", "sku").rows, delivery=0)
-    return flat(store.absorb(Baskets.of(scans.where(is_later), "receipt_id", "sku").rows, delivery=1))
+    is_new = F.col("received_at") >= F.lit(since).cast("timestamp_ntz")
+    old, new = (Baskets.of(scans.where(part), "receipt_id", "sku") for part in (~is_new, is_new))
+    store.absorb(old.rows, delivery=0)
+    return flat(store.absorb(new.rows, delivery=1))
 
 
 _BOTH_STATES_SQL = """

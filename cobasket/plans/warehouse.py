@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
+from cobasket.execution.lineage import in_place
 from cobasket.operators.baskets import Baskets
 from cobasket.operators.mining import frequent_itemsets
 from cobasket.operators.sessions import session_baskets
@@ -20,14 +21,15 @@ def _order_baskets(spark: SparkSession, data_dir: str, attribute: str) -> Basket
     """One attribute of the parts in each order."""
     lines = table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey")
     parts = table(spark, data_dir, "part").selectExpr("p_partkey AS l_partkey", attribute)
-    return Baskets.of(lookup(lines, parts, "l_partkey"), "l_orderkey", attribute)
+    return Baskets.of(lookup(lines, in_place(parts), "l_partkey"), "l_orderkey", attribute)
 
 
 def _customer_baskets(spark: SparkSession, data_dir: str) -> Baskets:
     """The parts in all orders of each customer."""
     lines = table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey")
     orders = table(spark, data_dir, "orders").selectExpr("o_orderkey AS l_orderkey", "o_custkey")
-    return Baskets.of(lookup(lines, orders, "l_orderkey"), "o_custkey", "l_partkey").saved()
+    bought = lookup(lines, in_place(orders), "l_orderkey")
+    return Baskets.of(bought, "o_custkey", "l_partkey").saved()
 
 
 _LINES_WITH_PARTS_SQL = "FROM lineitem JOIN part ON l_partkey = p_partkey"
@@ -99,8 +101,11 @@ def order_attribute_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = table(spark, data_dir, "customer").selectExpr(
         "c_custkey", "c_nationkey", "c_mktsegment AS segment"
     )
-    nations = table(spark, data_dir, "nation").selectExpr("n_nationkey c_nationkey", "n_name nation")
-    described = lookup(orders, lookup(customers, nations, "c_nationkey", "left"), "c_custkey", "left")
+    nations = table(spark, data_dir, "nation").selectExpr(
+        "n_nationkey AS c_nationkey", "n_name AS nation"
+    )
+    described = lookup(orders, in_place(customers), "c_custkey", "left")
+    described = lookup(described, in_place(nations), "c_nationkey", "left")
     attributes = ("status", "priority", "year", "segment", "nation")
     items = F.explode(F.array(*(F.concat(F.lit(f"{name}="), name) for name in attributes)))
     # An order without any known attribute has no rows in the baskets, but counts towards the share.
@@ -121,7 +126,7 @@ ORDER_ATTRIBUTE_ITEMSETS_SQL = sql.all_frequent(
 
 
 def event_session_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event types that occur together in 7 or more sessions, which end after 30 idle minutes."""
+    """The event types that share 7 or more sessions; a session ends after 30 idle minutes."""
     events = table(spark, data_dir, "events")
     sessions = session_baskets(events, "user_id", "ts", "event_type", timedelta(minutes=30))
     return flat(frequent_itemsets(sessions, MinSupport(7)))
@@ -130,7 +135,8 @@ def event_session_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 _SESSION_EVENTS_SQL = """
     SELECT (user_id, count(*) FILTER (is_new) OVER (PARTITION BY user_id ORDER BY ts)), event_type
     FROM (
-        SELECT *, ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE AS is_new
+        SELECT *,
+            ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE AS is_new
         FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL AND event_type IS NOT NULL
     )
 """

@@ -40,7 +40,7 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of exactly these files."""
-    return as_lines(spark.read.options(**TEXT_OPTIONS).text([files.literal(path) for path in paths]))
+    return as_lines(spark.read.options(**TEXT_OPTIONS).text(list(map(files.literal, paths))))
 
 
 def as_lines(text: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def path_of(uri: str) -> str:
-    """The path behind a URI that Spark reports, in one form: ``file:/a b`` for ``file:///a%20b``."""
+    """The path behind a URI that Spark reports, such as ``file:/a b`` for ``file:///a%20b``."""
     return unquote(uri.replace(":///", ":/", 1))
 
 

@@ -1,4 +1,4 @@
-"""The retail tables, one ``NAME.parquet`` each in a data folder, and the usual baskets over them."""
+"""The retail tables, each a ``NAME.parquet`` in a data folder, and the usual baskets in them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

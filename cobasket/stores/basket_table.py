@@ -41,7 +41,8 @@ class BasketTable:
     def merge(self, changes: DataFrame) -> None:
         """Apply each receipt's latest valid change, and set invalid ones aside with a reason."""
         judged = save(changes.distinct().selectExpr("*", _REASON)).frame
-        invalid = save(judged.where("reason IS NOT NULL").join(self.rejected(), "change_id", "anti"))
+        invalid = judged.where("reason IS NOT NULL")
+        invalid = save(invalid.join(self.rejected(), "change_id", "anti"))
         if invalid.n_rows:
             self._rejected.write(invalid.frame)
 

@@ -35,7 +35,9 @@ class VersionedTable:
                 complete.setdefault(version, folder)
         return complete
 
-    def write(self, rows: DataFrame, version: int | None = None, split_by: str | None = None) -> None:
+    def write(
+        self, rows: DataFrame, version: int | None = None, split_by: str | None = None
+    ) -> None:
         """Add ``version``, by default the next, with a subfolder for each value of ``split_by``."""
         complete = self.versions()
         if version is None:

@@ -13,7 +13,9 @@ from cobasket.stores.versioned import VersionedTable
 from cobasket.streaming.runner import BatchJob
 
 _ENTRY_SCHEMA = "basket_id long, item string, entered_at timestamp_ntz"
-_EARLIEST_SCHEMA = "set_id long, basket_id long, completed_at timestamp_ntz, ordinal long, support long"
+_EARLIEST_SCHEMA = (
+    "set_id long, basket_id long, completed_at timestamp_ntz, ordinal long, support long"
+)
 _ALERT_SCHEMA = "set_id long, support long, reached_at timestamp_ntz"
 
 
@@ -59,7 +61,7 @@ class WatchSetAlerts(BatchJob):
         self._alerts.write(reached.withColumnRenamed("completed_at", "reached_at"), batch_id)
 
     def alerts(self) -> DataFrame:
-        """One row per flagged ``set_id``: its ``support`` so far, and when it was ``reached_at``."""
+        """One row per flagged ``set_id``, with its ``support`` so far and ``reached_at``."""
         return self._alerts.latest()
 
     def _completions(self, batch: DataFrame, batch_id: int) -> DataFrame:

@@ -60,7 +60,7 @@ class _WindowStore(ItemsetStore):
 
     def _baskets(self, rows: DataFrame) -> Baskets:
         starts = [F.date_sub("week", days) for days in range(0, self._days_back + 1, 7)]
-        windowed = rows.select(F.explode(F.array(*starts)).alias("window_start"), "basket_id", "item")
+        windowed = rows.withColumn("window_start", F.explode(F.array(*starts))).drop("week")
         return Baskets(windowed, ["window_start"])
 
     def _history(self, added: DataFrame, delivery: int) -> DataFrame:

@@ -39,7 +39,8 @@ class NewPairs:
 
     def pairs(self) -> DataFrame:
         """The pairs of all finished batches."""
-        return self.spark.read.schema("basket_id string, item string").parquet(f"{self.folder}/pairs")
+        reader = self.spark.read.schema("basket_id string, item string")
+        return reader.parquet(f"{self.folder}/pairs")
 
 
 @contextmanager

@@ -4,56 +4,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup, rows_of_keys
-from cobasket.execution.lineage import save
+from cobasket.execution.lineage import Saved, save
 from cobasket.operators.baskets import Baskets
 from cobasket.operators.coding import totals
 from cobasket.stores.versioned import VersionedTable
 from cobasket.streaming.runner import BatchJob
 
-_PAIR = ["item", "basket_id"]
+_PAIR = ["basket_id", "item"]
+_PAIR_SCHEMA = "basket_id string, item string, n_rows long, was_early boolean"
+_SUPPORT_SCHEMA = "item string, support long"
 
 
 class QualifiedSupports(BatchJob):
-    """Follows ``basket_id`` and ``item`` rows; a key counts once it has over ``row_filter`` of them.
+    """Follows ``basket_id`` and ``item`` rows; a key counts once it has over ``row_filter`` rows.
 
-    From that batch on, all its items count, including those that arrived before.
+    From that batch on, all its items count, including those that arrived earlier.
     """
 
     def __init__(self, spark: SparkSession, folder: str, row_filter: int) -> None:
         super().__init__(spark, folder)
         self.row_filter = row_filter
-        self._pairs = VersionedTable(
-            spark, f"{self.folder}/pairs", "basket_id string, item string, n_rows long"
-        )
-        self._supports = VersionedTable(spark, f"{self.folder}/supports", "item string, support long")
+        self._pairs = VersionedTable(spark, f"{self.folder}/pairs", _PAIR_SCHEMA)
+        self._supports = VersionedTable(spark, f"{self.folder}/supports", _SUPPORT_SCHEMA)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Add one to an item's support for each of its pairs that starts to count in this batch."""
-        self._pairs.write(Baskets(batch).members(), batch_id)
-        arrived = self._pairs.latest(before=batch_id + 1)
-        history = self._pairs.accumulated(before=batch_id)
-
-        earlier = rows_of_keys(history, arrived, ["basket_id"]).selectExpr("*", "n_rows n_before")
-        both = earlier.unionByName(arrived.selectExpr("*", "0L n_before"))
-        counts = totals(both, ["basket_id"], ["n_rows", "n_before"])
+        arrived = save(Baskets(batch).members())
+        both = self._earlier(arrived, batch_id).selectExpr("*", "n_rows AS n_before")
+        both = both.unionByName(arrived.frame.selectExpr("*", "0L AS n_before"))
+        pairs = save(totals(both, _PAIR, ["n_rows", "n_before"])).frame
         qualified = save(
-            counts.where(F.col("n_rows") > self.row_filter).select(
-                "basket_id", (F.col("n_before") <= self.row_filter).alias("is_newly")
-            )
+            totals(pairs, ["basket_id"], ["n_rows", "n_before"])
+            .where(F.col("n_rows") > self.row_filter)
+            .select("basket_id", (F.col("n_before") <= self.row_filter).alias("is_newly"))
         )
-        # A newly qualified key has a short history, so none of these sides outgrows the batch much.
-        newly = qualified.reduced_to(qualified.frame.where("is_newly"))
-        counting = lookup(arrived, qualified, "basket_id")
-        counted_before = rows_of_keys(history, counting.where("NOT is_newly"), _PAIR)
         gained = (
-            counting.select(*_PAIR)
-            .union(lookup(history, newly, "basket_id", "semi").select(*_PAIR))
-            .subtract(counted_before.select(*_PAIR))
+            lookup(pairs, qualified, "basket_id")
+            .where("is_newly OR n_before = 0")
             .selectExpr("item", "1L AS support")
         )
         supports = self._supports.latest(before=batch_id).unionByName(gained)
         self._supports.write(totals(supports, ["item"], ["support"]), batch_id)
+        marked = lookup(arrived.frame, qualified, "basket_id", "left")
+        self._pairs.write(marked.withColumn("was_early", F.isnull("is_newly")), batch_id)
 
     def supports(self) -> DataFrame:
         """Every ``item`` of a qualified key, and the number of such keys that hold it."""
         return self._supports.latest()
+
+    def _earlier(self, arrived: Saved, batch_id: int) -> DataFrame:
+        """The stored row counts of the batch's keys, from one scan.
+
+        An item is told apart only if it arrives again, or came before its key qualified. The rest
+        of a key's history shrinks to one row before the shuffle, however long it is.
+        """
+        history = rows_of_keys(self._pairs.accumulated(batch_id), arrived.frame, ["basket_id"])
+        again = arrived.selectExpr(*_PAIR, "true AS is_repeated")
+        marked = lookup(history, again, _PAIR, "left")
+        blurred = marked.withColumn("item", F.expr("if(was_early OR is_repeated, item, NULL)"))
+        return totals(blurred, _PAIR, ["n_rows"])

@@ -5,13 +5,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobasket.execution.joins import rows_of_keys
+from cobasket.execution.joins import lookup, rows_of_keys
 from cobasket.execution.lineage import save
 from cobasket.functions.itemsets import canonical
 from cobasket.stores.versioned import KeyedTable, VersionedTable
 from cobasket.streaming.runner import BatchJob
 
-_BASKET_SCHEMA = "receipt_id long, items array<string>, n_scans long, first_scanned_at timestamp_ntz"
+_BASKET_SCHEMA = (
+    "receipt_id long, items array<string>, n_scans long, first_scanned_at timestamp_ntz"
+)
 _REJECTED_SCHEMA = (
     "scan_id long, receipt_id long, sku string, scanned_at timestamp_ntz, "
     "received_at timestamp_ntz, reason string"
@@ -43,7 +45,7 @@ class ReceiptAssembly(BatchJob):
         delivered = batch.withColumn("reason", reason).select(*self._rejected.schema.names)
         delivered = save(delivered.distinct()).frame
         repeats = rows_of_keys(self._seen.accumulated(before=batch_id), delivered, ["scan_id"])
-        scans = delivered.join(save(repeats).frame, "scan_id", "anti")
+        scans = lookup(delivered, repeats, "scan_id", "anti")
         self._seen.write(scans, batch_id)
         self._rejected.write(scans.where("reason IS NOT NULL"), batch_id)
 

@@ -30,7 +30,7 @@ SMALL_PAIRS = [
 
 
 def random_pairs(seed: int, n_baskets: int = 40, n_long: int = 2) -> list[tuple]:
-    """Skewed baskets with repeats, negative keys and nulls, and ``n_long`` with most of the items."""
+    """Skewed baskets with repeats, negative keys and nulls; ``n_long`` more hold most items."""
     rng = random.Random(seed)
     weights = [1 / (rank + 1) for rank in range(len(ODD_ITEMS))]
     pairs = [

@@ -27,6 +27,12 @@ def test_the_row_filter_is_strict_and_counts_repeats(spark):
     assert rows_of(kept.sizes(), "basket_id") == [(1,), (2,), (3,), (5,)]
 
 
+@pytest.mark.parametrize("name", ["size", "two words"])
+def test_group_columns_that_would_clash_are_rejected(spark, name):
+    with pytest.raises(ValueError, match="rename"):
+        Baskets(spark.createDataFrame([(1, 1, "a")], [name, "basket_id", "item"]), [name])
+
+
 def test_filter_profile_has_zeros_where_nothing_is_left(spark):
     profile = row_filter_profile(baskets_from(spark, SMALL_PAIRS), range(0, 5, 2))
     assert_rows(profile, [(0, 6, 17, 5, 4), (2, 4, 14, 4, 4), (4, 0, 0, 0, 0)])

@@ -42,7 +42,8 @@ def test_bundles_skip_unpriced_items_without_shrinking_the_base(spark, long_bask
 def test_cohesion_uses_the_commonest_item(spark, long_baskets):
     supports = frequent(PAIRS, 2)
     cohesions = {s: n / max(supports[item,] for item in s) for s, n in supports.items()}
-    expected = [(s, len(s), supports[s], c) for s, c in cohesions.items() if len(s) > 1 and c >= 0.25]
+    cohesive = [s for s, cohesion in cohesions.items() if len(s) > 1 and cohesion >= 0.25]
+    expected = [(s, len(s), supports[s], cohesions[s]) for s in cohesive]
     found = constraints.cohesive_itemsets(baskets_from(spark, PAIRS), MinSupport(2), Fraction(1, 4))
     assert_rows(found, expected)
 
@@ -51,7 +52,8 @@ def test_taxonomy_need_not_be_a_tree(spark, long_baskets):
     taxonomy = [("p", "other", "D"), ("q", "other", "E"), ("r", None, "D"), ("s", "c", None)]
     rng = random.Random(52)
     pairs = [(key, item) for key in range(30) for item in rng.sample("pqrsu", rng.randint(1, 4))]
-    above = [(key, name) for key, item in pairs for row in taxonomy if row[0] == item for name in row]
+    lineages = {row[0]: row for row in taxonomy}
+    above = [(key, name) for key, item in pairs for name in lineages.get(item, ())]
     expected = {
         itemset: n
         for itemset, n in frequent(pairs + above, 3).items()

@@ -11,6 +11,7 @@ from cobasket.operators import approximate, summaries
 from cobasket.plans import estimates, sql_parts
 from tests.helpers import (
     all_supports,
+    assert_rows,
     baskets_from,
     contents,
     frequent,
@@ -45,7 +46,7 @@ def test_a_small_input_is_taken_whole(spark):
     assert supports_of(found, "est_support") == frequent(pairs, 4)
 
 
-def test_heavy_pairs_are_undercounted_by_at_most_the_error(spark, long_baskets, configure, monkeypatch):
+def test_heavy_pairs_miss_at_most_the_error(spark, long_baskets, configure, monkeypatch):
     monkeypatch.setattr(approximate, "_PAIRS_PER_MERGE", 50)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
     pairs = random_pairs(seed=82, n_baskets=2000)
@@ -88,14 +89,14 @@ def test_receipt_previews_find_what_exact_mining_does(spark, data_root):
     data = f"{data_root}/sf0.01"
     mined = sql_parts.mined(sql_parts.RECEIPTS, "n / 250")
     (n,) = run_sql(data, f"{mined} SELECT n FROM sizes").fetchone()
-    exact = {itemset: true for itemset, _, true in run_sql(data, sql_parts.all_frequent(mined)).fetchall()}
-    sampled = dict(rows_of(estimates.sampled_frequent_itemsets(spark, data), "itemset", "est_support"))
-    assert sampled == {itemset: true for itemset, true in exact.items() if true >= n / 100}
-
-    heavy = {(a, b): estimate for a, b, estimate in estimates.heavy_pairs_one_pass(spark, data).collect()}
-    pairs = run_sql(data, f"{mined} SELECT itemset, support FROM frequent WHERE size = 2").fetchall()
-    assert {tuple(pair) for pair, true in pairs if true >= n / 200} <= set(heavy)
-    assert all(0 <= exact["|".join(pair)] - estimate <= n / 1000 for pair, estimate in heavy.items())
+    rows = run_sql(data, f"{mined} SELECT itemset, support FROM frequent").fetchall()
+    exact = {tuple(itemset): true for itemset, true in rows}
+    expected = [("|".join(s), len(s), true) for s, true in exact.items() if true >= n / 100]
+    assert_rows(estimates.sampled_frequent_itemsets(spark, data), expected)
+
+    heavy = {row[:2]: row[2] for row in estimates.heavy_pairs_one_pass(spark, data).collect()}
+    assert {s for s, true in exact.items() if len(s) == 2 and true >= n / 200} <= set(heavy)
+    assert all(0 <= exact[pair] - estimate <= n / 1000 for pair, estimate in heavy.items())
 
 
 def test_quarterly_card_counts_come_close(spark, data_root):

@@ -39,7 +39,7 @@ def planted_pairs(seed: int, n_baskets: int, bundles: list[tuple[str, ...]]) ->
     return pairs
 
 
-def description_bits(baskets: list[set[str]], table: list[tuple[str, ...]]) -> tuple[float, Counter]:
+def description_bits(baskets: list[set[str]], table: list[tuple]) -> tuple[float, Counter]:
     """The length of the baskets written with the listed sets in order, and each code's uses."""
     items, uses = Counter(item for basket in baskets for item in basket), Counter()
     for basket in map(set, baskets):
@@ -101,13 +101,16 @@ def test_segments_separate_the_planted_missions(spark):
     missions = [("bread", "butter", "eggs", "jam"), ("gin", "ice", "lime", "tonic")]
     pairs = [(key, item) for key in range(150) for item in rng.sample(missions[key >= 90], 3)]
     pairs += [(150, ""), (150, None), (None, "gin")]
-    found = segment_baskets(baskets_from(spark, pairs), MinSupport(5), n_segments=2, n_typical=3)
-    assert_rows(found.assignments, [(key, 1 + (key >= 90)) for key in range(150)] + [(150, None)])
-    descriptions = found.descriptions.collect()
-    assert len(descriptions) == 6
-    for row in descriptions:
-        assert set(row.itemset) < set(missions[row.segment - 1])
-        assert row.lift == pytest.approx(151 / row.n_baskets)
+    pairs += [(key, item) for key in range(151, 156) for item in ("nails", "saw")]
+    found = segment_baskets(baskets_from(spark, pairs), MinSupport(5), n_segments=2)
+    segments = dict(rows_of(found.assignments))
+    mission_of = {segments[0]: missions[0], segments[90]: missions[1]}
+    assert set(mission_of) == {1, 2}
+    expected = [segments[0]] * 90 + [segments[90]] * 60 + [None] * 6
+    assert segments == dict(enumerate(expected))
+    for row in found.descriptions.collect():
+        assert set(row.itemset) < set(mission_of[row.segment])
+        assert row.lift == pytest.approx(156 / row.n_baskets)
 
 
 def test_completion_fills_up_with_popular_items_and_never_sees_the_hidden_one(spark):

@@ -42,7 +42,7 @@ def test_companions_met_only_once_fill_the_places_in_name_order(spark, long_bask
 
 def test_substitutes_include_the_boundary_and_pairs_that_never_meet(spark):
     lists = ["ab", "a", "a", "a", "bc", "bc", "b", "d"]
-    baskets = baskets_from(spark, [(key, item) for key, items in enumerate(lists) for item in items])
+    baskets = baskets_from(spark, [(n, item) for n, items in enumerate(lists) for item in items])
     found = substitute_pairs(baskets, MinSupport(2), Fraction(1, 2))
     assert_rows(found, [("a", "b", 1, 2.0), ("a", "c", 0, 1.0)])
 

@@ -23,7 +23,8 @@ def test_rules_match_brute_force(spark):
             rest = tuple(other for other in itemset if other != item)
             if rest and 2 * n >= supports[rest]:
                 confidence = n / supports[rest]
-                expected.append((rest, item, n, confidence, confidence * n_baskets / supports[item,]))
+                lift = confidence * n_baskets / supports[item,]
+                expected.append((rest, item, n, confidence, lift))
     rules = association_rules(baskets_from(spark, pairs), MinSupport(3), Fraction(1, 2))
     assert_rows(rules, expected)
 

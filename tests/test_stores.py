@@ -153,6 +153,6 @@ def test_stored_itemsets_equal_a_fresh_run_after_every_kind_of_delivery(spark, t
         new, now = all_supports(so_far), frequent(so_far, support.among(len(contents(so_far))))
         changes = store.absorb(baskets_from(spark, pairs).rows, number)
         statuses = dict.fromkeys(was, "dropped") | {s: "kept" if s in was else "added" for s in now}
-        assert_rows(changes, [(s, len(s), old[s], new[s], status) for s, status in statuses.items()])
+        assert_rows(changes, [(s, len(s), old[s], new[s], statuses[s]) for s in statuses])
         assert supports_of(store.itemsets()) == now
         was = now

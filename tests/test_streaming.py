@@ -73,7 +73,8 @@ def test_each_pair_is_appended_once(spark, tmp_path):
     # The malformed lines are made up for the test.
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    for number, text in enumerate(['k,i\n1,a\n1,a\n2,"open\n', '"1","a"\n"k",i\n,\nk,i,x\nalone\n']):
+    texts = ['k,i\n1,a\n1,a\n2,"open\n', '"1","a"\n"k",i\n,\nk,i,x\nalone\n']
+    for number, text in enumerate(texts):
         (inbox / f"{number}.csv").write_text(text)
         job = NewPairs(spark, f"{tmp_path}/job")
         job.start(follow_exports(spark, str(inbox), ["k", "i"])).awaitTermination()
@@ -85,7 +86,8 @@ def test_a_key_brings_its_whole_history_when_it_qualifies(replay):
     pairs = [(str(key), item) for key, item in SCANNED_PAIRS if None not in (key, item)]
     n_rows = Counter(key for key, _ in pairs)
     job = replay(partial(QualifiedSupports, row_filter=3), pairs, "basket_id string, item string")
-    assert_rows(job.supports(), Counter(item for key, item in set(pairs) if n_rows[key] > 3).items())
+    expected = Counter(item for key, item in set(pairs) if n_rows[key] > 3)
+    assert_rows(job.supports(), expected.items())
 
 
 def test_receipts_span_batches_and_late_scans_are_set_aside(replay):

@@ -15,7 +15,8 @@ VISIT_SCHEMA = "basket_id long, day date, item string"
 def test_a_session_ends_only_after_more_than_the_gap(spark, configure):
     # The times cross the hour that this zone skips in spring, which must not matter.
     configure({"spark.sql.session.timeZone": "Europe/Berlin"})
-    start, gap, tick = datetime(2025, 3, 30, 1, 45), timedelta(minutes=30), timedelta(microseconds=1)
+    start = datetime(2025, 3, 30, 1, 45)
+    gap, tick = timedelta(minutes=30), timedelta(microseconds=1)
     events = [
         (1, start, "a"),
         (1, start + gap, "b"),
