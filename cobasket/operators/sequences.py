@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import save
-from cobasket.execution.settings import ROWS_PER_TASK
 from cobasket.operators.baskets import Baskets
 from cobasket.operators.mining import frequent_items
 from cobasket.operators.support import MinSupport
 
+# A prefix is extended by the whole cluster until fewer items than this follow it.
+_ITEMS_PER_TASK = 500_000
+
 
 def frequent_sequences(visits: DataFrame, support: MinSupport) -> DataFrame:
     """Every ``sequence`` of itemsets that enough keys hold on strictly increasing days.
@@ -35,7 +37,7 @@ def frequent_sequences(visits: DataFrame, support: MinSupport) -> DataFrame:
     miner = PrefixSpan(
         minSupport=min(share, 1.0),
         maxPatternLength=histories.metrics["longest"],
-        maxLocalProjDBSize=ROWS_PER_TASK.get(visits.sparkSession),
+        maxLocalProjDBSize=_ITEMS_PER_TASK,
     )
     searched = histories.spread_for(histories.metrics["n_pairs"]).where(F.lit(share <= 1))
     return miner.findFrequentSequentialPatterns(searched).select(

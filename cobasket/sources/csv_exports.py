@@ -45,10 +45,12 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def as_lines(text: DataFrame) -> DataFrame:
     """A batch or streaming text scan as ``file_name``, ``block_start`` and ``raw_line``."""
+    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
+    # Exploding an array of one keeps the optimizer from repeating this in every test of the line.
     return text.selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block_start",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line",
+        f"explode(array({line})) AS raw_line",
     )
 
 
