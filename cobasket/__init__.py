@@ -1,11 +1,11 @@
 """Market-basket analysis on Spark: which items occur together under many keys, and what follows."""
 
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.containment import count_support, match
-from cobasket.operators.mining import frequent_items, frequent_itemsets, frequent_pairs
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.containment import count_support, match
+from cobasket.mining.frequent import frequent_items, frequent_itemsets, frequent_pairs
+from cobasket.mining.support import MinSupport
+from cobasket.mining.two_pass import Chunking, TwoPassMining
 from cobasket.operators.rules import association_rules
-from cobasket.operators.support import MinSupport
-from cobasket.operators.two_pass import Chunking, TwoPassMining
 from cobasket.plans.exports import mine_exports
 from cobasket.session import session_builder
 from cobasket.sources.csv_exports import read_baskets

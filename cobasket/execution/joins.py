@@ -11,6 +11,9 @@ from cobasket.execution.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 # Join keys are hashed into this many slots to find the hot ones, which bounds the list of them.
 _KEY_SLOTS = 1 << 20
 
+# In a very large table every slot has many rows, so a hot one must also be this far above average.
+_HOT_SLOT_FACTOR = 16
+
 
 def lookup(
     rows: DataFrame, table: Saved | DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -32,33 +35,41 @@ def lookup(
     return _salted_join(rows, table.frame, keys, how)
 
 
-def rows_of_keys(stored: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in ``wanted``.
+def distinct_keys(rows: DataFrame, key: str, **metrics: str) -> Saved:
+    """The distinct values of one column, saved with their range for :func:`rows_of_keys`."""
+    return save(rows.select(key).distinct(), lowest=f"min({key})", highest=f"max({key})", **metrics)
+
+
+def rows_of_keys(stored: DataFrame, keys: Saved) -> DataFrame:
+    """The rows of a large table that have one of the :func:`distinct_keys`.
 
-    The range of the last key column goes down to the scan. Where keys grow with time, that skips
-    the files written long ago.
+    The keys' range goes down to the scan. Where keys grow with time, that skips the files written
+    long ago.
     """
-    last = on[-1]
-    keys = save(wanted.select(*on).distinct(), lowest=f"min({last})", highest=f"max({last})")
-    in_range = F.col(last).between(F.lit(keys.metrics["lowest"]), F.lit(keys.metrics["highest"]))
-    return lookup(stored.where(in_range), keys, on, "semi")
+    (key,) = keys.frame.columns
+    in_range = F.col(key).between(F.lit(keys.metrics["lowest"]), F.lit(keys.metrics["highest"]))
+    return lookup(stored.where(in_range), keys, key, "semi")
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     slot = F.pmod(key_hash, F.lit(_KEY_SLOTS))
-    hot_slots = save(
-        rows.groupBy(slot.alias("_slot"))
-        .agg(F.ceil(F.count("*") / HOT_KEY_ROWS.get(rows.sparkSession)).alias("_n_salts"))
-        .where("_n_salts > 1")
+    slots = save(
+        rows.groupBy(slot.alias("_slot")).count(),
+        total="coalesce(sum(count), 0)",
+        most="coalesce(max(count), 0)",
     )
-    if not hot_slots.n_rows:
+    typical = slots.metrics["total"] // _KEY_SLOTS
+    rows_per_salt = max(HOT_KEY_ROWS.get(rows.sparkSession), _HOT_SLOT_FACTOR * typical)
+    if slots.metrics["most"] <= rows_per_salt:
         return rows.join(table.hint("merge"), keys, how)
+    n_salts = F.ceil(F.col("count") / rows_per_salt).alias("_n_salts")
+    hot_slots = slots.frame.select("_slot", n_salts).where("_n_salts > 1")
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         return (
             side.withColumn("_slot", slot)
-            .join(F.broadcast(hot_slots.frame), "_slot", "left")
+            .join(F.broadcast(hot_slots), "_slot", "left")
             .fillna({"_n_salts": 1})
         )
 

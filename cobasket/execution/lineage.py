@@ -56,7 +56,7 @@ class Saved:
         n_tasks = tasks_for(self.frame.sparkSession, output_rows)
         if n_tasks < 2 * max(self.n_partitions, 1):
             return self.frame
-        return self.frame.repartition(n_tasks, *self.frame.columns)
+        return self.frame.repartition(n_tasks)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -20,14 +20,17 @@ class Setting:
 # Largest measured size of a table that may be broadcast.
 BROADCAST_BYTES = Setting("spark.cobasket.broadcastBytes", 32 * 1024 * 1024)
 
-# A key with more rows than this is a long basket, whose items are never gathered for mining.
-LONG_BASKET_ROWS = Setting("spark.cobasket.longBasketRows", 1024)
-
 # In a shuffled join, a key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Setting("spark.cobasket.hotKeyRows", 1_000_000)
 
 # Rows that one task should produce when it expands baskets into item combinations.
 ROWS_PER_TASK = Setting("spark.cobasket.rowsPerTask", 4_000_000)
 
-# An item with fewer rows than this is rare enough for all its partners to be sorted in one array.
-RARE_ITEM_ROWS = Setting("spark.cobasket.rareItemRows", 1024)
+# A key with more rows than this is a long basket, whose items are not gathered for mining.
+LONG_BASKET_ROWS = Setting("spark.cobasket.longBasketRows", 1024)
+
+# Long baskets that hold no more pairs than this between them are not worth setting apart.
+LONG_BASKET_PAIRS = Setting("spark.cobasket.longBasketPairs", 10_000_000)
+
+# A prefix that is followed by no more codes than this, in all baskets, is finished by one task.
+PREFIX_CODES = Setting("spark.cobasket.prefixCodes", 1_000_000)

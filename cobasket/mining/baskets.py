@@ -1,16 +1,15 @@
 """Baskets: the distinct items seen under each key."""
 
-import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import Saved, save, save_as_table
-from cobasket.execution.settings import LONG_BASKET_ROWS, RARE_ITEM_ROWS
-from cobasket.operators.support import MinSupport
+from cobasket.execution.settings import LONG_BASKET_PAIRS, LONG_BASKET_ROWS
+from cobasket.mining.support import MinSupport
 
 # Unique, and smaller for rarer items: the top byte holds the logarithm of the row count.
 _ITEM_CODE = "shiftleft(floor(2 * log2(n_rows)), 56) + monotonically_increasing_id() AS code"
@@ -18,15 +17,10 @@ _ITEM_CODE = "shiftleft(floor(2 * log2(n_rows)), 56) + monotonically_increasing_
 # Column names that mining uses for itself, and that a group column therefore cannot have.
 _RESERVED = set(
     "basket_id item itemset items size support count n_rows n_baskets min_support "
-    "code codes first second others place block set_no detail details".split()
+    "code codes head stem partner first second others place block set_no detail details".split()
 )
 
 
-def is_rare_sql(spark: SparkSession, code: str) -> str:
-    """A condition that holds only for the codes of items with fewer than ``RARE_ITEM_ROWS``."""
-    return f"{code} < {math.floor(2 * math.log2(RARE_ITEM_ROWS.get(spark))) << 56}"
-
-
 class Baskets:
     """Baskets held as ``(basket_id, item)`` rows, without nulls but possibly with repeats.
 
@@ -111,9 +105,14 @@ class Baskets:
         """One row per group and item: its ``n_rows`` and a ``code`` that sorts rare items first."""
         return self._census.where("item IS NOT NULL").select(*self.by, "item", "n_rows", "code")
 
-    def long_keys(self) -> Saved | None:
-        """The keys with too many rows to gather in one array, or None if there are none."""
-        if not self._census.metrics["n_long"]:
+    def long_keys(self, n_items: int) -> Saved | None:
+        """The keys with too many rows to gather in one array, or None if that would do no harm.
+
+        No basket outgrows the ``n_items`` being mined, however many rows its key has.
+        """
+        spark, census = self.rows.sparkSession, self._census.metrics
+        n_pairs = min(census["n_long_pairs"], census["n_long"] * n_items**2 / 2)
+        if n_items <= LONG_BASKET_ROWS.get(spark) or n_pairs <= LONG_BASKET_PAIRS.get(spark):
             return None
         return self._census.where("basket_id IS NOT NULL").select(*self.key)
 
@@ -126,10 +125,11 @@ class Baskets:
             self.rows.groupBy(*self.key)
             .count()
             .groupBy(*self.by, F.expr(f"if(count > {limit}, basket_id, NULL) AS basket_id"))
-            .agg(F.expr("count(*) AS n_baskets"))
+            .agg(F.expr("count(*) AS n_baskets"), F.expr("sum(count) AS n_rows"))
         )
         return save(
             items.selectExpr("*", _ITEM_CODE).unionByName(keys, allowMissingColumns=True),
             n_baskets="coalesce(sum(n_baskets), 0)",
             n_long="count(basket_id)",
+            n_long_pairs="coalesce(sum(if(basket_id IS NULL, 0, pow(n_rows, 2) / 2)), 0)",
         )

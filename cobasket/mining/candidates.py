@@ -8,16 +8,17 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobasket.execution.constants import constant_frame
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import Saved, save, tasks_for
 from cobasket.execution.ordering import numbered
 from cobasket.functions.itemsets import size_of
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.coding import branches
-from cobasket.operators.containment import match_coded, number_sets
-from cobasket.operators.mining import encode_frequent
-from cobasket.operators.search import search
-from cobasket.operators.support import MinSupport
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.coding import branches
+from cobasket.mining.containment import match_coded, number_sets
+from cobasket.mining.frequent import encode_frequent
+from cobasket.mining.search import search
+from cobasket.mining.support import MinSupport
 
 
 def surviving_items(itemsets: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def triples_of_survivors(pairs: DataFrame) -> DataFrame:
 def negative_border(baskets: Baskets, support: MinSupport) -> DataFrame:
     """The infrequent sets whose proper subsets are all frequent, with supports that may be 0."""
     threshold = support.among(baskets.count)
-    coded = encode_frequent(baskets, support).saved()
+    coded = encode_frequent(baskets, support)
     frequent = save(search(coded))
 
     items = baskets.item_supports().selectExpr("array(item) AS itemset", "support")
@@ -111,7 +112,7 @@ def level_profile(baskets: Baskets, support: MinSupport) -> DataFrame:
         for size in range(1, len(n_frequent) + 2)
     ]
     schema = "size bigint, n_items bigint, n_candidates bigint, n_frequent bigint"
-    return baskets.rows.sparkSession.createDataFrame(levels, schema)
+    return constant_frame(baskets.rows.sparkSession, levels, schema)
 
 
 def _larger_candidates(frequent: Saved) -> DataFrame:
@@ -124,8 +125,8 @@ def _larger_candidates(frequent: Saved) -> DataFrame:
     )
     unions = (
         branches(siblings.spread_for(siblings.metrics["n_pairs"]))
-        .withColumn("second", F.explode("codes"))
-        .selectExpr("concat(prefix, array(first, second)) AS candidate", "explode(prefix) AS code")
+        .withColumn("partner", F.explode("codes"))
+        .selectExpr("concat(prefix, array(head, partner)) AS candidate", "explode(prefix) AS code")
     )
     subsets = unions.selectExpr("candidate", "array_remove(candidate, code) AS codes")
     held = lookup(subsets, frequent, "codes", "semi").groupBy("candidate").count()

@@ -1,5 +1,6 @@
 """Baskets cut down to the items that matter, with numbers in place of the items' text."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -9,12 +10,20 @@ from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import Saved, save
-from cobasket.execution.settings import LONG_BASKET_ROWS
-from cobasket.operators.baskets import Baskets
+from cobasket.mining.baskets import Baskets
+
+_log = logging.getLogger(__name__)
 
 # A vocabulary smaller than this fits the bits of one bigint.
 _MASK_BITS = 64
 
+# Aggregates over rows of ``codes`` that tell how much work each way of expanding them would be.
+WORK = {
+    "n_codes": "coalesce(sum(size(codes)), 0)",
+    "n_pairs": "coalesce(sum(0.5D * size(codes) * (size(codes) - 1)), 0)",
+    "n_subsets": "coalesce(sum(pow(2, size(codes))), 0)",
+}
+
 
 @dataclass(frozen=True)
 class CodedBaskets:
@@ -28,50 +37,54 @@ class CodedBaskets:
     """
 
     vocabulary: Saved
-    short: DataFrame
+    short: Saved
     long: Saved | None
     key: list[str]
     measures: list[str]
 
+    @property
+    def by(self) -> list[str]:
+        """The group columns."""
+        return self.key[:-1]
+
     @property
     def has_details(self) -> bool:
         """Whether ``short`` has ``details``, a map from its codes, and ``long`` a ``detail``."""
-        return "details" in self.short.columns
+        return "details" in self.short.frame.columns
 
-    def saved(self) -> Self:
-        """The same baskets checkpointed, for callers that go through them more than once."""
-        return replace(self, short=save(self.short).frame)
+    @property
+    def has_few_items(self) -> bool:
+        """Whether the vocabulary is so small that many baskets are bound to be equal."""
+        return self.vocabulary.n_rows < _MASK_BITS
 
     def at_support(self, min_support: int) -> Self:
         """The same baskets and vocabulary, to be searched at another threshold."""
-        threshold = F.lit(min_support).cast("long")
-        long = self.long and self.long.reduced_to(
-            self.long.frame.withColumn("min_support", threshold)
-        )
-        return replace(self, short=self.short.withColumn("min_support", threshold), long=long)
+
+        def changed(part: Saved) -> Saved:
+            return part.reduced_to(part.frame.withColumn("min_support", F.expr(f"{min_support}L")))
+
+        return replace(self, short=changed(self.short), long=self.long and changed(self.long))
 
     def decode(self, sets: DataFrame) -> DataFrame:
         """Add the group and the ``itemset`` to rows with ``codes``.
 
         Each further column of the vocabulary becomes a list of the items' values, in any order.
         """
-        by = self.key[:-1]
         names = self.vocabulary.reduced_to(self.vocabulary.frame.drop("min_support"))
-        facts = [name for name in names.frame.columns if name not in (*by, "item", "code")]
+        facts = [name for name in names.frame.columns if name not in (*self.by, "item", "code")]
         named = lookup(sets.selectExpr("*", "explode(codes) AS code"), names, "code")
-        return named.groupBy(*by, *sets.columns).agg(
+        return named.groupBy(*self.by, *sets.columns).agg(
             F.expr("sort_array(collect_list(item)) AS itemset"),
             *(F.collect_list(name).alias(name) for name in facts),
         )
 
     def decode_pairs(self, pairs: DataFrame) -> DataFrame:
         """Replace two ``codes`` by the group, ``item_a`` and a later ``item_b``."""
-        by = self.key[:-1]
-        firsts = self.vocabulary.selectExpr(*by, "code AS first", "item AS first_item")
+        firsts = self.vocabulary.selectExpr(*self.by, "code AS first", "item AS first_item")
         seconds = self.vocabulary.selectExpr("code AS second", "item AS second_item")
         split = pairs.selectExpr("*", "codes[0] AS first", "codes[1] AS second")
         return lookup(lookup(split, firsts, "first"), seconds, "second").select(
-            *by,
+            *self.by,
             F.least("first_item", "second_item").alias("item_a"),
             F.greatest("first_item", "second_item").alias("item_b"),
             *pairs.drop("codes").columns,
@@ -85,7 +98,7 @@ def encode(
 
     Every basket has a ``support`` of 1. If ``weight`` names a column of the rows, its total over
     the basket's kept rows is a second measure. If ``detail`` names one, each item keeps its value
-    of it; the rows must then be without repeats.
+    of it, which only one of the item's rows in a basket may have.
     """
     saved = save(vocabulary)
     item_key, key = [*baskets.by, "item"], [*baskets.key, "min_support"]
@@ -93,23 +106,28 @@ def encode(
     gathered = "sort_array(collect_set(code))"
     if 0 < saved.n_rows < _MASK_BITS:
         codes, gathered = _as_bits(codes)
-    per_item = ["code", "1L AS support"]
+    per_item = ["1L AS support"]
     per_basket = [f"{gathered} AS codes", "1L AS support"]
     if detail:
-        per_item.append(f"`{detail}` AS detail")
-        per_basket.append(f"map_from_entries(collect_list(struct(code, `{detail}`))) AS details")
+        entry = f"if(`{detail}` IS NULL, NULL, struct(code, `{detail}`))"
+        per_item.append(f"max(`{detail}`) AS detail")
+        per_basket.append(f"map_from_entries(collect_list({entry})) AS details")
     if weight:
         per_basket.append(f"sum(`{weight}`) AS `{weight}`")
 
-    # No basket outgrows the vocabulary, so with a small one even the busiest key stays short.
     rows, long = baskets.rows, None
-    long_keys = baskets.long_keys()
-    if long_keys and saved.n_rows > LONG_BASKET_ROWS.get(rows.sparkSession):
+    if long_keys := baskets.long_keys(n_items=saved.n_rows):
         long_rows = lookup(lookup(rows, long_keys, baskets.key, "semi"), codes, item_key)
-        members = long_rows.selectExpr(*key, *per_item).distinct()
+        members = long_rows.groupBy(*key, "code").agg(*map(F.expr, per_item))
         long = save(lookup(members, totals(long_rows, key, [weight]), key) if weight else members)
         rows = lookup(rows, long_keys, baskets.key, "anti")
-    short = lookup(rows, codes, item_key).groupBy(*key).agg(*map(F.expr, per_basket))
+    short = save(lookup(rows, codes, item_key).groupBy(*key).agg(*map(F.expr, per_basket)), **WORK)
+    _log.info(
+        "packed %d baskets of %d items, and set %d long baskets' items apart",
+        short.n_rows,
+        saved.n_rows,
+        long.n_rows if long else 0,
+    )
     return CodedBaskets(saved, short, long, baskets.key, ["support", *filter(None, [weight])])
 
 
@@ -119,9 +137,9 @@ def totals(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> Data
 
 
 def branches(rows: DataFrame) -> DataFrame:
-    """One row per element of ``codes``: that element as ``first``, and the ``codes`` after it."""
+    """One row per element of ``codes``: that element as ``head``, and the ``codes`` after it."""
     return (
-        rows.selectExpr("*", "posexplode(codes) AS (place, first)")
+        rows.selectExpr("*", "posexplode(codes) AS (place, head)")
         .withColumn("codes", F.expr("slice(codes, place + 2, size(codes))"))
         .drop("place")
     )

@@ -13,11 +13,11 @@ from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import Saved, save
 from cobasket.execution.ordering import numbered
 from cobasket.functions.itemsets import is_subset, size_of
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.coding import CodedBaskets, branches, encode
-from cobasket.operators.mining import encode_frequent
-from cobasket.operators.search import search
-from cobasket.operators.support import MinSupport
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.coding import CodedBaskets, branches, encode
+from cobasket.mining.frequent import encode_frequent
+from cobasket.mining.search import search
+from cobasket.mining.support import MinSupport
 
 
 @dataclass(frozen=True)
@@ -53,26 +53,19 @@ class Matches:
 def match(baskets: Baskets, itemsets: DataFrame, detail: str | None = None) -> Matches:
     """Match distinct rows that have a non-empty ``itemset`` with the baskets of their group.
 
-    If ``detail`` names a column of basket rows without repeats, each hit lists its values for the
-    set's items as ``details``.
+    If ``detail`` names a column of the basket rows, each hit lists its values for the set's items
+    as ``details``. Of an item's rows in one basket, only one may have a value there.
     """
-    item_key = [*baskets.by, "item"]
-    items = baskets.item_codes().select(*item_key, "code")
-    members = itemsets.selectExpr("*", "explode(itemset) AS item")
-    known = "if(count(code) = count(*), sort_array(collect_set(code)), NULL) AS codes"
-    sets = number_sets(
-        lookup(members, items, item_key, "left")
-        .groupBy(*itemsets.columns)
-        .agg(F.expr(known))
-    )
+    items = baskets.item_codes().select(*baskets.by, "item", "code")
+    sets = _coded_sets(itemsets, items)
     wanted = sets.reduced_to(sets.frame.selectExpr("explode(codes) AS code").distinct())
-    vocabulary = lookup(items.frame, wanted, "code", "semi").withColumn("min_support", F.lit(1))
+    vocabulary = lookup(items.frame, wanted, "code", "semi").selectExpr("*", "1L AS min_support")
     return match_coded(encode(baskets, vocabulary, detail=detail), sets)
 
 
 def match_frequent(baskets: Baskets, support: MinSupport, min_size: int = 2) -> Matches:
     """Mine the baskets and match them with the result, assembling them only once."""
-    coded = encode_frequent(baskets, support).saved()
+    coded = encode_frequent(baskets, support)
     sets = coded.decode(search(coded, min_size)).withColumn("size", size_of("itemset"))
     return match_coded(coded, number_sets(sets))
 
@@ -82,6 +75,12 @@ def count_support(baskets: Baskets, itemsets: DataFrame, name: str = "support")
     return match(baskets, itemsets).counted(name)
 
 
+def count_in_coded(coded: CodedBaskets, itemsets: DataFrame, name: str = "support") -> DataFrame:
+    """:func:`count_support` in baskets that were encoded with all the items of these sets."""
+    items = coded.vocabulary.select(*coded.by, "item", "code")
+    return match_coded(coded, _coded_sets(itemsets, items)).counted(name)
+
+
 def number_sets(sets: DataFrame) -> Saved:
     """Give each row a ``set_no``. The checkpoint keeps the numbers stable when tasks are rerun."""
     return save(sets.withColumn("set_no", F.monotonically_increasing_id()))
@@ -90,7 +89,7 @@ def number_sets(sets: DataFrame) -> Saved:
 def match_coded(coded: CodedBaskets, sets: Saved) -> Matches:
     """Match numbered sets of ascending ``codes``; null codes match nothing."""
     anchored = sets.where("codes IS NOT NULL").selectExpr(
-        "set_no", "codes[0] AS first", "slice(codes, 2, size(codes)) AS others"
+        "set_no", "codes[0] AS head", "slice(codes, 2, size(codes)) AS others"
     )
     hits = _short_hits(coded, anchored)
     if coded.long:
@@ -98,8 +97,18 @@ def match_coded(coded: CodedBaskets, sets: Saved) -> Matches:
     return Matches(sets.reduced_to(sets.frame.drop("codes")), hits)
 
 
+def _coded_sets(itemsets: DataFrame, items: Saved) -> Saved:
+    """Number the rows and add their ``codes``, which are null if an item is not in ``items``."""
+    members = itemsets.selectExpr("*", "explode(itemset) AS item")
+    known = "if(count(code) = count(*), sort_array(collect_set(code)), NULL) AS codes"
+    coded = lookup(members, items, items.frame.drop("code").columns, "left")
+    return number_sets(coded.groupBy(*itemsets.columns).agg(F.expr(known)))
+
+
 def _short_hits(coded: CodedBaskets, anchored: Saved) -> DataFrame:
-    tried = lookup(branches(coded.short.drop("min_support", *coded.measures)), anchored, "first")
+    sets_per_code = anchored.n_rows / max(coded.vocabulary.n_rows, 1)
+    baskets = coded.short.spread_for(coded.short.metrics["n_codes"] * sets_per_code)
+    tried = lookup(branches(baskets.drop("min_support", *coded.measures)), anchored, "head")
     # Looking for the second rarest item is far cheaper than the subset test, and mostly decides.
     holds_others = (
         F.when(F.size("others") == 0, True)
@@ -109,23 +118,24 @@ def _short_hits(coded: CodedBaskets, anchored: Saved) -> DataFrame:
     )
     columns = ["set_no", *coded.key]
     if coded.has_details:
-        columns.append("transform(array_append(others, first), code -> details[code]) AS details")
+        columns.append("transform(array_append(others, head), code -> details[code]) AS details")
     return tried.where(holds_others).selectExpr(*columns)
 
 
 def _long_hits(coded: CodedBaskets, anchored: DataFrame) -> DataFrame:
-    anchors = coded.long.selectExpr(*coded.key, "code AS first")
-    needed = lookup(anchored, anchors, "first").selectExpr(
+    anchors = coded.long.selectExpr(*coded.key, "code AS head")
+    needed = lookup(anchored, anchors, "head").selectExpr(
         "set_no",
         *coded.key,
         "size(others) + 1 AS n_needed",
-        "explode(array_append(others, first)) AS code",
+        "explode(array_append(others, head)) AS code",
     )
-    details = [F.collect_list("detail").alias("details")] if coded.has_details else []
+    # The struct keeps null details in the list.
+    details = ["collect_list(struct(detail)).detail AS details"] if coded.has_details else []
     return (
         lookup(needed, coded.long, [*coded.key, "code"])
         .groupBy("set_no", *coded.key, "n_needed")
-        .agg(F.count("*").alias("n_held"), *details)
+        .agg(F.count("*").alias("n_held"), *map(F.expr, details))
         .where("n_held = n_needed")
         .drop("n_held", "n_needed")
     )

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import Saved
 from cobasket.functions.itemsets import size_of
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.coding import CodedBaskets, encode
-from cobasket.operators.search import search
-from cobasket.operators.support import MinSupport
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.coding import CodedBaskets, encode
+from cobasket.mining.search import search
+from cobasket.mining.support import MinSupport
 
 
 def frequent_itemsets(
@@ -34,12 +34,18 @@ def frequent_itemsets(
     """
     if min_size < 1 or (max_size is not None and max_size < min_size):
         raise ValueError(f"no itemset has a size from {min_size} to {max_size}")
-    coded = encode_frequent(baskets, support, items)
+    return itemsets_of(encode_frequent(baskets, support, items), min_size, max_size, keep)
+
+
+def itemsets_of(
+    coded: CodedBaskets, min_size: int = 1, max_size: int | None = None, keep: Column | None = None
+) -> DataFrame:
+    """:func:`frequent_itemsets` of baskets that are already encoded."""
     sets = coded.decode(search(coded, min_size, max_size, keep))
     if keep is not None:
         sets = sets.where(keep)
-    others = [name for name in sets.columns if name not in (*baskets.by, "itemset", "codes")]
-    return sets.select(*baskets.by, "itemset", size_of("itemset").alias("size"), *others)
+    others = [name for name in sets.columns if name not in (*coded.by, "itemset", "codes")]
+    return sets.select(*coded.by, "itemset", size_of("itemset").alias("size"), *others)
 
 
 def frequent_items(baskets: Baskets, support: MinSupport) -> DataFrame:
@@ -63,16 +69,28 @@ def encode_frequent(
     detail: str | None = None,
 ) -> CodedBaskets:
     """Encode the baskets without the items that have too few rows to be frequent."""
-    vocabulary = baskets.item_codes().frame
-    is_rule = isinstance(support, MinSupport)
+    vocabulary = _items_with_thresholds(baskets, support).frame.where("n_rows >= min_support")
+    if items is not None:
+        vocabulary = vocabulary.join(items, "item")
+    return encode(baskets, vocabulary.drop("n_rows"), weight, detail)
+
+
+def encode_across_groups(baskets: Baskets, support: MinSupport) -> CodedBaskets:
+    """Encode the baskets with every item that may be frequent in any of a few groups.
+
+    The sets found in one group can then be counted in the others without reading the rows again.
+    """
+    items = _items_with_thresholds(baskets, support)
+    wanted = items.where("n_rows >= min_support").select("item")
+    return encode(baskets, lookup(items.frame, wanted, "item", "semi").drop("n_rows"))
+
+
+def _items_with_thresholds(baskets: Baskets, support: MinSupport | Saved) -> Saved:
+    """Each item's code and ``n_rows``, with the ``min_support`` of its group."""
+    items, is_rule = baskets.item_codes(), isinstance(support, MinSupport)
     if baskets.by:
         table = baskets.thresholds(support) if is_rule else support
         thresholds = table.select(*baskets.by, "min_support")
-        vocabulary = lookup(vocabulary, thresholds, baskets.by)
-    else:
-        threshold = support.among(baskets.count) if is_rule else support.frame.first().min_support
-        vocabulary = vocabulary.withColumn("min_support", F.lit(threshold).cast("long"))
-    if items is not None:
-        vocabulary = vocabulary.join(items, "item")
-    common = vocabulary.where("n_rows >= min_support").drop("n_rows")
-    return encode(baskets, common, weight, detail)
+        return items.reduced_to(lookup(items.frame, thresholds, baskets.by))
+    threshold = support.among(baskets.count) if is_rule else support.frame.first().min_support
+    return items.selectExpr("*", f"{threshold}L AS min_support")

@@ -10,17 +10,18 @@ do not depend on how the input files are laid out.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.execution.lineage import save
 from cobasket.functions.itemsets import size_of
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.coding import totals
-from cobasket.operators.containment import count_support
-from cobasket.operators.mining import frequent_itemsets
-from cobasket.operators.support import MinSupport
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.coding import CodedBaskets, totals
+from cobasket.mining.containment import count_in_coded
+from cobasket.mining.frequent import encode_across_groups, frequent_itemsets, itemsets_of
+from cobasket.mining.support import MinSupport
 
 
 @dataclass(frozen=True)
@@ -63,8 +64,7 @@ class TwoPassMining:
 
     def local_itemsets(self) -> DataFrame:
         """Per ``chunk``, the itemsets whose ``local_support`` reaches its threshold."""
-        local = frequent_itemsets(self.chunks, self._local_support())
-        return local.withColumnRenamed("support", "local_support")
+        return itemsets_of(self._coded).withColumnRenamed("support", "local_support")
 
     def candidates(self) -> DataFrame:
         """The first pass: each locally frequent set, its ``chunks`` and its ``support`` there."""
@@ -82,7 +82,7 @@ class TwoPassMining:
         known = save(candidates.withColumn("n_chunks", size_of("chunks"))).frame
         others = f"explode(array_except(sequence(0L, {self.chunking.n_chunks - 1}), chunks)) chunk"
         key = ["itemset", "size", "n_chunks"]
-        counted = count_support(self.chunks, known.selectExpr(*key, others))
+        counted = count_in_coded(self._coded, known.selectExpr(*key, others))
         supports = totals(counted.unionByName(known, allowMissingColumns=True), key, ["support"])
         threshold = self.support.among(self.chunks.count)
         return supports.withColumn("is_frequent", F.col("support") >= threshold)
@@ -94,6 +94,11 @@ class TwoPassMining:
         frequent = frequent_itemsets(self.baskets, self.support)
         return frequent.selectExpr("itemset", "size", "1L n_chunks", "support", "true is_frequent")
 
+    @cached_property
+    def _coded(self) -> CodedBaskets:
+        """The baskets, assembled once for both passes."""
+        return encode_across_groups(self.chunks, self._local_support())
+
     def _local_support(self) -> MinSupport:
         return _as_share(self.support, self.chunks.count)
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import Saved, save
 from cobasket.execution.ordering import numbered, top_per_group
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.mining import frequent_pairs
-from cobasket.operators.support import MinSupport
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.frequent import frequent_pairs
+from cobasket.mining.support import MinSupport
 
 # Baskets added to every item's support, so that a rare item's chance companions weigh less.
 _SHRINKAGE = 5

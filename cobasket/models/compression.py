@@ -12,13 +12,14 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cobasket.execution.constants import constant_frame
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import save, save_as_table
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.coding import totals
+from cobasket.mining.containment import match_frequent
+from cobasket.mining.support import MinSupport
 from cobasket.models.shortlist import best_disjoint
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.coding import totals
-from cobasket.operators.containment import match_frequent
-from cobasket.operators.support import MinSupport
 
 # Disjoint sets do not take each other's uses, so one pass over the baskets can list several: all
 # that save at least this part of what the best one saves.
@@ -59,7 +60,7 @@ def compressing_itemsets(baskets: Baskets, support: MinSupport, n_itemsets: int)
             break
         usable = _still_usable(usable, members, added)
 
-    entries = members.sparkSession.createDataFrame(table.entries, _ENTRY_SCHEMA)
+    entries = constant_frame(members.sparkSession, table.entries, _ENTRY_SCHEMA)
     return lookup(entries, matches.sets, "rank").select(
         "ordinal", "itemset", "size", "support", "n_uses", "bits_saved", "size_left"
     )

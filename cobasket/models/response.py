@@ -8,11 +8,12 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobasket.execution.constants import constant_frame
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import save
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.containment import Matches, match, match_frequent
-from cobasket.operators.support import MinSupport
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.containment import Matches, match, match_frequent
+from cobasket.mining.support import MinSupport
 from cobasket.stores.versioned import VersionedTable
 
 # Weights are stored as decimals, so that a score does not depend on the order of adding them.
@@ -49,7 +50,7 @@ class ResponseModel:
         matches = match_frequent(baskets, support, min_size=1).ranked("size", "itemset")
         bought = _per_customer(matches).ranks_per_basket().toDF("customer", "patterns")
         values = _regression(labels.join(bought, "customer", "left"), matches.sets.n_rows, penalty)
-        numbers = labels.sparkSession.createDataFrame(enumerate(values), "rank long, weight double")
+        numbers = constant_frame(labels.sparkSession, enumerate(values), "rank long, weight double")
         weights = lookup(numbers, matches.sets, "rank", "left").selectExpr(
             "coalesce(itemset, array()) AS itemset", f"cast(weight AS {_WEIGHT_TYPE}) AS weight"
         )

@@ -11,14 +11,15 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobasket.execution.constants import constant_frame
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import Saved, save
 from cobasket.functions.itemsets import is_subset
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.coding import totals
+from cobasket.mining.containment import match_frequent
+from cobasket.mining.support import MinSupport
 from cobasket.models.shortlist import best_disjoint
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.coding import totals
-from cobasket.operators.containment import match_frequent
-from cobasket.operators.support import MinSupport
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ def _seed_patterns(baskets: Baskets, sets: Saved, n_segments: int) -> DataFrame:
         for item in seed.itemset
     ]
     schema = "segment long, seed array<string>, item string"
-    near = lookup(members, members.sparkSession.createDataFrame(seed_items, schema), "item")
+    near = lookup(members, constant_frame(members.sparkSession, seed_items, schema), "item")
     within = near.where(is_subset("itemset", "seed") & F.expr("item = itemset[0]"))
     return within.selectExpr("segment", "rank", "1D AS share")
 

@@ -1 +1 @@
-"""Basket analysis as functions from DataFrames to DataFrames. Nothing here knows a table name."""
+"""Analyses built on mining, each from DataFrames to DataFrames."""

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import save
 from cobasket.functions.arithmetic import exact_product
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.candidates import combinations
-from cobasket.operators.mining import frequent_items, frequent_pairs
-from cobasket.operators.support import MinSupport
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.candidates import combinations
+from cobasket.mining.frequent import frequent_items, frequent_pairs
+from cobasket.mining.support import MinSupport
 
 
 def substitute_pairs(baskets: Baskets, support: MinSupport, max_lift: Fraction) -> DataFrame:

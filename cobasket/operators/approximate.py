@@ -8,11 +8,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.coding import totals
-from cobasket.operators.long_baskets import LongBaskets
-from cobasket.operators.mining import encode_frequent, frequent_itemsets
-from cobasket.operators.support import MinSupport
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.coding import totals
+from cobasket.mining.frequent import encode_frequent, frequent_itemsets
+from cobasket.mining.long_baskets import LongBaskets
+from cobasket.mining.support import MinSupport
 
 # Pairs that a task gathers before it merges them into its counters and prunes those.
 _PAIRS_PER_MERGE = 200_000
@@ -47,18 +47,20 @@ def heavy_pairs(baskets: Baskets, share: Fraction, error: Fraction) -> DataFrame
     if not 0 <= error < share:
         raise ValueError(f"the error must be from 0 to below the share {share}, not {error}")
     coded = encode_frequent(baskets, MinSupport(share=share - error))
-    pair = ["min_support", "first", "second"]
+    pair = ["min_support", "head", "partner"]
     survivors = (
-        coded.short.selectExpr("min_support", "codes", "posexplode(codes) AS (place, second)")
-        .selectExpr("*", "explode(slice(codes, 1, place)) AS first")
+        coded.short.spread_for(coded.short.metrics["n_pairs"])
+        .selectExpr("min_support", "codes", "posexplode(codes) AS (place, partner)")
+        .selectExpr("*", "explode(slice(codes, 1, place)) AS head")
         .selectExpr(*pair, "place = 1 AS opens_basket")
         .mapInPandas(_lossy_counter(pair, error), f"{' long, '.join(pair)} long, support long")
     )
-    counts = totals(survivors, pair, ["support"])
+    counts = totals(survivors, pair, ["support"]).withColumn("codes", F.array("head", "partner"))
     if coded.long:
-        counts = LongBaskets(coded).added_to(counts)
+        long = LongBaskets(coded)
+        counts = long.added_to(long.discounted(counts).drop("head", "partner"))
     heavy = counts.where("support >= min_support")
-    return coded.decode_pairs(heavy.selectExpr("array(first, second) codes", "support est_support"))
+    return coded.decode_pairs(heavy.selectExpr("codes", "support AS est_support"))
 
 
 def _lossy_counter(

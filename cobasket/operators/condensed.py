@@ -1,11 +1,12 @@
 """Smaller stand-ins for a complete, ungrouped mining result.
 
 A set with a frequent superset has one that is just one item larger, and likewise for a superset of
-equal support. So both forms follow from removing each item of each set in turn.
+equal support. So all these forms follow from removing each item of each set in turn.
 """
 
 from pyspark.sql import DataFrame
 
+from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import save
 
 
@@ -19,6 +20,22 @@ def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
     return _without_superset(itemsets, sharing=[])
 
 
+def minimal_generators(itemsets: DataFrame) -> DataFrame:
+    """The sets with no non-empty subset of equal support (Bastide et al., 2000).
+
+    Each is a shortest way to pick out its baskets, as a closed set is the longest.
+    """
+    sets = save(itemsets)
+    parts = (
+        sets.frame.where("size > 1")
+        .selectExpr("*", "explode(itemset) AS item")
+        .selectExpr("itemset", "array_remove(itemset, item) AS part", "support")
+    )
+    known = sets.selectExpr("itemset AS part", "support")
+    reducible = lookup(parts, known, ["part", "support"], "semi")
+    return sets.frame.join(reducible, "itemset", "anti")
+
+
 def _without_superset(itemsets: DataFrame, sharing: list[str]) -> DataFrame:
     sets = save(itemsets).frame
     covered = (

@@ -11,11 +11,11 @@ from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import save
 from cobasket.functions.arithmetic import exact_product
 from cobasket.functions.itemsets import size_of
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.containment import match_coded, number_sets
-from cobasket.operators.mining import encode_frequent, frequent_itemsets
-from cobasket.operators.search import search
-from cobasket.operators.support import MinSupport
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.containment import match_coded, number_sets
+from cobasket.mining.frequent import encode_frequent, frequent_itemsets
+from cobasket.mining.search import search
+from cobasket.mining.support import MinSupport
 
 
 def bundles_within_budget(
@@ -89,7 +89,7 @@ def high_value_itemsets(sales: DataFrame, support: MinSupport, min_share: Fracti
         total="coalesce(sum(value), 0)",
     )
     enough = F.col("value") >= math.ceil(min_share * lines.metrics["total"])
-    coded = encode_frequent(Baskets(lines.frame), support, weight="value", detail="value").saved()
+    coded = encode_frequent(Baskets(lines.frame), support, weight="value", detail="value")
     promising = search(coded, keep=enough).where(enough).drop("value")
     matches = match_coded(coded, number_sets(coded.decode(promising)))
     in_basket = F.expr("aggregate(details, 0L, (total, one) -> total + one)")

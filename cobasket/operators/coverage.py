@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobasket.execution.constants import constant_frame
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import save
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.containment import Matches
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.containment import Matches
 
 
 def basket_coverage(baskets: Baskets, patterns: Matches) -> DataFrame:
@@ -60,5 +61,5 @@ def greedy_cover(patterns: Matches, n_picks: int) -> DataFrame:
         picks.append((pick, best.rank, best.n_new, n_covered))
         unreached = unreached.where(~F.array_contains("patterns", best.rank))
     schema = "pick bigint, rank bigint, n_new bigint, n_covered bigint"
-    picked = lookup(alike.sparkSession.createDataFrame(picks, schema), ranked.sets, "rank")
+    picked = lookup(constant_frame(alike.sparkSession, picks, schema), ranked.sets, "rank")
     return picked.select("pick", "itemset", "support", "n_new", "n_covered")

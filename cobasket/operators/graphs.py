@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import Saved, save, save_as_table
-from cobasket.operators.baskets import Baskets
+from cobasket.mining.baskets import Baskets
 
 
 def item_families(pairs: DataFrame) -> DataFrame:

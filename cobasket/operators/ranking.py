@@ -10,11 +10,11 @@ from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import Saved, save
 from cobasket.execution.ordering import numbered, top_per_group
 from cobasket.functions.itemsets import size_of
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.coding import CodedBaskets
-from cobasket.operators.mining import encode_frequent, frequent_itemsets, frequent_pairs
-from cobasket.operators.search import search
-from cobasket.operators.support import MinSupport
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.coding import CodedBaskets
+from cobasket.mining.frequent import encode_frequent, frequent_itemsets, frequent_pairs
+from cobasket.mining.search import search
+from cobasket.mining.support import MinSupport
 
 
 def top_itemsets(baskets: Baskets, k: int) -> DataFrame:
@@ -25,10 +25,10 @@ def top_itemsets(baskets: Baskets, k: int) -> DataFrame:
     """
     items = baskets.item_codes().frame
     popular = save(items.orderBy(F.desc("n_rows"), "item").limit(2 * k), fewest_rows="min(n_rows)")
-    coded = encode_frequent(baskets, MinSupport(), popular.frame.select("item")).saved()
+    coded = encode_frequent(baskets, MinSupport(), popular.frame.select("item"))
     pairs, cutoff = _top_pairs(coded, k)
     if popular.n_rows == 2 * k and popular.metrics["fewest_rows"] >= cutoff:
-        coded = encode_frequent(baskets, MinSupport(max(cutoff, 1))).saved()
+        coded = encode_frequent(baskets, MinSupport(max(cutoff, 1)))
         pairs, cutoff = _top_pairs(coded, k)
 
     best = pairs.frame

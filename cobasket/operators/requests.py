@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import save
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.mining import frequent_itemsets
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.frequent import frequent_itemsets
 
 _NUMBER = r"\A[0-9]{1,9}\z"
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import save
-from cobasket.operators.baskets import Baskets
+from cobasket.mining.baskets import Baskets
 
 
 def row_filter_profile(baskets: Baskets, filters: range) -> DataFrame:

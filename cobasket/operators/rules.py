@@ -9,10 +9,10 @@ from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import save
 from cobasket.execution.ordering import top_per_group
 from cobasket.functions.arithmetic import exact_product
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.containment import count_support, match
-from cobasket.operators.mining import frequent_itemsets
-from cobasket.operators.support import MinSupport
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.containment import count_support, match
+from cobasket.mining.frequent import frequent_itemsets
+from cobasket.mining.support import MinSupport
 
 RULE_SCHEMA = (
     "antecedent array<string>, consequent string, support bigint, confidence double, lift double"
@@ -46,6 +46,26 @@ def association_rules(baskets: Baskets, support: MinSupport, min_confidence: Fra
     )
 
 
+def with_interest_measures(rules: DataFrame, n_baskets: int) -> DataFrame:
+    """Add the measures that tell a strong rule from one that only names a popular consequent.
+
+    ``leverage`` is the share of all baskets that the rule holds in beyond chance. ``conviction``
+    is how many times more often it would fail by chance, and null if it never fails. ``kulczynski``
+    is the mean confidence of both directions, and ``imbalance``, from 0 to 1, how lopsided they
+    are; baskets with neither side do not affect these two (Wu, Chen and Han, 2010).
+    """
+    backwards = f"lift * support / confidence / {n_baskets}"
+    measures = {
+        "leverage": f"support / {n_baskets} * (1 - 1 / lift)",
+        "conviction": "try_divide(1 - confidence / lift, 1 - confidence)",
+        "kulczynski": "(confidence + backwards) / 2",
+        "imbalance": "abs(confidence - backwards) / (1 - (1 - confidence) * (1 - backwards))",
+    }
+    return rules.withColumn("backwards", F.expr(backwards)).selectExpr(
+        *rules.columns, *(f"{sql} AS {name}" for name, sql in measures.items())
+    )
+
+
 def with_improvement(rules: DataFrame) -> DataFrame:
     """Add each rule's ``improvement`` (Bayardo, Agrawal and Gunopulos, 1999).
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import save
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.mining import frequent_items
-from cobasket.operators.support import MinSupport
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.frequent import frequent_items
+from cobasket.mining.support import MinSupport
 
 # A prefix is extended by the whole cluster until fewer items than this follow it.
 _ITEMS_PER_TASK = 500_000

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import save
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.mining import frequent_itemsets
-from cobasket.operators.support import MinSupport
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.frequent import frequent_itemsets
+from cobasket.mining.support import MinSupport
 
 
 def significant_itemsets(baskets: Baskets, support: MinSupport, risk: float) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
-from cobasket.operators.baskets import Baskets
+from cobasket.mining.baskets import Baskets
 
 
 def count_summaries(baskets: Baskets, precision: int = 13) -> DataFrame:

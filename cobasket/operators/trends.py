@@ -1,25 +1,27 @@
-"""Itemsets that gain ground from one month to the next (Dong and Li, 1999)."""
+"""Itemsets over the calendar: those that gain ground, and those that have a season."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import save
+from cobasket.execution.ordering import top_per_group
 from cobasket.functions.arithmetic import exact_product
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.containment import count_support
-from cobasket.operators.mining import frequent_itemsets
-from cobasket.operators.support import MinSupport
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.containment import count_in_coded, match_frequent
+from cobasket.mining.frequent import encode_across_groups, itemsets_of
+from cobasket.mining.support import MinSupport
 
 
 def emerging_itemsets(monthly: Baskets, support: MinSupport, min_growth: int) -> DataFrame:
     """A month's frequent sets whose share of baskets is ``min_growth`` times that of the last.
 
-    The baskets are grouped by the date ``month_start``. ``prev_support`` is counted however small
-    it is, and ``growth`` is null where it is 0. A month after one without baskets has no rows.
+    These are the emerging patterns of Dong and Li (1999). The baskets are grouped by the date
+    ``month_start``. ``prev_support`` is counted however small it is, and ``growth`` is null where
+    it is 0. A month after one without baskets has no rows.
     """
-    sizes = save(monthly.counts())
-    frequent = lookup(frequent_itemsets(monthly, support), sizes, "month_start")
+    sizes, coded = save(monthly.counts()), encode_across_groups(monthly, support)
+    frequent = lookup(itemsets_of(coded), sizes, "month_start")
     month_before = frequent.selectExpr(
         "month_start AS month",
         "add_months(month_start, -1) AS month_start",
@@ -28,7 +30,7 @@ def emerging_itemsets(monthly: Baskets, support: MinSupport, min_growth: int) ->
         "size",
         "support",
     )
-    compared = lookup(count_support(monthly, month_before, "prev_support"), sizes, "month_start")
+    compared = lookup(count_in_coded(coded, month_before, "prev_support"), sizes, "month_start")
     return compared.where(
         exact_product("support", "n_baskets") >= exact_product("prev_support", "n_now", min_growth)
     ).selectExpr(
@@ -39,3 +41,31 @@ def emerging_itemsets(monthly: Baskets, support: MinSupport, min_growth: int) ->
         "prev_support",
         "try_divide(support / n_now, prev_support / n_baskets) AS growth",
     )
+
+
+def seasonal_itemsets(monthly: Baskets, support: MinSupport, min_lift: int) -> DataFrame:
+    """Combinations that are frequent over all months together, but crowd into one of them.
+
+    ``peak_month`` is the earliest month with the set's highest count, the ``peak_support``. Its
+    share of that month's baskets is ``lift`` times its share of all, and at least ``min_lift``.
+    """
+    pooled = Baskets.of(monthly.rows, F.struct(*monthly.key), "item")
+    matches = match_frequent(pooled, support)
+    counts = matches.hits.groupBy("set_no", "basket_id.month_start").count()
+    peaks = top_per_group(counts, ["set_no"], [F.desc("count"), "month_start"], 1)
+    sizes = monthly.rows.select(*monthly.key).distinct().groupBy("month_start").count()
+    return (
+        lookup(peaks, sizes.withColumnRenamed("count", "n_baskets"), "month_start")
+        .join(matches.sets.frame, "set_no")
+        .where(
+            exact_product("count", pooled.count) >= exact_product("support", "n_baskets", min_lift)
+        )
+        .selectExpr(
+            "itemset",
+            "size",
+            "support",
+            "month_start AS peak_month",
+            "count AS peak_support",
+            f"count / n_baskets * {pooled.count} / support AS lift",
+        )
+    )

@@ -4,10 +4,10 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cobasket.mining.frequent import frequent_pairs
+from cobasket.mining.support import MinSupport
 from cobasket.operators import affinity, graphs
-from cobasket.operators.mining import frequent_pairs
 from cobasket.operators.ranking import top_companions
-from cobasket.operators.support import MinSupport
 from cobasket.plans import sql_parts as sql
 from cobasket.plans.common import flat, one_receipt_in
 from cobasket.sources import retail

@@ -7,12 +7,9 @@ from cobasket.execution.ordering import numbered
 from cobasket.functions.itemsets import canonical, label, size_of
 from cobasket.operators.row_filters import row_filter_profile
 from cobasket.plans import sql_parts as sql
-from cobasket.plans.common import flat
+from cobasket.plans.common import BUYER_ROW_FILTER, flat
 from cobasket.sources import csv_exports, retail
 
-# Buyers with no more purchase lines than this have too short a history to be mined.
-BUYER_ROW_FILTER = 70
-
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every visit export: blank, broken, header, short or a pair."""

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 
 from cobasket.functions.itemsets import joined
-from cobasket.operators.support import MinSupport
+from cobasket.mining.support import MinSupport
 
 # However small the input, a combination seen on fewer receipts than this is taken as chance.
 FEWEST_RECEIPTS = 7
 
+# Buyers with no more purchase lines than this have too short a history to be mined.
+BUYER_ROW_FILTER = 70
+
 
 def one_receipt_in(n: int) -> MinSupport:
     """The support rule of the till feed, which grows by more receipts over the same products."""

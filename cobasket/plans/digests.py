@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from cobasket.execution.lineage import new_folder
 from cobasket.execution.ordering import top_per_group
+from cobasket.mining.containment import match_frequent
+from cobasket.mining.frequent import frequent_itemsets
+from cobasket.mining.support import MinSupport
 from cobasket.models.compression import compressing_itemsets
 from cobasket.models.segments import segment_baskets
 from cobasket.operators import condensed, coverage, ranking, significance
-from cobasket.operators.containment import match_frequent
-from cobasket.operators.mining import frequent_itemsets
-from cobasket.operators.support import MinSupport
 from cobasket.plans import sql_parts as sql
 from cobasket.plans.common import FEWEST_RECEIPTS, flat, one_receipt_in
 from cobasket.sources import retail
@@ -31,6 +31,20 @@ CLOSED_ITEMSETS_SQL = f"""{sql.all_frequent(sql.mined(sql.csv_pairs("visit_lines
 """
 
 
+def minimal_generators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of shops with 7 or more visitors in common in which every shop narrows the group."""
+    visitors = retail.visitor_baskets(spark, data_dir).saved()
+    return flat(condensed.minimal_generators(frequent_itemsets(visitors, MinSupport(7))))
+
+
+MINIMAL_GENERATORS_SQL = f"""{sql.all_frequent(sql.mined(sql.csv_pairs("visit_lines"), "7"))}
+    WHERE frequent.itemset NOT IN (
+        SELECT larger.itemset FROM (SELECT *, unnest(itemset) AS item FROM frequent) larger
+        JOIN frequent smaller ON item = smaller.itemset[1] AND larger.support = smaller.support
+        WHERE larger.size > smaller.size AND list_has_all(larger.itemset, smaller.itemset))
+"""
+
+
 def maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest bundles on one receipt in 1,000; every other frequent set is part of one."""
     itemsets = frequent_itemsets(retail.receipt_baskets(spark, data_dir), one_receipt_in(1000))

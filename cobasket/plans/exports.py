@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cobasket.execution.lineage import new_folder
 from cobasket.execution.ordering import numbered
 from cobasket.functions.itemsets import label
-from cobasket.operators.baskets import Baskets
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.support import MinSupport
+from cobasket.mining.two_pass import Chunking, TwoPassMining
 from cobasket.operators.requests import run_requests
-from cobasket.operators.support import MinSupport
-from cobasket.operators.two_pass import Chunking, TwoPassMining
 from cobasket.plans import sql_parts as sql
 from cobasket.sources import csv_exports, retail
 from cobasket.sources.itemset_table import publish_itemsets

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.execution.lineage import new_folder, save
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.support import MinSupport
 from cobasket.models.completion import CompletionModel
 from cobasket.models.response import ResponseModel, customer_baskets
-from cobasket.operators import rules
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.support import MinSupport
+from cobasket.operators import contrasts, rules
 from cobasket.plans import sql_parts as sql
 from cobasket.plans.common import flat, one_receipt_in
 from cobasket.sources import retail
@@ -43,6 +43,24 @@ ASSOCIATION_RULES_SQL = f"""{sql.mined_receipts(500)}, {_rules_sql(0.5)}
 """
 
 
+def rule_interest_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule with its leverage, conviction, Kulczynski measure and imbalance, to rank it by."""
+    receipts = retail.receipt_baskets(spark, data_dir)
+    return flat(rules.with_interest_measures(_learn_rules(receipts), receipts.count), "antecedent")
+
+
+RULE_INTEREST_MEASURES_SQL = f"""{sql.mined_receipts(500)}, {_rules_sql(0.5)}
+    SELECT array_to_string(antecedent, '|') AS antecedent, consequent, r.support, confidence,
+        confidence * n / c.support AS lift,
+        r.support / n - (a.support / n) * (c.support / n) AS leverage,
+        (1 - c.support / n) / nullif(1 - confidence, 0) AS conviction,
+        (confidence + r.support / c.support) / 2 AS kulczynski,
+        abs(a.support - c.support) / (a.support + c.support - r.support) AS imbalance
+    FROM rules r JOIN items c ON item = consequent JOIN sizes USING (grp)
+    JOIN frequent a ON a.itemset = r.antecedent
+"""
+
+
 def productive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules worth reading: those at least 5 points more confident than any simpler rule."""
     receipts = retail.receipt_baskets(spark, data_dir)
@@ -139,3 +157,11 @@ def itemset_response_classifier(
     ResponseModel.fit(receipts, labels, one_receipt_in(500)).save(output)
     scores = ResponseModel.load(spark, output).score(receipts, cards.where("wave = 2"))
     return scores.withColumnRenamed("customer", "card_no")
+
+
+def responder_contrast_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the cards that answered the first mailing have bought more, or less, than the others."""
+    mailed = retail.table(spark, data_dir, "cards").where("wave = 1")
+    labels = mailed.selectExpr("card_no AS basket_id", "responded AS label")
+    cards, support = retail.card_baskets(spark, data_dir), MinSupport.one_in(10, at_least=20)
+    return flat(contrasts.contrast_itemsets(cards, labels, support, risk=0.05))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import in_place
 from cobasket.functions.itemsets import joined, size_of
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.frequent import frequent_itemsets
+from cobasket.mining.support import MinSupport
 from cobasket.operators import constraints, trends
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.mining import frequent_itemsets
 from cobasket.operators.sequences import frequent_sequences
-from cobasket.operators.support import MinSupport
 from cobasket.plans import sql_parts as sql
 from cobasket.plans.common import FEWEST_RECEIPTS, flat, one_receipt_in
 from cobasket.sources import retail
@@ -73,6 +73,32 @@ EMERGING_ITEMSETS_SQL = f"""{sql.mined(_MONTHLY_SCANS_SQL, "greatest(n / 200, 7)
 """
 
 
+def seasonal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent combinations that are twice as common in their best month, to time offers by."""
+    monthly = retail.monthly_baskets(spark, data_dir, "receipt_id")
+    return flat(trends.seasonal_itemsets(monthly, one_receipt_in(500), min_lift=2))
+
+
+_POOLED_MONTHS_SQL = f"""
+    SELECT struct_pack(month, receipt_id), sku FROM ({_MONTHLY_SCANS_SQL}) t(month)
+    WHERE month IS NOT NULL AND receipt_id IS NOT NULL
+"""
+
+SEASONAL_ITEMSETS_SQL = f"""{sql.mined(_POOLED_MONTHS_SQL, "greatest(n / 500, 7)")}, months AS (
+        SELECT basket_id.month AS peak_month, count(DISTINCT basket_id) AS n_month
+        FROM members GROUP BY ALL
+    ), peaks AS (
+        SELECT itemset, basket_id.month AS peak_month, count(*) AS peak_support
+        FROM occurrences WHERE len(itemset) > 1 GROUP BY 1, 2
+        QUALIFY row_number() OVER (PARTITION BY itemset ORDER BY peak_support DESC, peak_month) = 1
+    )
+    SELECT {sql.FLAT_ITEMSET}, size, support, peak_month, peak_support,
+        peak_support / n_month * n / support AS lift
+    FROM peaks JOIN months USING (peak_month) JOIN frequent USING (itemset) JOIN sizes USING (grp)
+    WHERE peak_support * n >= 2 * support * n_month
+"""
+
+
 def taxonomy_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent mixes of products (``s:``), categories (``c:``) and departments (``d:``)."""
     scans = retail.table(spark, data_dir, "till_scans")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cobasket.execution.lineage import new_folder
-from cobasket.operators.support import MinSupport
-from cobasket.operators.two_pass import Chunking, TwoPassMining, compare_chunkings
+from cobasket.mining.support import MinSupport
+from cobasket.mining.two_pass import Chunking, TwoPassMining, compare_chunkings
 from cobasket.plans import sql_parts as sql
 from cobasket.plans.common import flat
 from cobasket.sources import retail

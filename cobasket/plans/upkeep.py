@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cobasket.execution.lineage import new_folder
 from cobasket.functions.itemsets import size_of
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.mining import frequent_itemsets
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.frequent import frequent_itemsets
 from cobasket.plans import sql_parts as sql
 from cobasket.plans.common import flat, one_receipt_in
 from cobasket.sources import retail
@@ -62,7 +62,7 @@ def itemset_incremental_refresh(
     is_new = F.col("received_at") >= F.lit(since).cast("timestamp_ntz")
     old, new = (Baskets.of(scans.where(part), "receipt_id", "sku") for part in (~is_new, is_new))
     store.absorb(old.rows, delivery=0)
-    return flat(store.absorb(new.rows, delivery=1))
+    return flat(store.absorb(new.rows, delivery=1).changes())
 
 
 _BOTH_STATES_SQL = """

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import in_place
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.mining import frequent_itemsets
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.frequent import frequent_itemsets
+from cobasket.mining.support import MinSupport
 from cobasket.operators.sessions import session_baskets
-from cobasket.operators.support import MinSupport
 from cobasket.plans import sql_parts as sql
 from cobasket.plans.common import flat
 from cobasket.sources.retail import table

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cobasket.functions.itemsets import size_of
-from cobasket.operators.containment import count_support, match
+from cobasket.mining.containment import count_support, match
 from cobasket.plans import sql_parts as sql
 from cobasket.plans.common import flat
 from cobasket.sources import retail

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.functions import csv_fields
-from cobasket.operators.baskets import Baskets
+from cobasket.mining.baskets import Baskets
 from cobasket.sources import files
 
 # Only a line feed ends a line. A carriage return just before it is dropped; any other is data.
@@ -27,8 +27,13 @@ def read_baskets(spark: SparkSession, path: str, has_header: bool = True) -> Bas
     return Baskets(pairs(lines, header))
 
 
+def follow_exports(spark: SparkSession, inbox: str, header: Sequence[str]) -> DataFrame:
+    """The pairs of files arriving in ``inbox``. A stream has no first file, so name the header."""
+    return pairs(as_lines(spark.readStream.options(**TEXT_OPTIONS).text(inbox)), header)
+
+
 def baskets_of_lines(lines: DataFrame) -> Baskets:
-    """The same for a table with the columns ``file_name``, ``line_no`` and ``raw_line``."""
+    """The records of a table with the columns ``file_name``, ``line_no`` and ``raw_line``."""
     return Baskets(pairs(lines, header_of_lines(lines)))
 
 

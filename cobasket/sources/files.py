@@ -22,6 +22,16 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def require_only_output(spark: SparkSession, folder: str, prefix: str) -> None:
+    """Refuse a folder that is about to be replaced, unless it holds nothing but earlier output.
+
+    That is entries whose name starts with ``prefix``, and Spark's own hidden ones.
+    """
+    names = (path.rsplit("/", 1)[1] for path in glob(spark, folder, "*"))
+    if foreign := [name for name in names if not name.startswith((prefix, "_", "."))]:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not from an earlier run")
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write one small UTF-8 file."""
     system, path = _resolve(spark, location)

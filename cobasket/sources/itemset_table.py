@@ -11,6 +11,7 @@ def publish_itemsets(itemsets: DataFrame, folder: str, split_by: str = "size") -
     An earlier result there is replaced whole, whatever overwrite mode the session has.
     """
     location = f"{folder.rstrip('/')}/itemsets"
+    files.require_only_output(itemsets.sparkSession, location, f"{split_by}=")
     (
         itemsets.hint("rebalance", split_by)
         .write.mode("overwrite")

@@ -32,6 +32,7 @@ def write_report(
     the sections.
     """
     candidates = as_saved(candidates)
+    files.require_only_output(candidates.frame.sparkSession, _location(folder), "part-")
     order = ["section", "size", "itemset"]
     sections = "explode(if(is_frequent, array(0, 1), array(0))) AS section"
     entries = candidates.frame.selectExpr(sections, "size", "itemset")

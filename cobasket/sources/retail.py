@@ -4,15 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.functions.itemsets import canonical
-from cobasket.operators.baskets import Baskets
+from cobasket.mining.baskets import Baskets
 from cobasket.sources.csv_exports import baskets_of_lines
 
+# The columns of the till feed that the streaming jobs read.
+SCAN_SCHEMA = (
+    "scan_id long, receipt_id long, sku string, scanned_at timestamp_ntz, received_at timestamp_ntz"
+)
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def follow_scans(spark: SparkSession, inbox: str) -> DataFrame:
+    """The till scans in Parquet files arriving under ``inbox``, as a stream."""
+    return spark.readStream.schema(SCAN_SCHEMA).parquet(inbox, recursiveFileLookup=True)
+
+
 def receipt_baskets(spark: SparkSession, data_dir: str) -> Baskets:
     """The products on each till receipt."""
     return Baskets.of(table(spark, data_dir, "till_scans"), "receipt_id", "sku")

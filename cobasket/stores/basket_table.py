@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cobasket.execution.lineage import save
 from cobasket.functions.itemsets import canonical
-from cobasket.operators.baskets import Baskets
+from cobasket.mining.baskets import Baskets
 from cobasket.stores.versioned import KeyedTable, VersionedTable
 
 _BASKET_SCHEMA = "receipt_id long, items array<string>, change_id long, changed_at timestamp_ntz"
@@ -36,7 +36,7 @@ class BasketTable:
         """Store the receipts as the tills recorded them, unless the table is already there."""
         unchanged = ("cast(NULL AS long) AS change_id", "cast(NULL AS timestamp_ntz) AS changed_at")
         rows = receipts.assembled().selectExpr("basket_id AS receipt_id", "items", *unchanged)
-        self._rows.upsert(rows, version=0)
+        self._rows.create(rows)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply each receipt's latest valid change, and set invalid ones aside with a reason."""

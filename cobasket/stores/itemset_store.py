@@ -1,16 +1,14 @@
 """Stored baskets and their frequent itemsets, kept in step as deliveries of rows arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from cobasket.execution.lineage import save
-from cobasket.functions.itemsets import size_of
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.incremental import TALLY_SCHEMA, IncrementalMining
-from cobasket.operators.support import MinSupport
+from cobasket.mining.incremental import TALLY_SCHEMA, Tally, TallyUpdate
+from cobasket.mining.support import MinSupport
 from cobasket.stores.versioned import VersionedTable
 
+_ROW_SCHEMA = "basket_id long, item string"
+_ITEMSET_SCHEMA = "itemset array<string>, size long, support long"
+
 
 class ItemsetStore:
     """After each delivery, the stored itemsets equal a fresh run on all rows so far.
@@ -18,65 +16,28 @@ class ItemsetStore:
     Deliveries have rising numbers. Absorbing the same one again, as after a failure, is harmless.
     """
 
-    ROW_SCHEMA = "basket_id long, item string"
-    GROUP_SCHEMA = ""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        support: MinSupport,
-        min_size: int = 1,
-        max_size: int | None = None,
-    ) -> None:
-        tally_schema = ", ".join(filter(None, [self.GROUP_SCHEMA, TALLY_SCHEMA]))
-        by = StructType.fromDDL(tally_schema).names[:-2]
-        self._mining = IncrementalMining(support, by, min_size, max_size)
-        self._rows = VersionedTable(spark, f"{folder}/basket_rows", self.ROW_SCHEMA)
-        self._tally = VersionedTable(spark, f"{folder}/tally", tally_schema)
-        self._frequent = VersionedTable(
-            spark, f"{folder}/itemsets", f"{tally_schema}, size long, n_baskets long"
-        )
+    def __init__(self, spark: SparkSession, folder: str, support: MinSupport) -> None:
+        self.support = support
+        self._rows = VersionedTable(spark, f"{folder}/basket_rows", _ROW_SCHEMA)
+        self._tally = VersionedTable(spark, f"{folder}/tally", TALLY_SCHEMA)
+        self._frequent = VersionedTable(spark, f"{folder}/itemsets", _ITEMSET_SCHEMA)
 
-    def absorb(self, rows: DataFrame, delivery: int) -> DataFrame:
+    def absorb(self, rows: DataFrame, delivery: int) -> TallyUpdate:
         """Add non-null rows to the baskets, new or old, and bring the itemsets up to date.
 
-        Returns each set that is or was frequent, with its true ``old_support`` and
-        ``new_support`` and the ``status`` added, dropped or kept.
+        The result can tell which sets came and went.
         """
         self._rows.write(rows, delivery)
-        added = self._rows.latest(before=delivery + 1)
-        if self._tally.versions(before=delivery):
-            stored = self._baskets(self._history(added, delivery)).rows
-            tally = self._mining.updated(self._tally.latest(delivery), stored, self._baskets(added))
-        else:
-            tally = self._mining.first_tally(self._baskets(added))
-        tally = self._mining.with_thresholds(save(tally))
-        self._tally.write(self._mining.worth_keeping(tally), delivery)
-        self._frequent.write(self._mining.frequent(tally), delivery)
-        return self._changes(tally, delivery)
+        update = TallyUpdate(
+            before=Tally.from_table(self._tally.latest(before=delivery)),
+            stored=self._rows.accumulated(before=delivery),
+            arrived=self._rows.version(delivery),
+            support=self.support,
+        )
+        self._tally.write(update.after.as_table(), delivery)
+        self._frequent.write(update.after.frequent(self.support), delivery)
+        return update
 
     def itemsets(self) -> DataFrame:
-        """The sets frequent so far, with their ``size``, ``support`` and group's ``n_baskets``."""
+        """Each ``itemset`` that is frequent so far, with its ``size`` and ``support``."""
         return self._frequent.latest()
-
-    def _baskets(self, rows: DataFrame) -> Baskets:
-        """The baskets that stored rows stand for."""
-        return Baskets(rows)
-
-    def _history(self, added: DataFrame, delivery: int) -> DataFrame:
-        """The earlier rows that can share a group with the added ones."""
-        return self._rows.accumulated(before=delivery)
-
-    def _changes(self, tally: DataFrame, delivery: int) -> DataFrame:
-        key = [*self._mining.by, "itemset"]
-        was = self._frequent.latest(before=delivery).selectExpr(*key, "true AS was")
-        now = self._frequent.latest(before=delivery + 1).selectExpr(*key, "true AS now")
-        status = "CASE WHEN was AND now THEN 'kept' WHEN now THEN 'added' ELSE 'dropped' END status"
-        return tally.join(was.join(now, key, "full"), key).select(
-            *key,
-            size_of("itemset").alias("size"),
-            "old_support",
-            F.col("support").alias("new_support"),
-            F.expr(status),
-        )

@@ -1,8 +1,10 @@
 """Loading CSV exports into a table of pairs, with unreadable lines in a quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cobasket.sources import csv_exports, files
+from cobasket.execution.constants import constant_frame
+from cobasket.sources import csv_exports
 from cobasket.stores.versioned import VersionedTable
 
 _SCHEMA = "file_name string, basket_id string, item string, reason string, raw_line string"
@@ -11,23 +13,28 @@ _SCHEMA = "file_name string, basket_id string, item string, reason string, raw_l
 class PairStore:
     """The pairs and the quarantined lines of all files loaded so far.
 
-    One load writes both as subfolders of one version, so it takes effect for both or for neither.
-    A file is known by its path and is loaded once; exports are taken not to change afterwards.
+    A load writes its pairs, its quarantine and the list of its files as subfolders of one version,
+    so it takes effect for all of them or for none. A file is known by its path and is loaded once;
+    exports are taken not to change afterwards.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._loads = VersionedTable(spark, folder, _SCHEMA)
 
-    def load(self, exports: str) -> None:
-        """Add the files under ``exports`` that have not been loaded before."""
+    def load(self, exports: str) -> int:
+        """Add the files under ``exports`` that have not been loaded before, and tell how many."""
         paths = csv_exports.list_files(self._spark, exports)
-        names = self._part("*").select("file_name").distinct().collect()
-        loaded = {files.path_of(row.file_name) for row in names}
+        loaded = {row.file_name for row in self._part("files").select("file_name").collect()}
         if new_paths := [path for path in paths if path not in loaded]:
-            lines = csv_exports.read_lines(self._spark, new_paths)
             header = csv_exports.header_of_files(self._spark, paths)
-            self._loads.write(_routed(csv_exports.classified(lines, header)), split_by="part")
+            lines = csv_exports.classified(csv_exports.read_lines(self._spark, new_paths), header)
+            listed = constant_frame(self._spark, zip(new_paths), "file_name string")
+            rows = _routed(lines).unionByName(
+                listed.withColumn("destination", F.lit("files")), allowMissingColumns=True
+            )
+            self._loads.write(rows, part=F.col("destination"))
+        return len(new_paths)
 
     def pairs(self) -> DataFrame:
         """Every kept record, repeats included."""
@@ -38,17 +45,16 @@ class PairStore:
         return self._part("quarantine").select("file_name", "reason", "raw_line")
 
     def _part(self, name: str) -> DataFrame:
-        return self._loads.read(self._loads.subfolders(f"part={name}"))
+        return self._loads.read([part.folder for part in self._loads.parts() if part.name == name])
 
 
 def _routed(lines: DataFrame) -> DataFrame:
-    """Headers and blank lines leave just their file's name, to mark it as loaded."""
-    reason = "CASE kind WHEN 'short' THEN 'one_field' WHEN 'broken' THEN 'broken_quote' END"
-    return lines.selectExpr("*", f"{reason} AS reason").selectExpr(
-        "if(kind = 'pair', 'pairs', if(reason IS NULL, 'skipped', 'quarantine')) AS part",
+    """Give each line but the blank ones and the headers a ``destination``, and its columns."""
+    return lines.where("kind NOT IN ('blank', 'header')").selectExpr(
+        "if(kind = 'pair', 'pairs', 'quarantine') AS destination",
         "file_name",
         "if(kind = 'pair', basket_id, NULL) AS basket_id",
         "if(kind = 'pair', item, NULL) AS item",
-        "reason",
-        "if(reason IS NULL, NULL, raw_line) AS raw_line",
+        "CASE kind WHEN 'short' THEN 'one_field' WHEN 'broken' THEN 'broken_quote' END AS reason",
+        "if(kind = 'pair', NULL, raw_line) AS raw_line",
     )

@@ -6,7 +6,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from cobasket.operators.two_pass import TwoPassMining
+from cobasket.mining.two_pass import TwoPassMining
 from cobasket.sources import files
 from cobasket.stores.versioned import VersionedTable
 

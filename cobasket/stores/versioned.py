@@ -7,16 +7,26 @@ streaming batch safe. A table has one writer at a time. Nothing is ever deleted.
 
 import uuid
 from collections.abc import Collection
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cobasket.execution.joins import lookup, rows_of_keys
-from cobasket.execution.lineage import save
+from cobasket.execution.constants import constant_frame
+from cobasket.execution.joins import distinct_keys, lookup, rows_of_keys
+from cobasket.execution.lineage import Saved, save
 from cobasket.sources import files
 
 
+class Part(NamedTuple):
+    """A subfolder of one version."""
+
+    version: int
+    name: str
+    folder: str
+
+
 class VersionedTable:
     """A folder of numbered versions, read either as snapshots or as additions."""
 
@@ -36,17 +46,25 @@ class VersionedTable:
         return complete
 
     def write(
-        self, rows: DataFrame, version: int | None = None, split_by: str | None = None
+        self, rows: DataFrame, version: int | None = None, part: Column | None = None
     ) -> None:
-        """Add ``version``, by default the next, with a subfolder for each value of ``split_by``."""
+        """Add ``version``, by default the next, with a subfolder for each value of ``part``."""
         complete = self.versions()
         if version is None:
             version = max(complete, default=-1) + 1
-        if version not in complete:
-            split = [split_by] if split_by else []
-            columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
-            writer = rows.select(*columns, *split).write.partitionBy(*split)
-            writer.parquet(f"{self.folder}/v{version:010d}-{uuid.uuid4().hex}")
+        if version in complete:
+            return
+        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        if part is None:
+            writer = rows.select(*columns).write
+        else:
+            writer = rows.select(*columns, part.alias("part")).write.partitionBy("part")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.folder}/v{version:010d}-{uuid.uuid4().hex}")
+
+    def version(self, number: int) -> DataFrame:
+        """The rows of one complete version."""
+        return self.read([self.versions()[number]])
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest version, for a table whose versions replace each other."""
@@ -56,17 +74,20 @@ class VersionedTable:
         """The rows of all versions, for a table whose versions add to each other."""
         return self.read(self.versions(before).values())
 
-    def subfolders(self, pattern: str, before: int | None = None) -> list[str]:
-        """The complete versions' subfolders that match ``pattern``, oldest first."""
-        complete = set(self.versions(before).values())
-        found = files.glob(self.spark, self.folder, f"v*-*/{pattern}")
-        return [path for path in found if path.rsplit("/", 1)[0] in complete]
+    def parts(self, before: int | None = None) -> list[Part]:
+        """The subfolders of the complete versions, oldest first."""
+        numbers = {folder: number for number, folder in self.versions(before).items()}
+        found = []
+        for path in files.glob(self.spark, self.folder, "v*-*/part=*"):
+            parent, name = path.rsplit("/part=", 1)
+            if parent in numbers:
+                found.append(Part(numbers[parent], name, path))
+        return found
 
     def read(self, folders: Collection[str]) -> DataFrame:
         """The rows in the given folders of this table; without folders, no rows."""
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).where("false").select(*nulls)
+            return constant_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(files.literal, folders))
 
 
@@ -89,6 +110,12 @@ class KeyedTable:
         self.key = key
         self._table = VersionedTable(spark, folder, schema)
         self._bucket = f"pmod({key} div {run_length}, {n_buckets})"
+        self._bucket_list = f"concat_ws(',', collect_set({self._bucket}))"
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the first version, unless the table is already there."""
+        if not self._table.versions():
+            self._write(rows, version=0)
 
     def current(self) -> DataFrame:
         """All rows as they are now."""
@@ -96,21 +123,24 @@ class KeyedTable:
 
     def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows with a key in ``wanted``, as they were before version ``before``."""
-        buckets = wanted.selectExpr(f"collect_set({self._bucket})").first()[0]
-        return rows_of_keys(self._read_buckets(buckets, before), wanted, [self.key])
+        keys = distinct_keys(wanted, self.key, buckets=self._bucket_list)
+        return rows_of_keys(self._buckets_of(keys, before), keys)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert the rows, each in place of the stored row with the same key."""
-        changed = save(rows, buckets=f"concat_ws(',', collect_set({self._bucket}))")
+        changed = save(rows, buckets=self._bucket_list)
         if changed.n_rows:
-            stored = self._read_buckets(changed.metrics["buckets"].split(","), version)
-            merged = lookup(stored, changed, self.key, "anti").unionByName(changed.frame)
-            bucketed = merged.withColumn("bucket", F.expr(self._bucket)).hint("rebalance", "bucket")
-            self._table.write(bucketed, version, split_by="bucket")
+            stored = self._buckets_of(changed, version)
+            unchanged = lookup(stored, changed.select(self.key), self.key, "anti")
+            self._write(unchanged.unionByName(changed.frame), version)
+
+    def _write(self, rows: DataFrame, version: int | None) -> None:
+        bucketed = rows.withColumn("bucket", F.expr(self._bucket)).hint("rebalance", "bucket")
+        self._table.write(bucketed, version, part=F.col("bucket"))
 
     def _newest_folders(self, before: int | None = None) -> dict[str, str]:
-        return {path.rsplit("=", 1)[1]: path for path in self._table.subfolders("bucket=*", before)}
+        return {part.name: part.folder for part in self._table.parts(before)}
 
-    def _read_buckets(self, buckets: Collection[int | str], before: int | None) -> DataFrame:
-        newest = self._newest_folders(before)
-        return self._table.read([newest[name] for name in map(str, buckets) if name in newest])
+    def _buckets_of(self, rows: Saved, before: int | None) -> DataFrame:
+        newest, names = self._newest_folders(before), rows.metrics["buckets"].split(",")
+        return self._table.read([newest[name] for name in names if name in newest])

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobasket.execution.joins import rows_of_keys
+from cobasket.execution.joins import distinct_keys, lookup, rows_of_keys
 from cobasket.execution.lineage import save
 from cobasket.execution.ordering import top_per_group
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.coding import totals
-from cobasket.operators.containment import match
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.coding import totals
+from cobasket.mining.containment import match
 from cobasket.stores.versioned import VersionedTable
 from cobasket.streaming.runner import BatchJob
 
@@ -57,7 +57,7 @@ class WatchSetAlerts(BatchJob):
         supports = totals(counted, ["set_id"], ["support"])
         self._earliest.write(earliest.join(supports, "set_id"), batch_id)
 
-        reached = self._earliest.latest(batch_id + 1).where(F.col("ordinal") == self.n_receipts)
+        reached = self._earliest.version(batch_id).where(F.col("ordinal") == self.n_receipts)
         self._alerts.write(reached.withColumnRenamed("completed_at", "reached_at"), batch_id)
 
     def alerts(self) -> DataFrame:
@@ -68,10 +68,13 @@ class WatchSetAlerts(BatchJob):
         """Per set and touched receipt holding it: ``completed_at``, and whether that ``is_new``."""
         pair, first_entry = ["basket_id", "item"], F.min("entered_at").alias("entered_at")
         scans = batch.selectExpr("receipt_id basket_id", "sku item", "received_at entered_at")
-        self._entries.write(scans.dropna().groupBy(*pair).agg(first_entry), batch_id)
+        watched = self.watch_sets.selectExpr("explode(itemset) AS item")
+        scans = lookup(scans.dropna(), watched, "item", "semi")
+        self._entries.write(scans, batch_id)
 
-        arrived = self._entries.latest(before=batch_id + 1)
-        earlier = rows_of_keys(self._entries.accumulated(before=batch_id), arrived, ["basket_id"])
+        arrived = self._entries.version(batch_id)
+        stored = self._entries.accumulated(before=batch_id)
+        earlier = rows_of_keys(stored, distinct_keys(arrived, "basket_id"))
         touched = (
             arrived.withColumn("is_new", F.lit(True))
             .unionByName(earlier.withColumn("is_new", F.lit(False)))

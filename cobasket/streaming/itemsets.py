@@ -1,13 +1,9 @@
-"""Frequent itemsets of the till feed: of all receipts so far, and of sliding windows.
-
-Late scans always count, so these jobs keep their state in tables rather than behind a watermark.
-"""
+"""The frequent itemsets of all receipts that the till feed has brought so far."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.support import MinSupport
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.support import MinSupport
 from cobasket.stores.itemset_store import ItemsetStore
 from cobasket.streaming.runner import BatchJob
 
@@ -25,47 +21,4 @@ class RunningItemsets(BatchJob):
 
     def itemsets(self) -> DataFrame:
         """Each frequent ``itemset`` with its ``size`` and ``support``."""
-        return self._store.itemsets().select("itemset", "size", "support")
-
-
-class WindowPairs(BatchJob):
-    """The frequent pairs of every window of ``n_weeks`` weeks that starts on a Monday."""
-
-    def __init__(self, spark: SparkSession, folder: str, support: MinSupport, n_weeks: int) -> None:
-        super().__init__(spark, folder)
-        self._store = _WindowStore(spark, self.folder, support, n_weeks)
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Correct the windows that the scans fall in, however old, and leave the others alone."""
-        monday = F.trunc(F.col("scanned_at").cast("date"), "week")
-        weekly = Baskets.of(batch.withColumn("week", monday), "receipt_id", "sku", by=["week"])
-        self._store.absorb(weekly.rows, batch_id)
-
-    def pairs(self) -> DataFrame:
-        """Per ``window_start``: ``item_a``, ``item_b``, their ``support`` and ``n_baskets``."""
-        return self._store.itemsets().selectExpr(
-            "window_start", "itemset[0] AS item_a", "itemset[1] AS item_b", "support", "n_baskets"
-        )
-
-
-class _WindowStore(ItemsetStore):
-    """Stores each row once, with its week, and copies it to its windows when reading."""
-
-    ROW_SCHEMA = "week date, basket_id long, item string"
-    GROUP_SCHEMA = "window_start date"
-
-    def __init__(self, spark: SparkSession, folder: str, support: MinSupport, n_weeks: int) -> None:
-        super().__init__(spark, folder, support, min_size=2, max_size=2)
-        self._days_back = 7 * (n_weeks - 1)
-
-    def _baskets(self, rows: DataFrame) -> Baskets:
-        starts = [F.date_sub("week", days) for days in range(0, self._days_back + 1, 7)]
-        windowed = rows.withColumn("window_start", F.explode(F.array(*starts))).drop("week")
-        return Baskets(windowed, ["window_start"])
-
-    def _history(self, added: DataFrame, delivery: int) -> DataFrame:
-        first, last = added.agg(
-            F.date_sub(F.min("week"), self._days_back), F.date_add(F.max("week"), self._days_back)
-        ).first()
-        in_reach = F.col("week").between(F.lit(first), F.lit(last))
-        return super()._history(added, delivery).where(in_reach)
+        return self._store.itemsets()

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobasket.execution.joins import lookup, rows_of_keys
+from cobasket.execution.joins import distinct_keys, lookup, rows_of_keys
 from cobasket.execution.lineage import Saved, save
-from cobasket.operators.baskets import Baskets
-from cobasket.operators.coding import totals
+from cobasket.mining.baskets import Baskets
+from cobasket.mining.coding import totals
 from cobasket.stores.versioned import VersionedTable
 from cobasket.streaming.runner import BatchJob
 
@@ -58,7 +58,8 @@ class QualifiedSupports(BatchJob):
         An item is told apart only if it arrives again, or came before its key qualified. The rest
         of a key's history shrinks to one row before the shuffle, however long it is.
         """
-        history = rows_of_keys(self._pairs.accumulated(batch_id), arrived.frame, ["basket_id"])
+        keys = distinct_keys(arrived.frame, "basket_id")
+        history = rows_of_keys(self._pairs.accumulated(before=batch_id), keys)
         again = arrived.selectExpr(*_PAIR, "true AS is_repeated")
         marked = lookup(history, again, _PAIR, "left")
         blurred = marked.withColumn("item", F.expr("if(was_early OR is_repeated, item, NULL)"))

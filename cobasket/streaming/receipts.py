@@ -5,19 +5,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobasket.execution.joins import lookup, rows_of_keys
 from cobasket.execution.lineage import save
 from cobasket.functions.itemsets import canonical
+from cobasket.sources.retail import SCAN_SCHEMA
 from cobasket.stores.versioned import KeyedTable, VersionedTable
 from cobasket.streaming.runner import BatchJob
 
 _BASKET_SCHEMA = (
     "receipt_id long, items array<string>, n_scans long, first_scanned_at timestamp_ntz"
 )
-_REJECTED_SCHEMA = (
-    "scan_id long, receipt_id long, sku string, scanned_at timestamp_ntz, "
-    "received_at timestamp_ntz, reason string"
-)
+_REJECTED_SCHEMA = f"{SCAN_SCHEMA}, reason string"
 
 
 class ReceiptAssembly(BatchJob):
@@ -43,9 +40,7 @@ class ReceiptAssembly(BatchJob):
             .when(F.col("received_at") - F.col("scanned_at") > F.lit(self.max_delay), "too_late")
         )
         delivered = batch.withColumn("reason", reason).select(*self._rejected.schema.names)
-        delivered = save(delivered.distinct()).frame
-        repeats = rows_of_keys(self._seen.accumulated(before=batch_id), delivered, ["scan_id"])
-        scans = lookup(delivered, repeats, "scan_id", "anti")
+        scans = self._first_deliveries(delivered, batch_id)
         self._seen.write(scans, batch_id)
         self._rejected.write(scans.where("reason IS NOT NULL"), batch_id)
 
@@ -65,6 +60,13 @@ class ReceiptAssembly(BatchJob):
         """Each rejected scan once, with its ``reason``."""
         return self._rejected.accumulated()
 
+    def _first_deliveries(self, delivered: DataFrame, batch_id: int) -> DataFrame:
+        """Each scan once, unless an earlier batch had it. Only the ids in range are read."""
+        scans = save(delivered.distinct(), lowest="min(scan_id)", highest="max(scan_id)")
+        in_range = F.col("scan_id").between(scans.metrics["lowest"], scans.metrics["highest"])
+        seen = self._seen.accumulated(before=batch_id).where(in_range)
+        return save(scans.frame.join(seen, "scan_id", "anti")).frame
+
 
 def _assembled(scans: DataFrame) -> DataFrame:
     counted = scans.selectExpr("receipt_id", "sku", "1L n_scans", "scanned_at first_scanned_at")

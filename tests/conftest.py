@@ -10,7 +10,11 @@ from cobasket import session_builder
 from cobasket.execution import settings
 
 # Limits so low that a few dozen rows take the paths meant for huge and skewed data.
-LONG_BASKETS = {settings.LONG_BASKET_ROWS.key: 6, settings.RARE_ITEM_ROWS.key: 6}
+LONG_BASKETS = {
+    settings.LONG_BASKET_ROWS.key: 6,
+    settings.LONG_BASKET_PAIRS.key: 0,
+    settings.PREFIX_CODES.key: 30,
+}
 NO_BROADCASTS = {
     settings.BROADCAST_BYTES.key: 0,
     settings.HOT_KEY_ROWS.key: 4,
@@ -61,7 +65,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def long_baskets(configure: Callable[[dict], None]) -> None:
-    """Treat every key with more than six rows as a long basket."""
+    """Treat every key with more than six rows as a long basket, and some prefixes as large."""
     configure(LONG_BASKETS)
 
 

@@ -5,7 +5,8 @@ from itertools import combinations as choose
 import pytest
 
 from cobasket import MinSupport
-from cobasket.operators import candidates, condensed
+from cobasket.mining import candidates
+from cobasket.operators import condensed
 from tests.helpers import (
     ODD_ITEMS,
     all_supports,
@@ -76,3 +77,10 @@ def test_closed_and_maximal_itemsets(itemsets):
     assert len(maximal) < len(closed) < len(FREQUENT)
     assert supports_of(condensed.closed_itemsets(itemsets)) == closed
     assert supports_of(condensed.maximal_itemsets(itemsets)) == maximal
+
+
+def test_minimal_generators_have_no_subset_of_equal_support(itemsets):
+    below = {s: [n for other, n in FREQUENT.items() if set(other) < set(s)] for s in FREQUENT}
+    expected = {s: n for s, n in FREQUENT.items() if n not in below[s]}
+    assert len(expected) < len(FREQUENT)
+    assert supports_of(condensed.minimal_generators(itemsets)) == expected

@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
-from datetime import date
 from fractions import Fraction
 
-from cobasket import Baskets, MinSupport
+import pytest
+
+from cobasket import MinSupport
+from cobasket.mining import search
 from cobasket.operators import constraints
-from cobasket.operators.trends import emerging_itemsets
 from tests.helpers import (
     ODD_ITEMS,
     assert_rows,
@@ -21,6 +22,21 @@ from tests.helpers import (
 PAIRS = random_pairs(seed=51, n_baskets=60)
 
 
+@pytest.fixture(autouse=True)
+def early_pruning(monkeypatch):
+    """Have conditions prune even these small searches, as they do large ones."""
+    monkeypatch.setattr(search, "_FEW_SUBSETS", 0)
+    monkeypatch.setattr(search, "_FEW_SUBSETS_PER_PAIR", 5)
+
+
+def test_a_condition_stops_a_search_that_support_alone_would_not(spark):
+    items = [f"{n:02}" for n in range(40)]
+    baskets = baskets_from(spark, [(key, item) for key in range(3) for item in items])
+    offer = spark.createDataFrame([(i, 1, True) for i in items], ["item", "price", "featured"])
+    bundles = constraints.bundles_within_budget(baskets, MinSupport(3), offer, budget=2)
+    assert_rows(bundles.groupBy("size").count(), [(1, 40), (2, 780)])
+
+
 def test_bundles_skip_unpriced_items_without_shrinking_the_base(spark, long_baskets):
     prices = dict(zip(ODD_ITEMS, [4, None, 0, 3, -1, 3, 11, 2, 1]))
     featured = {"", "42", "98"}
@@ -79,21 +95,3 @@ def test_a_valuable_set_is_found_although_its_subsets_are_not(spark, every_path)
         constraints.high_value_itemsets(table, MinSupport(3), Fraction(1, 15)),
         [(s, len(s), supports[s], value) for s, value in valuable.items()],
     )
-
-
-def test_emerging_sets_need_a_month_before_with_baskets(spark):
-    months = {
-        date(2024, 12, 1): ["a", "a", "b", "b", "b", "b"],
-        date(2025, 1, 1): ["abc", "ac", "b"],
-        date(2025, 3, 1): ["d", "d"],
-    }
-    rows = [
-        (month, key, item)
-        for month, lists in months.items()
-        for key, items in enumerate(lists)
-        for item in items
-    ]
-    table = spark.createDataFrame(rows, "month_start date, key long, item string")
-    found = emerging_itemsets(Baskets.of(table, "key", "item", ["month_start"]), MinSupport(2), 2)
-    expected = [(["a"], 1, 2, 2, 2.0), (["c"], 1, 2, 0, None), (["a", "c"], 2, 2, 0, None)]
-    assert_rows(found, [(date(2025, 1, 1), *row) for row in expected])

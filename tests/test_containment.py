@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from cobasket import Baskets, MinSupport, count_support, match
-from cobasket.operators.containment import match_frequent
+from cobasket.mining.containment import match_frequent
 from cobasket.operators.coverage import basket_coverage, greedy_cover
 from tests.helpers import (
     ODD_ITEMS,

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cobasket.execution.joins import lookup, rows_of_keys
+from cobasket.execution.joins import distinct_keys, lookup, rows_of_keys
 from cobasket.execution.lineage import new_folder, save, save_as_table, shared_folder
 from cobasket.execution.ordering import numbered, top_per_group
 from cobasket.execution.settings import HOT_KEY_ROWS, ROWS_PER_TASK
@@ -72,10 +72,10 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, configure, capsys):
 def test_key_range_reaches_the_scan(spark, tmp_path, capsys):
     spark.range(100).write.parquet(f"{tmp_path}/stored")
     stored = spark.read.parquet(f"{tmp_path}/stored")
-    found = rows_of_keys(stored, spark.range(40, 50, 5), ["id"])
+    found = rows_of_keys(stored, distinct_keys(spark.range(40, 50, 5), "id"))
     assert rows_of(found) == [(40,), (45,)]
     assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,45)" in plan_of(found, capsys)
-    assert rows_of_keys(stored, spark.range(0), ["id"]).isEmpty()
+    assert rows_of_keys(stored, distinct_keys(spark.range(0), "id")).isEmpty()
 
 
 def test_numbering_spans_partitions_without_gathering_them(spark, configure, capsys):

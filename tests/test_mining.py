@@ -1,6 +1,7 @@
 """The miner against brute force, on every execution path."""
 
 import math
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
@@ -9,9 +10,9 @@ from pyspark import TaskContext
 from pyspark.ml.fpm import FPGrowth
 
 from cobasket import Baskets, MinSupport, frequent_items, frequent_itemsets, frequent_pairs
-from cobasket.execution.settings import RARE_ITEM_ROWS
-from cobasket.operators import search
-from cobasket.operators.mining import encode_frequent
+from cobasket.execution.settings import PREFIX_CODES
+from cobasket.mining import in_task
+from cobasket.mining.frequent import encode_frequent
 from cobasket.sources import retail
 from tests.helpers import (
     ODD_ITEMS,
@@ -27,9 +28,9 @@ from tests.helpers import (
 
 
 @pytest.fixture
-def level_by_level(monkeypatch):
-    """Never count the remaining levels in one step."""
-    monkeypatch.setattr(search, "_LAST_STEP_LENGTH", 0)
+def level_by_level(configure):
+    """Never finish a prefix within a task."""
+    configure({PREFIX_CODES.key: 0})
 
 
 @pytest.mark.parametrize(("support", "n_itemsets"), [(1, 16), (3, 7), (7, 0)])
@@ -91,7 +92,7 @@ def test_impossible_size_limits_are_rejected(spark):
 
 @pytest.mark.parametrize("support", [1, 3])
 def test_pairs_of_rare_items_and_of_identical_baskets(spark, configure, support):
-    configure({RARE_ITEM_ROWS.key: 8})
+    configure({PREFIX_CODES.key: 8})
     pairs = random_pairs(seed=4) + [(500 + key, item) for key in range(3) for item in "pqrstuvw"]
     expected = frequent(pairs, support)
     baskets = baskets_from(spark, pairs)
@@ -112,11 +113,30 @@ def test_a_giant_basket_counts_without_being_gathered(spark):
     giant = spark.range(3 * n_triples).selectExpr("-1 AS key", "id AS item")
     baskets = Baskets.of(short.union(giant), "key", "item")
     coded = encode_frequent(baskets, MinSupport(3))
-    assert coded.short.selectExpr("max(size(codes))").first()[0] == 3
+    assert coded.short.frame.selectExpr("max(size(codes))").first()[0] == 3
     counts = frequent_itemsets(baskets, MinSupport(3)).groupBy("size", "support").count()
     assert_rows(counts, [(size, 3, math.comb(3, size) * n_triples) for size in (1, 2, 3)])
 
 
+def test_no_task_is_given_a_prefix_above_the_limit(spark, configure, monkeypatch):
+    limit, finish = 200, in_task.finish
+
+    def checked(batches, **options):
+        batches, sizes = list(batches), Counter()
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            sizes[tuple(row["prefix"])] += len(row["codes"])
+        if max(sizes.values(), default=0) > limit:
+            raise ValueError(f"too large: {sizes}")
+        yield from finish(batches, **options)
+
+    configure({PREFIX_CODES.key: limit})
+    monkeypatch.setattr(in_task, "finish", checked)
+    copies = [(5000 + key, item) for key in range(500) for item in ODD_ITEMS[3:8]]
+    pairs = random_pairs(seed=8, n_baskets=1000) + copies
+    found = frequent_itemsets(baskets_from(spark, pairs), MinSupport(4))
+    assert supports_of(found) == frequent(pairs, 4)
+
+
 def test_groups_have_their_own_baskets_and_thresholds(spark, every_path):
     groups = {"": random_pairs(5, 60), "b": random_pairs(6, 15), "c": [(1, "a")]}
     rows = [(group, *pair) for group, pairs in groups.items() for pair in pairs] + [(None, 1, "a")]

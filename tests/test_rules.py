@@ -4,7 +4,7 @@ from fractions import Fraction
 
 from cobasket import Baskets, MinSupport, association_rules
 from cobasket.operators.requests import run_requests
-from cobasket.operators.rules import suggest_items, validate_rules
+from cobasket.operators.rules import suggest_items, validate_rules, with_interest_measures
 from tests.helpers import SMALL_PAIRS, assert_rows, baskets_from, contents, frequent, random_pairs
 
 RULES = [(["a"], "x", 0.5), (["a", "b"], "x", 0.9), (["a"], "y", 0.6), (["q"], "a", 1.0)]
@@ -29,6 +29,19 @@ def test_rules_match_brute_force(spark):
     assert_rows(rules, expected)
 
 
+def test_interest_measures_of_a_lopsided_pair(spark):
+    lists = ["ab"] * 2 + ["b"] * 3 + [""] * 5
+    baskets = baskets_from(spark, [(n, i) for n, items in enumerate(lists) for i in items or [""]])
+    rules = association_rules(baskets, MinSupport(2), Fraction(0))
+    assert_rows(
+        with_interest_measures(rules, baskets.count),
+        [
+            (["a"], "b", 2, 1.0, 2.0, 0.1, None, 0.7, 0.6),
+            (["b"], "a", 2, 0.4, 2.0, 0.1, 0.8 / 0.6, 0.7, 0.6),
+        ],
+    )
+
+
 def test_suggestions_take_the_best_rule_and_skip_items_in_the_basket(spark):
     found = suggest_items(rules_table(spark), baskets_from(spark, CARTS), n=1)
     assert_rows(found, [(1, 1, "x", 0.9), (2, 1, "y", 0.6), (4, 1, "y", 0.6)])

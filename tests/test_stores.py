@@ -51,7 +51,7 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id long, v string", "id", n_buckets=4, run_length=10)
     table.upsert(spark.range(-10, 40).selectExpr("id", "'old' AS v"))
     table.upsert(spark.createDataFrame([(12, "new"), (52, "new")], "id long, v string"))
-    assert [path.name for path in tmp_path.glob("v*1-*/bucket=*")] == ["bucket=1"]
+    assert [path.name for path in tmp_path.glob("v*1-*/part=*")] == ["part=1"]
     expected = dict.fromkeys(range(-10, 40), "old") | {12: "new", 52: "new"}
     assert_rows(table.current(), expected.items())
 
@@ -65,6 +65,14 @@ def test_publishing_again_leaves_no_stale_sizes(spark, tmp_path, configure):
     assert publish_itemsets(itemsets.where("size = 3"), str(tmp_path)).isEmpty()
 
 
+def test_publishing_refuses_a_folder_with_other_files(spark, tmp_path):
+    (tmp_path / "itemsets").mkdir()
+    (tmp_path / "itemsets" / "notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        publish_itemsets(spark.createDataFrame([(["a"], 1)], ["itemset", "size"]), str(tmp_path))
+    assert (tmp_path / "itemsets" / "notes.txt").exists()
+
+
 def test_loading_files_again_adds_only_the_new_ones(spark, tmp_path):
     # The unreadable lines are made up for the test.
     exports = tmp_path / "exports"
@@ -72,9 +80,9 @@ def test_loading_files_again_adds_only_the_new_ones(spark, tmp_path):
     (exports / "a 100%.csv").write_text('k,i\n1,x\n1,x\nalone\n\n2,"open\n')
     (exports / "b.csv").write_text("k,i\n")
     store = PairStore(spark, f"{tmp_path}/store")
-    store.load(str(exports))
+    assert store.load(str(exports)) == 2
     written = files_in(tmp_path)
-    store.load(str(exports))
+    assert store.load(str(exports)) == 0
     assert files_in(tmp_path) == written
 
     (exports / "c.csv").write_text("k,i\n1,x\n,\n")
@@ -151,7 +159,7 @@ def test_stored_itemsets_equal_a_fresh_run_after_every_kind_of_delivery(spark, t
     for number, pairs in enumerate(deliveries):
         old, so_far = all_supports(so_far), so_far + pairs
         new, now = all_supports(so_far), frequent(so_far, support.among(len(contents(so_far))))
-        changes = store.absorb(baskets_from(spark, pairs).rows, number)
+        changes = store.absorb(baskets_from(spark, pairs).rows, number).changes()
         statuses = dict.fromkeys(was, "dropped") | {s: "kept" if s in was else "added" for s in now}
         assert_rows(changes, [(s, len(s), old[s], new[s], statuses[s]) for s in statuses])
         assert supports_of(store.itemsets()) == now

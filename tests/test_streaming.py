@@ -13,16 +13,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cobasket import MinSupport
+from cobasket.sources.csv_exports import follow_exports
+from cobasket.sources.retail import SCAN_SCHEMA
 from cobasket.streaming.alerts import WatchSetAlerts
-from cobasket.streaming.itemsets import RunningItemsets, WindowPairs
-from cobasket.streaming.new_pairs import NewPairs, follow_exports
+from cobasket.streaming.itemsets import RunningItemsets
+from cobasket.streaming.new_pairs import NewPairs
 from cobasket.streaming.qualified_supports import QualifiedSupports
 from cobasket.streaming.receipts import ReceiptAssembly
+from cobasket.streaming.window_pairs import WindowPairs
 from tests.helpers import assert_rows, contents, frequent, random_pairs, rows_of, supports_of
 
-SCAN_SCHEMA = (
-    "scan_id long, receipt_id long, sku string, scanned_at timestamp_ntz, received_at timestamp_ntz"
-)
 MONDAY = datetime(2025, 3, 3)
 
 
