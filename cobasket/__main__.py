@@ -1,29 +1,6 @@
-"""Find the sets of items that share many keys in key,item CSV files, and write a report of them."""
-
-import argparse
-from collections.abc import Sequence
-
-from cobasket.plans.exports import mine_exports
-from cobasket.session import session_builder
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one mining job as described by the command line."""
-    parser = argparse.ArgumentParser(prog="cobasket", description=__doc__)
-    parser.add_argument("exports", help="a CSV file, or a folder of them")
-    parser.add_argument("output", help="the report is written to OUTPUT/report")
-    parser.add_argument("--support", type=int, required=True, help="baskets that a set needs")
-    parser.add_argument("--transposed", action="store_true", help="key by the second field")
-    parser.add_argument("--row-filter", type=int, help="mine only keys with more rows than this")
-    parser.add_argument("--n-chunks", type=int, default=1, help="chunks of the first pass")
-    parser.add_argument("--no-header", dest="has_header", action="store_false")
-    options = vars(parser.parse_args(arguments))
-    try:
-        itemsets = mine_exports(session_builder().getOrCreate(), **options)
-    except ValueError as error:
-        parser.error(str(error))
-    print(f"{itemsets.count()} frequent itemsets")
+"""Runs the command line, for ``python -m cobasket`` and ``spark-submit``."""
 
+from cobasket.cli import main
 
 if __name__ == "__main__":
     main()

@@ -9,10 +9,10 @@ from cobasket.execution.lineage import Saved, save
 from cobasket.execution.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 
 # Join keys are hashed into this many slots to find the hot ones, which bounds the list of them.
-_KEY_SLOTS = 1 << 20
+_KEY_SLOTS = 1 << 16
 
 # In a very large table every slot has many rows, so a hot one must also be this far above average.
-_HOT_SLOT_FACTOR = 16
+_HOT_SLOT_FACTOR = 4
 
 
 def lookup(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
-from cobasket.execution.lineage import Saved, save, save_as_table
+from cobasket.execution.lineage import Saved, save
 from cobasket.execution.settings import LONG_BASKET_PAIRS, LONG_BASKET_ROWS
 from cobasket.mining.support import MinSupport
 
@@ -17,7 +17,8 @@ _ITEM_CODE = "shiftleft(floor(2 * log2(n_rows)), 56) + monotonically_increasing_
 # Column names that mining uses for itself, and that a group column therefore cannot have.
 _RESERVED = set(
     "basket_id item itemset items size support count n_rows n_baskets min_support "
-    "code codes head stem partner first second others place block set_no detail details".split()
+    "code codes head stem partner n_later first second others place block set_no "
+    "detail details".split()
 )
 
 
@@ -50,7 +51,7 @@ class Baskets:
 
     def saved(self) -> "Baskets":
         """The same baskets written down. Mining reads its rows three times, so save costly ones."""
-        return Baskets(save_as_table(self.rows).frame, self.by)
+        return Baskets(save(self.rows).frame, self.by)
 
     def with_more_rows_than(self, n_rows: int) -> "Baskets":
         """The baskets of keys with strictly more than ``n_rows`` rows, repeats included."""

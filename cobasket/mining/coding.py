@@ -1,7 +1,7 @@
 """Baskets cut down to the items that matter, with numbers in place of the items' text."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -65,6 +65,16 @@ class CodedBaskets:
 
         return replace(self, short=changed(self.short), long=self.long and changed(self.long))
 
+    def members(self) -> DataFrame:
+        """One row per basket and ``code``, for short and long baskets alike."""
+        columns = [*self.key, "min_support", "code", *self.measures]
+        short = self.short.frame.withColumn("code", F.explode("codes")).select(*columns)
+        return short.unionByName(self.long.frame.select(*columns)) if self.long else short
+
+    def item_supports(self) -> DataFrame:
+        """The vocabulary with each item's exact ``support``, without reading the rows again."""
+        return lookup(totals(self.members(), ["code"], ["support"]), self.vocabulary, "code")
+
     def decode(self, sets: DataFrame) -> DataFrame:
         """Add the group and the ``itemset`` to rows with ``codes``.
 
@@ -137,25 +147,20 @@ def totals(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> Data
 
 
 def branches(rows: DataFrame) -> DataFrame:
-    """One row per element of ``codes``: that element as ``head``, and the ``codes`` after it."""
+    """Split each row at every code but its last: that ``head``, and ``n_later`` ``codes``."""
     return (
         rows.selectExpr("*", "posexplode(codes) AS (place, head)")
-        .withColumn("codes", F.expr("slice(codes, place + 2, size(codes))"))
+        .selectExpr("*", "size(codes) - place - 1 AS n_later")
+        .where("n_later > 0")
+        .withColumn("codes", F.expr("slice(codes, place + 2, n_later)"))
         .drop("place")
     )
 
 
-def picked_sql(mask: str, codes: Iterable[str]) -> str:
-    """SQL for the array of those ``codes`` whose bit is set in ``mask``.
-
-    It is spelled out because Spark generates no code for a lambda function.
-    """
-    choices = (f"if(getbit({mask}, {bit}) = 1, {code}, -1L)" for bit, code in enumerate(codes))
-    return f"array_remove(array({', '.join(choices)}), -1L)"
-
-
 def _as_bits(codes: Saved) -> tuple[Saved, str]:
     """Give each of a few codes a ``bit``, and an aggregate that is far cheaper than a set."""
     known = [f"{code}L" for (code,) in sorted(codes.frame.select("code").collect())]
     bit = f"shiftleft(1L, int(array_position(array({', '.join(known)}), code)) - 1) AS bit"
-    return codes.selectExpr("*", bit), picked_sql("bit_or(bit)", known)
+    # The array is spelled out because Spark generates no code for a lambda function.
+    choices = (f"if(getbit(bit_or(bit), {n}) = 1, {code}, -1L)" for n, code in enumerate(known))
+    return codes.selectExpr("*", bit), f"array_remove(array({', '.join(choices)}), -1L)"

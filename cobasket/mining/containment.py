@@ -14,11 +14,13 @@ from cobasket.execution.lineage import Saved, save
 from cobasket.execution.ordering import numbered
 from cobasket.functions.itemsets import is_subset, size_of
 from cobasket.mining.baskets import Baskets
-from cobasket.mining.coding import CodedBaskets, branches, encode
+from cobasket.mining.coding import CodedBaskets, encode
 from cobasket.mining.frequent import encode_frequent
 from cobasket.mining.search import search
 from cobasket.mining.support import MinSupport
 
+_ITEMS_TRIED_SINGLY = 4
+
 
 @dataclass(frozen=True)
 class Matches:
@@ -65,7 +67,11 @@ def match(baskets: Baskets, itemsets: DataFrame, detail: str | None = None) -> M
 
 def match_frequent(baskets: Baskets, support: MinSupport, min_size: int = 2) -> Matches:
     """Mine the baskets and match them with the result, assembling them only once."""
-    coded = encode_frequent(baskets, support)
+    return match_mined(encode_frequent(baskets, support), min_size)
+
+
+def match_mined(coded: CodedBaskets, min_size: int = 2) -> Matches:
+    """:func:`match_frequent` for baskets that are already encoded."""
     sets = coded.decode(search(coded, min_size)).withColumn("size", size_of("itemset"))
     return match_coded(coded, number_sets(sets))
 
@@ -108,18 +114,20 @@ def _coded_sets(itemsets: DataFrame, items: Saved) -> Saved:
 def _short_hits(coded: CodedBaskets, anchored: Saved) -> DataFrame:
     sets_per_code = anchored.n_rows / max(coded.vocabulary.n_rows, 1)
     baskets = coded.short.spread_for(coded.short.metrics["n_codes"] * sets_per_code)
-    tried = lookup(branches(baskets.drop("min_support", *coded.measures)), anchored, "head")
-    # Looking for the second rarest item is far cheaper than the subset test, and mostly decides.
-    holds_others = (
-        F.when(F.size("others") == 0, True)
-        .when(F.expr("NOT array_contains(codes, others[0])"), False)
-        .when(F.size("others") == 1, True)
-        .otherwise(is_subset("others", "codes"))
-    )
+    tried = lookup(baskets.withColumn("head", F.explode("codes")), anchored, "head")
     columns = ["set_no", *coded.key]
     if coded.has_details:
         columns.append("transform(array_append(others, head), code -> details[code]) AS details")
-    return tried.where(holds_others).selectExpr(*columns)
+    return tried.where(_holds_others()).selectExpr(*columns)
+
+
+def _holds_others() -> Column:
+    """Whether ``codes`` has all ``others``. The rarest are cheap to look for, and mostly decide."""
+    steps = "".join(
+        f"WHEN size(others) = {n} THEN true WHEN NOT array_contains(codes, others[{n}]) THEN false "
+        for n in range(_ITEMS_TRIED_SINGLY)
+    )
+    return F.coalesce(F.expr(f"CASE {steps} END"), is_subset("others", "codes"))
 
 
 def _long_hits(coded: CodedBaskets, anchored: DataFrame) -> DataFrame:

@@ -53,11 +53,13 @@ def frequent_items(baskets: Baskets, support: MinSupport) -> DataFrame:
     return baskets.item_supports().where(F.col("support") >= support.among(baskets.count))
 
 
-def frequent_pairs(
-    baskets: Baskets, support: MinSupport, items: DataFrame | None = None
-) -> DataFrame:
+def frequent_pairs(baskets: Baskets, support: MinSupport) -> DataFrame:
     """One row per group and frequent pair: ``item_a``, a later ``item_b`` and their ``support``."""
-    coded = encode_frequent(baskets, support, items)
+    return pairs_of(encode_frequent(baskets, support))
+
+
+def pairs_of(coded: CodedBaskets) -> DataFrame:
+    """:func:`frequent_pairs` of baskets that are already encoded."""
     return coded.decode_pairs(search(coded, min_size=2, max_size=2))
 
 

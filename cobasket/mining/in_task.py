@@ -15,6 +15,9 @@ import pyarrow as pa
 # The next level is built in parts of about this many codes, which bounds the task's memory.
 _CODES_PER_PART = 250_000
 
+# A large odd number that scatters the prefixes over the hash buckets.
+_SCATTER = 2_654_435_761
+
 
 class Branches(NamedTuple):
     """Prefixes of one length and their branches, as flat arrays."""
@@ -45,8 +48,8 @@ def finish(
 
 def _extensions(level: Branches, max_size: int | None) -> Iterator[tuple[np.ndarray, ...]]:
     """Count each prefix with one more code, then go on from the frequent ones."""
-    branch = np.repeat(np.arange(len(level.lengths)), level.lengths)
-    extension, keys = _factorize(level.owners[branch] * len(level.codes) + level.entries)
+    branch, entries = _hopeful_entries(level)
+    extension, keys = _factorize(level.owners[branch] * len(level.codes) + entries)
     parents, added = np.divmod(keys, len(level.codes))
     totals = [_sums(extension, weight[branch], len(keys)) for weight in level.weights]
     is_frequent = totals[0] >= level.min_supports[parents]
@@ -61,7 +64,7 @@ def _extensions(level: Branches, max_size: int | None) -> Iterator[tuple[np.ndar
 
     # Each frequent entry starts a branch of its set: the frequent entries after it in its own.
     kept = np.flatnonzero(is_frequent[extension])
-    branch, entries = branch[kept], level.entries[kept]
+    branch, entries = branch[kept], entries[kept]
     owners = (np.cumsum(is_frequent) - 1)[extension[kept]]
     n_later = np.cumsum(np.bincount(branch))[branch] - np.arange(1, len(kept) + 1)
     parts = np.cumsum(_sums(owners, n_later, len(sets))) // _CODES_PER_PART
@@ -81,6 +84,22 @@ def _extensions(level: Branches, max_size: int | None) -> Iterator[tuple[np.ndar
         yield from _extensions(deeper, max_size)
 
 
+def _hopeful_entries(level: Branches) -> tuple[np.ndarray, np.ndarray]:
+    """The entries that may be frequent with their prefix, and the branch of each.
+
+    Among sparse baskets most combinations occur once. Counting them by hash bucket first rules
+    nearly all of those out, at a fraction of the cost of an exact count (Park, Chen and Yu, 1995).
+    """
+    branch = np.repeat(np.arange(len(level.lengths)), level.lengths)
+    if len(level.prefixes) * len(level.codes) <= len(branch):
+        return branch, level.entries
+    n_buckets = 2 << len(branch).bit_length()
+    buckets = ((level.owners * _SCATTER)[branch] + level.entries) & (n_buckets - 1)
+    bounds = _sums(buckets, level.weights[0][branch], n_buckets)[buckets]
+    hopeful = np.flatnonzero(bounds >= level.min_supports[level.owners][branch])
+    return branch[hopeful], level.entries[hopeful]
+
+
 def _whole_prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the batches anew, so that none ends in the middle of a prefix."""
     held, open_prefix = [], None

@@ -51,7 +51,7 @@ class LongBaskets:
         return (
             self._probe(self._candidates(short_pairs))
             .groupBy(*self._key, "min_support", "head", *self._measures)
-            .agg(F.expr("sort_array(collect_list(partner)) AS codes"))
+            .agg(F.expr("sort_array(collect_list(partner)) AS codes"), F.expr("count(*) n_later"))
             .drop(*self._key)
         )
 

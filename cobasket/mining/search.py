@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import Saved, save, save_as_table, tasks_for
 from cobasket.execution.settings import PREFIX_CODES
+from cobasket.functions.planning import computed_once
 from cobasket.mining import in_task
 from cobasket.mining.coding import WORK, CodedBaskets, branches, totals
 from cobasket.mining.long_baskets import LongBaskets
@@ -76,7 +77,7 @@ class _Frontier:
     def of(cls, saved: Saved) -> Self:
         """Split rows, saved with their ``WORK``, at each of their codes."""
         work = saved.metrics
-        rows = branches(saved.spread_for(work["n_pairs"] * _ROWS_PER_CODE)).where("size(codes) > 0")
+        rows = branches(saved.spread_for(work["n_pairs"] * _ROWS_PER_CODE))
         return cls(rows, work["n_pairs"], work["n_codes"], work["n_subsets"])
 
     def plus(self, more: Saved) -> Self:
@@ -135,7 +136,7 @@ class _Search:
         if frontier.most_per_prefix <= limit:
             return rows, None
         sizes = save(
-            rows.groupBy(*key).agg(F.expr(f"sum(size(codes)) > {limit} AS is_large")),
+            rows.groupBy(*key).agg(F.expr(f"sum(n_later) > {limit} AS is_large")),
             n_large="count_if(is_large)",
         )
         if sizes.metrics["n_large"] == 0:
@@ -183,10 +184,11 @@ def _narrowed(rows: DataFrame, level: Saved) -> DataFrame:
         .where("size(partners) > 1")
     )
     return (
-        lookup(rows.where("size(codes) > 1"), level.reduced_to(partners), key)
-        .withColumns({"codes": F.array_intersect("partners", "codes"), "stem": _prefix(rows)})
+        lookup(rows.where("n_later > 1"), level.reduced_to(partners), key)
+        .withColumn("codes", computed_once(F.array_intersect("partners", "codes")))
         .where("size(codes) > 1")
-        .drop("partners", "head")
+        .withColumn("stem", _prefix(rows))
+        .drop("partners", "head", "n_later")
     )
 
 
@@ -199,11 +201,7 @@ def _prefix(rows: DataFrame) -> Column:
 
 
 def _single_items(coded: CodedBaskets) -> DataFrame:
-    columns = ["min_support", "code", *coded.measures]
-    members = coded.short.frame.withColumn("code", F.explode("codes")).select(*columns)
-    if coded.long:
-        members = members.unionByName(coded.long.frame.select(*columns))
-    counts = totals(members, ["min_support", "code"], coded.measures)
+    counts = totals(coded.members(), ["min_support", "code"], coded.measures)
     return counts.where("support >= min_support").withColumn("codes", F.array("code"))
 
 

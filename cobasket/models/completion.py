@@ -10,7 +10,7 @@ from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import Saved, save
 from cobasket.execution.ordering import numbered, top_per_group
 from cobasket.mining.baskets import Baskets
-from cobasket.mining.frequent import frequent_pairs
+from cobasket.mining.frequent import encode_frequent, pairs_of
 from cobasket.mining.support import MinSupport
 
 # Baskets added to every item's support, so that a rare item's chance companions weigh less.
@@ -31,9 +31,11 @@ class CompletionModel:
     @classmethod
     def fit(cls, baskets: Baskets, support: MinSupport, min_vote: float = 0.02) -> Self:
         """Learn from the frequent pairs. Votes below ``min_vote`` are noise and are not kept."""
-        popularity = numbered(baskets.item_supports(), [F.desc("support"), "item"], "rank")
+        coded = encode_frequent(baskets, MinSupport()).at_support(support.among(baskets.count))
+        items = coded.item_supports().select("item", "support")
+        popularity = numbered(items, [F.desc("support"), "item"], "rank")
         both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (item, companion)"
-        pairs = frequent_pairs(baskets, support).selectExpr(both_ways, "support AS n_both")
+        pairs = pairs_of(coded).selectExpr(both_ways, "support AS n_both")
         # Votes are decimals, whose sum does not depend on the order of adding.
         vote = f"cast(n_both / (support + {_SHRINKAGE}) AS decimal(7, 6)) AS vote"
         votes = lookup(pairs, popularity, "item").selectExpr("item", "companion", vote)

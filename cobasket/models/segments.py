@@ -17,7 +17,8 @@ from cobasket.execution.lineage import Saved, save
 from cobasket.functions.itemsets import is_subset
 from cobasket.mining.baskets import Baskets
 from cobasket.mining.coding import totals
-from cobasket.mining.containment import match_frequent
+from cobasket.mining.containment import match_mined
+from cobasket.mining.frequent import encode_frequent
 from cobasket.mining.support import MinSupport
 from cobasket.models.shortlist import best_disjoint
 
@@ -46,11 +47,12 @@ def segment_baskets(
     A pattern is typical of a group if ``typical_share`` of its baskets contain it. Baskets with the
     same patterns are handled as one weighted row.
     """
-    matches = match_frequent(baskets, support).ranked("size", "itemset")
+    coded = encode_frequent(baskets, support)
+    matches = match_mined(coded).ranked("size", "itemset")
     listed = save(matches.ranks_per_basket()).frame
     profiles = save(listed.groupBy("patterns").agg(F.count("*").alias("n_baskets"))).frame
 
-    typical = save(_seed_patterns(baskets, matches.sets, n_segments))
+    typical = save(_seed_patterns(matches.sets, coded.item_supports(), baskets.count, n_segments))
     for _ in range(n_passes):
         members = save(_assigned(profiles, typical))
         typical = save(_pattern_shares(members).where(F.col("share") >= typical_share))
@@ -64,15 +66,15 @@ def segment_baskets(
     )
 
 
-def _seed_patterns(baskets: Baskets, sets: Saved, n_segments: int) -> DataFrame:
+def _seed_patterns(sets: Saved, items: DataFrame, n_baskets: int, n_segments: int) -> DataFrame:
     """Each ``segment`` with the ``rank`` of every pattern within its seed.
 
     The seeds are the disjoint sets that stand out most, by support times the logarithm of lift.
     """
     members = sets.frame.selectExpr("rank", "itemset", "support", "explode(itemset) AS item")
-    log_lift = f"ln(support / {baskets.count}) - sum(ln(n_item / {baskets.count}))"
+    log_lift = f"ln(support / {n_baskets}) - sum(ln(n_item / {n_baskets}))"
     merits = (
-        lookup(members, baskets.item_supports().toDF("item", "n_item"), "item")
+        lookup(members, items.selectExpr("item", "support AS n_item"), "item")
         .groupBy("itemset", "support")
         .agg(F.expr(f"support * ({log_lift}) AS merit"))
     )

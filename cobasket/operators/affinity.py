@@ -10,7 +10,7 @@ from cobasket.execution.lineage import save
 from cobasket.functions.arithmetic import exact_product
 from cobasket.mining.baskets import Baskets
 from cobasket.mining.candidates import combinations
-from cobasket.mining.frequent import frequent_items, frequent_pairs
+from cobasket.mining.frequent import encode_frequent, pairs_of
 from cobasket.mining.support import MinSupport
 
 
@@ -19,8 +19,9 @@ def substitute_pairs(baskets: Baskets, support: MinSupport, max_lift: Fraction)
 
     Pairs that never meet are the clearest cases, so they are included with support 0.
     """
-    items = save(frequent_items(baskets, support)).frame
-    met = frequent_pairs(baskets, MinSupport(), items.select("item"))
+    coded = encode_frequent(baskets, support)
+    items = coded.item_supports().where("support >= min_support").select("item", "support")
+    met = pairs_of(coded.at_support(1))
     pairs = combinations(items, 2).selectExpr(
         "item[0] AS item_a", "item[1] AS item_b", "support[0] AS n_a", "support[1] AS n_b"
     )
@@ -42,9 +43,9 @@ def similar_baskets(baskets: Baskets, min_shared: int, min_jaccard: Fraction) ->
     Two keys that share many items are a frequent pair of the transposed baskets. An item that
     nearly every key holds is a long basket there, so it counts without pairing up its keys.
     """
-    transposed = baskets.transposed()
-    pairs = frequent_pairs(transposed, MinSupport(min_shared)).toDF("key_a", "key_b", "n_shared")
-    sizes = save(frequent_items(transposed, MinSupport(min_shared)))
+    coded = encode_frequent(baskets.transposed(), MinSupport(min_shared))
+    pairs = pairs_of(coded).toDF("key_a", "key_b", "n_shared")
+    sizes = save(coded.item_supports().select("item", "support"))
     for side in ("key_a", "key_b"):
         pairs = lookup(pairs, sizes.renamed(side, f"{side}_size"), side)
     n_either = F.expr("key_a_size + key_b_size - n_shared")

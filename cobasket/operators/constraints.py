@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from cobasket.functions.arithmetic import exact_product
 from cobasket.functions.itemsets import size_of
 from cobasket.mining.baskets import Baskets
 from cobasket.mining.containment import match_coded, number_sets
-from cobasket.mining.frequent import encode_frequent, frequent_itemsets
+from cobasket.mining.frequent import encode_frequent, frequent_itemsets, itemsets_of
 from cobasket.mining.search import search
 from cobasket.mining.support import MinSupport
 
@@ -41,12 +42,13 @@ def cohesive_itemsets(baskets: Baskets, support: MinSupport, min_cohesion: Fract
     That share, the ``cohesion``, is the all-confidence of Omiecinski (2003). It rules out chance
     meetings with popular items, so the support can be very low.
     """
-    items = baskets.item_supports().withColumnRenamed("support", "item_support")
+    coded = encode_frequent(baskets, support)
+    items = save(coded.item_supports().withColumnRenamed("support", "item_support"))
     commonest = F.array_max("item_support")
     cohesive = exact_product("support", min_cohesion.denominator) >= exact_product(
         commonest, min_cohesion.numerator
     )
-    sets = frequent_itemsets(baskets, support, min_size=2, items=items, keep=cohesive)
+    sets = itemsets_of(replace(coded, vocabulary=items), min_size=2, keep=cohesive)
     return sets.withColumn("cohesion", F.col("support") / commonest).drop("item_support")
 
 

@@ -12,7 +12,7 @@ from cobasket.execution.ordering import numbered, top_per_group
 from cobasket.functions.itemsets import size_of
 from cobasket.mining.baskets import Baskets
 from cobasket.mining.coding import CodedBaskets
-from cobasket.mining.frequent import encode_frequent, frequent_itemsets, frequent_pairs
+from cobasket.mining.frequent import encode_frequent, frequent_itemsets, pairs_of
 from cobasket.mining.search import search
 from cobasket.mining.support import MinSupport
 
@@ -43,8 +43,7 @@ def top_itemsets(baskets: Baskets, k: int) -> DataFrame:
 
 def _top_pairs(coded: CodedBaskets, k: int) -> tuple[Saved, int]:
     """The best ``k`` pairs and the support of the last, which is 0 if there are fewer."""
-    pairs = coded.decode_pairs(search(coded, 2, 2))
-    best = pairs.orderBy(F.desc("support"), "item_a", "item_b").limit(k)
+    best = pairs_of(coded).orderBy(F.desc("support"), "item_a", "item_b").limit(k)
     best = best.selectExpr("array(item_a, item_b) AS itemset", "support")
     saved = save(best, last="min(support)")
     return saved, saved.metrics["last"] if saved.n_rows == k else 0
@@ -58,10 +57,11 @@ def top_companions(baskets: Baskets, n: int) -> DataFrame:
     """
     order = [F.desc("support"), "companion"]
     both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (item, companion)"
-    pairs = frequent_pairs(baskets, MinSupport(2)).selectExpr(both_ways, "support")
+    coded = encode_frequent(baskets, MinSupport())
+    pairs = pairs_of(coded.at_support(2)).selectExpr(both_ways, "support")
     repeated = save(top_per_group(pairs, ["item"], order, n))
 
-    members = save(baskets.members().drop("n_rows")).frame
+    members = lookup(coded.members(), coded.vocabulary, "code").select("basket_id", "item")
     settled = repeated.where(F.col("ordinal") == n).select("item")
     unsettled = save(lookup(members, settled, "item", "anti"))
     their_keys = unsettled.reduced_to(unsettled.frame.select("basket_id").distinct())

@@ -1,5 +1,6 @@
-"""Ready-made jobs over the retail tables. Each takes ``(spark, data_dir)`` and returns a DataFrame.
+"""Ready-made jobs over the retail tables and feeds.
 
-A job that writes also takes an ``output`` folder, by default a new one in the shared checkpoint
-folder. The ``*_SQL`` constants state results a second time in DuckDB's SQL, for the tests.
+A batch job takes ``(spark, data_dir)`` and returns a DataFrame. One that writes also takes an
+``output`` folder, by default a new one in the shared checkpoint folder. The ``*_SQL`` constants
+state results a second time in DuckDB's SQL, for the tests.
 """

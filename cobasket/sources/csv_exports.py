@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.functions import csv_fields
+from cobasket.functions.planning import computed_once
 from cobasket.mining.baskets import Baskets
 from cobasket.sources import files
 
@@ -50,12 +51,11 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def as_lines(text: DataFrame) -> DataFrame:
     """A batch or streaming text scan as ``file_name``, ``block_start`` and ``raw_line``."""
-    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
-    # Exploding an array of one keeps the optimizer from repeating this in every test of the line.
-    return text.selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS block_start",
-        f"explode(array({line})) AS raw_line",
+    line = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        computed_once(line).alias("raw_line"),
     )
 
 

@@ -2,12 +2,14 @@
 
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from cobasket import session_builder
 from cobasket.execution import settings
+from tests.helpers import SMALL_PAIRS
 
 # Limits so low that a few dozen rows take the paths meant for huge and skewed data.
 LONG_BASKETS = {
@@ -45,6 +47,14 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture
+def small_export(tmp_path: Path) -> str:
+    """A CSV file of six small baskets."""
+    path = tmp_path / "small.csv"
+    path.write_text("key,item\n" + "".join(f"{key},{item}\n" for key, item in SMALL_PAIRS))
+    return str(path)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
     """Change session settings for one test."""

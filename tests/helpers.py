@@ -100,6 +100,11 @@ def assert_rows(frame: DataFrame, expected: Iterable[Iterable]) -> None:
     ]
 
 
+def report_text(folder: Path) -> str:
+    """The report written under ``folder``, with its parts joined."""
+    return b"".join(map(Path.read_bytes, sorted(folder.glob("report/part-*")))).decode()
+
+
 def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
     """Run a statement in DuckDB over the tables of a data folder."""
     connection = duckdb.connect()

@@ -1,4 +1,4 @@
-"""Two-pass mining, its report and the command line."""
+"""Two-pass mining and its report."""
 
 from pathlib import Path
 
@@ -13,7 +13,6 @@ from cobasket import (
     read_report,
     write_report,
 )
-from cobasket.__main__ import main
 from tests.helpers import (
     SMALL_PAIRS,
     all_supports,
@@ -22,6 +21,7 @@ from tests.helpers import (
     contents,
     frequent,
     random_pairs,
+    report_text,
     rows_of,
     supports_of,
 )
@@ -42,10 +42,6 @@ Frequent Itemsets:
 ('100', '101', '98')"""
 
 
-def report_text(folder: Path) -> str:
-    return b"".join(map(Path.read_bytes, sorted(folder.glob("report/part-*")))).decode()
-
-
 def report_lines(spark, folder: Path) -> list[str]:
     lines = dict(rows_of(read_report(spark, str(folder))))
     return [lines[number] for number in range(1, len(lines) + 1)]
@@ -56,13 +52,6 @@ def candidates_table(spark, candidates: dict):
     return spark.createDataFrame(rows, "itemset array<string>, size long, is_frequent boolean")
 
 
-@pytest.fixture
-def small_export(tmp_path) -> str:
-    path = tmp_path / "small.csv"
-    path.write_text("key,item\n" + "".join(f"{key},{item}\n" for key, item in SMALL_PAIRS))
-    return str(path)
-
-
 @pytest.mark.parametrize("n_partitions", [1, 5])
 def test_candidates_follow_the_chunks_and_not_the_layout(spark, n_partitions):
     pairs = [pair for pair in random_pairs(seed=21, n_baskets=90) if None not in pair]
@@ -138,16 +127,3 @@ def test_exports_are_numbered_by_size_then_item(spark, small_export, tmp_path):
 def test_a_filter_that_leaves_nothing_gives_an_empty_report(spark, small_export, tmp_path):
     assert mine_exports(spark, small_export, str(tmp_path), 1, row_filter=4).isEmpty()
     assert report_text(tmp_path) == "Candidates:\n\nFrequent Itemsets:\n"
-
-
-def test_command_line_mines_qualified_keys(spark, small_export, tmp_path, capsys):
-    main([small_export, str(tmp_path), "--support=4", "--row-filter=2", "--n-chunks=2"])
-    assert capsys.readouterr().out == "1 frequent itemsets\n"
-    assert report_text(tmp_path).endswith(")\nFrequent Itemsets:\n('100')")
-
-
-@pytest.mark.parametrize("options", [["--support=0"], ["--support=3", "--n-chunks=4"]])
-def test_command_line_rejects_unusable_supports(spark, small_export, tmp_path, options):
-    with pytest.raises(SystemExit):
-        main([small_export, str(tmp_path), *options])
-    assert not (tmp_path / "report").exists()
