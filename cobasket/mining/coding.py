@@ -131,13 +131,9 @@ def encode(
         members = long_rows.groupBy(*key, "code").agg(*map(F.expr, per_item))
         long = save(lookup(members, totals(long_rows, key, [weight]), key) if weight else members)
         rows = lookup(rows, long_keys, baskets.key, "anti")
+        _log.info("left %d items of long baskets as rows", long.n_rows)
     short = save(lookup(rows, codes, item_key).groupBy(*key).agg(*map(F.expr, per_basket)), **WORK)
-    _log.info(
-        "packed %d baskets of %d items, and set %d long baskets' items apart",
-        short.n_rows,
-        saved.n_rows,
-        long.n_rows if long else 0,
-    )
+    _log.info("packed %d baskets over %d items", short.n_rows, saved.n_rows)
     return CodedBaskets(saved, short, long, baskets.key, ["support", *filter(None, [weight])])
 
 

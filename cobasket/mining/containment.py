@@ -19,6 +19,7 @@ from cobasket.mining.frequent import encode_frequent
 from cobasket.mining.search import search
 from cobasket.mining.support import MinSupport
 
+# This many items of a set are looked for one by one, before the general subset test is used.
 _ITEMS_TRIED_SINGLY = 4
 
 

@@ -40,7 +40,7 @@ cloudpickle.register_pickle_by_value(in_task)
 # Copying a code into a branch costs about this part of what making a row costs.
 _ROWS_PER_CODE = 1 / 16
 
-# A task cannot test a Spark condition, so a search that needs one stays on the cluster until the
+# NumPy cannot test a Spark condition, so a search that needs one goes level by level until the
 # subsets left are few, either outright or next to the pairs that one more level would count.
 _FEW_SUBSETS = 50_000_000
 _FEW_SUBSETS_PER_PAIR = 8
@@ -69,9 +69,9 @@ class _Frontier:
     """
 
     rows: DataFrame
-    n_codes: float
-    most_per_prefix: int
-    n_subsets: float
+    n_codes: float  # in all branches together
+    most_per_prefix: int  # codes that any one prefix can have
+    n_subsets: float  # sets that a search without any pruning would count
 
     @classmethod
     def of(cls, saved: Saved) -> Self:
@@ -92,6 +92,8 @@ class _Frontier:
 
 @dataclass(frozen=True)
 class _Search:
+    """One run of the search, with the limits that hold for all its turns."""
+
     coded: CodedBaskets
     max_size: int | None
     keep: Column | None

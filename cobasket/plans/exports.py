@@ -13,7 +13,7 @@ from cobasket.operators.requests import run_requests
 from cobasket.plans import sql_parts as sql
 from cobasket.sources import csv_exports, retail
 from cobasket.sources.itemset_table import publish_itemsets
-from cobasket.sources.report import write_report
+from cobasket.sources.report import require_replaceable, write_report
 from cobasket.stores.pair_store import PairStore
 
 
@@ -40,6 +40,7 @@ def mine_exports(
     min_support, chunking = MinSupport(support), Chunking(n_chunks)
     if n_chunks > max(1, support // 2):
         raise ValueError(f"a support of {support} is too low to be split over {n_chunks} chunks")
+    require_replaceable(spark, output)
     baskets = csv_exports.read_baskets(spark, exports, has_header).saved()
     if transposed:
         baskets = baskets.transposed()

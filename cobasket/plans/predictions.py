@@ -65,8 +65,8 @@ def productive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules worth reading: those at least 5 points more confident than any simpler rule."""
     receipts = retail.receipt_baskets(spark, data_dir)
     all_rules = rules.association_rules(receipts, one_receipt_in(500), min_confidence=Fraction(0))
-    judged = rules.with_improvement(all_rules)
-    return flat(judged.where("confidence >= 0.5 AND round(improvement, 9) >= 0.05"), "antecedent")
+    rated = rules.with_improvement(all_rules)
+    return flat(rated.where("confidence >= 0.5 AND round(improvement, 9) >= 0.05"), "antecedent")
 
 
 PRODUCTIVE_RULES_SQL = f"""{sql.mined_receipts(500)}, {_rules_sql(0)}

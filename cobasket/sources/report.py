@@ -32,7 +32,7 @@ def write_report(
     the sections.
     """
     candidates = as_saved(candidates)
-    files.require_only_output(candidates.frame.sparkSession, _location(folder), "part-")
+    require_replaceable(candidates.frame.sparkSession, folder)
     order = ["section", "size", "itemset"]
     sections = "explode(if(is_frequent, array(0, 1), array(0))) AS section"
     entries = candidates.frame.selectExpr(sections, "size", "itemset")
@@ -56,6 +56,11 @@ def write_report(
         files.write_text(entries.sparkSession, f"{_location(folder)}/part-last.txt", empty_sections)
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise ``FileExistsError`` if ``folder/report`` holds anything but an earlier report."""
+    files.require_only_output(spark, _location(folder), "part-")
+
+
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report in ``folder`` as one ``value`` per ``line_no``, from 1."""
     parts = spark.read.text(files.literal(_location(folder)), wholetext=True).selectExpr(

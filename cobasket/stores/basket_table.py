@@ -40,14 +40,14 @@ class BasketTable:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply each receipt's latest valid change, and set invalid ones aside with a reason."""
-        judged = save(changes.distinct().selectExpr("*", _REASON)).frame
-        invalid = judged.where("reason IS NOT NULL")
+        checked = save(changes.distinct().selectExpr("*", _REASON)).frame
+        invalid = checked.where("reason IS NOT NULL")
         invalid = save(invalid.join(self.rejected(), "change_id", "anti"))
         if invalid.n_rows:
             self._rejected.write(invalid.frame)
 
         items = canonical(F.expr("if(change_kind = 'replace', skus, array())")).alias("items")
-        valid = judged.where("reason IS NULL")
+        valid = checked.where("reason IS NULL")
         stored = self._rows.rows_for(valid).where("change_id IS NOT NULL")
         applied = stored.selectExpr("receipt_id", "struct(changed_at, change_id) AS applied")
         self._rows.upsert(

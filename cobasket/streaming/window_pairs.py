@@ -46,7 +46,7 @@ class WindowPairs(BatchJob):
             return
         needed = {window + ahead for window in touched for ahead in range(self.n_weeks)}
         rows = self._rows.read([part.folder for part in stored if int(part.name) in needed])
-        untouched = self._pairs.latest(before=batch_id).where(~F.col("first_week").isin(touched))
+        untouched = self._pairs.latest(before=batch_id).where(~F.col("first_week").isin(*touched))
         self._pairs.write(untouched.unionByName(self._mined(rows, touched)), batch_id)
 
     def pairs(self) -> DataFrame:

@@ -31,6 +31,7 @@ def spark() -> Iterator[SparkSession]:
         session_builder()
         .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.leafNodeDefaultParallelism", "3")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

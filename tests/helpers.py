@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cobasket import Baskets
+from cobasket.execution.constants import constant_frame
 
 # Items that a careless implementation would merge, split or sort wrongly.
 ODD_ITEMS = ["100", "98", "", " 42", "042", "42", "a|b", "a", "b", "o'x", "Ｋ", "🍐", "A", "x,y"]
@@ -46,7 +47,7 @@ def random_pairs(seed: int, n_baskets: int = 40, n_long: int = 2) -> list[tuple]
 
 def baskets_from(spark: SparkSession, pairs: Iterable[tuple]) -> Baskets:
     """Baskets of (whole-number key, item) pairs."""
-    return Baskets.of(spark.createDataFrame(list(pairs), "key long, item string"), "key", "item")
+    return Baskets.of(constant_frame(spark, pairs, "key long, item string"), "key", "item")
 
 
 def contents(pairs: Iterable[tuple]) -> dict[object, set[str]]:
