@@ -1,12 +1,12 @@
 """Durable intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import math
-import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -60,14 +60,18 @@ class Saved:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may do without one. It gets a place among the session's own files, which
+    Spark removes when the application ends.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="cobasket-")
+        folder = f"{SparkFiles.getRootDirectory()}/cobasket"
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

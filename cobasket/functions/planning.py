@@ -1,5 +1,7 @@
 """Expressions that steer the optimizer."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,11 @@ def computed_once(value: Column) -> Column:
     with a generator, so the value is exploded from an array of one.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once.
+
+    Without this, an expression that is used inside a lambda is computed again for every element.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

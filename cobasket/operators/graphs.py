@@ -18,7 +18,7 @@ def item_families(pairs: DataFrame) -> DataFrame:
     """
     links = save(pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (node, neighbour)"))
     degrees = links.frame.groupBy("node").agg(F.count("*").alias("n_links"))
-    members = save(degrees.join(_components(links), "node"))
+    members = save(degrees.join(connected_components(links), "node"))
     families = members.frame.groupBy("leader").agg(
         F.min("node").alias("family"), F.count("*").alias("family_size")
     )
@@ -26,7 +26,7 @@ def item_families(pairs: DataFrame) -> DataFrame:
     return named.selectExpr("node AS item", "family", "family_size", "n_links")
 
 
-def _components(links: Saved) -> DataFrame:
+def connected_components(links: Saved) -> DataFrame:
     """One ``leader`` per component, for each ``node`` of a symmetric list of links.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its neighbour
