@@ -23,9 +23,10 @@ from cobasket.llm.documents import SPACES, whole_text, with_fields, words_of
 # The characters that `n_symbols` counts.
 _SYMBOLS = "#*$%&|<>"
 
-# The classes of characters beside white space, small letters and "all others": capitals, digits,
-# the punctuation of prose, and what tables and markup are drawn with.
-_RARE_CLASSES = (r"\p{Lu}", r"\p{N}", r".,;:?'\x22()\-", r"|<>\[\]{}=_\\")
+# Small letters and digits are one class of characters, and white space and "all others" two more.
+# These are the rest: capitals, the punctuation of prose, and what tables and markup are drawn with.
+_PLAIN_CLASS = r"\p{Ll}\p{Lo}\p{M}\p{N}"
+_RARE_CLASSES = (r"\p{Lu}", r".,;:?'\x22()\-", r"|<>\[\]{}\\")
 _N_CLASSES = len(_RARE_CLASSES) + 3
 
 # In a profile, copies that make up over a thousandth of all rows share the weight of one text.
@@ -50,9 +51,9 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_class_distance: float = 0.15
-    class_slack: float = 1.0
-    max_word_distance: float = 0.33
-    word_slack: float = 6.0
+    class_slack: float = 0.5
+    max_word_distance: float = 0.25
+    word_slack: float = 5.0
     n_common_words: int = 20
     min_profile_words: int = 2000
 
@@ -230,19 +231,20 @@ def _n_characters(text: Column, characters: str) -> Column:
 def _classes(words: Column) -> Column:
     """The characters of each class, white space first. That counts once per word."""
 
-    def counts(letters: Column, rest: Column) -> Column:
+    def counts(visible: Column, rest: Column) -> Column:
         def with_others(rare: Column) -> Column:
+            plain = F.length(visible) - F.length(rest)
             others = F.length(rest) - sum(rare[index] for index in range(len(_RARE_CLASSES)))
-            return F.concat(F.array(F.size(words), F.length(letters) - F.length(rest), others), rare)
+            return F.concat(F.array(F.size(words), plain, others), rare)
 
         return let(F.array(*(_n_characters(rest, each) for each in _RARE_CLASSES)), with_others)
 
-    # Small letters go first, which leaves little for the other patterns to read.
-    def without_small_letters(letters: Column) -> Column:
-        return F.regexp_replace(F.regexp_replace(letters, "[a-z]+", ""), r"[\p{Ll}\p{Lo}\p{M}]+", "")
+    def of_visible(visible: Column) -> Column:
+        """The plain class goes first, its cheap part first of all, which leaves little to read."""
+        rest = F.regexp_replace(F.regexp_replace(visible, "[a-z]+", ""), f"[{_PLAIN_CLASS}]+", "")
+        return let(rest, lambda found: counts(visible, found))
 
-    joined = F.array_join(words, "")
-    return let(joined, lambda all_: let(without_small_letters(all_), lambda rest: counts(all_, rest)))
+    return let(F.array_join(words, ""), of_visible)
 
 
 def _word_counts(words: Column, wanted: Sequence[str]) -> Column:
