@@ -4,32 +4,48 @@ Baskets are written as codes for listed sets and for the single items left over;
 times out of ``U`` takes ``log2(U / u)`` bits. A set earns its place if it saves more bits than
 spelling it out once costs (Vreeken, van Leeuwen and Siebes, 2011). Each set is used in every basket
 where no earlier set has taken one of its items.
+
+A pass tries all promising sets together, best first, and strikes out those that do not pay in that
+company. So it lists many sets at once, even if they overlap, and every saving is exact.
 """
 
 import math
 from collections import Counter
+from collections.abc import Mapping, Sequence
+from copy import deepcopy
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cobasket.execution.constants import constant_frame
 from cobasket.execution.joins import lookup
-from cobasket.execution.lineage import save, save_as_table
+from cobasket.execution.lineage import Saved, save, save_as_table
 from cobasket.mining.baskets import Baskets
 from cobasket.mining.coding import totals
 from cobasket.mining.containment import match_frequent
 from cobasket.mining.support import MinSupport
-from cobasket.models.shortlist import best_disjoint
 
-# Disjoint sets do not take each other's uses, so one pass over the baskets can list several: all
-# that save at least this part of what the best one saves.
-_WORTH_TAKING = 0.25
+# A pass tries this many sets at most, and leaves the others to the next.
+_SETS_PER_PASS = 20_000
 
 _ENTRY_SCHEMA = "ordinal long, rank long, n_uses long, bits_saved double, size_left double"
 
+# Goes through a basket's sets by ``place``, and uses each whose items are all still free.
+_COVER = """
+    aggregate(
+        sort_array(collect_list(struct(place, rank, itemset))),
+        cast(struct(array(), array()) AS struct<taken: array<string>, used: array<long>>),
+        (cover, next) -> if(
+            arrays_overlap(cover.taken, next.itemset),
+            cover,
+            struct(cover.taken || next.itemset AS taken, cover.used || array(next.rank) AS used)
+        )
+    ) AS cover
+"""
+
 
-def compressing_itemsets(baskets: Baskets, support: MinSupport, n_itemsets: int) -> DataFrame:
-    """Greedily list up to ``n_itemsets`` frequent sets, as long as each shortens the description.
+def compressing_itemsets(baskets: Baskets, support: MinSupport) -> DataFrame:
+    """Greedily list frequent sets until no further one shortens the description.
 
     A row has the set's place ``ordinal``, its ``n_uses``, the ``bits_saved`` and ``size_left``, the
     length of the description so far as a share of its length with single items alone.
@@ -41,26 +57,26 @@ def compressing_itemsets(baskets: Baskets, support: MinSupport, n_itemsets: int)
     )
     table = _CodeTable(**items.metrics)
     matches = match_frequent(baskets, support).ranked("size", "itemset")
-    members = matches.sets.frame.selectExpr("rank", "itemset", "explode(itemset) AS item")
-    candidates = save(
-        lookup(members, items, "item")
-        .groupBy("rank", "itemset")
-        .agg(
-            F.expr("collect_list(struct(item, support)) AS members"),
-            F.expr(f"sum(log2({table.n_codes} / support)) AS spelling_bits"),
-        )
-    )
 
-    usable = matches.ranks_per_basket().selectExpr("patterns", "1L AS n_uses")
-    while len(table.entries) < n_itemsets:
-        usable = save_as_table(totals(usable, ["patterns"], ["n_uses"])).frame
-        uses = totals(usable.selectExpr("explode(patterns) rank", "n_uses"), ["rank"], ["n_uses"])
-        added = table.add_best(lookup(uses, candidates, "rank"), n_itemsets)
-        if not added:
-            break
-        usable = _still_usable(usable, members, added)
+    # Baskets with the same sets are one ``profile``. A row is a set that a profile can still use.
+    profiles = matches.ranks_per_basket().groupBy("patterns").agg(F.count("*").alias("n_uses"))
+    profiles = save(profiles.withColumn("profile", F.monotonically_increasing_id())).frame
+    ranks = profiles.selectExpr("profile", "n_uses", "explode(patterns) AS rank")
+    usable = save_as_table(lookup(ranks, matches.sets.select("rank", "itemset"), "rank")).frame
+    while tried := table.promising(usable, items):
+        while True:
+            covers = _covers(usable, tried)
+            used = covers.selectExpr("explode(used) AS rank", "n_uses")
+            n_uses, longer = dict(totals(used, ["rank"], ["n_uses"]).collect()), deepcopy(table)
+            tried = longer.add_paying(tried, n_uses)
+            if len(tried) == len(n_uses):
+                break
+        table = longer
+        left = usable.join(covers.select("profile", "taken"), "profile", "left")
+        left = left.where("taken IS NULL OR NOT arrays_overlap(taken, itemset)")
+        usable = save_as_table(left.drop("taken")).frame
 
-    entries = constant_frame(members.sparkSession, table.entries, _ENTRY_SCHEMA)
+    entries = constant_frame(usable.sparkSession, table.entries, _ENTRY_SCHEMA)
     return lookup(entries, matches.sets, "rank").select(
         "ordinal", "itemset", "size", "support", "n_uses", "bits_saved", "size_left"
     )
@@ -71,60 +87,63 @@ class _CodeTable:
 
     def __init__(self, n_codes: int, n_log_n: float) -> None:
         self.entries: list[tuple] = []
-        self.n_codes = n_codes
+        self._n_codes = self._n_plain_codes = n_codes
         self._bits = self._plain_bits = _n_log_n(n_codes) - n_log_n
         self._taken: Counter[str] = Counter()
 
-    def add_best(self, candidates: DataFrame, n_itemsets: int) -> list[int]:
-        """List the best disjoint candidates, up to ``n_itemsets`` in all; return their ranks."""
-        added: list[Row] = []
-        for row in best_disjoint(self._with_savings(candidates)):
-            is_minor = added and row.merit < _WORTH_TAKING * added[0].merit
-            if is_minor or len(self.entries) == n_itemsets:
-                break
-            n_codes = self.n_codes - (len(row.itemset) - 1) * row.n_uses
-            saving = _n_log_n(self.n_codes) - _n_log_n(n_codes) + row.own_bits
-            if saving > 0:
-                added.append(row)
-                self.n_codes, self._bits = n_codes, self._bits - saving
-                self._taken.update(dict.fromkeys(row.itemset, row.n_uses))
-                ordinal, size_left = len(self.entries) + 1, self._bits / self._plain_bits
-                self.entries.append((ordinal, row.rank, row.n_uses, saving, size_left))
-        return [row.rank for row in added]
-
-    def _with_savings(self, candidates: DataFrame) -> DataFrame:
-        """Add the bits saved as ``merit``; disjoint sets do not affect its part ``own_bits``."""
+    def promising(self, usable: DataFrame, items: Saved) -> list[Row]:
+        """The sets that would each save bits if listed next, best first, with their ``members``."""
 
         def n_log_n(n: Column) -> Column:
             return F.coalesce(n * F.log2(n), F.lit(0.0))
 
-        def add_item(bits: Column, member: Column) -> Column:
-            free = member["support"] - F.coalesce(F.try_element_at(taken, member["item"]), F.lit(0))
-            return bits + n_log_n(free - n_uses) - n_log_n(free)
-
-        n_uses = F.col("n_uses")
-        taken = F.map_from_arrays(
-            F.lit(list(self._taken)).cast("array<string>"),
-            F.lit(list(self._taken.values())).cast("array<long>"),
+        uses = totals(usable, ["rank", "itemset"], ["n_uses"])
+        taken = constant_frame(uses.sparkSession, self._taken.items(), "item string, n_taken long")
+        members = lookup(uses.selectExpr("*", "explode(itemset) AS item"), items, "item")
+        n_uses, free = F.col("n_uses"), F.expr("support - coalesce(n_taken, 0)")
+        spelling = F.log2(self._n_plain_codes / F.col("support"))
+        of_items = F.sum(n_log_n(free - n_uses) - n_log_n(free) - spelling)
+        n_codes = self._n_codes - (F.count("*") - 1) * n_uses
+        saving = of_items + n_log_n(n_uses) + _n_log_n(self._n_codes) - n_log_n(n_codes)
+        return (
+            lookup(members, taken, "item", "left")
+            .groupBy("rank", "n_uses")
+            .agg(
+                F.expr("map_from_entries(collect_list(struct(item, support))) AS members"),
+                F.round(saving, 3).alias("saving"),
+            )
+            .where("saving > 0")
+            .orderBy(F.desc("saving"), "rank")
+            .take(_SETS_PER_PASS)
         )
-        own_bits = F.aggregate("members", n_log_n(n_uses) - F.col("spelling_bits"), add_item)
-        n_codes = self.n_codes - (F.size("itemset") - 1) * n_uses
-        merit = F.col("own_bits") + _n_log_n(self.n_codes) - n_log_n(n_codes)
-        return candidates.withColumn("own_bits", own_bits).withColumn("merit", merit)
+
+    def add_paying(self, sets: Sequence[Row], n_uses: Mapping[int, int]) -> list[Row]:
+        """List in turn those of the sets that save bits at the given uses, and return them."""
+        added = []
+        for row in sets:
+            uses = n_uses.get(row.rank, 0)
+            n_codes = self._n_codes - (len(row.members) - 1) * uses
+            saving = _n_log_n(uses) + _n_log_n(self._n_codes) - _n_log_n(n_codes)
+            for item, support in sorted(row.members.items()):
+                free = support - self._taken[item]
+                saving += _n_log_n(free - uses) - _n_log_n(free)
+                saving -= math.log2(self._n_plain_codes / support)
+            if saving > 0:
+                added.append(row)
+                self._n_codes, self._bits = n_codes, self._bits - saving
+                self._taken.update(dict.fromkeys(row.members, uses))
+                size_left = self._bits / self._plain_bits
+                self.entries.append((len(self.entries) + 1, row.rank, uses, saving, size_left))
+        return added
 
 
 def _n_log_n(n: int) -> float:
     return n * math.log2(n) if n else 0.0
 
 
-def _still_usable(usable: DataFrame, members: DataFrame, added: list[int]) -> DataFrame:
-    """From each list of patterns, drop those that share an item with an added one in that list."""
-    claims = members.where(F.col("rank").isin(added)).selectExpr("rank AS rival", "item")
-    rivals = members.join(claims, "item").groupBy("rank").agg(F.expr("collect_set(rival) rivals"))
-    return (
-        lookup(usable.selectExpr("*", "explode(patterns) AS rank"), rivals, "rank", "left")
-        .where("rivals IS NULL OR NOT arrays_overlap(rivals, patterns)")
-        .groupBy("patterns", "n_uses")
-        .agg(F.sort_array(F.collect_list("rank")).alias("left_over"))
-        .selectExpr("left_over AS patterns", "n_uses")
-    )
+def _covers(usable: DataFrame, sets: Sequence[Row]) -> DataFrame:
+    """Per profile that holds any of the sets, the ranks ``used`` and the items ``taken``."""
+    ranks = enumerate(row.rank for row in sets)
+    places = constant_frame(usable.sparkSession, ranks, "place long, rank long")
+    covered = lookup(usable, places, "rank").groupBy("profile", "n_uses").agg(F.expr(_COVER))
+    return save(covered).frame.select("profile", "n_uses", "cover.*")

@@ -1,23 +1,29 @@
 """Shopping missions: groups of baskets that contain the same frequent itemsets.
 
 After Fung, Wang and Ester (2003), each group starts from one frequent set. Baskets then join the
-group whose typical patterns they match best, and the typical patterns are taken anew from the
-members. A basket that matches no group stays out, so no group becomes a bin for the rest.
+group whose typical patterns they fit best, and the typical patterns are taken anew from the
+members, until no basket moves. A basket's *fit* is the number of typical patterns that it holds,
+less the number that a barely typical member would. Both steps raise the total fit, so they come to
+an end.
+
+Baskets that still have no group then start groups from their own most striking pattern. So every
+basket with a pattern is placed, and no group becomes a bin for the rest.
 """
 
 from dataclasses import dataclass
-from itertools import islice
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.execution.constants import constant_frame
 from cobasket.execution.joins import lookup
-from cobasket.execution.lineage import Saved, save
+from cobasket.execution.lineage import Saved, save, save_as_table
+from cobasket.execution.ordering import numbered
 from cobasket.functions.itemsets import is_subset
 from cobasket.mining.baskets import Baskets
 from cobasket.mining.coding import totals
-from cobasket.mining.containment import match_mined
+from cobasket.mining.containment import Matches, match_mined
 from cobasket.mining.frequent import encode_frequent
 from cobasket.mining.support import MinSupport
 from cobasket.models.shortlist import best_disjoint
@@ -25,89 +31,127 @@ from cobasket.models.shortlist import best_disjoint
 
 @dataclass(frozen=True)
 class Segmentation:
-    """``assignments`` gives each ``basket_id`` a ``segment``, or null if it fits none.
+    """``assignments`` gives each ``basket_id`` a ``segment``, except ``n_plain`` without sets.
 
-    ``descriptions`` has each segment's ``n_baskets`` and its typical sets: the ``share`` of its
+    ``descriptions`` has each segment's ``n_baskets`` and the sets in it: the ``share`` of its
     baskets that contain the ``itemset``, and the ``lift`` of that over the share of all baskets.
     """
 
     assignments: DataFrame
     descriptions: DataFrame
+    n_plain: int
 
 
 def segment_baskets(
-    baskets: Baskets,
-    support: MinSupport,
-    n_segments: int,
-    typical_share: float = 0.25,
-    n_passes: int = 2,
+    baskets: Baskets, support: MinSupport, typical_share: Fraction = Fraction(1, 4)
 ) -> Segmentation:
-    """Find up to ``n_segments`` groups, numbered from the most striking one.
+    """Find as many groups as it takes, numbered from the one with the most striking seed.
 
     A pattern is typical of a group if ``typical_share`` of its baskets contain it. Baskets with the
     same patterns are handled as one weighted row.
     """
     coded = encode_frequent(baskets, support)
-    matches = match_mined(coded).ranked("size", "itemset")
-    listed = save(matches.ranks_per_basket()).frame
-    profiles = save(listed.groupBy("patterns").agg(F.count("*").alias("n_baskets"))).frame
-
-    typical = save(_seed_patterns(matches.sets, coded.item_supports(), baskets.count, n_segments))
-    for _ in range(n_passes):
-        members = save(_assigned(profiles, typical))
-        typical = save(_pattern_shares(members).where(F.col("share") >= typical_share))
-
-    placed = lookup(listed, members, "patterns").select("basket_id", "segment")
-    lift = f"share * {baskets.count} / support AS lift"
-    described = lookup(typical.frame, matches.sets, "rank")
+    mined = match_mined(coded)
+    rated = mined.sets.reduced_to(_with_merit(mined.sets, coded.item_supports(), baskets.count))
+    matches = Matches(rated, mined.hits).ranked(F.round("merit", 3).desc(), "itemset")
+    listed = save(matches.ranks_per_basket())
+
+    # A group goes by the rank of its ``seed`` until the groups are final.
+    profiles = listed.frame.groupBy("patterns").agg(F.count("*").alias("n_baskets"))
+    members = save(profiles.withColumn("seed", F.lit(None).cast("long")))
+    trial = save(_reassigned(members, save(_seed_patterns(matches.sets)), typical_share))
+    typical = _without_offshoots(save(_typical_patterns(trial, typical_share)), matches.sets)
+    while True:
+        members = save_as_table(
+            _reassigned(members, save(typical), typical_share),
+            n_moved="count_if(has_moved)",
+            n_unplaced="count_if(seed IS NULL)",
+        )
+        if not members.metrics["n_moved"]:
+            if not members.metrics["n_unplaced"]:
+                break
+            own_seed = "coalesce(seed, patterns[0]) AS seed"
+            members = members.selectExpr("patterns", "n_baskets", own_seed)
+        typical = _typical_patterns(members, typical_share)
+
+    numbers = numbered(members.frame.select("seed").distinct(), ["seed"], "segment")
+    placed = lookup(lookup(listed.frame, members, "patterns"), numbers, "seed")
+    keys = baskets.rows.select("basket_id").distinct()
+    described = lookup(lookup(_pattern_counts(members), matches.sets, "rank"), numbers, "seed")
     return Segmentation(
-        assignments=baskets.rows.select("basket_id").distinct().join(placed, "basket_id", "left"),
-        descriptions=described.selectExpr("segment", "n_baskets", "itemset", "share", lift),
+        assignments=keys.join(placed.select("basket_id", "segment"), "basket_id", "left"),
+        descriptions=described.selectExpr(
+            "segment",
+            "n_baskets",
+            "itemset",
+            "n_with / n_baskets AS share",
+            f"n_with / n_baskets * {baskets.count} / support AS lift",
+        ),
+        n_plain=baskets.count - listed.n_rows,
     )
 
 
-def _seed_patterns(sets: Saved, items: DataFrame, n_baskets: int, n_segments: int) -> DataFrame:
-    """Each ``segment`` with the ``rank`` of every pattern within its seed.
-
-    The seeds are the disjoint sets that stand out most, by support times the logarithm of lift.
-    """
-    members = sets.frame.selectExpr("rank", "itemset", "support", "explode(itemset) AS item")
+def _with_merit(sets: Saved, items: DataFrame, n_baskets: int) -> DataFrame:
+    """The sets with how much they stand out: their support times the logarithm of their lift."""
+    members = sets.frame.selectExpr("*", "explode(itemset) AS item")
     log_lift = f"ln(support / {n_baskets}) - sum(ln(n_item / {n_baskets}))"
-    merits = (
+    return (
         lookup(members, items.selectExpr("item", "support AS n_item"), "item")
-        .groupBy("itemset", "support")
+        .groupBy(*sets.frame.columns)
         .agg(F.expr(f"support * ({log_lift}) AS merit"))
     )
-    seed_items = [
-        (segment, seed.itemset, item)
-        for segment, seed in enumerate(islice(best_disjoint(merits), n_segments), 1)
-        for item in seed.itemset
-    ]
-    schema = "segment long, seed array<string>, item string"
-    near = lookup(members, constant_frame(members.sparkSession, seed_items, schema), "item")
-    within = near.where(is_subset("itemset", "seed") & F.expr("item = itemset[0]"))
-    return within.selectExpr("segment", "rank", "1D AS share")
-
-
-def _assigned(profiles: DataFrame, typical: Saved) -> DataFrame:
-    """Give each list of patterns the ``segment`` in which those have the greatest total share."""
-    shares = typical.select("segment", "rank", "share")
-    # Shares are added as decimals, so that ties do not depend on the order of adding.
+
+
+def _seed_patterns(sets: Saved) -> DataFrame:
+    """The disjoint sets that stand out most, each a ``seed`` with the ``rank`` of each subset."""
+    best = best_disjoint(sets.frame)
+    seed_items = [(seed.rank, seed.itemset, item) for seed in best for item in seed.itemset]
+    schema = "seed long, whole array<string>, item string"
+    seeds = constant_frame(sets.frame.sparkSession, seed_items, schema)
+    near = lookup(sets.frame.withColumn("item", F.col("itemset")[0]), seeds, "item")
+    return near.where(is_subset("itemset", "whole")).select("seed", "rank")
+
+
+def _without_offshoots(typical: Saved, sets: Saved) -> DataFrame:
+    """Leave out each group whose seed has only items that one earlier group typically has."""
+    items = sets.selectExpr("rank", "size", "explode(itemset) AS item")
+    usual = lookup(typical.frame, items, "rank").selectExpr("seed AS earlier", "item").distinct()
+    seeds = lookup(typical.frame.selectExpr("seed AS rank").distinct(), items, "rank")
+    shared = lookup(seeds, usual, "item").where("earlier < rank").groupBy("rank", "size", "earlier")
+    offshoots = shared.count().where("count = size").selectExpr("rank AS seed")
+    return lookup(typical.frame, offshoots, "seed", "anti")
+
+
+def _typical_patterns(members: Saved, share: Fraction) -> DataFrame:
+    is_typical = f"n_with * {share.denominator} >= n_baskets * {share.numerator}"
+    return _pattern_counts(members).where(is_typical).select("seed", "rank")
+
+
+def _reassigned(members: Saved, typical: Saved, share: Fraction) -> DataFrame:
+    """Move each list of patterns to the group that it fits best, if that beats its own."""
+    profile = ["patterns", "n_baskets", "own"]
+    current = members.frame.selectExpr("patterns", "n_baskets", "seed AS own")
+    held = lookup(current.selectExpr("*", "explode(patterns) AS rank"), typical, "rank")
+    options = held.selectExpr(*profile, "seed", "1L AS n_held").unionByName(
+        current.selectExpr("*", "own AS seed", "0L AS n_held")
+    )
+    sizes = typical.reduced_to(typical.frame.groupBy("seed").agg(F.expr("count(*) AS n_typical")))
+    fit = f"n_held * {share.denominator} - coalesce(n_typical, 0) * {share.numerator}"
+    preference = f"struct(seed IS NOT NULL, {fit}, seed <=> own, -seed)"
     return (
-        lookup(profiles.selectExpr("*", "explode(patterns) AS rank"), shares, "rank")
-        .groupBy("patterns", "n_baskets", "segment")
-        .agg(F.expr("sum(cast(share AS decimal(7, 6))) AS fit"))
-        .groupBy("patterns", "n_baskets")
-        .agg(F.expr("min_by(segment, struct(-fit, segment)) AS segment"))
+        lookup(totals(options, [*profile, "seed"], ["n_held"]), sizes, "seed", "left")
+        .groupBy(*profile)
+        .agg(F.expr(f"max_by(seed, {preference}) AS seed"))
+        .selectExpr("patterns", "n_baskets", "seed", "NOT seed <=> own AS has_moved")
     )
 
 
-def _pattern_shares(members: Saved) -> DataFrame:
-    """Per ``segment`` and pattern ``rank``: the segment's ``n_baskets`` and ``share`` with it."""
-    sizes = members.reduced_to(totals(members.frame, ["segment"], ["n_baskets"]))
+def _pattern_counts(members: Saved) -> DataFrame:
+    """Per ``seed`` and pattern ``rank``: the group's ``n_baskets`` and its ``n_with`` it."""
+    sizes = members.reduced_to(totals(members.frame, ["seed"], ["n_baskets"]))
     counts = (
-        members.frame.selectExpr("segment", "n_baskets", "explode(patterns) AS rank")
-        .groupBy("segment", "rank")
+        members.frame.selectExpr("seed", "n_baskets", "explode(patterns) AS rank")
+        .groupBy("seed", "rank")
         .agg(F.sum("n_baskets").alias("n_with"))
     )
-    return lookup(counts, sizes, "segment").selectExpr("*", "n_with / n_baskets AS share")
+    return lookup(counts, sizes, "seed")

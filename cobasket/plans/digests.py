@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobasket.execution.constants import constant_frame
 from cobasket.execution.lineage import new_folder
 from cobasket.execution.ordering import top_per_group
 from cobasket.mining.containment import match_frequent
@@ -145,21 +146,23 @@ def significant_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compressing_itemset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to 50 combinations that together describe all receipts most briefly."""
-    receipts = retail.receipt_baskets(spark, data_dir)
-    return flat(compressing_itemsets(receipts, one_receipt_in(500), n_itemsets=50))
+    """The combinations that together describe all receipts most briefly, the best ones first."""
+    return flat(compressing_itemsets(retail.receipt_baskets(spark, data_dir), one_receipt_in(500)))
 
 
 def basket_pattern_segments(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Group receipts into 20 shopping missions, store each one's group and describe the groups.
+    """Group receipts into shopping missions, store each one's group and describe the groups.
 
-    A group is described by the five typical sets that account for most items in its receipts.
+    A group is described by the five sets that account for most items in its receipts. One row
+    without a segment counts the receipts that hold no frequent combination at all.
     """
-    found = segment_baskets(retail.receipt_baskets(spark, data_dir), one_receipt_in(500), 20)
+    found = segment_baskets(retail.receipt_baskets(spark, data_dir), one_receipt_in(500))
     output = output or new_folder(spark, "segments")
     VersionedTable(spark, output, "basket_id long, segment long").write(found.assignments)
     order = [F.expr("-share * size(itemset)"), "itemset"]
     described = top_per_group(found.descriptions, ["segment"], order, 5)
-    return flat(described.select("segment", "n_baskets", "ordinal", "itemset", "share", "lift"))
+    described = described.select("segment", "n_baskets", "ordinal", "itemset", "share", "lift")
+    plain = constant_frame(spark, [(found.n_plain,)], "n_baskets long").where("n_baskets > 0")
+    return flat(described).unionByName(plain, allowMissingColumns=True)

@@ -160,8 +160,8 @@ def itemset_response_classifier(
 
 
 def responder_contrast_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the cards that answered the first mailing have bought more, or less, than the others."""
-    mailed = retail.table(spark, data_dir, "cards").where("wave = 1")
+    """What the cards that answered a mailing have bought more, or less, than those that did not."""
+    mailed = retail.table(spark, data_dir, "cards")
     labels = mailed.selectExpr("card_no AS basket_id", "responded AS label")
     cards, support = retail.card_baskets(spark, data_dir), MinSupport.one_in(10, at_least=20)
     return flat(contrasts.contrast_itemsets(cards, labels, support, risk=0.05))

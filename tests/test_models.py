@@ -18,6 +18,7 @@ from tests.helpers import (
     assert_rows,
     baskets_from,
     contents,
+    frequent,
     rows_of,
     run_sql,
     subsets,
@@ -84,7 +85,7 @@ def test_planted_bundles_are_significant_against_the_stated_expectation(spark):
 
 def test_the_summary_finds_the_bundles_and_accounts_for_every_bit(spark, long_baskets):
     pairs = planted_pairs(93, 400, BUNDLES)
-    summary = compressing_itemsets(baskets_from(spark, pairs), MinSupport(20), 6)
+    summary = compressing_itemsets(baskets_from(spark, pairs), MinSupport(20))
     rows = summary.orderBy("ordinal").collect()
     table, baskets = [tuple(row.itemset) for row in rows], list(contents(pairs).values())
     assert set(table[:3]) == set(BUNDLES)
@@ -94,6 +95,18 @@ def test_the_summary_finds_the_bundles_and_accounts_for_every_bit(spark, long_ba
         assert row.n_uses == uses[tuple(row.itemset)]
         assert 0 < row.bits_saved == pytest.approx(before - after)
         assert row.size_left == pytest.approx(after / lengths[0])
+    unlisted = [s for s in frequent(pairs, 20) if len(s) > 1 and s not in table]
+    assert min(description_bits(baskets, [*table, s])[0] for s in unlisted) > lengths[-1]
+
+
+def test_the_summary_and_the_segments_take_as_many_bundles_as_there_are(spark):
+    bundles = [("bag", f"first {n:02}", f"second {n:02}") for n in range(70)]
+    pairs = [(key, item) for key in range(700) for item in bundles[key % 70]]
+    baskets = baskets_from(spark, pairs)
+    assert_rows(compressing_itemsets(baskets, MinSupport(5)).select("itemset"), zip(bundles))
+    segments = dict(rows_of(segment_baskets(baskets, MinSupport(5)).assignments))
+    assert sorted(segments[key] for key in range(70)) == list(range(1, 71))
+    assert all(segments[key] == segments[key % 70] for key in segments)
 
 
 def test_segments_separate_the_planted_missions(spark):
@@ -102,13 +115,13 @@ def test_segments_separate_the_planted_missions(spark):
     pairs = [(key, item) for key in range(150) for item in rng.sample(missions[key >= 90], 3)]
     pairs += [(150, ""), (150, None), (None, "gin")]
     pairs += [(key, item) for key in range(151, 156) for item in ("nails", "saw")]
-    found = segment_baskets(baskets_from(spark, pairs), MinSupport(5), n_segments=2)
+    found = segment_baskets(baskets_from(spark, pairs), MinSupport(5))
     segments = dict(rows_of(found.assignments))
     mission_of = {segments[0]: missions[0], segments[90]: missions[1]}
     assert set(mission_of) == {1, 2}
-    expected = [segments[0]] * 90 + [segments[90]] * 60 + [None] * 6
-    assert segments == dict(enumerate(expected))
-    for row in found.descriptions.collect():
+    expected = [segments[0]] * 90 + [segments[90]] * 60 + [None] + [3] * 5
+    assert segments == dict(enumerate(expected)) and found.n_plain == 1
+    for row in found.descriptions.where("segment < 3").collect():
         assert set(row.itemset) < set(mission_of[row.segment])
         assert row.lift == pytest.approx(156 / row.n_baskets)
 
@@ -183,5 +196,5 @@ def test_digests_of_the_sample_receipts(spark, data_root, tmp_path):
     summary = digests.compressing_itemset_summary(spark, data).collect()
     assert 0 < min(row.size_left for row in summary) < 0.95
     segments = digests.basket_pattern_segments(spark, data, str(tmp_path))
-    stored = spark.read.parquet(f"{tmp_path}/*").dropna().groupBy("segment").count()
+    stored = spark.read.parquet(f"{tmp_path}/*").groupBy("segment").count()
     assert set(rows_of(segments, "segment", "n_baskets")) == set(rows_of(stored))
