@@ -46,16 +46,17 @@ def emerging_itemsets(monthly: Baskets, support: MinSupport, min_growth: int) ->
 def seasonal_itemsets(monthly: Baskets, support: MinSupport, min_lift: int) -> DataFrame:
     """Combinations that are frequent over all months together, but crowd into one of them.
 
-    ``peak_month`` is the earliest month with the set's highest count, the ``peak_support``. Its
-    share of that month's baskets is ``lift`` times its share of all, and at least ``min_lift``.
+    ``peak_month`` is the earliest month in which the set has its highest share of the baskets, and
+    ``peak_support`` its count there. That share is ``lift`` times its share of all baskets, and
+    the lift is at least ``min_lift``.
     """
     pooled = Baskets.of(monthly.rows, F.struct(*monthly.key), "item")
     matches = match_frequent(pooled, support)
     counts = matches.hits.groupBy("set_no", "basket_id.month_start").count()
-    peaks = top_per_group(counts, ["set_no"], [F.desc("count"), "month_start"], 1)
     sizes = monthly.rows.select(*monthly.key).distinct().groupBy("month_start").count()
+    shares = lookup(counts, sizes.withColumnRenamed("count", "n_baskets"), "month_start")
     return (
-        lookup(peaks, sizes.withColumnRenamed("count", "n_baskets"), "month_start")
+        top_per_group(shares, ["set_no"], [F.expr("-count / n_baskets"), "month_start"], 1)
         .join(matches.sets.frame, "set_no")
         .where(
             exact_product("count", pooled.count) >= exact_product("support", "n_baskets", min_lift)

@@ -88,9 +88,11 @@ SEASONAL_ITEMSETS_SQL = f"""{sql.mined(_POOLED_MONTHS_SQL, "greatest(n / 500, 7)
         SELECT basket_id.month AS peak_month, count(DISTINCT basket_id) AS n_month
         FROM members GROUP BY ALL
     ), peaks AS (
-        SELECT itemset, basket_id.month AS peak_month, count(*) AS peak_support
-        FROM occurrences WHERE len(itemset) > 1 GROUP BY 1, 2
-        QUALIFY row_number() OVER (PARTITION BY itemset ORDER BY peak_support DESC, peak_month) = 1
+        SELECT itemset, peak_month, count(*) AS peak_support
+        FROM occurrences JOIN months ON peak_month = basket_id.month
+        WHERE len(itemset) > 1 GROUP BY itemset, peak_month, n_month
+        QUALIFY row_number() OVER (
+            PARTITION BY itemset ORDER BY peak_support / n_month DESC, peak_month) = 1
     )
     SELECT {sql.FLAT_ITEMSET}, size, support, peak_month, peak_support,
         peak_support / n_month * n / support AS lift

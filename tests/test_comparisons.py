@@ -43,6 +43,12 @@ def test_a_seasonal_set_peaks_in_its_earliest_best_month(spark):
     assert_rows(found, [(["a", "b"], 2, 4, DECEMBER, 2, 2.0), (["c", "d"], 2, 3, MARCH, 3, 2.4)])
 
 
+def test_a_season_can_lie_in_a_small_month(spark):
+    months = {DECEMBER: ["ab"] * 3 + ["q"] * 15, JANUARY: ["ab"] * 2}
+    found = seasonal_itemsets(monthly_baskets(spark, months), MinSupport(3), min_lift=2)
+    assert_rows(found, [(["a", "b"], 2, 5, JANUARY, 2, 4.0)])
+
+
 @pytest.fixture
 def two_habits(spark) -> Baskets:
     """Half of the keys hold a and half b, together under even keys and apart under odd ones."""
