@@ -16,13 +16,21 @@ _HOT_SLOT_FACTOR = 4
 
 
 def lookup(
-    rows: DataFrame, table: Saved | DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: Saved | DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    reused: bool = False,
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to ``table``; ``how`` is inner, left, semi or anti.
 
     The table is broadcast if its measured size allows; a plain frame is checkpointed to measure
     it. Otherwise both sides are shuffled, with the rows of hot keys salted over as many tasks as
     they need. Finding those keys takes one more pass over the key columns of ``rows``.
+
+    If the result is ``reused``, a shuffled join is saved so that it runs once. A broadcast join is
+    cheaper to run again than to write down.
     """
     keys = [on] if isinstance(on, str) else list(on)
     limit = BROADCAST_BYTES.get(rows.sparkSession)
@@ -32,7 +40,8 @@ def lookup(
         table = save(table.frame)
     if table.n_bytes <= limit:
         return rows.join(F.broadcast(table.frame), keys, how)
-    return _salted_join(rows, table.frame, keys, how)
+    joined = _salted_join(rows, table.frame, keys, how)
+    return save(joined).frame if reused else joined
 
 
 def distinct_keys(rows: DataFrame, key: str, **metrics: str) -> Saved:

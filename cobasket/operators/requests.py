@@ -59,8 +59,8 @@ def run_requests(requests: DataFrame, pairs: Baskets) -> RequestResults:
     oriented = pairs.rows.selectExpr(both_cases)
     row_counts = oriented.groupBy("case_no", "basket_id").count()
     keys = lookup(row_counts, variants, "case_no").where("count > row_filter")
-    rows = lookup(oriented, keys.select(*_VARIANT, "basket_id"), ["case_no", "basket_id"])
-    baskets = Baskets(rows, _VARIANT)
+    keys = keys.select(*_VARIANT, "basket_id")
+    baskets = Baskets(lookup(oriented, keys, ["case_no", "basket_id"], reused=True), _VARIANT)
 
     mined = lookup(frequent_itemsets(baskets, variants), checked.reduced_to(valid), _VARIANT)
     wanted = mined.where("support >= min_support")

@@ -21,7 +21,8 @@ def _order_baskets(spark: SparkSession, data_dir: str, attribute: str) -> Basket
     """One attribute of the parts in each order."""
     lines = table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey")
     parts = table(spark, data_dir, "part").selectExpr("p_partkey AS l_partkey", attribute)
-    return Baskets.of(lookup(lines, in_place(parts), "l_partkey"), "l_orderkey", attribute)
+    described = lookup(lines, in_place(parts), "l_partkey", reused=True)
+    return Baskets.of(described, "l_orderkey", attribute)
 
 
 def _customer_baskets(spark: SparkSession, data_dir: str) -> Baskets:
@@ -104,8 +105,8 @@ def order_attribute_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     nations = table(spark, data_dir, "nation").selectExpr(
         "n_nationkey AS c_nationkey", "n_name AS nation"
     )
-    described = lookup(orders, in_place(customers), "c_custkey", "left")
-    described = lookup(described, in_place(nations), "c_nationkey", "left")
+    described = lookup(orders, in_place(customers), "c_custkey", "left", reused=True)
+    described = lookup(described, in_place(nations), "c_nationkey", "left", reused=True)
     attributes = ("status", "priority", "year", "segment", "nation")
     items = F.explode(F.array(*(F.concat(F.lit(f"{name}="), name) for name in attributes)))
     # An order without any known attribute has no rows in the baskets, but counts towards the share.
