@@ -1,21 +1,24 @@
 """Cheaper mining that trades exact supports for a stated error."""
 
 import math
-from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cobasket.execution.lineage import save
 from cobasket.mining.baskets import Baskets
 from cobasket.mining.coding import totals
-from cobasket.mining.frequent import encode_frequent, frequent_itemsets
-from cobasket.mining.long_baskets import LongBaskets
+from cobasket.mining.frequent import frequent_itemsets
 from cobasket.mining.support import MinSupport
+from cobasket.operators import lossy_counts
 
-# Pairs that a task gathers before it merges them into its counters and prunes those.
-_PAIRS_PER_MERGE = 200_000
+cloudpickle.register_pickle_by_value(lossy_counts)
+
+# A task counts pairs in stretches of baskets that have about this many items.
+_STRETCH_ITEMS = 1_000_000
 
 
 def sampled_itemsets(
@@ -40,51 +43,21 @@ def sampled_itemsets(
 def heavy_pairs(baskets: Baskets, share: Fraction, error: Fraction) -> DataFrame:
     """Every pair in at least ``share`` of the baskets, by lossy counting (Manku and Motwani, 2002).
 
-    Each task goes through its baskets once and keeps counters only for pairs that recur often
-    enough; just those are shuffled. An ``est_support`` is never too high, and too low by at most
-    ``error`` times the number of baskets. No pair below ``share - error`` is reported.
+    The rows are read and grouped once. A task forms the pairs of a stretch of whole baskets, and
+    passes on only those that recur often enough in it, along with the number of baskets. An
+    ``est_support`` is never too high, and too low by at most ``error`` times the number of baskets.
+    No pair below ``share - error`` is reported. The catalogue bounds the length of a basket.
     """
     if not 0 <= error < share:
         raise ValueError(f"the error must be from 0 to below the share {share}, not {error}")
-    coded = encode_frequent(baskets, MinSupport(share=share - error))
-    pair = ["min_support", "head", "partner"]
-    survivors = (
-        coded.short.spread_for(coded.short.metrics["n_pairs"])
-        .selectExpr("min_support", "codes", "posexplode(codes) AS (place, partner)")
-        .selectExpr("*", "explode(slice(codes, 1, place)) AS head")
-        .selectExpr(*pair, "place = 1 AS opens_basket")
-        .mapInPandas(_lossy_counter(pair, error), f"{' long, '.join(pair)} long, support long")
+    whole = baskets.rows.groupBy(*baskets.key).agg(F.collect_set("item").alias("items"))
+    survivors = whole.select("items").mapInArrow(
+        partial(lossy_counts.count_pairs, error=error, stretch_items=_STRETCH_ITEMS),
+        "item_a string, item_b string, est_support long",
     )
-    counts = totals(survivors, pair, ["support"]).withColumn("codes", F.array("head", "partner"))
-    if coded.long:
-        long = LongBaskets(coded)
-        counts = long.added_to(long.discounted(counts).drop("head", "partner"))
-    heavy = counts.where("support >= min_support")
-    return coded.decode_pairs(heavy.selectExpr("codes", "support AS est_support"))
-
-
-def _lossy_counter(
-    pair: list[str], error: Fraction
-) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A task function. It is a closure, so that executors need not have this package installed."""
-    pairs_per_merge = _PAIRS_PER_MERGE
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # A counter's `missed` is the most that the pair can have lost before the counter began.
-        held, n_unmerged, n_baskets, allowance = [], 0, 0, 0
-
-        def merged() -> pd.DataFrame:
-            groups = pd.concat(held).groupby(pair, as_index=False, sort=False)
-            counters = groups.agg({"support": "sum", "missed": "min"})
-            return counters[counters.support + counters.missed > math.floor(error * n_baskets)]
-
-        for batch in batches:
-            held.append(batch[pair].assign(support=1, missed=allowance))
-            n_unmerged += len(batch)
-            n_baskets += int(batch.opens_basket.sum())
-            if n_unmerged >= pairs_per_merge:
-                held, n_unmerged, allowance = [merged()], 0, math.floor(error * n_baskets)
-        if held:
-            yield merged().drop(columns="missed")
-
-    return count
+    counts = save(
+        totals(survivors, ["item_a", "item_b"], ["est_support"]),
+        n_baskets="coalesce(max(est_support), 0)",
+    )
+    needed = MinSupport(share=share - error).among(counts.metrics["n_baskets"])
+    return counts.frame.where(F.isnotnull("item_a") & (F.col("est_support") >= needed))

@@ -3,11 +3,11 @@
 import random
 from fractions import Fraction
 
-import pandas as pd
+import pyarrow as pa
 import pytest
 
 from cobasket import Baskets, MinSupport
-from cobasket.operators import approximate, summaries
+from cobasket.operators import approximate, lossy_counts, summaries
 from cobasket.plans import estimates, sql_parts
 from tests.helpers import (
     all_supports,
@@ -47,7 +47,7 @@ def test_a_small_input_is_taken_whole(spark):
 
 
 def test_heavy_pairs_miss_at_most_the_error(spark, long_baskets, configure, monkeypatch):
-    monkeypatch.setattr(approximate, "_PAIRS_PER_MERGE", 50)
+    monkeypatch.setattr(approximate, "_STRETCH_ITEMS", 300)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
     pairs = random_pairs(seed=82, n_baskets=2000)
     supports, n = all_supports(pairs), len(contents(pairs))
@@ -62,9 +62,24 @@ def test_heavy_pairs_miss_at_most_the_error(spark, long_baskets, configure, monk
 def test_lossy_counting_forgets_pairs_that_do_not_recur():
     rng = random.Random(83)
     seconds = [0 if n % 10 == 0 else rng.randrange(1, 10**9) for n in range(10_000)]
-    batch = pd.DataFrame({"second": seconds, "opens_basket": True})
-    (kept,) = approximate._lossy_counter(["second"], Fraction(1, 100))(iter([batch]))
-    assert kept.values.tolist() == [[0, 1000]]
+    baskets = [["x", str(second)] for second in seconds] + [[*map(str, range(1, 50_000))]]
+    counts = lossy_counts.count_pairs([pa.record_batch({"items": baskets})], Fraction(1, 100), 1)
+    kept = [tuple(row.values()) for batch in counts for row in batch.to_pylist()]
+    assert kept == [(None, None, 10_001), ("0", "x", 1000)]
+
+
+def test_heavy_pairs_read_the_rows_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = multiples(spark, 600, [2, 3]).rows
+    baskets = Baskets(rows.mapInArrow(counted, rows.schema))
+    assert_rows(approximate.heavy_pairs(baskets, Fraction(1, 4), Fraction(0)), [("2", "3", 100)])
+    assert n_read.value == 500
 
 
 def test_merged_summaries_count_a_key_once(spark):
