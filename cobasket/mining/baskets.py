@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import Saved, save
 from cobasket.execution.settings import LONG_BASKET_PAIRS, LONG_BASKET_ROWS
+from cobasket.functions.itemsets import size_of
 from cobasket.mining.support import MinSupport
 
 # Unique, and smaller for rarer items: the top byte holds the logarithm of the row count.
@@ -18,7 +19,7 @@ _ITEM_CODE = "shiftleft(floor(2 * log2(n_rows)), 56) + monotonically_increasing_
 _RESERVED = set(
     "basket_id item itemset items size support count n_rows n_baskets min_support "
     "code codes head stem partner n_later first second others place block set_no "
-    "detail details".split()
+    "detail details slice".split()
 )
 
 
@@ -60,7 +61,7 @@ class Baskets:
 
     def restricted_to(self, keys: Saved | DataFrame) -> "Baskets":
         """The baskets whose key is listed in ``keys``."""
-        return Baskets(lookup(self.rows, keys, self.key, "semi"), self.by)
+        return Baskets(lookup(self.rows, keys, self.key, "semi", reused=True), self.by)
 
     def members(self) -> DataFrame:
         """One row per basket and item, with the ``n_rows`` that it stands for."""
@@ -71,17 +72,28 @@ class Baskets:
         counts = [F.count("*").alias("size"), F.sum("n_rows").alias("n_rows")]
         return self.members().groupBy(*self.key).agg(*counts)
 
+    def sliced(self) -> DataFrame:
+        """Each basket as rows of sorted ``items``, with their ``size`` and ``n_rows``.
+
+        An ordinary basket is one row. A long one is sorted by the whole cluster and stays in
+        pieces, which follow each other by ``slice``, so this form has no limit on its length.
+        """
+        short, long = self._short_and_long()
+        return short.withColumn("slice", F.lit(0)).unionByName(long)
+
     def assembled(self) -> DataFrame:
         """One row per basket with its sorted ``items``, their ``size`` and its ``n_rows``.
 
-        Meant for output. Repeats are merged across the cluster first, so the task that writes a
-        basket receives nothing but the items of that output row.
+        Meant for output. All that is left to one task is to string together the :meth:`sliced`
+        pieces of a long basket, which must fit Spark's 2 GB for a value.
         """
-        return self.members().groupBy(*self.key).agg(
-            F.sort_array(F.collect_list("item")).alias("items"),
-            F.count("*").alias("size"),
+        short, long = self._short_and_long()
+        joined = long.groupBy(*self.key).agg(
+            F.expr("flatten(sort_array(collect_list(struct(slice, items))).items) AS items"),
+            F.sum("size").alias("size"),
             F.sum("n_rows").alias("n_rows"),
         )
+        return short.unionByName(joined)
 
     def item_supports(self) -> DataFrame:
         """One row per item with its ``support``, the number of baskets that hold it."""
@@ -117,6 +129,25 @@ class Baskets:
             return None
         return self._census.where("basket_id IS NOT NULL").select(*self.key)
 
+    def _short_and_long(self) -> tuple[DataFrame, DataFrame]:
+        """The ordinary baskets whole, and the slices of the long ones."""
+        limit = LONG_BASKET_ROWS.get(self.rows.sparkSession)
+        counts = self.rows.groupBy(*self.key).count()
+        long_keys = save(counts.where(F.col("count") > limit).select(*self.key))
+        short, long = (lookup(self.rows, long_keys, self.key, how) for how in ("anti", "semi"))
+        whole = short.groupBy(*self.key).agg(
+            F.sort_array(F.collect_set("item")).alias("items"),
+            size_of(F.collect_set("item")).alias("size"),
+            F.count("*").alias("n_rows"),
+        )
+        ranged = Baskets(long, self.by).members().repartitionByRange(*self.key, "item")
+        pieces = ranged.withColumn("slice", F.spark_partition_id()).groupBy(*self.key, "slice")
+        return whole, pieces.agg(
+            F.sort_array(F.collect_list("item")).alias("items"),
+            F.count("*").alias("size"),
+            F.sum("n_rows").alias("n_rows"),
+        )
+
     @cached_property
     def _census(self) -> Saved:
         """Rows per item, baskets per group and the long keys, in one table."""

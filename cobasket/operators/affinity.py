@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
@@ -40,16 +40,48 @@ def substitute_pairs(baskets: Baskets, support: MinSupport, max_lift: Fraction)
 def similar_baskets(baskets: Baskets, min_shared: int, min_jaccard: Fraction) -> DataFrame:
     """Pairs of keys, ``key_a`` before ``key_b``, with their ``n_shared`` items and ``jaccard``.
 
-    Two keys that share many items are a frequent pair of the transposed baskets. An item that
-    nearly every key holds is a long basket there, so it counts without pairing up its keys.
+    Two baskets that share ``n`` items share one that is not among the ``n - 1`` commonest of either
+    (Xiao, Wang, Lin and Yu, 2008). So only a basket's rarer items propose pairs, between baskets
+    of like size, and an item that nearly every key holds counts without pairing up its keys.
     """
-    coded = encode_frequent(baskets.transposed(), MinSupport(min_shared))
-    pairs = pairs_of(coded).toDF("key_a", "key_b", "n_shared")
-    sizes = save(coded.item_supports().select("item", "support"))
-    for side in ("key_a", "key_b"):
-        pairs = lookup(pairs, sizes.renamed(side, f"{side}_size"), side)
-    n_either = F.expr("key_a_size + key_b_size - n_shared")
-    return pairs.where(
-        exact_product("n_shared", min_jaccard.denominator)
-        >= exact_product(n_either, min_jaccard.numerator)
-    ).select("key_a", "key_b", "n_shared", (F.col("n_shared") / n_either).alias("jaccard"))
+    members = save(baskets.members().selectExpr("string(basket_id) AS key", "item"))
+    # Items are ranked by a coarse class of their frequency, so that no basket has to be sorted.
+    classes = members.frame.groupBy("item").agg(F.expr("floor(4 * log2(count(*))) AS commonness"))
+    ranked = members.reduced_to(lookup(members.frame, members.reduced_to(classes), "item"))
+    of_key = Window.partitionBy("key")
+    steps = save(
+        ranked.frame.groupBy("key", "commonness")
+        .count()
+        .withColumn("size", F.sum("count").over(of_key))
+        .withColumn("n_left", F.sum("count").over(of_key.orderBy(F.desc("commonness"))))
+        .where(F.col("n_left") >= min_shared)
+    )
+    proposers = save(lookup(ranked.frame, steps, ["key", "commonness"]))
+
+    def at_least(part: Column | str, whole: Column | str, share: Fraction) -> Column:
+        return exact_product(part, share.denominator) >= exact_product(whole, share.numerator)
+
+    # The smaller basket must share more of itself than the larger one.
+    smaller = proposers.where(at_least("n_left", "size", 2 * min_jaccard / (1 + min_jaccard)))
+    larger = proposers.where(at_least("n_left", "size", min_jaccard))
+    proposed = save(
+        lookup(larger.frame.selectExpr("item", "key other", "size other_size"), smaller, "item")
+        .where("size < other_size OR (size = other_size AND key < other)")
+        .where(at_least("size", "other_size", min_jaccard))
+        .selectExpr("key", "other", "size + other_size AS n_both")
+        .distinct()
+    )
+    tried = lookup(proposed.frame, members, "key")
+    shared = lookup(tried, members.renamed("other", "item"), ["other", "item"], "semi")
+    n_shared, n_either = F.col("count"), F.col("n_both") - F.col("count")
+    return (
+        shared.groupBy("key", "other", "n_both")
+        .count()
+        .where((n_shared >= min_shared) & at_least(n_shared, n_either, min_jaccard))
+        .select(
+            F.least("key", "other").alias("key_a"),
+            F.greatest("key", "other").alias("key_b"),
+            n_shared.alias("n_shared"),
+            (n_shared / n_either).alias("jaccard"),
+        )
+    )

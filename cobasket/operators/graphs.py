@@ -1,6 +1,6 @@
 """Baskets seen as graphs: families of linked items, and the dense core of keys and items."""
 
-from itertools import count
+from itertools import count, cycle, permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,14 +63,29 @@ def dense_core(baskets: Baskets, min_items: int, min_keys: int) -> Baskets:
     """The largest part in which every key has ``min_items`` items and every item ``min_keys`` keys.
 
     Keys and items that fall short are removed, which may make others fall short, until none does.
+    The pairs are counted once. Each step subtracts only the pairs of those just removed.
     """
-    members = save(baskets.members().drop("n_rows"))
-    while True:
-        core = members.frame
-        for side, needed in (("basket_id", min_items), ("item", min_keys)):
-            short = core.groupBy(side).count().where(F.col("count") < needed).select(side)
-            core = lookup(core, members.reduced_to(short), side, "anti")
-        remaining = save(core)
-        if remaining.n_rows == members.n_rows:
-            return Baskets(remaining.frame)
-        members = remaining
+    pairs = save_as_table(baskets.members().drop("n_rows")).frame
+    needed = {"basket_id": min_items, "item": min_keys}
+
+    def counted(rows: DataFrame, side: str, name: str) -> DataFrame:
+        return rows.groupBy(side).agg(F.count("*").alias(name))
+
+    def stored(degrees: DataFrame, side: str) -> Saved:
+        return save_as_table(degrees, n_short=f"count_if(degree < {needed[side]})")
+
+    def left_on(side: str) -> Saved:
+        return degrees[side].where(F.col("degree") >= needed[side])
+
+    degrees = {side: stored(counted(pairs, side, "degree"), side) for side in needed}
+    for side, other in cycle(permutations(needed)):
+        short = degrees[side].where(F.col("degree") < needed[side])
+        losses = counted(lookup(pairs, short.select(side), side, "semi"), other, "lost")
+        lowered = degrees[other].frame.join(losses, other, "left")
+        lowered = lowered.selectExpr(other, "degree - coalesce(lost, 0) AS degree")
+        degrees[side], degrees[other] = left_on(side), stored(lowered, other)
+        if not degrees[other].metrics["n_short"]:
+            break
+    for side in needed:
+        pairs = lookup(pairs, degrees[side].select(side), side, "semi")
+    return Baskets(pairs).saved()

@@ -55,7 +55,7 @@ BASKETS_BY_KEY_SQL = _assembled_sql(sql.CARDS)
 
 def baskets_transposed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's distinct visitors: the visit exports keyed by their second field."""
-    return flat(retail.visitor_baskets(spark, data_dir).transposed().assembled(), "items")
+    return flat(retail.visitor_baskets(spark, data_dir).saved().transposed().assembled(), "items")
 
 
 BASKETS_TRANSPOSED_SQL = _assembled_sql(sql.transposed(sql.csv_pairs("visit_lines")))
@@ -63,8 +63,8 @@ BASKETS_TRANSPOSED_SQL = _assembled_sql(sql.transposed(sql.csv_pairs("visit_line
 
 def qualified_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baskets of buyers with more than 70 purchase lines, repeats included."""
-    assembled = retail.buyer_baskets(spark, data_dir).assembled()
-    return flat(assembled.where(F.col("n_rows") > BUYER_ROW_FILTER), "items")
+    buyers = retail.buyer_baskets(spark, data_dir).saved()
+    return flat(buyers.with_more_rows_than(BUYER_ROW_FILTER).assembled(), "items")
 
 
 QUALIFIED_BASKETS_SQL = _assembled_sql(sql.qualified(sql.csv_pairs("purchase_lines"), 70))

@@ -17,6 +17,14 @@ def test_baskets_hold_distinct_items_in_string_order(spark):
     assert baskets.count == 1
 
 
+def test_a_long_basket_is_sorted_in_slices(spark, long_baskets, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    items = sorted(map(str, range(900)))
+    baskets = baskets_from(spark, [(0, item) for item in items * 2] + [(1, "b"), (1, "a")])
+    assert max(row.size for row in baskets.sliced().collect()) < 300
+    assert_rows(baskets.assembled(), [(0, items, 900, 1800), (1, ["a", "b"], 2, 2)])
+
+
 def test_transposing_makes_keys_the_items(spark):
     assembled = baskets_from(spark, SMALL_PAIRS).transposed().assembled()
     assert dict(rows_of(assembled, "basket_id", "items"))["100"] == ("1", "2", "3", "5")

@@ -22,3 +22,10 @@ def test_the_core_sheds_a_tail_that_unravels_link_by_link(spark):
     baskets = baskets_from(spark, core + tail + tail)
     assert_rows(dense_core(baskets, min_items=2, min_keys=2).rows.select("basket_id", "item"), core)
     assert dense_core(baskets, min_items=2, min_keys=3).rows.isEmpty()
+
+
+def test_the_core_loses_a_hot_key_once_its_items_are_gone(spark, every_path):
+    core = [(key, item) for key in (1, 2) for item in "ab"]
+    hot = [(0, str(item)) for item in range(30)] + [(0, "a")] + [(key, "a") for key in range(3, 30)]
+    found = dense_core(baskets_from(spark, core + hot), min_items=2, min_keys=2)
+    assert_rows(found.rows.select("basket_id", "item"), core)

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from cobasket import MinSupport
+from cobasket import Baskets, MinSupport
 from cobasket.operators.affinity import similar_baskets, substitute_pairs
 from cobasket.operators.ranking import top_companions, top_itemsets
 from tests.helpers import all_supports, assert_rows, baskets_from, contents, random_pairs
@@ -55,3 +55,11 @@ def test_similar_baskets_count_very_common_items_too(spark, long_baskets):
     ]
     expected = [(a, b, n, n / either) for a, b, n, either in overlaps if n >= 2 and 2 * n >= either]
     assert_rows(similar_baskets(baskets_from(spark, PAIRS), 2, Fraction(1, 2)), expected)
+
+
+def test_items_that_everyone_holds_pair_up_nobody(spark):
+    # Pairing the holders of the seven common items would make over a billion pairs.
+    items = "explode(flatten(array(sequence(-7, -1), sequence(5 * twin, 5 * twin + 4)))) AS item"
+    rows = spark.range(20_000).selectExpr("id", "greatest(id, 1) AS twin").selectExpr("id", items)
+    found = similar_baskets(Baskets.of(rows, "id", "item"), 7, Fraction(1, 2))
+    assert_rows(found, [("0", "1", 12, 1.0)])
