@@ -2,7 +2,9 @@
 
 import math
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
@@ -19,6 +21,9 @@ _SMALLEST_USEFUL_TASK = 100_000
 # Beyond this, more tasks no longer balance the load and only cut a shuffle into smaller blocks.
 _MOST_TASKS_PER_CORE = 16
 
+# The folders that `save_as_table` has made within the innermost `scratch_tables` block.
+_own_tables: ContextVar[list[str]] = ContextVar("own_tables")
+
 
 @dataclass(frozen=True)
 class Saved:
@@ -101,6 +106,7 @@ def save_as_table(frame: DataFrame, **metrics: str) -> Saved:
     """
     spark = frame.sparkSession
     path = new_folder(spark, "table")
+    _own_tables.get([]).append(path)
 
     def written(observed: DataFrame) -> DataFrame:
         observed.write.parquet(path)
@@ -109,6 +115,19 @@ def save_as_table(frame: DataFrame, **metrics: str) -> Saved:
     return _observed(frame, metrics, written)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove just the tables that :func:`save_as_table` made in this block."""
+    made = []
+    token = _own_tables.set(made)
+    try:
+        yield
+    finally:
+        _own_tables.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def in_place(table: DataFrame) -> Saved:
     """Measure a stored table, or some columns of one, without copying it."""
     sizes = (f"{sql} AS {name}" for name, sql in _size_aggregates(table).items())

@@ -34,3 +34,6 @@ LONG_BASKET_PAIRS = Setting("spark.cobasket.longBasketPairs", 10_000_000)
 
 # A prefix that is followed by no more codes than this, in all baskets, is finished by one task.
 PREFIX_CODES = Setting("spark.cobasket.prefixCodes", 1_000_000)
+
+# A stream takes waiting files in batches of about this size, and leaves the rest to the next batch.
+BATCH_BYTES = Setting("spark.cobasket.batchBytes", 256 * 1024**3)

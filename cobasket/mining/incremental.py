@@ -5,6 +5,9 @@ ceiling on the support of all others. New rows can raise a support only in the b
 so just those baskets are counted and mined (Cheung, Han, Ng and Wong, 1996). A set that first shows
 up there is counted in the earlier baskets only when the ceiling no longer rules out that it is
 frequent.
+
+Each such update raises the ceiling by the support at which it mined. Small deliveries are therefore
+*pooled*: they are mined together, for one raise, until the pool has enough baskets to earn it.
 """
 
 from dataclasses import dataclass, replace
@@ -24,7 +27,7 @@ from cobasket.mining.containment import count_support, match
 from cobasket.mining.frequent import frequent_itemsets
 from cobasket.mining.support import MinSupport
 
-TALLY_SCHEMA = "itemset array<string>, support long, missed long"
+TALLY_SCHEMA = "itemset array<string>, support long, missed long, n_pooled long, pool_ceiling long"
 
 # A set is tracked from this part of the share that makes it frequent.
 _TRACKED_SHARE = Fraction(3, 4)
@@ -39,22 +42,27 @@ class Tally:
 
     Each tracked ``itemset`` has the ``support`` counted for it, and may have been ``missed`` in
     some baskets before that; a frequent one never was. No other set is in more than ``ceiling``.
+    Of that, ``pool_ceiling`` is due to the last ``n_pooled`` deliveries.
     """
 
     sets: DataFrame
     n_baskets: int
     ceiling: int
+    n_pooled: int = 0
+    pool_ceiling: int = 0
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
         """The reverse of :meth:`as_table`. An empty table is the tally of no baskets."""
-        totals = table.where("size(itemset) = 0").select("support", "missed").collect()
-        return cls(table.where("size(itemset) > 0"), *(totals[0] if totals else (0, 0)))
+        totals = table.where("size(itemset) = 0").drop("itemset").collect()
+        sets = table.where("size(itemset) > 0").select("itemset", "support", "missed")
+        return cls(sets, *(totals[0] if totals else (0, 0)))
 
     def as_table(self) -> DataFrame:
-        """The sets, and the two totals as the row of the empty set, which every basket contains."""
-        totals = [([], self.n_baskets, self.ceiling)]
-        return self.sets.unionByName(constant_frame(self.sets.sparkSession, totals, TALLY_SCHEMA))
+        """The sets, and the totals as the row of the empty set, which every basket contains."""
+        row = ([], self.n_baskets, self.ceiling, self.n_pooled, self.pool_ceiling)
+        totals = constant_frame(self.sets.sparkSession, [row], TALLY_SCHEMA)
+        return self.sets.unionByName(totals, allowMissingColumns=True)
 
     def frequent(self, support: MinSupport) -> DataFrame:
         """Each frequent ``itemset`` with its ``size`` and ``support``."""
@@ -63,15 +71,23 @@ class Tally:
 
 
 class TallyUpdate:
-    """The step from the tally of the ``stored`` basket rows to that with the ``arrived`` ones."""
+    """The step from the tally of the ``stored`` basket rows to that with the ``arrived`` ones.
+
+    ``pooled`` are those of the stored rows that the tally's pooled deliveries brought.
+    """
 
     def __init__(
-        self, before: Tally, stored: DataFrame, arrived: DataFrame, support: MinSupport
+        self,
+        before: Tally,
+        stored: DataFrame,
+        pooled: DataFrame,
+        arrived: DataFrame,
+        support: MinSupport,
     ) -> None:
         self.before = before
         self.support = support
         self._tracked = replace(support, share=support.share * _TRACKED_SHARE)
-        self._stored, self._arrived = stored, arrived
+        self._stored, self._pooled, self._arrived = stored, pooled, arrived
         self._everything = Baskets(stored.unionByName(arrived))
 
     @cached_property
@@ -87,7 +103,8 @@ class TallyUpdate:
     def after(self) -> Tally:
         """The tally of all rows."""
         if self.is_incremental:
-            return Tally(self._settled(), self._n_baskets, self._raised_ceiling)
+            pool = () if self._is_pool_full else (self.before.n_pooled + 1, self._pool_ceiling)
+            return Tally(self._settled(), self._n_baskets, self._raised_ceiling, *pool)
         n_baskets = self._everything.count
         mined = frequent_itemsets(self._everything, self._tracked)
         sets = save(mined.selectExpr("itemset", "support", "0L AS missed")).frame
@@ -115,7 +132,9 @@ class TallyUpdate:
 
     def _settled(self) -> DataFrame:
         """The sets still worth tracking, counted in full if they may have become frequent."""
-        sets = self._advanced.frame.where(f"support + missed > {self._raised_ceiling}").drop("gain")
+        sets = self._advanced.frame.drop("gain")
+        if self._is_pool_full:
+            sets = sets.where(f"support + missed > {self._raised_ceiling}")
         if not self._advanced.metrics["n_doubtful"]:
             return sets
         counted = count_support(self._everything, sets.where(self._is_doubtful).select("itemset"))
@@ -143,8 +162,16 @@ class TallyUpdate:
 
     @property
     def _raised_ceiling(self) -> int:
+        return self.before.ceiling - self.before.pool_ceiling + self._pool_ceiling
+
+    @property
+    def _pool_ceiling(self) -> int:
         n_touched = self._touched_keys.n_rows
-        return self.before.ceiling + min(self._tracked.among(n_touched) - 1, n_touched)
+        return min(self._tracked.among(n_touched) - 1, n_touched)
+
+    @property
+    def _is_pool_full(self) -> bool:
+        return self._pool_ceiling <= self._tracked.share * self._touched_keys.n_rows
 
     @cached_property
     def _n_baskets(self) -> int:
@@ -153,7 +180,7 @@ class TallyUpdate:
 
     @cached_property
     def _touched(self) -> Baskets:
-        """All rows of the baskets that have new ones; an earlier item ``was_stored``."""
+        """All rows of the baskets that have new or pooled ones; an earlier item ``was_stored``."""
         earlier = self._earlier_rows.withColumn("was_stored", F.lit(True))
         return Baskets(earlier.unionByName(self._arrived, allowMissingColumns=True))
 
@@ -163,4 +190,4 @@ class TallyUpdate:
 
     @cached_property
     def _touched_keys(self) -> Saved:
-        return distinct_keys(self._arrived, "basket_id")
+        return distinct_keys(self._arrived.unionByName(self._pooled), "basket_id")

@@ -56,13 +56,18 @@ CORRECTED_BASKETS_SQL = """
 def itemset_incremental_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, since: str = "2025-12-01"
 ) -> DataFrame:
-    """Store the itemsets of scans received before ``since``, add the rest and show what changed."""
+    """Bring stored itemsets up to date with the scans received since, and show what changed.
+
+    A new store starts from the scans received before ``since``. A used one goes on from the last
+    scan that it has seen, and refuses a table that differs from it up to there.
+    """
     store = ItemsetStore(spark, output or new_folder(spark, "itemsets"), one_receipt_in(500))
-    scans = retail.table(spark, data_dir, "till_scans")
-    is_new = F.col("received_at") >= F.lit(since).cast("timestamp_ntz")
-    old, new = (Baskets.of(scans.where(part), "receipt_id", "sku") for part in (~is_new, is_new))
-    store.absorb(old.rows, delivery=0)
-    return flat(store.absorb(new.rows, delivery=1).changes())
+    scans = retail.table(spark, data_dir, "till_scans").dropna(subset=["receipt_id", "sku"])
+    arrival = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), "received_at")
+    feed = scans.withColumns({"basket_id": scans.receipt_id, "item": scans.sku, "arrival": arrival})
+    if store.is_empty():
+        store.catch_up(feed.where(F.col("received_at") < F.lit(since).cast("timestamp_ntz")))
+    return flat(store.catch_up(feed).changes())
 
 
 _BOTH_STATES_SQL = """

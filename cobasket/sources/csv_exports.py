@@ -22,15 +22,13 @@ LINE_KINDS = ("blank", "broken", "header", "short", "pair")
 
 def read_baskets(spark: SparkSession, path: str, has_header: bool = True) -> Baskets:
     """The records of a file, or of all files under a folder, keyed by their first field."""
-    paths = list_files(spark, path)
-    header = header_of_files(spark, paths) if has_header else None
-    lines = as_lines(spark.read.options(**TEXT_OPTIONS).text(path))
-    return Baskets(pairs(lines, header))
+    header = header_of_files(spark, path) if has_header else None
+    return Baskets(pairs(_all_lines(spark, path), header))
 
 
 def follow_exports(spark: SparkSession, inbox: str, header: Sequence[str]) -> DataFrame:
     """The pairs of files arriving in ``inbox``. A stream has no first file, so name the header."""
-    return pairs(as_lines(spark.readStream.options(**TEXT_OPTIONS).text(inbox)), header)
+    return pairs(as_lines(files.stream_reader(spark).options(**TEXT_OPTIONS).text(inbox)), header)
 
 
 def baskets_of_lines(lines: DataFrame) -> Baskets:
@@ -38,10 +36,10 @@ def baskets_of_lines(lines: DataFrame) -> Baskets:
     return Baskets(pairs(lines, header_of_lines(lines)))
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """The data files at or under ``path``, ordered by name, folder by folder."""
-    found = spark.read.options(**TEXT_OPTIONS).text(path).inputFiles()
-    return sorted(map(files.path_of, found), key=lambda name: name.split("/"))
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of each data file at or under ``path`` that is not empty."""
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return listing.select(F.col("path").alias("file_name"))
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -59,14 +57,15 @@ def as_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def header_of_files(spark: SparkSession, paths: Sequence[str]) -> list[str] | None:
-    """The fields of the first record in the files. Normally only one line has to be read."""
-    if not paths:
+def header_of_files(spark: SparkSession, path: str) -> list[str] | None:
+    """The fields of the first record in the files by name. Normally only one line is read."""
+    listed = list_files(spark, path).orderBy(F.split("file_name", "/")).first()
+    if listed is None:
         return None
-    first = read_lines(spark, paths[:1]).where(_is_record()).where("block_start = 0").first()
+    first = read_lines(spark, listed).where(_is_record()).where("block_start = 0").first()
     if first is None:
         name = F.expr("split(url_decode(replace(file_name, '+', '%2B')), '/')")
-        placed = read_lines(spark, paths).withColumn("place", F.monotonically_increasing_id())
+        placed = _all_lines(spark, path).withColumn("place", F.monotonically_increasing_id())
         first = placed.where(_is_record()).orderBy(name, "block_start", "place").first()
     return first and csv_fields.values_of(first.raw_line)
 
@@ -115,6 +114,10 @@ def audit(lines: DataFrame, header: Sequence[str] | None) -> DataFrame:
     )
 
 
+def _all_lines(spark: SparkSession, path: str) -> DataFrame:
+    return as_lines(spark.read.options(**TEXT_OPTIONS).text(path))
+
+
 def _is_record() -> Column:
     line = F.col("raw_line")
     return csv_fields.is_well_quoted(line) & csv_fields.has_fields(line, 2)

@@ -1,14 +1,16 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
 import re
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from cobasket.execution.settings import BATCH_BYTES
 
-def path_of(uri: str) -> str:
-    """The path behind a URI that Spark reports, such as ``file:/a b`` for ``file:///a%20b``."""
-    return unquote(uri.replace(":///", ":/", 1))
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files, which takes a backlog in batches of the configured size."""
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES.get(spark))
 
 
 def literal(path: str) -> str:

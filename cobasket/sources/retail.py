@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cobasket.functions.itemsets import canonical
 from cobasket.mining.baskets import Baskets
+from cobasket.sources import files
 from cobasket.sources.csv_exports import baskets_of_lines
 
 # The columns of the till feed that the streaming jobs read.
@@ -20,7 +21,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def follow_scans(spark: SparkSession, inbox: str) -> DataFrame:
     """The till scans in Parquet files arriving under ``inbox``, as a stream."""
-    return spark.readStream.schema(SCAN_SCHEMA).parquet(inbox, recursiveFileLookup=True)
+    return files.stream_reader(spark).schema(SCAN_SCHEMA).parquet(inbox, recursiveFileLookup=True)
 
 
 def receipt_baskets(spark: SparkSession, data_dir: str) -> Baskets:

@@ -28,8 +28,8 @@ class BasketTable:
     cannot bring it back. Changes may therefore be merged in any order and any number of times.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 64) -> None:
-        self._rows = KeyedTable(spark, f"{folder}/baskets", _BASKET_SCHEMA, "receipt_id", n_buckets)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._rows = KeyedTable(spark, f"{folder}/baskets", _BASKET_SCHEMA, "receipt_id")
         self._rejected = VersionedTable(spark, f"{folder}/rejected", _REJECTED_SCHEMA)
 
     def create(self, receipts: Baskets) -> None:
@@ -59,6 +59,10 @@ class BasketTable:
             .drop("applied")
         )
 
+    def compact(self) -> None:
+        """Rewrite the table with all merges folded in, which makes reading it cheap again."""
+        self._rows.compact()
+
     def baskets(self) -> DataFrame:
         """The receipts that exist now; ``change_id`` is null for one that was never changed."""
         return self._rows.current().where("size(items) > 0").drop("changed_at")

@@ -1,7 +1,9 @@
 """Stored baskets and their frequent itemsets, kept in step as deliveries of rows arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from cobasket.execution.constants import constant_frame
 from cobasket.mining.incremental import TALLY_SCHEMA, Tally, TallyUpdate
 from cobasket.mining.support import MinSupport
 from cobasket.stores.versioned import VersionedTable
@@ -9,6 +11,9 @@ from cobasket.stores.versioned import VersionedTable
 _ROW_SCHEMA = "basket_id long, item string"
 _ITEMSET_SCHEMA = "itemset array<string>, size long, support long"
 
+# Per delivery, the last ``arrival`` that it covers and a checksum of all rows up to that.
+_MARK_SCHEMA = "delivery long, through long, checksum decimal(38, 0)"
+
 
 class ItemsetStore:
     """After each delivery, the stored itemsets equal a fresh run on all rows so far.
@@ -21,6 +26,36 @@ class ItemsetStore:
         self._rows = VersionedTable(spark, f"{folder}/basket_rows", _ROW_SCHEMA)
         self._tally = VersionedTable(spark, f"{folder}/tally", TALLY_SCHEMA)
         self._frequent = VersionedTable(spark, f"{folder}/itemsets", _ITEMSET_SCHEMA)
+        self._marks = VersionedTable(spark, f"{folder}/marks", _MARK_SCHEMA)
+
+    def is_empty(self) -> bool:
+        """Whether no delivery has been absorbed yet."""
+        return not self._frequent.versions()
+
+    def catch_up(self, feed: DataFrame) -> TallyUpdate:
+        """Absorb, as the next delivery, the rows of a growing table that the store has not seen.
+
+        The rows have a whole-number ``arrival``, and the store keeps the highest that it has seen.
+        A table whose rows up to there are not the stored ones is refused with a ``ValueError``.
+        """
+        marks = sorted(self._marks.read([*self._marks.versions().values()][-2:]).collect())
+        arrival, row_hash = F.col("arrival"), F.xxhash64("basket_id", "item").cast("decimal(38, 0)")
+
+        def covered(mark: Row | None) -> Column:
+            return F.lit(False) if mark is None or mark.through is None else arrival <= mark.through
+
+        earlier, last = [None, None, *marks][-2:]
+        sums = F.max(arrival), F.sum(row_hash), F.sum(F.when(covered(last), row_hash))
+        through, checksum, known = feed.agg(*sums).first()
+        if last and known != last.checksum:
+            raise ValueError("the rows do not extend those already stored; use a new folder")
+        # A mark is written before its delivery, so one that a failure cut short can be finished.
+        if last and last.delivery not in self._frequent.versions():
+            self.absorb(feed.where(covered(last) & ~covered(earlier)), last.delivery)
+        delivery = self._frequent.next_version()
+        mark = constant_frame(feed.sparkSession, [(delivery, through, checksum)], _MARK_SCHEMA)
+        self._marks.write(mark, delivery)
+        return self.absorb(feed.where(~covered(last)), delivery)
 
     def absorb(self, rows: DataFrame, delivery: int) -> TallyUpdate:
         """Add non-null rows to the baskets, new or old, and bring the itemsets up to date.
@@ -28,9 +63,12 @@ class ItemsetStore:
         The result can tell which sets came and went.
         """
         self._rows.write(rows, delivery)
+        before = Tally.from_table(self._tally.latest(before=delivery))
+        stored = [*self._rows.versions(before=delivery).values()]
         update = TallyUpdate(
-            before=Tally.from_table(self._tally.latest(before=delivery)),
-            stored=self._rows.accumulated(before=delivery),
+            before=before,
+            stored=self._rows.read(stored),
+            pooled=self._rows.read(stored[len(stored) - before.n_pooled :]),
             arrived=self._rows.version(delivery),
             support=self.support,
         )

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobasket.execution.constants import constant_frame
+from cobasket.execution.ordering import numbered
 from cobasket.sources import csv_exports
 from cobasket.stores.versioned import VersionedTable
 
 _SCHEMA = "file_name string, basket_id string, item string, reason string, raw_line string"
 
+# New files are loaded this many at a time, which bounds the list of paths given to the reader.
+_FILES_PER_LOAD = 10_000
+
 
 class PairStore:
     """The pairs and the quarantined lines of all files loaded so far.
@@ -24,17 +27,17 @@ class PairStore:
 
     def load(self, exports: str) -> int:
         """Add the files under ``exports`` that have not been loaded before, and tell how many."""
-        paths = csv_exports.list_files(self._spark, exports)
-        loaded = {row.file_name for row in self._part("files").select("file_name").collect()}
-        if new_paths := [path for path in paths if path not in loaded]:
-            header = csv_exports.header_of_files(self._spark, paths)
-            lines = csv_exports.classified(csv_exports.read_lines(self._spark, new_paths), header)
-            listed = constant_frame(self._spark, zip(new_paths), "file_name string")
-            rows = _routed(lines).unionByName(
-                listed.withColumn("destination", F.lit("files")), allowMissingColumns=True
+        listed = csv_exports.list_files(self._spark, exports)
+        new = numbered(listed.join(self._part("files"), "file_name", "anti"), ["file_name"])
+        header = csv_exports.header_of_files(self._spark, exports) if new.n_rows else None
+        for done in range(0, new.n_rows, _FILES_PER_LOAD):
+            page = new.frame.where(F.col("ordinal").between(done + 1, done + _FILES_PER_LOAD))
+            lines = csv_exports.read_lines(self._spark, [row.file_name for row in page.collect()])
+            rows = _routed(csv_exports.classified(lines, header)).unionByName(
+                page.withColumn("destination", F.lit("files")), allowMissingColumns=True
             )
             self._loads.write(rows, part=F.col("destination"))
-        return len(new_paths)
+        return new.n_rows
 
     def pairs(self) -> DataFrame:
         """Every kept record, repeats included."""

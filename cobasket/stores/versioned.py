@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from cobasket.execution.constants import constant_frame
 from cobasket.execution.joins import distinct_keys, lookup, rows_of_keys
-from cobasket.execution.lineage import Saved, save
+from cobasket.execution.lineage import save
 from cobasket.sources import files
 
 
@@ -45,22 +45,32 @@ class VersionedTable:
                 complete.setdefault(version, folder)
         return complete
 
+    def next_version(self) -> int:
+        """The number after the newest complete version."""
+        return max(self.versions(), default=-1) + 1
+
     def write(
-        self, rows: DataFrame, version: int | None = None, part: Column | None = None
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        part: Column | None = None,
+        **options: str | bool,
     ) -> None:
-        """Add ``version``, by default the next, with a subfolder for each value of ``part``."""
-        complete = self.versions()
+        """Add ``version``, by default the next, with a subfolder for each value of ``part``.
+
+        The ``options`` go to Spark's writer.
+        """
         if version is None:
-            version = max(complete, default=-1) + 1
-        if version in complete:
+            version = self.next_version()
+        elif version in self.versions():
             return
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         if part is None:
             writer = rows.select(*columns).write
         else:
             writer = rows.select(*columns, part.alias("part")).write.partitionBy("part")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/v{version:010d}-{uuid.uuid4().hex}")
+        writer.format("parquet").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(f"{self.folder}/v{version:010d}-{uuid.uuid4().hex}", **options)
 
     def version(self, number: int) -> DataFrame:
         """The rows of one complete version."""
@@ -84,6 +94,13 @@ class VersionedTable:
                 found.append(Part(numbers[parent], name, path))
         return found
 
+    def newest_parts(
+        self, numbers: Collection[int] | None = None, before: int | None = None
+    ) -> DataFrame:
+        """All or some numbered parts of a table whose parts replace their older namesakes."""
+        newest = {int(part.name): part.folder for part in self.parts(before)}
+        return self.read([newest[n] for n in newest if numbers is None or n in numbers])
+
     def read(self, folders: Collection[str]) -> DataFrame:
         """The rows in the given folders of this table; without folders, no rows."""
         if not folders:
@@ -92,55 +109,62 @@ class VersionedTable:
 
 
 class KeyedTable:
-    """A table with one row per whole-number key, whose updates rewrite only the buckets they touch.
+    """A table with one row per key, kept as a snapshot and the changes since.
 
-    Runs of ``run_length`` consecutive keys share a bucket, so where keys grow with time an update
-    of recent rows touches few buckets. Both numbers must stay the same for the life of the table.
+    An upsert writes only its own rows, however large the table is. Reading merges the changes in,
+    until :meth:`compact` folds them into a new snapshot. All files are sorted by key, so looking up
+    a range of keys skips most of them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        key: str,
-        n_buckets: int = 64,
-        run_length: int = 16_384,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str) -> None:
         self.key = key
-        self._table = VersionedTable(spark, folder, schema)
-        self._bucket = f"pmod({key} div {run_length}, {n_buckets})"
-        self._bucket_list = f"concat_ws(',', collect_set({self._bucket}))"
+        self._snapshots = VersionedTable(spark, f"{folder}/snapshots", schema)
+        self._changes = VersionedTable(spark, f"{folder}/changes", f"{schema}, _version long")
 
     def create(self, rows: DataFrame) -> None:
         """Write the first version, unless the table is already there."""
-        if not self._table.versions():
-            self._write(rows, version=0)
+        if not self._next_version():
+            self._write_snapshot(rows, version=0)
 
     def current(self) -> DataFrame:
         """All rows as they are now."""
-        return self._table.read(self._newest_folders().values())
+        return self._merged(*self._stored())
 
     def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows with a key in ``wanted``, as they were before version ``before``."""
-        keys = distinct_keys(wanted, self.key, buckets=self._bucket_list)
-        return rows_of_keys(self._buckets_of(keys, before), keys)
+        snapshot, changes = self._stored(before)
+        both = changes.unionByName(snapshot.withColumn("_version", F.lit(-1)))
+        return self._newest(rows_of_keys(both, distinct_keys(wanted, self.key)))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert the rows, each in place of the stored row with the same key."""
-        changed = save(rows, buckets=self._bucket_list)
+        changed = save(rows)
         if changed.n_rows:
-            stored = self._buckets_of(changed, version)
-            unchanged = lookup(stored, changed.select(self.key), self.key, "anti")
-            self._write(unchanged.unionByName(changed.frame), version)
-
-    def _write(self, rows: DataFrame, version: int | None) -> None:
-        bucketed = rows.withColumn("bucket", F.expr(self._bucket)).hint("rebalance", "bucket")
-        self._table.write(bucketed, version, part=F.col("bucket"))
-
-    def _newest_folders(self, before: int | None = None) -> dict[str, str]:
-        return {part.name: part.folder for part in self._table.parts(before)}
-
-    def _buckets_of(self, rows: Saved, before: int | None) -> DataFrame:
-        newest, names = self._newest_folders(before), rows.metrics["buckets"].split(",")
-        return self._table.read([newest[name] for name in names if name in newest])
+            version = self._next_version() if version is None else version
+            ordered = changed.frame.orderBy(self.key).withColumn("_version", F.lit(version))
+            self._changes.write(ordered, version)
+
+    def compact(self) -> None:
+        """Fold the changes into a new snapshot. No row changes, and earlier versions stay."""
+        if self._changes.next_version() > self._snapshots.next_version():
+            self._write_snapshot(self.current(), self._next_version() - 1)
+
+    def _next_version(self) -> int:
+        return max(self._snapshots.next_version(), self._changes.next_version())
+
+    def _write_snapshot(self, rows: DataFrame, version: int) -> None:
+        self._snapshots.write(rows.orderBy(self.key), version)
+
+    def _stored(self, before: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """The newest snapshot, and the changes after it."""
+        covered = max(self._snapshots.versions(before), default=-1)
+        later = [folder for n, folder in self._changes.versions(before).items() if n > covered]
+        return self._snapshots.latest(before), self._changes.read(later)
+
+    def _merged(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        unchanged = lookup(snapshot, changes.select(self.key), self.key, "anti")
+        return self._newest(changes).unionByName(unchanged)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        row = F.struct(*self._snapshots.schema.names)
+        return rows.groupBy(self.key).agg(F.max_by(row, "_version").alias("row")).select("row.*")

@@ -1,15 +1,9 @@
 """Each ``key,item`` pair of arriving CSV exports, stored the first time it is seen."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cobasket.streaming.runner import start
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from cobasket.streaming.runner import start, state_on_disk
 
 
 class NewPairs:
@@ -27,23 +21,10 @@ class NewPairs:
         """
         unseen = pairs.dropDuplicates(["basket_id", "item"])
         writer = unseen.writeStream.format("parquet").option("path", f"{self.folder}/pairs")
-        with _state_on_disk(self.spark):
+        with state_on_disk(self.spark):
             return start(writer, self.folder, interval)
 
     def pairs(self) -> DataFrame:
         """The pairs of all finished batches."""
         reader = self.spark.read.schema("basket_id string, item string")
         return reader.parquet(f"{self.folder}/pairs")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started in this block use RocksDB, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)

@@ -1,17 +1,27 @@
-"""Item supports among the keys that have passed a row filter so far."""
+"""Item supports among the keys that have passed a row filter so far.
 
+The history lies in Spark's keyed state, so a batch looks up only its own pairs and keys:
+
+- each pair is remembered, to tell whether it is new;
+- each key has its number of rows and, until it qualifies, its items. Those are at most
+  ``row_filter``, so no key's state grows with its basket.
+"""
+
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cobasket.execution.joins import distinct_keys, lookup, rows_of_keys
-from cobasket.execution.lineage import Saved, save
-from cobasket.mining.baskets import Baskets
+from cobasket.execution.joins import lookup
+from cobasket.execution.lineage import save
 from cobasket.mining.coding import totals
 from cobasket.stores.versioned import VersionedTable
-from cobasket.streaming.runner import BatchJob
+from cobasket.streaming.runner import BatchJob, state_on_disk
 
-_PAIR = ["basket_id", "item"]
-_PAIR_SCHEMA = "basket_id string, item string, n_rows long, was_early boolean"
 _SUPPORT_SCHEMA = "item string, support long"
 
 
@@ -24,43 +34,64 @@ class QualifiedSupports(BatchJob):
     def __init__(self, spark: SparkSession, folder: str, row_filter: int) -> None:
         super().__init__(spark, folder)
         self.row_filter = row_filter
-        self._pairs = VersionedTable(spark, f"{self.folder}/pairs", _PAIR_SCHEMA)
         self._supports = VersionedTable(spark, f"{self.folder}/supports", _SUPPORT_SCHEMA)
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow the rows; :meth:`absorb` gets the new pairs and qualified keys among them."""
+        rows = stream.select("basket_id", "item")
+        qualified = _qualified_keys(rows, self.row_filter)
+        events = rows.dropDuplicates().unionByName(qualified, allowMissingColumns=True)
+        with state_on_disk(self.spark):
+            return super().start(events, interval)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Add one to an item's support for each of its pairs that starts to count in this batch."""
-        arrived = save(Baskets(batch).members())
-        both = self._earlier(arrived, batch_id).selectExpr("*", "n_rows AS n_before")
-        both = both.unionByName(arrived.frame.selectExpr("*", "0L AS n_before"))
-        pairs = save(totals(both, _PAIR, ["n_rows", "n_before"])).frame
-        qualified = save(
-            totals(pairs, ["basket_id"], ["n_rows", "n_before"])
-            .where(F.col("n_rows") > self.row_filter)
-            .select("basket_id", (F.col("n_before") <= self.row_filter).alias("is_newly"))
-        )
-        gained = (
-            lookup(pairs, qualified, "basket_id")
-            .where("is_newly OR n_before = 0")
-            .selectExpr("item", "1L AS support")
-        )
-        supports = self._supports.latest(before=batch_id).unionByName(gained)
+        events = save(batch)
+        qualified = events.where("released IS NOT NULL")
+        new = lookup(events.frame.where("item IS NOT NULL"), qualified, "basket_id", "semi")
+        gained = new.select("item").union(qualified.frame.selectExpr("explode(released)"))
+        supports = self._supports.latest(before=batch_id).union(gained.selectExpr("item", "1L"))
         self._supports.write(totals(supports, ["item"], ["support"]), batch_id)
-        marked = lookup(arrived.frame, qualified, "basket_id", "left")
-        self._pairs.write(marked.withColumn("was_early", F.isnull("is_newly")), batch_id)
 
     def supports(self) -> DataFrame:
         """Every ``item`` of a qualified key, and the number of such keys that hold it."""
         return self._supports.latest()
 
-    def _earlier(self, arrived: Saved, batch_id: int) -> DataFrame:
-        """The stored row counts of the batch's keys, from one scan.
-
-        An item is told apart only if it arrives again, or came before its key qualified. The rest
-        of a key's history shrinks to one row before the shuffle, however long it is.
-        """
-        keys = distinct_keys(arrived.frame, "basket_id")
-        history = rows_of_keys(self._pairs.accumulated(before=batch_id), keys)
-        again = arrived.selectExpr(*_PAIR, "true AS is_repeated")
-        marked = lookup(history, again, _PAIR, "left")
-        blurred = marked.withColumn("item", F.expr("if(was_early OR is_repeated, item, NULL)"))
-        return totals(blurred, _PAIR, ["n_rows"])
+
+def _qualified_keys(rows: DataFrame, row_filter: int) -> DataFrame:
+    """A batch's keys that have qualified, each with the waiting items ``released`` just now.
+
+    The task functions are closures, so that executors need not have this package installed.
+    """
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per key before the shuffle. A key that is sure to qualify needs no items."""
+        for batch in batches:
+            per_key = pa.table(batch).group_by("basket_id", use_threads=False)
+            keys, n_rows, items = per_key.aggregate([([], "count_all"), ("item", "distinct")])
+            items = pc.if_else(pc.greater(n_rows, row_filter), pa.scalar([], items.type), items)
+            yield from pa.table({"basket_id": keys, "n_rows": n_rows, "few": items}).to_batches()
+
+    def advance(
+        key: tuple, summaries: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        n_rows, waiting = state.getOption or (0, [])
+        arrived = set()
+        for summary in summaries:
+            n_rows += int(summary["n_rows"].to_numpy().sum())
+            if n_rows <= row_filter:
+                arrived.update(*summary["few"])
+        if n_rows <= row_filter:
+            state.update((n_rows, sorted(arrived.union(waiting))))
+        else:
+            state.update((n_rows, []))
+            yield pd.DataFrame({"basket_id": key, "released": [waiting]})
+
+    summaries = rows.mapInArrow(summarise, "basket_id string, n_rows long, few array<string>")
+    return summaries.groupBy("basket_id").applyInPandasWithState(
+        advance,
+        outputStructType="basket_id string, released array<string>",
+        stateStructType="n_rows long, waiting array<string>",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )

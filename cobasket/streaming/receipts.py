@@ -52,6 +52,10 @@ class ReceiptAssembly(BatchJob):
         )
         self._baskets.upsert(merged, batch_id)
 
+    def compact(self) -> None:
+        """Fold all batches so far into one snapshot. Call it while the stream is stopped."""
+        self._baskets.compact()
+
     def baskets(self) -> DataFrame:
         """Each receipt's ``items``, its ``n_scans`` and when it was ``first_scanned_at``."""
         return self._baskets.current()

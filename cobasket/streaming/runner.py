@@ -1,26 +1,53 @@
 """Starting a stream on a folder of saved progress."""
 
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cobasket.execution.lineage import scratch_tables
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-class BatchJob:
+
+class BatchJob(ABC):
     """A job that folds each micro-batch into tables under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Fold in one batch. Spark calls this again with the same batch after a failure."""
-        raise NotImplementedError
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow ``stream``; see :func:`start` for ``interval``."""
-        return start(stream.writeStream.foreachBatch(self.absorb), self.folder, interval)
+
+        def absorb(batch: DataFrame, batch_id: int) -> None:
+            with scratch_tables(self.spark):
+                self.absorb(batch, batch_id)
+
+        return start(stream.writeStream.foreachBatch(absorb), self.folder, interval)
 
 
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Take a batch every ``interval``, such as "1 minute"; without one, catch up and stop."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have queries started in this block use RocksDB, unless the session has chosen a store."""
+    if spark.conf.get(_STATE_STORE, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)

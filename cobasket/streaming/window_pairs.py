@@ -1,8 +1,11 @@
 """The frequent product pairs in sliding windows of the till feed.
 
-Late scans always count, so the state lies in tables rather than behind a watermark. Scans are
-stored once, in a folder per week. A batch reads only the weeks of the windows that it falls in, so
-its cost does not grow with the age of the feed.
+Late scans always count, so the state lies in tables rather than behind a watermark. Pairs are
+counted per *span*, a run of windows: a receipt within one week counts once for all windows of that
+week, and only the rare receipt that straddles weeks counts for each window apart.
+
+A batch adds the pairs that its scans bring to their receipts, and sums the counts anew for just the
+windows that it changes. The counts are bounded by the catalogue, not by the number of scans.
 """
 
 from collections.abc import Collection
@@ -10,9 +13,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobasket.execution.joins import lookup
+from cobasket.execution.joins import distinct_keys, lookup, rows_of_keys
+from cobasket.execution.lineage import save
 from cobasket.mining.baskets import Baskets
-from cobasket.mining.frequent import frequent_pairs
+from cobasket.mining.coding import totals
 from cobasket.mining.support import MinSupport
 from cobasket.stores.versioned import VersionedTable
 from cobasket.streaming.runner import BatchJob
@@ -21,7 +25,11 @@ from cobasket.streaming.runner import BatchJob
 _WEEK = "floor((unix_date(cast(scanned_at AS date)) + 3) / 7)"
 _MONDAY = "date_from_unix_date(int(7 * first_week - 3))"
 
+_SPAN, _PAIR = ["first_window", "last_window"], ["item_a", "item_b"]
+
+# In both tables of pairs, the row without items counts the baskets.
 _ROW_SCHEMA = "week long, basket_id long, item string"
+_COUNT_SCHEMA = "first_window long, last_window long, item_a string, item_b string, support long"
 _PAIR_SCHEMA = "first_week long, item_a string, item_b string, support long, n_baskets long"
 
 
@@ -33,29 +41,70 @@ class WindowPairs(BatchJob):
         self.support = support
         self.n_weeks = n_weeks
         self._rows = VersionedTable(spark, f"{self.folder}/basket_rows", _ROW_SCHEMA)
+        self._counts = VersionedTable(spark, f"{self.folder}/counts", _COUNT_SCHEMA)
         self._pairs = VersionedTable(spark, f"{self.folder}/pairs", _PAIR_SCHEMA)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Correct the windows that the scans fall in, however old, and leave the others alone."""
         weekly = Baskets.of(batch.withColumn("week", F.expr(_WEEK)), "receipt_id", "sku", ["week"])
-        self._rows.write(weekly.rows, batch_id, part=F.col("week"))
-        stored = self._rows.parts(before=batch_id + 1)
-        weeks = [int(part.name) for part in stored if part.version == batch_id]
-        touched = {week - back for week in weeks for back in range(self.n_weeks)}
-        if not touched:
+        self._rows.write(weekly.rows.sortWithinPartitions("basket_id"), batch_id)
+        gains = save(self._gains(batch_id))
+        if not gains.n_rows:
             return
-        needed = {window + ahead for window in touched for ahead in range(self.n_weeks)}
-        rows = self._rows.read([part.folder for part in stored if int(part.name) in needed])
-        untouched = self._pairs.latest(before=batch_id).where(~F.col("first_week").isin(*touched))
-        self._pairs.write(untouched.unionByName(self._mined(rows, touched)), batch_id)
+        spans = gains.frame.select(*_SPAN).distinct().collect()
+        stored = self._counts.newest_parts({last for _, last in spans}, before=batch_id)
+        counts = totals(stored.unionByName(gains.frame), [*_SPAN, *_PAIR], ["support"])
+        self._counts.write(counts.hint("rebalance", "last_window"), batch_id, F.col("last_window"))
+        windows = {window for first, last in spans for window in range(first, last + 1)}
+        frequent = self._frequent(windows).hint("rebalance", "first_week")
+        self._pairs.write(frequent, batch_id, F.col("first_week"))
 
     def pairs(self) -> DataFrame:
         """Per ``window_start``: ``item_a``, ``item_b``, their ``support`` and ``n_baskets``."""
-        return self._pairs.latest().selectExpr(f"{_MONDAY} AS window_start", "*").drop("first_week")
-
-    def _mined(self, rows: DataFrame, windows: Collection[int]) -> DataFrame:
-        starts = F.array(*(F.col("week") - back for back in range(self.n_weeks)))
-        copies = rows.withColumn("first_week", F.explode(starts))
-        baskets = Baskets(copies.where(F.col("first_week").isin(*windows)), ["first_week"])
-        sizes = baskets.thresholds(self.support).select("first_week", "n_baskets")
-        return lookup(frequent_pairs(baskets, self.support), sizes, "first_week")
+        pairs = self._pairs.newest_parts().where("item_a IS NOT NULL")
+        return pairs.selectExpr(f"{_MONDAY} AS window_start", "*").drop("first_week")
+
+    def _gains(self, batch_id: int) -> DataFrame:
+        """Per span, the baskets that are new and the pairs that baskets did not hold before."""
+        basket = [*_SPAN, "basket_id"]
+        members = save(self._members(batch_id))
+        others = members.selectExpr(*basket, "item AS other", "is_new AS other_is_new")
+        pairs = (
+            lookup(members.frame.where("is_new"), others, basket)
+            .where("NOT other_is_new OR item < other")
+            .selectExpr(*_SPAN, "least(item, other) item_a", "greatest(item, other) item_b")
+        )
+        baskets = members.frame.groupBy(*basket).agg(F.every("is_new").alias("is_new"))
+        both = pairs.unionByName(baskets.where("is_new").select(*_SPAN), allowMissingColumns=True)
+        return both.groupBy(*_SPAN, *_PAIR).agg(F.count("*").alias("support"))
+
+    def _members(self, batch_id: int) -> DataFrame:
+        """Per span, the items of the batch's receipts, and whether each ``is_new`` there."""
+        arrived = self._rows.version(batch_id)
+        keys = distinct_keys(arrived, "basket_id")
+        earlier = rows_of_keys(self._rows.accumulated(before=batch_id), keys)
+        new, old = arrived.selectExpr("*", "true is_new"), earlier.selectExpr("*", "false is_new")
+        rows = save(new.unionByName(old))
+        weeks = rows.frame.groupBy("basket_id").agg(F.expr("min(week) < max(week) AS straddles"))
+        first = f"week - {self.n_weeks - 1}"
+        whole = f"array(struct({first} AS first_window, week AS last_window))"
+        single = f"transform(sequence({first}, week), w -> struct(w first_window, w last_window))"
+        return (
+            lookup(rows.frame, rows.reduced_to(weeks.where("straddles")), "basket_id", "left")
+            .selectExpr("*", f"inline(if(straddles, {single}, {whole}))")
+            .groupBy(*_SPAN, "basket_id", "item")
+            .agg(F.every("is_new").alias("is_new"))
+        )
+
+    def _frequent(self, windows: Collection[int]) -> DataFrame:
+        ends = {window + ahead for window in windows for ahead in range(self.n_weeks)}
+        counts = (
+            self._counts.newest_parts(ends)
+            .withColumn("first_week", F.explode(F.sequence(*_SPAN)))
+            .where(F.col("first_week").isin(*windows))
+        )
+        sizes = totals(counts.where("item_a IS NULL"), ["first_week"], ["support"])
+        sums = totals(counts, ["first_week", *_PAIR], ["support"])
+        is_frequent = F.col("support") >= self.support.column("n_baskets")
+        sized = lookup(sums, sizes.toDF("first_week", "n_baskets"), "first_week")
+        return sized.where(is_frequent | F.isnull("item_a"))

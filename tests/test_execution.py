@@ -1,12 +1,19 @@
 """Checkpoints, skew-safe joins and numbering."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from cobasket.execution.joins import distinct_keys, lookup, rows_of_keys
-from cobasket.execution.lineage import new_folder, save, save_as_table, shared_folder
+from cobasket.execution.lineage import (
+    new_folder,
+    save,
+    save_as_table,
+    scratch_tables,
+    shared_folder,
+)
 from cobasket.execution.ordering import numbered, top_per_group
 from cobasket.execution.settings import HOT_KEY_ROWS, ROWS_PER_TASK
 from tests.conftest import NO_BROADCASTS
@@ -31,6 +38,15 @@ def test_folders_lie_in_the_configured_checkpoint_folder(spark):
     assert first.startswith(shared_folder(spark))
 
 
+def test_a_block_releases_just_its_own_tables(spark):
+    outer = save_as_table(spark.range(3)).frame
+    with scratch_tables(spark):
+        inner = save_as_table(outer).frame.inputFiles()
+        assert all(Path.from_uri(name).exists() for name in inner)
+    assert not any(Path.from_uri(name).exists() for name in inner)
+    assert outer.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

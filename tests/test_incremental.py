@@ -72,3 +72,11 @@ def test_everything_is_mined_again_when_the_ceiling_reaches_the_threshold(spark,
     late = [(key, f"late{key % 12}") for key in range(240)]
     assert store.absorb(late[:120]).is_incremental
     assert not store.absorb(late[120:]).is_incremental
+
+
+def test_small_deliveries_share_one_raise_of_the_ceiling(spark, tmp_path):
+    store = CheckedStore(spark, tmp_path)
+    start = store.absorb(HISTORY).after.ceiling
+    for key in range(3):
+        update = store.absorb([(key, "drip")])
+        assert update.is_incremental and update.after.ceiling == start + 1

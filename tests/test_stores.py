@@ -7,6 +7,7 @@ import pytest
 
 from cobasket import Chunking, MinSupport, TwoPassMining
 from cobasket.sources.itemset_table import publish_itemsets
+from cobasket.stores import pair_store
 from cobasket.stores.basket_table import BasketTable
 from cobasket.stores.itemset_store import ItemsetStore
 from cobasket.stores.pair_store import PairStore
@@ -47,13 +48,33 @@ def test_a_failed_version_is_ignored_and_a_repeated_one_skipped(spark, tmp_path)
     assert rows_of(table.accumulated()) == [(0,), (1,), (5,)]
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id long, v string", "id", n_buckets=4, run_length=10)
-    table.upsert(spark.range(-10, 40).selectExpr("id", "'old' AS v"))
-    table.upsert(spark.createDataFrame([(12, "new"), (52, "new")], "id long, v string"))
-    assert [path.name for path in tmp_path.glob("v*1-*/part=*")] == ["part=1"]
-    expected = dict.fromkeys(range(-10, 40), "old") | {12: "new", 52: "new"}
-    assert_rows(table.current(), expected.items())
+def test_an_upsert_writes_as_much_whatever_the_size_of_the_table(spark, tmp_path):
+    written = []
+    for n_rows in (10_000, 100_000):
+        table = KeyedTable(spark, f"{tmp_path}/{n_rows}", "id long, v string", "id")
+        table.create(spark.range(n_rows).selectExpr("id", "string(hash(id)) AS v"))
+        before = files_in(tmp_path)
+        table.upsert(spark.range(0, 10_000, 100).selectExpr("id", "'new' AS v"))
+        written.append(sum(path.stat().st_size for path in files_in(tmp_path) - before))
+    assert written[0] == written[1] > 0
+
+
+def test_compaction_changes_no_row_and_replays_stay_harmless(spark, tmp_path):
+    def rows(value: str, *keys: int):
+        return spark.createDataFrame([(key, value) for key in keys], "id long, v string")
+
+    table = KeyedTable(spark, str(tmp_path), "id long, v string", "id")
+    table.upsert(rows("old", -1, 2, 3), version=0)
+    table.upsert(rows("new", 2, 4), version=1)
+    table.compact()
+    written = files_in(tmp_path)
+    table.compact()
+    table.upsert(rows("replayed", 2, 4), version=1)
+    assert files_in(tmp_path) == written
+    assert all("/snapshots/" in name for name in table.current().inputFiles())
+    assert_rows(table.rows_for(rows("", 2, 4), before=1), [(2, "old")])
+    table.upsert(rows("newer", 3, 4))
+    assert_rows(table.current(), [(-1, "old"), (2, "new"), (3, "newer"), (4, "newer")])
 
 
 def test_publishing_again_leaves_no_stale_sizes(spark, tmp_path, configure):
@@ -73,7 +94,8 @@ def test_publishing_refuses_a_folder_with_other_files(spark, tmp_path):
     assert (tmp_path / "itemsets" / "notes.txt").exists()
 
 
-def test_loading_files_again_adds_only_the_new_ones(spark, tmp_path):
+def test_loading_files_again_adds_only_the_new_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pair_store, "_FILES_PER_LOAD", 1)
     # The unreadable lines are made up for the test.
     exports = tmp_path / "exports"
     exports.mkdir()

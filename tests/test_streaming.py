@@ -90,6 +90,14 @@ def test_a_key_brings_its_whole_history_when_it_qualifies(replay):
     assert_rows(job.supports(), expected.items())
 
 
+def test_qualifying_reads_no_stored_pairs(spark, replay, tmp_path):
+    pairs = [("hot", f"item {n % 50}") for n in range(300)] + [(str(n), "x") for n in range(600)]
+    schema = "basket_id string, item string"
+    job = replay(partial(QualifiedSupports, row_filter=70), pairs, schema, n_deliveries=1)
+    assert_rows(job.supports(), [(f"item {n}", 1) for n in range(50)])
+    assert {path.parents[1].name for path in tmp_path.glob("job/**/*.parquet")} == {"supports"}
+
+
 def test_receipts_span_batches_and_late_scans_are_set_aside(replay):
     limit = timedelta(hours=48)
     job = replay(partial(ReceiptAssembly, max_delay=limit))
@@ -124,6 +132,23 @@ def test_windows_are_corrected_for_late_scans(replay):
     assert_rows(job.pairs(), expected)
 
 
+def test_a_late_scan_costs_the_same_however_many_scans_came_before(spark, tmp_path):
+    def scans(n_receipts: int, skus: str):
+        monday = f"TIMESTAMP_NTZ '{MONDAY}' + make_dt_interval(int(id % 10) * 7) AS scanned_at"
+        sku = f"explode(array({skus})) AS sku"
+        return spark.range(n_receipts).selectExpr("id AS receipt_id", sku, monday)
+
+    written = []
+    for n_receipts in (100, 10_000):
+        folder = f"{tmp_path}/{n_receipts}"
+        job = WindowPairs(spark, folder, MinSupport(2), n_weeks=2)
+        job.absorb(scans(n_receipts, "'a', 'b'"), 0)
+        job.absorb(scans(1, "'c'"), 1)
+        tables = [spark.read.parquet(f"{folder}/{name}/v*1-*/*") for name in ("counts", "pairs")]
+        written.append([table.count() for table in tables])
+    assert written == [[4, 4], [4, 4]]
+
+
 def test_alert_times_move_back_when_earlier_scans_arrive_later(spark, replay):
     watched = [["100"], ["100", "98"], ["100", "98"], ["", "100"], ["100", "never"], ["A", "🍐"]]
     table = spark.createDataFrame(enumerate(watched), ["set_id", "itemset"])
