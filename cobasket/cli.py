@@ -45,7 +45,10 @@ def jobs() -> None:
 
 def run(job: str, data_dir: str, result: str | None, output: str | None) -> None:
     """Run a batch job on a folder of tables, and show or save its result."""
-    rows = _call(catalog.batch_jobs()[job], data_dir, output=output)
+    function = catalog.batch_jobs()[job]
+    if output is None and "output" in inspect.signature(function).parameters:
+        raise ValueError(f"{job} keeps tables of its own; name a folder for them with --output")
+    rows = _call(function, data_dir, output=output)
     if result is None:
         rows.show(truncate=60)
     else:
@@ -100,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=catalog.batch_jobs(), metavar="job", help="see the command 'jobs'")
     add("data_dir", help="the folder with one NAME.parquet per table")
     add("--result", help="a new folder for the whole result, as Parquet")
-    add("--output", help="the folder for the job's own tables, if it keeps any")
+    add("--output", help="the folder for the job's own tables, required if it keeps any")
 
     add = options_of(follow)
     add("job", choices=catalog.streaming_jobs(), metavar="job", help="see the command 'jobs'")

@@ -7,10 +7,12 @@ A chunk is a column, not a partition: every chunk is mined by the whole cluster,
 do not depend on how the input files are laid out.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,17 +25,24 @@ from cobasket.mining.containment import count_in_coded
 from cobasket.mining.frequent import encode_across_groups, frequent_itemsets, itemsets_of
 from cobasket.mining.support import MinSupport
 
+_log = logging.getLogger(__name__)
+
+
+class UnsafeSplitError(ValueError):
+    """A chunk is so small a part of the baskets that every subset of its baskets is a candidate."""
+
 
 @dataclass(frozen=True)
 class Chunking:
-    """Deal baskets into ``n_chunks`` by a hash of the key, or by the remainder of a numeric key.
+    """Deal baskets into ``n_chunks`` by the CRC-32 of the key, or by a numeric key's remainder.
 
-    Keep ``support / n_chunks`` at about 10 or more: in a chunk whose threshold falls to 1, every
-    subset of every basket is a candidate.
+    Keep ``support / n_chunks`` at about 10 or more. A split in which a chunk's threshold falls to 1
+    is refused before it is mined, unless it is not ``guarded``.
     """
 
     n_chunks: int = 1
     hashed: bool = True
+    guarded: bool = True
 
     def __post_init__(self) -> None:
         if self.n_chunks < 1:
@@ -41,7 +50,7 @@ class Chunking:
 
     def chunk_of(self, key: str) -> Column:
         """The chunk, from 0, of the basket with this key."""
-        number = F.xxhash64(key) if self.hashed else F.col(key)
+        number = F.crc32(F.col(key).cast("string").cast("binary")) if self.hashed else F.col(key)
         return F.pmod(number, F.lit(self.n_chunks)).cast("long")
 
 
@@ -57,6 +66,30 @@ class TwoPassMining:
         chunk = chunking.chunk_of("basket_id")
         self.chunks = Baskets(baskets.rows.withColumn("chunk", chunk), ["chunk"])
 
+    @classmethod
+    def first_safe(cls, baskets: Baskets, support: MinSupport, chunk_counts: Sequence[int]) -> Self:
+        """The run with the first of these numbers of chunks that is not refused."""
+        *preferred, last = (cls(baskets, support, Chunking(n)) for n in chunk_counts)
+        for mining in preferred:
+            try:
+                mining.require_safe_split()
+            except UnsafeSplitError as refusal:
+                _log.warning("%s", refusal)
+            else:
+                return mining
+        return last
+
+    def require_safe_split(self) -> None:
+        """Raise :class:`UnsafeSplitError` if one of several chunks has a threshold of 1."""
+        if self.chunking.n_chunks == 1:
+            return
+        if small := self.thresholds().where("threshold = 1").orderBy("n_baskets", "chunk").first():
+            raise UnsafeSplitError(
+                f"refusing {self.chunking.n_chunks} chunks: chunk {small.chunk} has only "
+                f"{small.n_baskets} of {self.chunks.count} baskets, so its threshold is 1 or less "
+                "and every subset of its baskets would be a candidate"
+            )
+
     def thresholds(self) -> DataFrame:
         """Per ``chunk`` that has baskets: ``n_baskets`` and its ``threshold``."""
         scaled = self.chunks.thresholds(self._local_support()).frame
@@ -97,6 +130,8 @@ class TwoPassMining:
     @cached_property
     def _coded(self) -> CodedBaskets:
         """The baskets, assembled once for both passes."""
+        if self.chunking.guarded:
+            self.require_safe_split()
         return encode_across_groups(self.chunks, self._local_support())
 
     def _local_support(self) -> MinSupport:
@@ -108,8 +143,8 @@ def compare_chunkings(
 ) -> DataFrame:
     """Per ``n_chunks`` and ``size``: the first pass's ``n_candidates`` and ``n_false`` among them.
 
-    All chunkings are mined in one run. A single chunk is always among them, and since its
-    candidates are the frequent sets, no second pass is needed.
+    All chunkings are mined in one run, for the same overall ``min_support``. A single chunk is
+    always among them, and since its candidates are the frequent sets, no second pass is needed.
     """
     places = [
         F.struct(F.lit(n).cast("long"), Chunking(n, hashed).chunk_of("basket_id"))
@@ -117,10 +152,13 @@ def compare_chunkings(
     ]
     by = ["n_chunks", "chunk"]
     chunks = Baskets(baskets.rows.select("*", F.inline(F.array(*places)).alias(*by)), by)
-    local = frequent_itemsets(chunks, _as_share(support, chunks.count // len(places)))
+    n_baskets = chunks.count // len(places)
+    local = frequent_itemsets(chunks, _as_share(support, n_baskets))
     counts = local.groupBy("n_chunks", "size").agg(F.countDistinct("itemset").alias("n_candidates"))
     n_frequent = "sum(if(n_chunks = 1, n_candidates, 0)) OVER (PARTITION BY size)"
-    return counts.selectExpr("*", f"n_candidates - {n_frequent} AS n_false")
+    return counts.selectExpr(
+        "*", f"n_candidates - {n_frequent} AS n_false", f"{support.among(n_baskets)}L min_support"
+    )
 
 
 def _as_share(support: MinSupport, n_baskets: int) -> MinSupport:

@@ -1,4 +1,6 @@
-"""Jobs on CSV exports: mining them into a report, loading them, and running requests on them."""
+"""Jobs on CSV exports: writing, mining and loading them, and running requests on them."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from cobasket.plans import sql_parts as sql
 from cobasket.sources import csv_exports, retail
 from cobasket.sources.itemset_table import publish_itemsets
 from cobasket.sources.report import require_replaceable, write_report
+from cobasket.stores.pair_export import PairExport
 from cobasket.stores.pair_store import PairStore
 
 
@@ -35,18 +38,12 @@ def mine_exports(
     :param row_filter: mine only keys with more records than this. The report of a filtered run has
         no blank line between its sections.
     :param n_chunks: changes only the report's candidates. One chunk is fastest and is still mined
-        by the whole cluster; its candidates are exactly the frequent sets.
+        by the whole cluster; its candidates are exactly the frequent sets. A split that leaves a
+        chunk with a threshold of 1 is refused.
     """
     min_support, chunking = MinSupport(support), Chunking(n_chunks)
-    if n_chunks > max(1, support // 2):
-        raise ValueError(f"a support of {support} is too low to be split over {n_chunks} chunks")
     require_replaceable(spark, output)
-    baskets = csv_exports.read_baskets(spark, exports, has_header).saved()
-    if transposed:
-        baskets = baskets.transposed()
-    if row_filter is not None:
-        baskets = baskets.with_more_rows_than(row_filter)
-
+    baskets = _exported_baskets(spark, exports, has_header, transposed, row_filter)
     verified = TwoPassMining(baskets, min_support, chunking).verified_candidates()
     candidates = numbered(verified, [F.desc("is_frequent"), "size", "itemset"])
     write_report(candidates, output, gap=row_filter is None)
@@ -54,6 +51,57 @@ def mine_exports(
     return frequent.select("ordinal", "size", label("itemset").alias("label"), "support")
 
 
+def mine_exports_in_chunks(
+    spark: SparkSession,
+    exports: str,
+    output: str,
+    support: int,
+    chunk_counts: Sequence[int],
+    *,
+    transposed: bool = False,
+    row_filter: int | None = None,
+    has_header: bool = True,
+) -> DataFrame:
+    """Like :func:`mine_exports`, with the first of ``chunk_counts`` that splits the baskets safely.
+
+    It returns every candidate with its true support, and the ``chunk_count`` that was used.
+    """
+    min_support = MinSupport(support)
+    require_replaceable(spark, output)
+    baskets = _exported_baskets(spark, exports, has_header, transposed, row_filter)
+    mining = TwoPassMining.first_safe(baskets, min_support, chunk_counts)
+    candidates = numbered(mining.verified_candidates(), ["size", "itemset"])
+    write_report(candidates, output, gap=row_filter is None)
+    chunk_count = F.lit(mining.chunking.n_chunks).cast("long").alias("chunk_count")
+    return candidates.frame.select(
+        "ordinal", "size", label("itemset").alias("label"), "support", "is_frequent", chunk_count
+    )
+
+
+def _exported_baskets(
+    spark: SparkSession, exports: str, has_header: bool, transposed: bool, row_filter: int | None
+) -> Baskets:
+    baskets = csv_exports.read_baskets(spark, exports, has_header).saved()
+    if transposed:
+        baskets = baskets.transposed()
+    return baskets if row_filter is None else baskets.with_more_rows_than(row_filter)
+
+
+def pairs_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the till feed as CSV files with a key per card and day; count the pairs read back."""
+    export = PairExport(spark, output or new_folder(spark, "export"))
+    export.write(retail.table(spark, data_dir, "till_scans"))
+    return export.baskets().members()
+
+
+CARD_DAY_PAIRS_SQL = r"""
+    SELECT scanned_at::DATE || '-' || card_no AS basket_id, sku AS item,
+        count(DISTINCT scan_id) AS n_rows
+    FROM till_scans WHERE scanned_at IS NOT NULL AND NOT regexp_matches(card_no || sku, '[\n\r]')
+    GROUP BY ALL
+"""
+
+
 def ingest_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
     """Load the new files at ``exports`` into the store at ``output``; count each stored pair."""
     store = PairStore(spark, output)
@@ -65,7 +113,13 @@ def mining_requests_run(spark: SparkSession, data_dir: str, output: str | None =
     """Check each requested run on the visit exports; give each valid one's result a subfolder."""
     requests = retail.table(spark, data_dir, "mining_requests")
     results = run_requests(requests, retail.visitor_baskets(spark, data_dir).saved())
-    publish_itemsets(results.itemsets, output or new_folder(spark, "requests"), "request_id")
+    fruitless = results.summary.where("n_itemsets = 0").select("request_id")
+    publish_itemsets(
+        results.itemsets,
+        output or new_folder(spark, "requests"),
+        split_by="request_id",
+        empty_parts=(request_id for (request_id,) in fruitless.collect()),
+    )
     return results.summary
 
 

@@ -11,10 +11,13 @@ from cobasket.sources import retail
 from cobasket.sources.report import read_report, write_report
 from cobasket.stores.resumable import ResumableRun
 
+_RECEIPT_SUPPORT = MinSupport.one_in(500, at_least=20)
+
 
 def _receipts_in_four_chunks(spark: SparkSession, data_dir: str) -> TwoPassMining:
+    """These jobs show what one stated split gives, so they take it however uneven it is."""
     receipts = retail.receipt_baskets(spark, data_dir)
-    return TwoPassMining(receipts, MinSupport.one_in(500, 20), Chunking(4, hashed=False))
+    return TwoPassMining(receipts, _RECEIPT_SUPPORT, Chunking(4, hashed=False, guarded=False))
 
 
 _CHUNKS_SQL = sql.mined(
@@ -68,13 +71,15 @@ def report_text(spark: SparkSession, data_dir: str, output: str | None = None) -
     return read_report(spark, output)
 
 
-REPORT_TEXT_SQL = f"""{_VERIFIED_SQL}, listed AS (
+REPORT_TEXT_SQL = rf"""{_VERIFIED_SQL}, listed AS (
         SELECT section, size, string_agg(
             '(''' || array_to_string(itemset, ''', ''') || ''')', ',' ORDER BY itemset) AS line
         FROM verified JOIN (VALUES (1), (2)) t(section) ON section = 1 OR is_frequent
         GROUP BY section, size
     )
-    SELECT row_number() OVER (ORDER BY section, place) AS line_no, line AS value FROM (
+    SELECT row_number() OVER (ORDER BY section, place) AS line_no,
+        replace(replace(line, chr(10), '\n'), chr(13), '\r') AS value
+    FROM (
         SELECT section, 2 * size AS place, line FROM listed
         UNION ALL SELECT section, 2 * size - 1, '' FROM listed WHERE size > 1
         UNION ALL SELECT 1, 1, '' WHERE NOT EXISTS (FROM listed)
@@ -86,7 +91,7 @@ REPORT_TEXT_SQL = f"""{_VERIFIED_SQL}, listed AS (
 def chunk_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many false candidates 1, 2, 4 and 8 chunks of receipts give, to help choose a number."""
     receipts = retail.receipt_baskets(spark, data_dir)
-    return compare_chunkings(receipts, MinSupport.one_in(500, 80), (2, 4, 8), hashed=False)
+    return compare_chunkings(receipts, _RECEIPT_SUPPORT, (2, 4, 8), hashed=False)
 
 
 _ALL_CHUNKINGS_SQL = sql.mined(
@@ -94,13 +99,14 @@ _ALL_CHUNKINGS_SQL = sql.mined(
     SELECT [k, (receipt_id % k + k) % k], receipt_id, sku
     FROM till_scans, unnest([1, 2, 4, 8]) t(k)
     """,
-    "(greatest(ceil(sum(n) OVER () / 4 / 500), 80)::BIGINT * n - 1) // (sum(n) OVER () // 4) + 1",
+    "(greatest(ceil(sum(n) OVER () / 4 / 500), 20)::BIGINT * n - 1) // (sum(n) OVER () // 4) + 1",
     grouped=True,
 )
 
 CHUNK_COUNT_SWEEP_SQL = f"""{_ALL_CHUNKINGS_SQL}
     SELECT n_chunks, size, count(*) AS n_candidates,
-        count(*) FILTER (itemset NOT IN (SELECT itemset FROM frequent WHERE grp[1] = 1)) AS n_false
+        count(*) FILTER (itemset NOT IN (SELECT itemset FROM frequent WHERE grp[1] = 1)) AS n_false,
+        (SELECT needed::BIGINT FROM sizes WHERE grp[1] = 1) AS min_support
     FROM (SELECT DISTINCT grp[1] AS n_chunks, itemset, size FROM frequent) GROUP BY n_chunks, size
 """
 
@@ -113,7 +119,8 @@ def mining_resume_after_stop(
 
     def sitting() -> ResumableRun:
         cards = retail.card_baskets(spark, data_dir)
-        return ResumableRun(TwoPassMining(cards, MinSupport.one_in(10, 20), Chunking(2)), output)
+        mining = TwoPassMining.first_safe(cards, MinSupport.one_in(10, 20), chunk_counts=(2, 1))
+        return ResumableRun(mining, output)
 
     sitting().find_candidates()
     return flat(sitting().finish())

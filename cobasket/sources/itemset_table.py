@@ -1,14 +1,19 @@
 """Mining results as a Parquet table, for results too large to read as text."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from cobasket.sources import files
 
 
-def publish_itemsets(itemsets: DataFrame, folder: str, split_by: str = "size") -> DataFrame:
+def publish_itemsets(
+    itemsets: DataFrame, folder: str, split_by: str = "size", empty_parts: Iterable[int] = ()
+) -> DataFrame:
     """Write ``folder/itemsets`` with a subfolder per value of ``split_by``, and read it back.
 
-    An earlier result there is replaced whole, whatever overwrite mode the session has.
+    An earlier result there is replaced whole, whatever overwrite mode the session has. The values
+    in ``empty_parts`` have no rows, and get a subfolder that reads as an empty table.
     """
     location = f"{folder.rstrip('/')}/itemsets"
     files.require_only_output(itemsets.sparkSession, location, f"{split_by}=")
@@ -19,5 +24,7 @@ def publish_itemsets(itemsets: DataFrame, folder: str, split_by: str = "size") -
         .partitionBy(split_by)
         .parquet(location)
     )
+    for value in empty_parts:
+        itemsets.drop(split_by).limit(0).write.parquet(f"{location}/{split_by}={value}")
     reader = itemsets.sparkSession.read.schema(itemsets.schema)
     return reader.parquet(files.literal(location)).select(*itemsets.columns)

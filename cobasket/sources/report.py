@@ -4,6 +4,8 @@ Each section has a heading and one line of comma-joined labels per size, with a
 sizes. Such a line can be longer than any one task should hold, so it is never built: labels are
 sorted across the cluster and written in pieces. A report of ordinary size is a single part file; a
 larger one is the concatenation of its part files in name order.
+
+Only line feeds and carriage returns in items are escaped, as ``\\n`` and ``\\r``.
 """
 
 import math
@@ -44,11 +46,15 @@ def write_report(
         starts_line = (F.col("section") == section) & (F.col("itemset") == F.lit(itemset))
         lead = F.when(starts_line, openings.pop(section, "\n\n")).otherwise(lead)
 
+    text = label("itemset")
+    for line_break, escaped in (("\n", r"\n"), ("\r", r"\r")):
+        text = F.replace(text, F.lit(line_break), F.lit(escaped))
+
     # The text writer must end each row with something, so it supplies the label's closing bracket.
     (
         entries.repartitionByRange(max(1, math.ceil(candidates.n_bytes / part_bytes)), *order)
         .sortWithinPartitions(*order)
-        .select(F.concat(lead, F.rtrim(label("itemset"), F.lit(")"))))
+        .select(F.concat(lead, F.rtrim(text, F.lit(")"))))
         .write.mode("overwrite")
         .text(_location(folder), lineSep=")")
     )

@@ -12,12 +12,24 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_mining_qualified_keys(small_export, tmp_path, capsys):
-    main(["mine", small_export, str(tmp_path), "--support=4", "--row-filter=2", "--n-chunks=2"])
+    main(["mine", small_export, str(tmp_path), "--support=4", "--row-filter=2"])
     assert capsys.readouterr().out == "1 frequent itemsets\n"
     assert report_text(tmp_path).endswith(")\nFrequent Itemsets:\n('100')")
 
 
-@pytest.mark.parametrize("options", [["--support=0"], ["--support=3", "--n-chunks=4"]])
+def test_mining_in_two_chunks(small_export, tmp_path):
+    main(["mine", small_export, str(tmp_path), "--support=4", "--row-filter=1", "--n-chunks=2"])
+    assert report_text(tmp_path).endswith("'98')\nFrequent Itemsets:\n('100'),('98')")
+
+
+@pytest.mark.parametrize(
+    "options",
+    [
+        ["--support=0"],
+        ["--support=3", "--n-chunks=4"],
+        ["--support=4", "--row-filter=2", "--n-chunks=2"],
+    ],
+)
 def test_unusable_supports_are_rejected(small_export, tmp_path, options):
     with pytest.raises(SystemExit):
         main(["mine", small_export, str(tmp_path), *options])
@@ -59,6 +71,7 @@ def test_a_streaming_job_catches_up_and_shows_its_table(tmp_path, capsys):
     [
         (["run", "no_such_job", "tables"], "invalid choice"),
         (["run", "frequent_items", "tables", "--output=out"], "output"),
+        (["run", "itemset_table_publish", "tables"], "--output"),
         (["follow", "watch_set_alerts", "inbox", "state"], "data_dir"),
     ],
 )

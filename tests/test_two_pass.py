@@ -1,5 +1,7 @@
 """Two-pass mining and its report."""
 
+import csv
+import zlib
 from pathlib import Path
 
 import pytest
@@ -13,6 +15,8 @@ from cobasket import (
     read_report,
     write_report,
 )
+from cobasket.mining.two_pass import UnsafeSplitError
+from cobasket.plans.exports import mine_exports_in_chunks
 from tests.helpers import (
     SMALL_PAIRS,
     all_supports,
@@ -79,6 +83,31 @@ def test_chunk_thresholds_are_free_of_float_error(spark):
     assert rows_of(mining.thresholds()) == [(0, 7, 7), (1, 18, 18)]
 
 
+def test_a_split_with_a_tiny_chunk_is_refused(spark):
+    baskets = baskets_from(spark, [(2 * n, "x") for n in range(99)] + [(1, "x")])
+    mining = TwoPassMining(baskets, MinSupport(100), Chunking(2, hashed=False))
+    with pytest.raises(UnsafeSplitError, match="chunk 1 has only 1 of 100 baskets"):
+        mining.candidates()
+
+
+def test_exports_are_mined_in_the_first_safe_number_of_chunks(spark, tmp_path, caplog):
+    pairs = [pair for pair in random_pairs(seed=23, n_baskets=90) if None not in pair]
+    with open(tmp_path / "pairs.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("key", "item"), *pairs])
+    n_baskets, supports, candidates = len(contents(pairs)), all_supports(pairs), set()
+    for chunk in range(3):
+        own = [pair for pair in pairs if zlib.crc32(str(pair[0]).encode()) % 3 == chunk]
+        candidates |= set(frequent(own, -(-9 * len(contents(own)) // n_baskets)))
+    expected = [
+        (place, len(s), "('" + "', '".join(s) + "')", supports[s], supports[s] >= 9, 3)
+        for place, s in enumerate(sorted(candidates, key=lambda s: (len(s), s)), 1)
+    ]
+    arguments = (spark, f"{tmp_path}/pairs.csv", str(tmp_path), 9, (32, 3, 1))
+    assert_rows(mine_exports_in_chunks(*arguments), expected)
+    assert "refusing 32 chunks" in caplog.text
+    assert mine_exports_in_chunks(*arguments, row_filter=99).isEmpty()
+
+
 def test_report_is_the_same_in_one_part_or_many(spark, tmp_path):
     chunking = Chunking(2, hashed=False)
     mining = TwoPassMining(baskets_from(spark, SMALL_PAIRS), MinSupport(3), chunking)
@@ -96,6 +125,11 @@ def test_report_is_the_same_in_one_part_or_many(spark, tmp_path):
         ({}, True, "Candidates:\n\n\nFrequent Itemsets:\n"),
         ({}, False, "Candidates:\n\nFrequent Itemsets:\n"),
         ({("é)",): False}, True, "Candidates:\n('é)')\n\nFrequent Itemsets:\n"),
+        (
+            {("a\n\r",): False, ("a!",): False},
+            True,
+            "Candidates:\n('a\\n\\r'),('a!')\n\nFrequent Itemsets:\n",
+        ),
         (
             {("a b",): False, ("a",): True},
             False,
