@@ -87,7 +87,7 @@ def in_parts(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Ar
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: Sequence[str], n_rows: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Rows sorted by ``key``, in batches of about ``n_rows`` that split no group, with its offsets."""
+    """Rows sorted by ``key``, about ``n_rows`` at a time in whole groups, and their offsets."""
 
     def groups(rows: pa.RecordBatch) -> np.ndarray:
         return run_offsets(*(rows[name].to_numpy() for name in key))

@@ -1,8 +1,8 @@
 """An n-gram model as a weighted automaton with failure arcs (Allauzen, Mohri and Roark, 2003).
 
-A *state* is a history that was seen in training. An *arc* reads one token, weighs its smoothed log10
-probability and leads to the longest history that is a state. A state without an arc for the token
-takes its *failure arc*, which reads nothing, weighs the backoff and forgets the oldest word.
+A *state* is a history that was seen in training. An *arc* reads one token, weighs its smoothed
+log10 probability and leads to the longest history that is a state. A state without an arc for the
+token takes its *failure arc*, which reads nothing, weighs the backoff and forgets the oldest word.
 
 A task builds only the part of the automaton that its own texts can reach.
 """
@@ -100,7 +100,7 @@ class BackoffAutomaton(NamedTuple):
     def of(
         cls, ngrams: Ngrams, counts: np.ndarray, n_tokens: int, n_types: int, smoothing: Smoothing
     ) -> Self:
-        """From the n-grams' counts, and the numbers of all and of distinct tokens, in the corpus."""
+        """From the corpus's counts of the n-grams, of all tokens and of distinct tokens."""
         histories, suffixes, n_unigrams = ngrams.histories, ngrams.suffixes, ngrams.levels[1]
         per_count = smoothing.trust / (counts + smoothing.prior)
         backoffs = 1 - per_count * counts

@@ -43,7 +43,9 @@ class ChainCrf(NamedTuple):
         pairs, _ = self.forward_backward(features, chains)
         return pairs[:, 1].sum(axis=0)
 
-    def forward_backward(self, features: np.ndarray, chains: np.ndarray) -> tuple[np.ndarray, float]:
+    def forward_backward(
+        self, features: np.ndarray, chains: np.ndarray
+    ) -> tuple[np.ndarray, float]:
         """The probabilities by label before, label and place; and all chains' log partition sum."""
         log_odds = features @ self.weights
         scales = np.maximum(log_odds, 0)

@@ -1,10 +1,10 @@
 """Finding benchmark passages in documents, even where they were edited.
 
-Benchmark items are cut into overlapping *passages*. By the q-gram lemma (Jokinen and Ukkonen, 1991),
-a text within ``k`` edits of a passage of ``m`` characters shares at least ``m + 1 - q * (k + 1)`` of
-its q-grams, and these lie on ``k + 1`` adjacent diagonals. So shared q-grams are counted in bands of
-diagonals that overlap by ``k`` (Rasmussen, Stoye and Myers, 2006), and only a band that reaches the
-bound is aligned. No match within the budget is lost.
+Benchmark items are cut into overlapping *passages*. By the q-gram lemma (Jokinen and Ukkonen,
+1991), a text within ``k`` edits of a passage of ``m`` characters shares at least ``m + 1 - q * (k +
+1)`` of its q-grams, and these lie on ``k + 1`` adjacent diagonals. So shared q-grams are counted in
+bands of diagonals that overlap by ``k`` (Rasmussen, Stoye and Myers, 2006), and only a band that
+reaches the bound is aligned. No match within the budget is lost.
 
 The benchmark goes to the tasks in blocks of bounded size, and the documents are not shuffled.
 """
@@ -21,15 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.execution.lineage import Saved, save
-from cobasket.llm.arrays import (
-    code_points_of,
-    gram_hashes,
-    offsets_of,
-    owners_of,
-    parts_of,
-    slices,
-    spread,
-)
+from cobasket.llm.arrays import code_points_of, gram_hashes, owners_of, parts_of, slices, spread
 from cobasket.llm.documents import KEY, document_key, id_at, join_by_key, whole_text
 
 # A task holds about this many shared q-grams at a time, and aligns this many bands.
@@ -219,7 +211,7 @@ class _PassageIndex:
     def align(
         self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits that fit each passage into the text within its band, and where it ends."""
+        """The fewest edits that fit each passage into its band of the text, and where it ends."""
         lanes = np.arange(self.band_step + self.overlap, dtype=np.int32)[:, None]
         starts, lengths = self.starts[passages], self.lengths[passages]
         seen = text.take(diagonals + np.arange(lengths.max() + len(lanes))[:, None], mode="clip")

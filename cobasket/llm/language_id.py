@@ -1,9 +1,9 @@
 """Telling a text's language by multinomial logistic regression on TF-IDF character n-grams.
 
 Document frequencies are counted over all labelled documents. The weights are fitted on a bounded
-sample by follow-the-regularised-leader (McMahan et al., 2013), whose elastic-net penalty leaves most
-of them exactly zero. A part of the sample is kept aside to choose the temperature that turns scores
-into calibrated probabilities (Guo et al., 2017).
+sample by follow-the-regularised-leader (McMahan et al., 2013), whose elastic-net penalty leaves
+most of them exactly zero. A part of the sample is kept aside to choose the temperature that turns
+scores into calibrated probabilities (Guo et al., 2017).
 """
 
 from collections.abc import Iterable, Iterator
@@ -167,7 +167,7 @@ def _term_counts(texts: pa.Array) -> _Vectors:
     """How often each feature occurs in each text of one part, lower-cased and between spaces."""
     points, offsets = code_points_of(pc.utf8_lower(texts))
     points = np.insert(points, np.concatenate([offsets[:-1], offsets[1:]]), ord(" "))
-    owners = np.repeat(np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS, np.diff(offsets) + 2)
+    owners = np.arange(len(texts), dtype=np.uint32).repeat(np.diff(offsets) + 2) << _FEATURE_BITS
     entries, hashes = [], np.ones(len(points) + 1, np.uint32)
     for last in range(_LONGEST_GRAM):
         hashes = ((hashes ^ hashes >> 15)[:-1] + points[last:]) * _SCATTER
@@ -245,8 +245,8 @@ def _follow_the_leader(vectors: _Vectors, classes: np.ndarray, ftrl: Ftrl) -> np
         weights = leader(pull, square)
         errors = _softmax(batch.times(weights))
         errors[np.arange(len(truth)), truth] -= 1
-        owners = owners_of(np.diff(batch.offsets))
-        gradient = np.stack([np.bincount(batch.features, e[owners] * batch.values) for e in errors.T])
+        per_entry = errors.T[:, owners_of(np.diff(batch.offsets))] * batch.values
+        gradient = np.stack([np.bincount(batch.features, terms) for terms in per_entry])
         grown = square + gradient**2
         stiffening = (np.sqrt(grown) - np.sqrt(square)) / ftrl.alpha
         pulls[:, touched], squares[:, touched] = pull + gradient - stiffening * weights, grown

@@ -1,7 +1,7 @@
 """Scoring texts with an n-gram model of the corpus itself, however large that model is.
 
-The model is never pruned, collected or broadcast. Its counts stay spread over *shards*, by a hash of
-the n-gram, and *blocks* of documents fetch what they need in bulk (Brants et al., 2007):
+The model is never pruned, collected or broadcast. Its counts stay spread over *shards*, by a hash
+of the n-gram, and *blocks* of documents fetch what they need in bulk (Brants et al., 2007):
 
 1. A block sends each of its distinct n-grams to its shard, with the block's own training count. So
    even the most frequent word is one entry per block.

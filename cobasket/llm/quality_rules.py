@@ -1,8 +1,9 @@
 """Rejecting documents that do not look like their language, by Jensen-Shannon distance.
 
 Each language's *profile* is taken from the corpus: the shares of a few classes of characters, and
-the shares of its most common words. A document's two histograms are compared with these. Short texts
-are noisy, so they are allowed further away, and the shortest are rejected without being compared.
+the shares of its most common words. A document's two histograms are compared with these. Short
+texts are noisy, so they are allowed further away, and the shortest are rejected without being
+compared.
 
 Only DataFrame functions touch the rows, and judging a document needs no shuffle.
 """
@@ -131,8 +132,8 @@ def judge_quality(
         failed = (n_words < rules.min_words) | is_repetitive
 
         def verdict(fit: Column) -> Column:
-            results = counts.withField("base_failed", failed)
-            results = results.withField("kept", ~failed & F.coalesce(fit["excess"] <= 1, F.lit(True)))
+            is_near = F.coalesce(fit["excess"] <= 1, F.lit(True))
+            results = counts.withField("base_failed", failed).withField("kept", ~failed & is_near)
             for name in ("profile_lang", "class_distance", "word_distance"):
                 results = results.withField(name, fit[name])
             return results
@@ -252,12 +253,13 @@ def _word_counts(words: Column, wanted: Sequence[str]) -> Column:
 
     def run_lengths(ordered: Column) -> Column:
         def as_map(ends: Column) -> Column:
-            lengths = F.transform(ends, lambda end, i: end - F.coalesce(F.get(ends, i - 1), F.lit(0)))
+            lengths = F.transform(ends, lambda end, i: end - F.zeroifnull(F.get(ends, i - 1)))
             return F.map_from_arrays(F.transform(ends, lambda end: ordered[end - 1]), lengths)
 
-        places = F.sequence(F.lit(0), F.size(ordered))
-        ends = F.filter(places, lambda i: (i > 0) & ~F.get(ordered, i - 1).eqNullSafe(F.get(ordered, i)))
-        return let(ends, as_map)
+        def ends_run(place: Column) -> Column:
+            return (place > 0) & ~F.get(ordered, place - 1).eqNullSafe(F.get(ordered, place))
+
+        return let(F.filter(F.sequence(F.lit(0), F.size(ordered)), ends_run), as_map)
 
     found = F.filter(words, lambda word: word.isin(*wanted))
     return let(F.sort_array(F.transform(found, lambda word: F.xxhash64(word))), run_lengths)

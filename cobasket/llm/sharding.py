@@ -131,7 +131,10 @@ def _find_splitters(keys: Saved, targets: Sequence[_Target]) -> dict[_Target, _B
     def nearest(target: _Target) -> _Boundary:
         return min(intervals[target], key=lambda end: abs(end.n_bytes - target.n_bytes))
 
-    while bits and (missed := [t for t in targets if abs(nearest(t).n_bytes - t.n_bytes) > t.slack]):
+    def is_missed(target: _Target) -> bool:
+        return abs(nearest(target).n_bytes - target.n_bytes) > target.slack
+
+    while bits and (missed := [*filter(is_missed, targets)]):
         starts = {intervals[target][0] for target in missed}
         step = min(_MOST_BITS_PER_PASS, (_MOST_PROBES // len(starts)).bit_length() - 1)
         # All borders between texts are tried before any border among the copies of one.

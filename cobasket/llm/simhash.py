@@ -28,7 +28,7 @@ from cobasket.operators.graphs import connected_components
 
 _HASH_SEED = 42
 
-# A task takes about this many fingerprints at a time, and this many pairs of one with a block of 64.
+# A task takes about this many fingerprints at a time, and compares this many blocks of 64.
 _FINGERPRINTS_AT_ONCE, _BLOCKS_AT_ONCE = 1 << 14, 1 << 14
 
 _ALL_LANES = np.uint64(2**64 - 1)
@@ -157,7 +157,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     shingles = map(words.data.tobytes().__getitem__, spans)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
 
-    # Votes are counted a byte at a time: how often each text has each value, times the value's bits.
+    # Votes are counted a byte at a time: how often a text has each value, times the value's bits.
     bits_of_byte = (np.arange(256)[:, None] >> np.arange(8)) & 1
     result = np.empty((len(texts), 8), np.uint8)
     for place, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
@@ -199,7 +199,7 @@ def close_pairs(
 
 
 def _bit_planes(prints: np.ndarray) -> np.ndarray:
-    """Plane ``b`` has one word per block of 64 fingerprints, whose lane ``i`` is bit ``b`` of one."""
+    """Plane ``b`` has a word per block of 64 fingerprints, with bit ``b`` of one in each lane."""
     bits = _unpacked(np.pad(prints, (0, -len(prints) % 64))).reshape(-1, 64)
     return np.packbits(bits.T.ravel(), bitorder="little").view(np.uint64).reshape(64, -1)
 
@@ -207,7 +207,7 @@ def _bit_planes(prints: np.ndarray) -> np.ndarray:
 def _lanes_within(
     planes: np.ndarray, probes: np.ndarray, blocks: np.ndarray, lanes: np.ndarray, max_distance: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Compare each probe with the given lanes of its block: which probes have lanes left, and those.
+    """Compare each probe with some lanes of its block: which probes have lanes left, and those.
 
     The distances are kept vertically, one word per binary digit. They start so high that a lane
     overflows just when it exceeds ``max_distance``.
@@ -217,8 +217,8 @@ def _lanes_within(
     digits = [np.full(len(lanes), _ALL_LANES * (head_start >> i & 1)) for i in range(n_digits)]
     left = np.arange(len(lanes))
     for bit in range(0, 64, 2):
-        one, two = (planes[b][blocks] ^ (-(probes >> b & 1)).view(np.uint64) for b in (bit, bit + 1))
-        # A carry-save adder takes in two planes at once; its carry ripples through the other digits.
+        one, two = (planes[b][blocks] ^ -(probes >> b & 1).view(np.uint64) for b in (bit, bit + 1))
+        # A carry-save adder takes two planes at once; its carry ripples through the other digits.
         half_sum = digits[0] ^ one
         digits[0], carry = half_sum ^ two, (digits[0] & one) | (half_sum & two)
         for i in range(1, n_digits):

@@ -84,7 +84,9 @@ def _multikey_quicksort(text: _Text, starts: np.ndarray, ranks: np.ndarray, limi
         active, groups, depths = active[going_on], _numbered(parts[going_on]), depths[going_on]
 
 
-def _blind_trie_ranks(text: _Text, starts: np.ndarray, groups: np.ndarray, known: int) -> np.ndarray:
+def _blind_trie_ranks(
+    text: _Text, starts: np.ndarray, groups: np.ndarray, known: int
+) -> np.ndarray:
     """For each suffix, how many of its group are smaller. A group agrees in ``known`` bytes.
 
     A node holds only the bit at which its two subtrees part. A suffix descends by those bits alone,

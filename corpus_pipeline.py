@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
-Each stage is called as ``stage(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables.
-All but the last return the documents that go on, with the columns that they came with.
+Each stage is called as ``stage(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the
+tables. All but the last return the documents that go on, with the columns that they came with.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.execution.constants import constant_frame
+from tests.helpers import rows_of
 
 # The syllables of three made-up languages.
 SYLLABLES = {
@@ -61,8 +62,8 @@ def with_odd_rows(rows: Iterable[tuple[int, str]]) -> list[tuple]:
     rows = list(rows)
     (first_id, first), (_, second), (_, third) = rows[:3]
     odd = [(9000 + index, text) for index, text in enumerate(ODD_TEXTS)]
-    tied = [(first_id, first), (first_id, second + " more"), (None, third), (None, None), (-5, "a b")]
-    return rows + odd + tied
+    tied = [(first_id, first), (first_id, second + " more"), (None, third), (None, None)]
+    return [*rows, *odd, *tied, (-5, "a b")]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> DataFrame:
@@ -70,6 +71,11 @@ def documents(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> Dat
     return constant_frame(spark, rows, ", ".join(filter(None, ["doc_id long, text string", more])))
 
 
+def sample_rows(spark: SparkSession, folder: str) -> list[tuple]:
+    """The ``doc_id`` and ``text`` of the documents in a folder of sample tables."""
+    return rows_of(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text")
+
+
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     """The documents with a column of the value ``mine`` for each of the clashing names."""
     return docs.select("*", *(F.lit("mine").alias(name) for name in CLASHING_NAMES))

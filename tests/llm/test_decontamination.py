@@ -14,12 +14,13 @@ from tests.llm.corpora import (
     assert_keeps_other_columns,
     documents,
     prose,
+    sample_rows,
     with_clashing_columns,
     with_odd_rows,
 )
 
 # A made-up test question.
-QUESTION = "If seven pears cost as much as three melons, how many pears buy a crate of twelve melons?"
+QUESTION = "If seven pears cost as much as three melons, how many pears buy a crate of nine melons?"
 
 
 def benchmark(spark, items):
@@ -49,7 +50,7 @@ def leaks(rows, items, rule: LeakRule) -> list[tuple]:
         starts = {*range(0, last, rule.stride), last} if len(item) >= rule.min_chars else ()
         budget = int(min(len(item), rule.passage_chars) * rule.edit_rate + 1e-9)
         for doc_id, text in set(rows):
-            edits = [fewest_edits(item[at : at + rule.passage_chars], folded(text)) for at in starts]
+            edits = [fewest_edits(item[at:][: rule.passage_chars], folded(text)) for at in starts]
             if within := [n for n in edits if n <= budget]:
                 found.append((doc_id, item_id, len(within), min(within)))
     return found
@@ -66,7 +67,8 @@ def corrupted(rng: random.Random, text: str, rate: float) -> str:
 def test_leaks_match_full_alignment(spark, rule, block_chars):
     rng = random.Random(rule.q)
     texts = [prose(rng, n, lang) for n, lang in ((7, "aa"), (14, "cc"), (25, "aa"), (16, "bb"))]
-    items = [*enumerate(texts), (0, texts[0]), (None, texts[1]), (7, None), (8, "?!"), (9, "x" * 90)]
+    items = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
+    items += [(7, None), (8, "?!"), (9, "x" * 90)]
     planted = [
         prose(rng, n % 3 * 9)[1:] + corrupted(rng, texts[n % 4], n / 200) + prose(rng, n % 2 * 9)
         for n in range(48)
@@ -92,7 +94,8 @@ def test_matches_do_not_cross_documents(spark):
 
 def test_rows_are_judged_by_their_own_text(spark):
     rows = [(1, QUESTION), (1, QUESTION), (1, "clean"), (None, QUESTION), (None, None)]
-    docs, items = with_clashing_columns(documents(spark, rows)), benchmark(spark, [(None, QUESTION)])
+    docs = with_clashing_columns(documents(spark, rows))
+    items = benchmark(spark, [(None, QUESTION)])
     flagged, kept = flag_contaminated(docs, items), drop_contaminated(docs, items)
     assert rows_of(flagged, "doc_id", "text", "contaminated", "n_items") == in_order(
         (doc_id, text, text == QUESTION, int(text == QUESTION)) for doc_id, text in rows
@@ -115,7 +118,7 @@ def test_a_rule_without_a_guarantee_is_refused():
 def test_job_flags_the_quoted_items_and_nothing_else(spark, data_root):
     folder = f"{data_root}/sf0.01"
     items = [folded(text) for _, text in rows_of(spark.read.parquet(f"{folder}/benchmark.parquet"))]
-    rows = rows_of(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text")
+    rows = sample_rows(spark, folder)
     expected = [(doc_id, any(map(folded(text).__contains__, items))) for doc_id, text in rows]
     result = jobs.benchmark_contamination(spark, folder)
     assert rows_of(result, "doc_id", "contaminated") == in_order(expected)

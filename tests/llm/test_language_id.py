@@ -46,7 +46,8 @@ def test_new_texts_are_recognised_with_few_weights(spark, model):
 def test_just_the_texts_without_a_letter_are_undetermined(spark, model):
     rows = with_odd_rows([(1, "kalo"), (2, "½ ² _ 3"), (3, "日")])
     predicted = model.predict(documents(spark, rows)).collect()
-    assert in_order((*row[:2], row.lang_pred == "und", row.score == 0) for row in predicted) == in_order(
+    found = in_order((*row[:2], row.lang_pred == "und", row.score == 0) for row in predicted)
+    assert found == in_order(
         (doc_id, text, *[not any(map(str.isalpha, text or ""))] * 2) for doc_id, text in rows
     )
 

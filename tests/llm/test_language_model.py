@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from cobasket.llm import jobs
 from cobasket.llm.backoff_automaton import BackoffAutomaton, Ngrams, Smoothing
 from cobasket.llm.language_model import pack_counts, score_documents, unpack_counts
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows
 from tests.llm.corpora import (
     ascii_lower,
     documents,
     prose,
+    sample_rows,
     with_clashing_columns,
     with_odd_rows,
     words,
@@ -50,9 +51,12 @@ def scores(rows, is_training, order: int, smoothing: Smoothing) -> list[tuple]:
         grams = (stream[max(end - n + 1, 0) : end + 1] for end in range(1, len(stream)))
         return sum(math.log10(probability(gram)) for gram in grams)
 
+    def n_known(stream: tuple) -> int:
+        return sum((token,) in counts for token in stream[1:])
+
     return [
-        (i, len(s) - 1, sum((t,) in counts for t in s[1:]), followed[()], score(s, 1), score(s, order))
-        for i, s in streams
+        (doc_id, len(s) - 1, n_known(s), followed[()], score(s, 1), score(s, order))
+        for doc_id, s in streams
     ]
 
 
@@ -60,7 +64,8 @@ def scores(rows, is_training, order: int, smoothing: Smoothing) -> list[tuple]:
 def test_scores_match_the_formula(spark, order, block_bytes):
     rng = random.Random(order)
     texts = [prose(rng, rng.randint(1, 300)) for _ in range(40)] + [prose(rng, 30_000)]
-    rows, smoothing = with_odd_rows(enumerate(texts + texts[:1] * 20)), Smoothing(prior=2, trust=0.9)
+    rows = with_odd_rows(enumerate(texts + texts[:1] * 20))
+    smoothing = Smoothing(prior=2, trust=0.9)
     docs = with_clashing_columns(documents(spark, rows))
     result = score_documents(docs, F.col("doc_id") % 3 != 0, order, smoothing, block_bytes)
     expected = scores(rows, lambda doc_id: doc_id is not None and doc_id % 3, order, smoothing)
@@ -103,6 +108,7 @@ def test_job_matches_the_formula(spark, data_root):
         return zlib.crc32(str(doc_id).encode()) % 10 != 0
 
     folder = f"{data_root}/sf0.001"
-    rows = rows_of(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text")
-    expected = [(i, not is_training(i), *rest) for i, *rest in scores(rows, is_training, 2, Smoothing())]
+    rows = sample_rows(spark, folder)
+    scored = scores(rows, is_training, 2, Smoothing())
+    expected = [(doc_id, not is_training(doc_id), *rest) for doc_id, *rest in scored]
     assert_rows(jobs.language_model_scores(spark, folder), expected)

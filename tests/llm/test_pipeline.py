@@ -46,7 +46,8 @@ def test_planted_faults_go_and_clean_documents_stay(spark, folder):
     ]
     docs = with_usual_columns(documents(spark, enumerate(clean + planted)))
     docs.write.parquet(f"{folder}/documents.parquet")
-    expected = WordBpe.load(VOCABULARY_FILE).encode(documents(spark, [*enumerate(clean), (16, own)]))
+    survivors = documents(spark, [*enumerate(clean), (16, own)])
+    expected = WordBpe.load(VOCABULARY_FILE).encode(survivors)
     assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(
         expected.select("doc_id", F.size("token_ids"), "token_ids")
     )

@@ -1,4 +1,4 @@
-"""The random field against a sum over all labellings, and its scores on deliberately spoiled text."""
+"""The random field against a sum over all labellings, and on deliberately spoiled text."""
 
 import random
 from itertools import pairwise, product
@@ -70,7 +70,8 @@ def test_lines_are_judged_singly_and_weighted_by_length(spark, model):
 def test_a_very_long_text_is_read_to_its_end(spark, model):
     rng = random.Random(2)
     text = f"{prose(rng, 50_000)}\n{spoiled(prose(rng, 100_000))}"
-    assert model.predict(documents(spark, [(1, text)])).first().score == pytest.approx(0.25, abs=0.03)
+    (row,) = model.predict(documents(spark, [(1, text)])).collect()
+    assert row.score == pytest.approx(0.25, abs=0.03)
 
 
 def test_just_the_texts_without_a_word_score_zero(spark, model):

@@ -1,10 +1,9 @@
-"""The measures and distances against plain Python, and the verdicts on deliberately spoiled text."""
+"""The measures and distances against plain Python, and the rules on deliberately spoiled text."""
 
 import math
 import random
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from cobasket.llm import jobs

@@ -11,6 +11,7 @@ from tests.helpers import in_order, plan_of, rows_of
 from tests.llm.corpora import (
     assert_keeps_other_columns,
     documents,
+    sample_rows,
     with_clashing_columns,
     with_odd_rows,
 )
@@ -77,5 +78,5 @@ def test_job_exchanges_once_without_python(spark, data_root, capsys):
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
     sizes = shard_bytes(rows)
     assert sizes == [pytest.approx(sum(sizes) / 16, abs=max(row.size for row in rows))] * 16
-    texts = dict(rows_of(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text"))
-    assert {r.doc_id: r.text_crc32 for r in rows} == {i: zlib.crc32(t.encode()) for i, t in texts.items()}
+    checksums = {doc_id: zlib.crc32(text.encode()) for doc_id, text in sample_rows(spark, folder)}
+    assert {row.doc_id: row.text_crc32 for row in rows} == checksums

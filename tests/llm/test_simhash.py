@@ -16,6 +16,7 @@ from tests.llm.corpora import (
     assert_keeps_other_columns,
     documents,
     prose,
+    sample_rows,
     with_clashing_columns,
     with_odd_rows,
     words,
@@ -96,6 +97,6 @@ def test_empty_table(spark):
 
 def test_job_matches_all_pairs(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    rows = rows_of(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text")
+    rows = sample_rows(spark, folder)
     expected = [(doc_id, f"{p:016x}", group) for doc_id, p, group in groups(rows, 4)]
     assert rows_of(jobs.simhash_groups(spark, folder)) == in_order(expected)
