@@ -40,7 +40,7 @@ def lookup(
         table = save(table.frame)
     if table.n_bytes <= limit:
         return rows.join(F.broadcast(table.frame), keys, how)
-    joined = _salted_join(rows, table.frame, keys, how)
+    joined = salted_join(rows, table.frame, keys, how)
     return save(joined).frame if reused else joined
 
 
@@ -60,7 +60,10 @@ def rows_of_keys(stored: DataFrame, keys: Saved) -> DataFrame:
     return lookup(stored.where(in_range), keys, key, "semi")
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """The shuffled way of :func:`lookup`, for a table that is known to grow with the rows."""
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     slot = F.pmod(key_hash, F.lit(_KEY_SLOTS))
     slots = save(
