@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cobasket.execution.joins import lookup
+from cobasket.execution.joins import lookup, salted_join
 from cobasket.execution.lineage import Saved, save
 from cobasket.llm.arrays import in_parts, owners_of, slices, split_words, spread, whole_groups
 from cobasket.llm.documents import KEY, document_key, id_at, join_by_key, spare_name, whole_text
@@ -102,14 +102,13 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows:
     forest = _spanning_links(distinct, max_distance, tile_rows)
     links = save(forest.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)").distinct())
     leaders = connected_components(links).withColumnRenamed("node", "fingerprint")
-    members = save(
-        distinct.frame.join(leaders.hint("merge"), "fingerprint", "left").withColumn(
-            "leader", F.coalesce("leader", "fingerprint")
-        )
+    members = save(distinct.frame.join(leaders.hint("merge"), "fingerprint")).frame
+    firsts = members.groupBy("leader").agg(F.min("first").alias("linked_first"))
+    linked = salted_join(members.drop("first"), firsts, ["leader"])
+    named = distinct.frame.join(linked.hint("merge"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("linked_first", "first").alias("first")
     )
-    firsts = members.frame.groupBy("leader").agg(F.min("first").alias("first"))
-    named = lookup(members.frame.drop("first"), members.reduced_to(firsts), "leader")
-    return lookup(signed.frame, members.reduced_to(named.drop("leader")), "fingerprint")
+    return salted_join(signed.frame, named, ["fingerprint"])
 
 
 def _spanning_links(distinct: Saved, max_distance: int, tile_rows: int) -> DataFrame:
