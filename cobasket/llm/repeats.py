@@ -173,7 +173,9 @@ def _route(order: Column, text_hash: Column) -> Column:
 
 def _repeated_anchors(docs: DataFrame, matcher: Matcher) -> DataFrame:
     """``anchor, route, n``: how often each document has each anchor that is not unique."""
-    anchors = docs.select(_route(*document_key()), whole_text()).mapInArrow(
+    # Which rows are spare depends on their order, which must be the same when a task is run again.
+    routed = docs.select(_route(*document_key()).alias("route"), whole_text().alias("text"))
+    anchors = routed.sortWithinPartitions("route", "text").mapInArrow(
         partial(_counted_anchors, matcher=matcher), "anchor long, route long, n long, spare boolean"
     )
     peers = Window.partitionBy("anchor", F.when(F.col("spare"), F.col("route")))
