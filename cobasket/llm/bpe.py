@@ -17,12 +17,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tokenizers
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.llm.arrays import bytes_of, offsets_of, split_words, spread
 from cobasket.llm.bpe_trie import WORD_END, TrieEncoder
-from cobasket.llm.documents import whole_text, with_fields
+from cobasket.llm.documents import with_fields
 
 # The steps that a tokenizer file must have, in the file's own format.
 _NORMALIZERS = [
@@ -46,7 +46,7 @@ _BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
 class WordBpe:
     """A vocabulary that lower-cases, drops white space and marks the last token of each word."""
 
-    spellings: list[str | None]  # by id
+    spellings: pa.Array  # by id
     symbol_ids: dict[int, int]
     merges: list[tuple[int, int, int]]
     special_ids: dict[str, int]
@@ -73,17 +73,23 @@ class WordBpe:
             symbol_ids[byte + WORD_END] = ids[character + model["end_of_word_suffix"]]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        return cls([*map(by_id.get, range(max(by_id) + 1))], symbol_ids, merges, special_ids)
+        spellings = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.string())
+        return cls(spellings, symbol_ids, merges, special_ids)
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """The documents with the ``token_ids`` of their whole text.
+        """The documents with the :meth:`token_ids` of their whole text.
 
-        The ids are those of the ``tokenizers`` library. No special token is added, but one that is
-        spelled out in a text gets its id. Null and blank texts have no tokens. Every row is kept,
-        whatever its id, with all columns but one named like the result. Unless the session has set
-        the size of Arrow batches, this lowers it.
+        Every row is kept, whatever its id, with all columns but one named like the result.
         """
-        settings = docs.sparkSession.conf
+        return with_fields(docs, F.struct(self.token_ids(F.col("text")).alias("token_ids")))
+
+    def token_ids(self, text: Column) -> Column:
+        """The ids that the ``tokenizers`` library gives a text; none if it is null or blank.
+
+        No special token is added, but one that is spelled out in the text gets its id. Unless the
+        session has set the size of Arrow batches, this lowers it.
+        """
+        settings = SparkSession.active().conf
         if settings.get(_BATCH_BYTES[0], None) is None:
             settings.set(*_BATCH_BYTES)
 
@@ -94,27 +100,30 @@ class WordBpe:
                 encoder = encoder or _TextEncoder(self)
                 yield encoder.encode(texts)
 
-        return with_fields(docs, F.struct(encode(whole_text()).alias("token_ids")))
+        return encode(F.coalesce(text, F.lit("")))
 
     def decode(self, token_ids: Column) -> Column:
-        """The tokens' spellings, special ones too, joined by spaces as the library joins them.
-
-        Null and unknown ids are skipped, and a null list is an empty one.
-        """
-        spellings = pa.array([*self.spellings, None], pa.string())
+        """:meth:`decode_lists` for a column."""
 
         @F.arrow_udf("string")
-        def decode(lists: pa.Array) -> pa.Array:
-            ids = lists.flatten().fill_null(-1).to_numpy()
-            tokens = spellings.take(np.minimum(ids.view(np.uint32), len(spellings) - 1))
-            offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-            if tokens.null_count:
-                offsets = offsets_of(tokens.is_valid().to_numpy(False))[offsets]
-            known = pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.drop_null())
-            return pc.binary_join(known, " ")
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return map(self.decode_lists, batches)
 
         return decode(token_ids.cast("array<int>"))
 
+    def decode_lists(self, lists: pa.Array) -> pa.Array:
+        """The tokens' spellings, special ones too, joined by spaces as the library joins them.
+
+        Null and unknown ids are skipped, and a null list is an empty one.
+        """
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        tokens = self.spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.spellings))))
+        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        if tokens.null_count:
+            offsets = offsets_of(tokens.is_valid().to_numpy(False))[offsets]
+        known = pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.drop_null())
+        return pc.binary_join(known, " ")
+
 
 class _TextEncoder:
     """One task's encoder. It remembers the ids of *runs*, between white space, and of their words."""

@@ -64,7 +64,8 @@ class TrieEncoder:
                 spellings[token] = spellings[left] + spellings[right]
         self._tokens = {spelling: token for token, spelling in spellings.items()}
         self._beginnings = {s[:end] for s in self._tokens for end in range(len(s) + 1)}
-        self._states: dict[str, tuple[dict, tuple, str]] = {}
+        self._states: dict[str, tuple[int, tuple, str]] = {}
+        self._moves: dict[int, tuple[int, tuple, str]] = {}
         self._apart: dict[int, bool] = {}
 
     def encode(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -88,15 +89,15 @@ class TrieEncoder:
         """Each node's last token, and the node before that token, or -1 at the root."""
         if len(self._apart) > _MOST_REMEMBERED:
             self._apart.clear()
-        apart, n_merges = self._apart, len(self._ranks)
+        apart, moves, n_merges = self._apart, self._moves, len(self._ranks)
         # These describe the path from the root to the current node, by depth.
         height = trie.depths.max(initial=0) + 1
         states, tokens, nodes = [self._state("")] * height, [0] * height, [-1] * height
         last_tokens, previous_nodes = [], []
         for node, (symbol, depth) in enumerate(zip(trie.symbols.tolist(), trie.depths.tolist())):
-            moves, _, tail = states[depth - 1]
-            if (state := moves.get(symbol)) is None:
-                state = moves[symbol] = self._state(tail + chr(symbol))
+            first_move, _, tail = states[depth - 1]
+            if (state := moves.get(first_move + symbol)) is None:
+                state = moves[first_move + symbol] = self._state(tail + chr(symbol))
             for token, length in state[1]:
                 # The single symbol comes last, and must be right if no longer token is.
                 if length == depth or length == 1:
@@ -112,18 +113,18 @@ class TrieEncoder:
             previous_nodes.append(nodes[depth - length])
         return np.array(last_tokens, np.int32), np.array(previous_nodes, np.int64)
 
-    def _state(self, tail: str) -> tuple[dict, tuple, str]:
+    def _state(self, tail: str) -> tuple[int, tuple, str]:
         """A state of the Aho-Corasick automaton of the tokens, which is built as far as it is used.
 
-        It has its known moves, the tokens that end there with their lengths, longest first, and
-        the longest end of the path that a token begins with.
+        It has the number of its first move, the tokens that end there with their lengths, longest
+        first, and the longest end of the path that a token begins with.
         """
         while tail not in self._beginnings:
             tail = tail[1:]
         if tail not in self._states:
             ends = (tail[start:] for start in range(len(tail)))
             tokens = tuple((self._tokens[end], len(end)) for end in ends if end in self._tokens)
-            self._states[tail] = ({}, tokens, tail)
+            self._states[tail] = (len(self._states) * 2 * WORD_END, tokens, tail)
         return self._states[tail]
 
     def _stay_apart(self, left: int, right: int, limit: int) -> bool:

@@ -100,5 +100,5 @@ def test_job_matches_the_library_and_encodes_once(spark, data_root, library, cap
         expected.append((doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in both)))
     result = jobs.token_digests(spark, folder)
     plan = plan_of(result, capsys)
-    assert plan.count("encode(") == 1 and "Exchange" not in plan
+    assert plan.count("encode(") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
     assert rows_of(result) == in_order(expected)
