@@ -4,9 +4,10 @@ A task encodes each distinct word once (:mod:`cobasket.llm.bpe_trie`), and assem
 those encodings with array operations. Nothing is shuffled.
 """
 
+import hashlib
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Buffer, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from pathlib import Path
@@ -103,19 +104,41 @@ class WordBpe:
         return encode(F.coalesce(text, F.lit("")))
 
     def decode(self, token_ids: Column) -> Column:
-        """:meth:`decode_lists` for a column."""
+        """The tokens' spellings, special ones too, joined by spaces as the library joins them.
+
+        Null and unknown ids are skipped, and a null list is an empty one.
+        """
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(self.decode_lists, batches)
+            return map(self._decoded, batches)
 
         return decode(token_ids.cast("array<int>"))
 
-    def decode_lists(self, lists: pa.Array) -> pa.Array:
-        """The tokens' spellings, special ones too, joined by spaces as the library joins them.
+    def round_trip(self, docs: DataFrame, keep_ids: bool = False) -> DataFrame:
+        """Like :meth:`encode`, but with digests by which runs can be compared.
 
-        Null and unknown ids are skipped, and a null list is an empty one.
+        These are ``n_tokens``, ``ids_sha256`` of the ids as little-endian 32-bit numbers, and
+        ``decoded_sha256`` of what :meth:`decode` makes of them.
         """
+        schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+
+        # Spark chains this to the encoder within one Python worker, so the ids need not leave it.
+        @F.arrow_udf(f"{schema}, token_ids array<int>" if keep_ids else schema)
+        def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for lists in batches:
+                results = {
+                    "n_tokens": lists.value_lengths().cast(pa.int64()),
+                    "ids_sha256": _sha256(ids.values.to_numpy().astype("<u4") for ids in lists),
+                    "decoded_sha256": _sha256(text.as_buffer() for text in self._decoded(lists)),
+                }
+                if keep_ids:
+                    results["token_ids"] = lists
+                yield pa.record_batch(results).to_struct_array()
+
+        return with_fields(docs, digests(self.token_ids(F.col("text"))))
+
+    def _decoded(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         tokens = self.spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.spellings))))
         offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
@@ -176,6 +199,10 @@ class _TextEncoder:
         return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
 
 
+def _sha256(values: Iterable[Buffer]) -> pa.Array:
+    return pa.array([hashlib.sha256(value).hexdigest() for value in values], pa.string())
+
+
 def _byte_characters() -> list[str]:
     """How vocabularies spell each byte: as itself if visible, else as the next of U+0100 onwards."""
     substitutes = map(chr, range(256, 512))

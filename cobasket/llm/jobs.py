@@ -4,17 +4,13 @@ Each is called as ``job(spark, data_dir)`` and returns one row per document. Whe
 texts or tokens, the job reports their counts and digests, so that runs can be compared.
 """
 
-import hashlib
-from collections.abc import Buffer, Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.functions.planning import computed_once
 from cobasket.llm.bpe import WordBpe
 from cobasket.llm.decontamination import flag_contaminated
-from cobasket.llm.documents import whole_text, with_fields, words_of
+from cobasket.llm.documents import whole_text, words_of
 from cobasket.llm.language_id import LanguageIdentifier
 from cobasket.llm.language_model import score_documents
 from cobasket.llm.quality_classifier import QualityClassifier
@@ -159,18 +155,8 @@ FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The number of tokens of each text, and digests of their ids and of their decoding."""
     vocabulary = WordBpe.load(VOCABULARY_FILE, tokenizer_dir)
-
-    # Spark chains this to the encoder within one Python worker, so the ids never leave it.
-    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-            decoded = (text.as_buffer() for text in vocabulary.decode_lists(lists))
-            columns = [lists.value_lengths().cast("int64"), _sha256(packed), _sha256(decoded)]
-            yield pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
-
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return with_fields(docs, digests(vocabulary.token_ids(F.col("text")))).drop("text")
+    return vocabulary.round_trip(docs).drop("text")
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,10 +176,6 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _sha256(values: Iterable[Buffer]) -> pa.Array:
-    return pa.array([hashlib.sha256(value).hexdigest() for value in values], pa.string())
-
-
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of the id's digits leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

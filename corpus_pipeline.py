@@ -52,9 +52,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens`` and ``token_ids``; null and empty texts have none."""
-    encoded = WordBpe.load(VOCABULARY_FILE).encode(docs.select("doc_id", "text"))
-    return encoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids")
+    """Each row's ``token_ids``, with their number and digests of them and of their decoding.
+
+    Null and empty texts have no tokens. Of the other columns, only ``doc_id`` goes on.
+    """
+    vocabulary = WordBpe.load(VOCABULARY_FILE)
+    return vocabulary.round_trip(docs.select("doc_id", "text"), keep_ids=True).drop("text")
 
 
 STAGES = [
@@ -62,7 +65,7 @@ STAGES = [
     ("simhash_near_dedup", keep_one_of_near_duplicates),
     ("suffix_array_dedup", cut_repeated_strings),
     ("benchmark_decontamination", drop_benchmark_leaks),
-    ("bpe_encoding", encode_tokens),
+    ("bpe_encoding_and_decoding", encode_tokens),
 ]
 
 

@@ -48,7 +48,8 @@ def test_planted_faults_go_and_clean_documents_stay(spark, folder):
     docs.write.parquet(f"{folder}/documents.parquet")
     survivors = documents(spark, [*enumerate(clean), (16, own)])
     expected = WordBpe.load(VOCABULARY_FILE).encode(survivors)
-    assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(
+    result = corpus_pipeline.run(spark, folder)
+    assert rows_of(result, "doc_id", "n_tokens", "token_ids") == rows_of(
         expected.select("doc_id", F.size("token_ids"), "token_ids")
     )
 
