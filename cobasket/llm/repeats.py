@@ -6,6 +6,7 @@ the same anchor at the same place, and neighbouring windows mostly share theirs.
 
 1. Only the anchors' hashes are shuffled, to find those that occur more than once.
 2. Documents are joined with these, and give an *excerpt* for each: the text of all its windows.
+   In periodic text an excerpt is followed by equal ones, its *echoes*, which travel as a number.
 3. The excerpts of one anchor meet in one task, where a :class:`Matcher` compares the texts. So
    hashes only route the work, and a collision cannot change a result.
 4. An anchor with too many excerpts is matched in *shares*. The windows that come first in their
@@ -15,7 +16,7 @@ the same anchor at the same place, and neighbouring windows mostly share theirs.
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
-from typing import NamedTuple, Protocol
+from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ _NO_WINDOW = np.uint64(2**64 - 1)
 
 _EXCERPT_SCHEMA = (
     "anchor long, share long, n_shares long, doc_order long, text_hash long, "
-    "start long, lead long, text binary"
+    "start long, lead long, n_echoes long, period long, text binary"
 )
 _REPEAT_SCHEMA = (
     "doc_order long, text_hash long, start long, end long, "
@@ -192,6 +193,9 @@ class _Winnowed(NamedTuple):
     n_windows: np.ndarray
     leads: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> Self:
+        return self._make(column[chosen] for column in self)
+
 
 def _winnow(units: Units, matcher: Matcher) -> _Winnowed:
     hashes = matcher.anchor_hashes(units)
@@ -248,12 +252,14 @@ def _cut_excerpts(batches: Iterable[pa.RecordBatch], matcher: Matcher) -> Iterat
             units = matcher.split(docs["text"])
             found = _winnow(units, matcher)
             entries = pc.index_in(found.anchors, wanted).fill_null(-1).to_numpy()
-            found = _Winnowed(*(column[entries >= 0] for column in found))
-            n_shares = n_shares.to_numpy()[entries[entries >= 0]]
+            found, entries = found.take(entries >= 0), entries[entries >= 0]
+            texts = units.excerpts(found.firsts, found.firsts + found.n_windows + matcher.length - 1)
+            originals = _originals(found, texts)
+            n_echoes = np.diff(originals, append=len(texts)) - 1
+            found, n_shares = found.take(originals), n_shares.to_numpy()[entries[originals]]
             orders, text_hashes = (docs[name].to_numpy()[found.owners] for name in KEY)
             starts = found.firsts - units.offsets[found.owners]
             lots = mixed(mixed((orders ^ text_hashes).view(np.uint64)) + starts.view(np.uint64))
-            stops = found.firsts + found.n_windows + matcher.length - 1
             yield pa.record_batch(
                 {
                     "anchor": found.anchors,
@@ -263,21 +269,49 @@ def _cut_excerpts(batches: Iterable[pa.RecordBatch], matcher: Matcher) -> Iterat
                     "text_hash": text_hashes,
                     "start": starts,
                     "lead": found.leads,
-                    "text": units.excerpts(found.firsts, stops),
+                    "n_echoes": n_echoes,
+                    "period": np.where(n_echoes, found.n_windows, 0),
+                    "text": texts.take(originals),
                 }
             )
 
 
+def _originals(found: _Winnowed, texts: pa.Array) -> np.ndarray:
+    """The excerpts that do not directly follow an equal one."""
+    is_echo = np.zeros(len(texts), bool)
+    is_echo[1:] = np.diff(found.firsts) == found.n_windows[:-1]
+    is_echo[1:] &= pc.equal(texts[1:], texts[:-1]).to_numpy(False)
+    return np.flatnonzero(~is_echo)
+
+
 class _Matches(NamedTuple):
     """Per window: where it is in the corpus, the first window equal to it, and if that is earlier."""
 
     excerpts: Excerpts
+    length: int
     orders: np.ndarray
     text_hashes: np.ndarray
     starts: np.ndarray
     sources: np.ndarray
     is_repeat: np.ndarray
 
+    def runs(
+        self, firsts: np.ndarray, sources: np.ndarray, n_windows: np.ndarray, shifts: np.ndarray | int
+    ) -> pa.RecordBatch:
+        """Rows for runs of windows that begin ``shifts`` units after the windows ``firsts``."""
+        starts = self.starts[firsts] + shifts
+        return pa.record_batch(
+            {
+                "doc_order": self.orders[firsts],
+                "text_hash": self.text_hashes[firsts],
+                "start": starts,
+                "end": starts + n_windows + self.length - 1,
+                "source_order": self.orders[sources],
+                "source_hash": self.text_hashes[sources],
+                "source_start": self.starts[sources],
+            }
+        )
+
 
 def _match(rows: pa.RecordBatch, groups: np.ndarray, matcher: Matcher) -> _Matches:
     units = matcher.split(rows["text"])
@@ -293,7 +327,7 @@ def _match(rows: pa.RecordBatch, groups: np.ndarray, matcher: Matcher) -> _Match
     is_repeat = (orders != orders[sources]) | (text_hashes != text_hashes[sources])
     if matcher.within_documents:
         is_repeat |= starts != starts[sources]
-    return _Matches(excerpts, orders, text_hashes, starts, sources, is_repeat)
+    return _Matches(excerpts, matcher.length, orders, text_hashes, starts, sources, is_repeat)
 
 
 def _repeated_runs(batches: Iterable[pa.RecordBatch], matcher: Matcher) -> Iterator[pa.RecordBatch]:
@@ -304,18 +338,20 @@ def _repeated_runs(batches: Iterable[pa.RecordBatch], matcher: Matcher) -> Itera
         sources, owners = matches.sources[windows], matches.excerpts.owners
         counted = np.arange(len(windows))
         runs = run_offsets(owners[windows], owners[sources], windows - counted, sources - counted)
-        first, source = windows[runs[:-1]], sources[runs[:-1]]
-        yield pa.record_batch(
-            {
-                "doc_order": matches.orders[first],
-                "text_hash": matches.text_hashes[first],
-                "start": matches.starts[first],
-                "end": matches.starts[first] + np.diff(runs) + matcher.length - 1,
-                "source_order": matches.orders[source],
-                "source_hash": matches.text_hashes[source],
-                "source_start": matches.starts[source],
-            }
-        )
+        first, source, n_windows = windows[runs[:-1]], sources[runs[:-1]], np.diff(runs)
+        n_echoes, periods = rows["n_echoes"].to_numpy(), rows["period"].to_numpy()
+        if matcher.within_documents:
+            # Echoes repeat their own excerpt.
+            yield matches.runs(first, source, n_windows, shifts=0)
+            echoed = np.flatnonzero(n_echoes)
+            own = np.searchsorted(owners, echoed)
+            yield matches.runs(own, own, (n_echoes * periods)[echoed], shifts=periods[echoed])
+        else:
+            # Echoes repeat whatever their excerpt repeats.
+            n_times = n_echoes[owners[first]] + 1
+            run = owners_of(n_times)
+            shifts = spread(np.zeros_like(n_times), n_times) * periods[owners[first[run]]]
+            yield matches.runs(first[run], source[run], n_windows[run], shifts)
 
 
 def _undecided_windows(
@@ -327,6 +363,7 @@ def _undecided_windows(
         matches = _match(rows, groups, matcher)
         units, _, _, owners, places = matches.excerpts
         windows = np.flatnonzero(~matches.is_repeat)
+        n_echoes = rows["n_echoes"].to_numpy() * (not matcher.within_documents)
         for done in range(0, len(windows), _EXCERPTS_AT_ONCE):
             some = windows[done : done + _EXCERPTS_AT_ONCE]
             firsts = units.offsets[owners[some]] + places[some]
@@ -340,6 +377,8 @@ def _undecided_windows(
                     "text_hash": matches.text_hashes[some],
                     "start": matches.starts[some],
                     "lead": np.zeros_like(some),
+                    "n_echoes": n_echoes[owners[some]],
+                    "period": rows["period"].to_numpy()[owners[some]],
                     "text": texts,
                 }
             )

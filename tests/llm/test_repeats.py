@@ -37,6 +37,7 @@ def patchwork(seed: int) -> list[tuple]:
 
     texts = [" ".join(piece() for _ in range(rng.randint(1, 8))) for _ in range(40)]
     texts += [passages[0]] * 20 + ["ab " * 150, "ab " * 60 + "c", "é" * 120]
+    texts += ["u vw x " * n + "y " + "vw x u " * 30 for n in (3, 20, 40)]
     return with_odd_rows(zip(rng.sample(range(1000), len(texts)), texts))
 
 
