@@ -149,7 +149,7 @@ class WordBpe:
 
 
 class _TextEncoder:
-    """One task's encoder. It remembers the ids of *runs*, between white space, and of their words."""
+    """One task's encoder. It remembers the ids of *runs* between white space, and of words."""
 
     def __init__(self, vocabulary: WordBpe) -> None:
         self._trie_encoder = TrieEncoder(vocabulary.symbol_ids, vocabulary.merges)
@@ -204,7 +204,7 @@ def _sha256(values: Iterable[Buffer]) -> pa.Array:
 
 
 def _byte_characters() -> list[str]:
-    """How vocabularies spell each byte: as itself if visible, else as the next of U+0100 onwards."""
+    """How vocabularies spell each byte: as itself if visible, else as the next from U+0100."""
     substitutes = map(chr, range(256, 512))
     characters = map(chr, range(256))
     return [c if c.isprintable() and c != " " else next(substitutes) for c in characters]

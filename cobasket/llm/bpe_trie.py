@@ -53,8 +53,8 @@ class _Trie(NamedTuple):
 class TrieEncoder:
     """Encodes with given merges, each a left, a right and a new token id, in order of priority."""
 
-    def __init__(self, symbol_ids: Mapping[int, int], merges: Sequence[tuple[int, int, int]]) -> None:
-        self._ranks = {left << _ID_BITS | right: rank for rank, (left, right, _) in enumerate(merges)}
+    def __init__(self, symbol_ids: Mapping[int, int], merges: Sequence[tuple[int, ...]]) -> None:
+        self._ranks = {left << _ID_BITS | right: n for n, (left, right, _) in enumerate(merges)}
         self._origins = dict.fromkeys(symbol_ids.values(), (-1, -1, -1))
         spellings = {token: chr(symbol) for symbol, token in symbol_ids.items()}
         for rank, (left, right, token) in enumerate(merges):

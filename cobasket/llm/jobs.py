@@ -87,7 +87,8 @@ FROM texts LEFT JOIN covered USING (doc_id)
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each text holds a passage of the benchmark, even an edited one."""
     docs, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
-    return flag_contaminated(docs, benchmark).select("doc_id", "contaminated", "n_items", "min_edits")
+    flagged = flag_contaminated(docs, benchmark)
+    return flagged.select("doc_id", "contaminated", "n_items", "min_edits")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +153,9 @@ FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 """
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The number of tokens of each text, and digests of their ids and of their decoding."""
     vocabulary = WordBpe.load(VOCABULARY_FILE, tokenizer_dir)
     docs = table(spark, data_dir, "documents").select("doc_id", "text")

@@ -164,7 +164,7 @@ def between_spans(spans: Column, length: Column, cut: Callable[[Column, Column],
 
 def total_length(spans: Column) -> Column:
     """The number of units in spans that do not overlap."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return F.aggregate(spans, F.expr("0L"), lambda n, span: n + span["end"] - span["start"])
 
 
 def _route(order: Column, text_hash: Column) -> Column:
@@ -253,7 +253,8 @@ def _cut_excerpts(batches: Iterable[pa.RecordBatch], matcher: Matcher) -> Iterat
             found = _winnow(units, matcher)
             entries = pc.index_in(found.anchors, wanted).fill_null(-1).to_numpy()
             found, entries = found.take(entries >= 0), entries[entries >= 0]
-            texts = units.excerpts(found.firsts, found.firsts + found.n_windows + matcher.length - 1)
+            stops = found.firsts + found.n_windows + matcher.length - 1
+            texts = units.excerpts(found.firsts, stops)
             originals = _originals(found, texts)
             n_echoes = np.diff(originals, append=len(texts)) - 1
             found, n_shares = found.take(originals), n_shares.to_numpy()[entries[originals]]
@@ -285,7 +286,7 @@ def _originals(found: _Winnowed, texts: pa.Array) -> np.ndarray:
 
 
 class _Matches(NamedTuple):
-    """Per window: where it is in the corpus, the first window equal to it, and if that is earlier."""
+    """Per window: where it is, the first window equal to it, and whether that is earlier."""
 
     excerpts: Excerpts
     length: int
@@ -296,7 +297,11 @@ class _Matches(NamedTuple):
     is_repeat: np.ndarray
 
     def runs(
-        self, firsts: np.ndarray, sources: np.ndarray, n_windows: np.ndarray, shifts: np.ndarray | int
+        self,
+        firsts: np.ndarray,
+        sources: np.ndarray,
+        n_windows: np.ndarray,
+        shifts: np.ndarray | int,
     ) -> pa.RecordBatch:
         """Rows for runs of windows that begin ``shifts`` units after the windows ``firsts``."""
         starts = self.starts[firsts] + shifts

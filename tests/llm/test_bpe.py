@@ -21,6 +21,7 @@ from tests.llm.corpora import (
     assert_keeps_other_columns,
     documents,
     prose,
+    sample_rows,
     with_clashing_columns,
     with_odd_rows,
 )
@@ -49,7 +50,7 @@ def test_the_trie_gives_what_merging_gives(rng, texts):
 
     def merged(word: bytes) -> list[int]:
         ids = [symbol_ids[symbol] for symbol in (*word[:-1], word[-1] + WORD_END)]
-        while options := [(merges[pair], at) for at, pair in enumerate(pairwise(ids)) if pair in merges]:
+        while options := [(merges[p], at) for at, p in enumerate(pairwise(ids)) if p in merges]:
             token, at = min(options)
             ids[at : at + 2] = [token]
         return ids
@@ -94,7 +95,7 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 def test_job_matches_the_library_and_encodes_once(spark, data_root, library, capsys):
     folder, expected = f"{data_root}/sf0.01", []
-    for doc_id, text in rows_of(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text"):
+    for doc_id, text in sample_rows(spark, folder):
         ids = library.encode(text, add_special_tokens=False).ids
         both = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, False).encode()
         expected.append((doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in both)))

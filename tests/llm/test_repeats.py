@@ -19,6 +19,7 @@ from tests.llm.corpora import (
     assert_keeps_other_columns,
     documents,
     prose,
+    sample_rows,
     with_clashing_columns,
     with_odd_rows,
     words,
@@ -84,7 +85,8 @@ def kept_stretches(data: bytes, flags: list[bool]) -> list[bytes]:
 def test_suffix_ranks_count_the_smaller_suffixes(pieces, depth, shallow_depth, n_buckets):
     data = b"".join(pieces)
     starts = np.arange(max(len(data) - depth + 1, 0))
-    ranks = suffix_ranks(np.frombuffer(data, "u1"), starts, starts % n_buckets, depth, shallow_depth)
+    buckets = starts % n_buckets
+    ranks = suffix_ranks(np.frombuffer(data, np.uint8), starts, buckets, depth, shallow_depth)
     suffixes = [(start % n_buckets, data[start : start + depth]) for start in starts]
     assert ranks.tolist() == [*map(sorted(suffixes).index, suffixes)]
 
@@ -99,7 +101,8 @@ def test_repeated_bytes_match_brute_force(spark, min_bytes, share_rows):
         text = "".join(stretch.decode(errors="ignore") for stretch in kept)
         expected.append((*row, spans_of(flags[row]), b"".join(kept), text))
     result = remove_repeated_bytes(documents(spark, rows), min_bytes, share_rows).collect()
-    assert in_order((*r[:2], [*map(tuple, r.removed)], *r[3:]) for r in result) == in_order(expected)
+    found = ((*r[:2], [*map(tuple, r.removed)], *r[3:]) for r in result)
+    assert in_order(found) == in_order(expected)
 
 
 @pytest.mark.parametrize(("min_words", "share_rows"), [(13, 8192), (13, 16), (1, 64)])
@@ -139,7 +142,7 @@ def test_empty_tables_and_clashing_columns(spark, remove):
 
 def test_byte_job_matches_brute_force(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    rows = rows_of(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text")
+    rows = sample_rows(spark, folder)
     expected = []
     for (doc_id, text), flags in removed_flags(rows, utf8, 100, within_documents=True).items():
         digest = hashlib.sha256(b"".join(kept_stretches(utf8(text), flags))).hexdigest()
