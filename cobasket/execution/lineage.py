@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from cobasket.execution.settings import ROWS_PER_TASK
+from cobasket.execution.settings import ROWS_PER_TASK, unless_set
 
 # Producing fewer rows than this takes less time than starting another task.
 _SMALLEST_USEFUL_TASK = 100_000
@@ -21,6 +21,8 @@ _SMALLEST_USEFUL_TASK = 100_000
 # Beyond this, more tasks no longer balance the load and only cut a shuffle into smaller blocks.
 _MOST_TASKS_PER_CORE = 16
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The folders that `save_as_table` has made within the innermost `scratch_tables` block.
 _own_tables: ContextVar[list[str]] = ContextVar("own_tables")
 
@@ -115,6 +117,15 @@ def save_as_table(frame: DataFrame, **metrics: str) -> Saved:
     return _observed(frame, metrics, written)
 
 
+def save_and_release(frame: DataFrame) -> Saved:
+    """Like :func:`save_as_table`, and have Spark drop the shuffle files behind it at once.
+
+    Otherwise they stay until a garbage collection happens to find them, next to those that follow.
+    """
+    with unless_set(frame.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        return save_as_table(frame)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove just the tables that :func:`save_as_table` made in this block."""

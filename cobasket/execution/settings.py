@@ -1,5 +1,7 @@
 """Tuning knobs, read from the Spark session. None of them changes a result."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -17,6 +19,19 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+@contextmanager
+def unless_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give one of Spark's settings a value within this block, unless the session has chosen one."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 # Largest measured size of a table that may be broadcast.
 BROADCAST_BYTES = Setting("spark.cobasket.broadcastBytes", 32 * 1024 * 1024)
 

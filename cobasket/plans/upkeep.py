@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cobasket.execution.lineage import new_folder
 from cobasket.functions.itemsets import size_of
-from cobasket.mining.baskets import Baskets
 from cobasket.mining.frequent import frequent_itemsets
 from cobasket.plans import sql_parts as sql
 from cobasket.plans.common import flat, one_receipt_in

@@ -1,13 +1,13 @@
 """Starting a stream on a folder of saved progress."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cobasket.execution.lineage import scratch_tables
+from cobasket.execution.settings import unless_set
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,14 +40,6 @@ def start(writer: DataStreamWriter, folder: str, interval: str | None) -> Stream
     return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Have queries started in this block use RocksDB, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    return unless_set(spark, _STATE_STORE, _ROCKS_DB)
