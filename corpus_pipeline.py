@@ -7,7 +7,7 @@ tables. All but the last return the documents that go on, with the columns that
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobasket.execution.lineage import save_as_table
+from cobasket.execution.lineage import save_and_release
 from cobasket.llm.bpe import WordBpe
 from cobasket.llm.decontamination import drop_contaminated
 from cobasket.llm.jobs import VOCABULARY_FILE
@@ -77,5 +77,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = save_as_table(stage(spark, docs, sf_dir)).frame
+        docs = save_and_release(stage(spark, docs, sf_dir)).frame
     return docs
