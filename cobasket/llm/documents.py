@@ -1,7 +1,5 @@
 """Expressions over documents, and ways to add results to them whatever other columns they have."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ SPACES = r"\x20\x09-\x0D"
 # The columns that identify and order documents.
 KEY = ("doc_order", "text_hash")
 
-# The place of a null id in the order of documents.
+# The place of a null id in the order of documents. This number cannot be used as an id.
 NULL_ID_ORDER = 2**63 - 1
 
 
@@ -50,19 +48,11 @@ def spare_name(docs: DataFrame, name: str) -> str:
 def with_fields(docs: DataFrame, results: Column) -> DataFrame:
     """The documents with the fields of a struct as further columns, computed once per row."""
     fields = F.inline(F.array(results))
-    kept = _other_columns(docs, docs.select(fields).columns)
-    return docs.select(*(f"`{name.replace('`', '``')}`" for name in kept), fields)
+    return docs.drop(*docs.select(fields).columns).select("*", fields)
 
 
 def join_by_key(docs: DataFrame, table: Saved, how: str) -> DataFrame:
     """Join the documents to a table that has the columns of :data:`KEY`: left, semi or anti."""
-    keyed = docs.select(F.struct("*").alias("document"), *document_key())
-    joined = lookup(keyed, table, KEY, how)
-    results = [name for name in joined.columns if name not in keyed.columns]
-    kept = (F.col("document")[name].alias(name) for name in _other_columns(docs, results))
-    return joined.select(*kept, *results)
-
-
-def _other_columns(docs: DataFrame, results: Iterable[str]) -> list[str]:
-    replaced = {name.lower() for name in results}
-    return [name for name in docs.columns if name.lower() not in replaced]
+    results = table.frame.drop(*KEY).columns if how == "left" else []
+    keyed = docs.drop(*results).select(F.struct("*").alias("document"), *document_key())
+    return lookup(keyed, table, KEY, how).select("document.*", *results)
