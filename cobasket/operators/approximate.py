@@ -57,7 +57,7 @@ def heavy_pairs(baskets: Baskets, share: Fraction, error: Fraction) -> DataFrame
     )
     counts = save(
         totals(survivors, ["item_a", "item_b"], ["est_support"]),
-        n_baskets="coalesce(max(est_support), 0)",
+        n_baskets="coalesce(max(if(item_a IS NULL, est_support, 0)), 0)",
     )
     needed = MinSupport(share=share - error).among(counts.metrics["n_baskets"])
     return counts.frame.where(F.isnotnull("item_a") & (F.col("est_support") >= needed))

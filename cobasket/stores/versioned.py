@@ -37,13 +37,8 @@ class VersionedTable:
 
     def versions(self, before: int | None = None) -> dict[int, str]:
         """The folders of the complete versions, or of those below ``before``, oldest first."""
-        complete = {}
-        for marker in files.glob(self.spark, self.folder, "v*-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            version = int(folder.rsplit("/v", 1)[1].split("-")[0])
-            if before is None or version < before:
-                complete.setdefault(version, folder)
-        return complete
+        complete = self._complete("*")
+        return {n: complete[n] for n in complete if before is None or n < before}
 
     def next_version(self) -> int:
         """The number after the newest complete version."""
@@ -62,7 +57,7 @@ class VersionedTable:
         """
         if version is None:
             version = self.next_version()
-        elif version in self.versions():
+        elif self._complete(f"{version:010d}"):
             return
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         if part is None:
@@ -74,7 +69,7 @@ class VersionedTable:
 
     def version(self, number: int) -> DataFrame:
         """The rows of one complete version."""
-        return self.read([self.versions()[number]])
+        return self.read([self._complete(f"{number:010d}")[number]])
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest version, for a table whose versions replace each other."""
@@ -107,6 +102,14 @@ class VersionedTable:
             return constant_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(files.literal, folders))
 
+    def _complete(self, digits: str) -> dict[int, str]:
+        """The folders of the complete versions whose number matches a pattern."""
+        complete = {}
+        for marker in files.glob(self.spark, self.folder, f"v{digits}-*/_SUCCESS"):
+            folder = marker.removesuffix("/_SUCCESS")
+            complete.setdefault(int(folder.rsplit("/v", 1)[1].split("-")[0]), folder)
+        return complete
+
 
 class KeyedTable:
     """A table with one row per key, kept as a snapshot and the changes since.
