@@ -117,13 +117,13 @@ def save_as_table(frame: DataFrame, **metrics: str) -> Saved:
     return _observed(frame, metrics, written)
 
 
-def save_and_release(frame: DataFrame) -> Saved:
+def save_and_release(frame: DataFrame, **metrics: str) -> Saved:
     """Like :func:`save_as_table`, and have Spark drop the shuffle files behind it at once.
 
     Otherwise they stay until a garbage collection happens to find them, next to those that follow.
     """
     with unless_set(frame.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        return save_as_table(frame)
+        return save_as_table(frame, **metrics)
 
 
 @contextmanager
