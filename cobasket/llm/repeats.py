@@ -10,12 +10,14 @@ the same anchor at the same place, and neighbouring windows mostly share theirs.
 3. The excerpts of one anchor meet in one task, where a :class:`Matcher` compares the texts. So
    hashes only route the work, and a collision cannot change a result.
 4. An anchor with too many excerpts is matched in *shares*. The windows that come first in their
-   share are then matched again, now routed by a hash of the whole window.
+   share are matched again: first a few at a time, under the long core that these have in common,
+   and where even that is common, singly under a hash of the whole window.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple, Protocol, Self
 
 import numpy as np
@@ -23,9 +25,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cobasket.execution.joins import lookup
-from cobasket.execution.lineage import save, save_as_table
+from cobasket.execution.lineage import save_and_release
 from cobasket.functions.planning import let
 from cobasket.llm.arrays import (
     Units,
@@ -51,14 +54,12 @@ _ANCHOR_BITS = 48
 
 _NO_WINDOW = np.uint64(2**64 - 1)
 
-_EXCERPT_SCHEMA = (
-    "anchor long, share long, n_shares long, doc_order long, text_hash long, "
-    "start long, lead long, n_echoes long, period long, text binary"
-)
-_REPEAT_SCHEMA = (
-    "doc_order long, text_hash long, start long, end long, "
-    "source_order long, source_hash long, source_start long"
-)
+_EXCERPT_COLUMNS = ("anchor", "share", "n_shares", *KEY, "start", "lead", "n_echoes", "period")
+_RUN_COLUMNS = (*KEY, "start", "end", "source_order", "source_hash", "source_start")
+
+# Matching gives runs of repeated windows, which have an `end`, and excerpts that are undecided.
+_EXCERPTS = pa.schema(dict.fromkeys(_EXCERPT_COLUMNS, pa.int64()) | {"text": pa.binary()})
+_OUTCOMES = pa.unify_schemas([_EXCERPTS, pa.schema(dict.fromkeys(_RUN_COLUMNS, pa.int64()))])
 
 
 class Excerpts(NamedTuple):
@@ -96,12 +97,9 @@ def find_repeats(docs: DataFrame, matcher: Matcher, share_rows: int = SHARE_ROWS
     """
     if share_rows < 2:
         raise ValueError("share_rows must be at least 2")
-    repeated = save_as_table(_repeated_anchors(docs, matcher)).frame
-    sizes = repeated.groupBy("anchor").agg(F.ceil(F.sum("n") / share_rows).alias("n_shares"))
-    crowded = save(sizes.where("n_shares > 1"), most="coalesce(max(n_shares), 1)")
+    repeated = save_and_release(_repeated_anchors(docs, matcher)).frame
     wanted = (
-        lookup(repeated, crowded, "anchor", "left")
-        .fillna({"n_shares": 1})
+        _with_n_shares(repeated, F.sum("n"), share_rows)
         .groupBy("route")
         .agg(F.collect_list(F.struct("anchor", "n_shares")).alias("anchors"))
     )
@@ -109,18 +107,20 @@ def find_repeats(docs: DataFrame, matcher: Matcher, share_rows: int = SHARE_ROWS
         docs.select("doc_id", "text")
         .join(wanted.hint("merge"), _route(*document_key()) == F.col("route"))
         .select(*document_key(), whole_text().alias("text"), "anchors")
-        .mapInArrow(partial(_cut_excerpts, matcher=matcher), _EXCERPT_SCHEMA)
+        .mapInArrow(partial(_cut_excerpts, matcher=matcher), from_arrow_schema(_EXCERPTS))
     )
-    found, n_shares = [], crowded.metrics["most"]
+    found, width = [], math.isqrt(matcher.length - matcher.anchor_length + 1)
     while True:
         shared = excerpts.repartition("anchor", "share")
-        ordered = shared.sortWithinPartitions("anchor", "share", *KEY, "start")
-        found.append(ordered.mapInArrow(partial(_repeated_runs, matcher=matcher), _REPEAT_SCHEMA))
-        if n_shares == 1:
+        decided = shared.sortWithinPartitions("anchor", "share", *KEY, "start").mapInArrow(
+            partial(_decide, matcher=matcher, width=width), from_arrow_schema(_OUTCOMES)
+        )
+        outcomes = save_and_release(decided, n_undecided="count(anchor)")
+        found.append(outcomes.frame.where(F.isnotnull("end")).select(*_RUN_COLUMNS))
+        if not outcomes.metrics["n_undecided"]:
             return reduce(DataFrame.union, found)
-        undecided = partial(_undecided_windows, matcher=matcher, share_rows=share_rows)
-        excerpts = ordered.mapInArrow(undecided, _EXCERPT_SCHEMA)
-        n_shares = math.ceil(n_shares / share_rows)
+        undecided = outcomes.frame.where(F.isnull("end")).select(_EXCERPTS.names)
+        excerpts, width = _shared_anew(undecided, width, share_rows), 1
 
 
 def by_document(runs: DataFrame) -> DataFrame:
@@ -172,6 +172,21 @@ def _route(order: Column, text_hash: Column) -> Column:
     return F.when(order != NULL_ID_ORDER, order).otherwise(text_hash)
 
 
+def _with_n_shares(rows: DataFrame, n_excerpts: Column, share_rows: int) -> DataFrame:
+    """Add the ``n_shares`` that each row's anchor needs, given an aggregate of its excerpts."""
+    sizes = rows.groupBy("anchor").agg(F.ceil(n_excerpts / share_rows).alias("n_shares"))
+    return lookup(rows, sizes.where("n_shares > 1"), "anchor", "left").fillna({"n_shares": 1})
+
+
+def _shared_anew(undecided: DataFrame, width: int, share_rows: int) -> DataFrame:
+    """Cores have to be counted. Of a single window, a share has left only its first occurrence."""
+    if width > 1:
+        counted = _with_n_shares(undecided.drop("n_shares"), F.count("*"), share_rows)
+        return counted.withColumn("share", F.pmod(F.xxhash64(*KEY, "start"), "n_shares"))
+    share, n_shares = F.floor(F.col("share") / share_rows), F.ceil(F.col("n_shares") / share_rows)
+    return undecided.withColumns({"share": share, "n_shares": n_shares})
+
+
 def _repeated_anchors(docs: DataFrame, matcher: Matcher) -> DataFrame:
     """``anchor, route, n``: how often each document has each anchor that is not unique."""
     # Which rows are spare depends on their order, which must be the same when a task is run again.
@@ -278,9 +293,9 @@ def _cut_excerpts(batches: Iterable[pa.RecordBatch], matcher: Matcher) -> Iterat
 
 
 def _originals(found: _Winnowed, texts: pa.Array) -> np.ndarray:
-    """The excerpts that do not directly follow an equal one."""
+    """The excerpts that do not directly follow an equal one in their document."""
     is_echo = np.zeros(len(texts), bool)
-    is_echo[1:] = np.diff(found.firsts) == found.n_windows[:-1]
+    is_echo[1:] = (np.diff(found.firsts) == found.n_windows[:-1]) & (np.diff(found.owners) == 0)
     is_echo[1:] &= pc.equal(texts[1:], texts[:-1]).to_numpy(False)
     return np.flatnonzero(~is_echo)
 
@@ -335,55 +350,66 @@ def _match(rows: pa.RecordBatch, groups: np.ndarray, matcher: Matcher) -> _Match
     return _Matches(excerpts, matcher.length, orders, text_hashes, starts, sources, is_repeat)
 
 
-def _repeated_runs(batches: Iterable[pa.RecordBatch], matcher: Matcher) -> Iterator[pa.RecordBatch]:
-    """The repeated windows, joined where both they and their sources follow each other."""
+def _decide(
+    batches: Iterable[pa.RecordBatch], matcher: Matcher, width: int
+) -> Iterator[pa.RecordBatch]:
     for rows, groups in whole_groups(batches, ["anchor", "share"], _EXCERPTS_AT_ONCE):
         matches = _match(rows, groups, matcher)
-        windows = np.flatnonzero(matches.is_repeat)
-        sources, owners = matches.sources[windows], matches.excerpts.owners
-        counted = np.arange(len(windows))
-        runs = run_offsets(owners[windows], owners[sources], windows - counted, sources - counted)
-        first, source, n_windows = windows[runs[:-1]], sources[runs[:-1]], np.diff(runs)
-        n_echoes, periods = rows["n_echoes"].to_numpy(), rows["period"].to_numpy()
-        if matcher.within_documents:
-            # Echoes repeat their own excerpt.
-            yield matches.runs(first, source, n_windows, shifts=0)
-            echoed = np.flatnonzero(n_echoes)
-            own = np.searchsorted(owners, echoed)
-            yield matches.runs(own, own, (n_echoes * periods)[echoed], shifts=periods[echoed])
-        else:
-            # Echoes repeat whatever their excerpt repeats.
-            n_times = n_echoes[owners[first]] + 1
-            run = owners_of(n_times)
-            shifts = spread(np.zeros_like(n_times), n_times) * periods[owners[first[run]]]
-            yield matches.runs(first[run], source[run], n_windows[run], shifts)
+        runs = _repeated_runs(rows, matches, matcher)
+        for outcome in chain(runs, _undecided_windows(rows, matches, matcher, width)):
+            nulls = {field.name: pa.nulls(len(outcome), field.type) for field in _OUTCOMES}
+            yield pa.record_batch(nulls | dict(zip(outcome.column_names, outcome.columns)))
+
+
+def _repeated_runs(
+    rows: pa.RecordBatch, matches: _Matches, matcher: Matcher
+) -> Iterator[pa.RecordBatch]:
+    """The repeated windows, joined where both they and their sources follow each other."""
+    windows = np.flatnonzero(matches.is_repeat)
+    sources, owners = matches.sources[windows], matches.excerpts.owners
+    counted = np.arange(len(windows))
+    runs = run_offsets(owners[windows], owners[sources], windows - counted, sources - counted)
+    first, source, n_windows = windows[runs[:-1]], sources[runs[:-1]], np.diff(runs)
+    n_echoes, periods = rows["n_echoes"].to_numpy(), rows["period"].to_numpy()
+    if matcher.within_documents:
+        # Echoes repeat their own excerpt.
+        yield matches.runs(first, source, n_windows, shifts=0)
+        echoed = np.flatnonzero(n_echoes)
+        own = np.searchsorted(owners, echoed)
+        yield matches.runs(own, own, (n_echoes * periods)[echoed], shifts=periods[echoed])
+    else:
+        # Echoes repeat whatever their excerpt repeats.
+        n_times = n_echoes[owners[first]] + 1
+        run = owners_of(n_times)
+        shifts = spread(np.zeros_like(n_times), n_times) * periods[owners[first[run]]]
+        yield matches.runs(first[run], source[run], n_windows[run], shifts)
 
 
 def _undecided_windows(
-    batches: Iterable[pa.RecordBatch], matcher: Matcher, share_rows: int
+    rows: pa.RecordBatch, matches: _Matches, matcher: Matcher, width: int
 ) -> Iterator[pa.RecordBatch]:
-    """As excerpts of their own, the windows that may still have a source in another share."""
-    split = (batch.filter(pc.greater(batch["n_shares"], 1)) for batch in batches)
-    for rows, groups in whole_groups(split, ["anchor", "share"], _EXCERPTS_AT_ONCE):
-        matches = _match(rows, groups, matcher)
-        units, _, _, owners, places = matches.excerpts
-        windows = np.flatnonzero(~matches.is_repeat)
-        n_echoes = rows["n_echoes"].to_numpy() * (not matcher.within_documents)
-        for done in range(0, len(windows), _EXCERPTS_AT_ONCE):
-            some = windows[done : done + _EXCERPTS_AT_ONCE]
-            firsts = units.offsets[owners[some]] + places[some]
-            texts = units.excerpts(firsts, firsts + matcher.length)
-            yield pa.record_batch(
-                {
-                    "anchor": hashes_of(texts).view(np.int64),
-                    "share": rows["share"].to_numpy()[owners[some]] // share_rows,
-                    "n_shares": -(-rows["n_shares"].to_numpy()[owners[some]] // share_rows),
-                    "doc_order": matches.orders[some],
-                    "text_hash": matches.text_hashes[some],
-                    "start": matches.starts[some],
-                    "lead": np.zeros_like(some),
-                    "n_echoes": n_echoes[owners[some]],
-                    "period": rows["period"].to_numpy()[owners[some]],
-                    "text": texts,
-                }
-            )
+    """Shorter excerpts for the windows that may still have a source in another share.
+
+    Windows go together in blocks of ``width``, counted from the anchor so that equal windows fall
+    into the same block. The *core* that all windows of a block cover is their new anchor.
+    """
+    units, _, leads, owners, places = matches.excerpts
+    windows = np.flatnonzero((rows["n_shares"].to_numpy() > 1)[owners] & ~matches.is_repeat)
+    blocks, core_leads = np.divmod(leads[owners[windows]] - places[windows], width)
+    runs = run_offsets(owners[windows], blocks)
+    n_echoes = rows["n_echoes"].to_numpy() * (not matcher.within_documents)
+    for done in range(0, len(runs) - 1, _EXCERPTS_AT_ONCE):
+        some = runs[done : done + _EXCERPTS_AT_ONCE + 1]
+        first, last, lead = windows[some[:-1]], windows[some[1:] - 1], core_leads[some[:-1]]
+        starts = units.offsets[owners[first]] + places[first]
+        cores = units.excerpts(starts + lead, starts + lead + matcher.length - width + 1)
+        yield pa.record_batch(
+            {name: rows[name].take(owners[first]) for name in ("share", "n_shares", "period", *KEY)}
+            | {
+                "anchor": hashes_of(cores).view(np.int64),
+                "start": matches.starts[first],
+                "lead": lead,
+                "n_echoes": n_echoes[owners[first]],
+                "text": units.excerpts(starts, starts + last - first + matcher.length),
+            }
+        )

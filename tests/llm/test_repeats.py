@@ -91,7 +91,7 @@ def test_suffix_ranks_count_the_smaller_suffixes(pieces, depth, shallow_depth, n
     assert ranks.tolist() == [*map(sorted(suffixes).index, suffixes)]
 
 
-@pytest.mark.parametrize(("min_bytes", "share_rows"), [(100, 8192), (100, 16), (11, 64)])
+@pytest.mark.parametrize(("min_bytes", "share_rows"), [(100, 8192), (100, 16), (100, 3), (11, 64)])
 def test_repeated_bytes_match_brute_force(spark, min_bytes, share_rows):
     rows = patchwork(min_bytes + share_rows)
     flags = removed_flags(rows, utf8, min_bytes, within_documents=True)
