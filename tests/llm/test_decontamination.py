@@ -57,7 +57,7 @@ def leaks(rows, items, rule: LeakRule) -> list[tuple]:
 
 
 def corrupted(rng: random.Random, text: str, rate: float) -> str:
-    """The text with characters deliberately replaced, dropped and inserted."""
+    """The text with made-up edits: characters replaced, dropped and inserted."""
     return "".join(rng.choice(["x", "", c + "y"]) if rng.random() < rate else c for c in text)
 
 

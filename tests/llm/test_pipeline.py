@@ -18,6 +18,7 @@ from tests.llm.corpora import (
     with_odd_rows,
 )
 
+# A benchmark item that is made up for the test.
 QUESTION = prose(random.Random(0), 40)
 
 
@@ -36,6 +37,7 @@ def test_planted_faults_go_and_clean_documents_stay(spark, folder):
     rng = random.Random(1)
     clean = [prose(rng, 900) for _ in range(12)]
     own, passage = prose(rng, 400) + " #", clean[3][200:800]
+    # The faults are made up for the test.
     planted = [
         "too short",
         clean[0].replace(" ", " | "),

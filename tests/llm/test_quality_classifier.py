@@ -22,6 +22,7 @@ from tests.llm.corpora import (
 
 
 def spoiled(text: str) -> str:
+    """Junk that is made up for the test."""
     return text.replace(" ", "### ")
 
 

@@ -71,6 +71,7 @@ def test_junk_goes_and_prose_stays_although_a_third_of_the_rows_are_one_piece_of
     good = [(prose(rng, rng.randint(60, 400), lang), lang) for lang in ["aa", "cc"] * 40]
     good += [(prose(rng, 900), "cc"), (prose(rng, 900), None), (prose(rng, 300, "bb"), "rare")]
     sample = words(prose(rng, 900))
+    # The junk is made up for the test.
     junk = [" | ".join(sample), "### ".join(sample), " ".join(sample).upper()]
     junk += [" ".join(word for word in sample if len(word) > 4), " ".join(map(str, range(900)))]
     bad = [(text, lang) for text in junk for lang in ("aa", None)] + [(junk[0], "aa")] * 50
