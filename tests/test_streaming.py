@@ -132,21 +132,26 @@ def test_windows_are_corrected_for_late_scans(replay):
     assert_rows(job.pairs(), expected)
 
 
-def test_a_late_scan_costs_the_same_however_many_scans_came_before(spark, tmp_path):
-    def scans(n_receipts: int, skus: str):
-        monday = f"TIMESTAMP_NTZ '{MONDAY}' + make_dt_interval(int(id % 10) * 7) AS scanned_at"
-        sku = f"explode(array({skus})) AS sku"
-        return spark.range(n_receipts).selectExpr("id AS receipt_id", sku, monday)
-
-    written = []
-    for n_receipts in (100, 10_000):
-        folder = f"{tmp_path}/{n_receipts}"
-        job = WindowPairs(spark, folder, MinSupport(2), n_weeks=2)
-        job.absorb(scans(n_receipts, "'a', 'b'"), 0)
-        job.absorb(scans(1, "'c'"), 1)
-        tables = [spark.read.parquet(f"{folder}/{name}/v*1-*/*") for name in ("counts", "pairs")]
-        written.append([table.count() for table in tables])
-    assert written == [[4, 4], [4, 4]]
+@pytest.mark.parametrize("make_job", [partial(WindowPairs, n_weeks=2), RunningItemsets])
+def test_a_late_scan_reads_no_more_after_a_longer_history(spark, tmp_path, make_job):
+    def scans(first: int, stop: int, skus: str):
+        columns = f"explode(array({skus})) sku", f"TIMESTAMP_NTZ '{MONDAY}' scanned_at"
+        return spark.range(first, stop).selectExpr("id receipt_id", *columns)
+
+    def bytes_read() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in statistics)
+
+    costs, stored = [], []
+    for n_receipts in (200, 100_000):
+        job = make_job(spark, f"{tmp_path}/{n_receipts}", MinSupport.one_in(10, at_least=2))
+        job.absorb(scans(0, 100, "'a', 'b'").union(scans(100, n_receipts, "'a', 'b'")), 0)
+        before = bytes_read()
+        job.absorb(scans(0, 1, "'c'"), 1)
+        costs.append(bytes_read() - before)
+        stored.append(sum(p.stat().st_size for p in tmp_path.glob(f"{n_receipts}/**/*.parquet")))
+    # Opening a local file to skip it fetches its checksums, which are 1/128 of its size.
+    assert 0 < costs[1] < costs[0] + (stored[1] - stored[0]) / 50
 
 
 def test_alert_times_move_back_when_earlier_scans_arrive_later(spark, replay):
