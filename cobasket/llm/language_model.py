@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cobasket.llm.arrays import binary_array, bytes_of, offsets_of, run_offsets
@@ -41,8 +41,8 @@ def score_documents(
     and two log10 probabilities: the ``unigram_score`` and the model's ``score``.
 
     Ids may be null or tied, repeated rows count as often as they occur, and other columns are
-    ignored. Without training rows all scores are 0. A task needs about 30 times ``block_bytes`` of
-    memory per order above the first; the setting does not change the result.
+    ignored. Without training rows all scores are 0. A task's memory grows with the order and with
+    ``block_bytes``, which does not change the result.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -55,8 +55,8 @@ def score_documents(
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(n_cores, math.ceil(n_bytes / block_bytes))
     n_shards = n_blocks * max(order - 1, 1)
-    block_number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
-    blocks = texts.withColumn("block", block_number).groupBy("block")
+    block_number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
+    blocks = _dealt(texts.withColumn("block", block_number), "block", n_blocks)
 
     def ask(block: pa.Table) -> pa.Table:
         return _requests(order, n_shards, block)
@@ -64,14 +64,20 @@ def score_documents(
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _scores(order, smoothing, block, answers)
 
-    requests = blocks.applyInArrow(ask, "shard long, block long, keys binary, counts binary")
-    shards = requests.groupBy("shard")
-    answers = shards.applyInArrow(_answers, "shard long, asker long, totals binary")
+    requests = blocks.applyInArrow(ask, "shard int, block int, keys binary, counts binary")
+    shards = _dealt(requests, "shard", n_shards)
+    answers = shards.applyInArrow(_answers, "shard int, asker int, totals binary")
     sizes = shards.applyInArrow(_token_counts, "n_tokens long, n_types long").agg(
         F.struct(F.sum("n_tokens").alias("n_tokens"), F.sum("n_types").alias("n_types"))
     )
-    answered = blocks.cogroup(answers.withColumn("corpus", sizes.scalar()).groupBy("asker"))
-    return answered.applyInArrow(score, _SCORE_SCHEMA)
+    returned = _dealt(answers.withColumn("corpus", sizes.scalar()), "asker", n_blocks)
+    return blocks.cogroup(returned).applyInArrow(score, _SCORE_SCHEMA)
+
+
+def _dealt(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Numbered groups, dealt to the tasks in turn. Hashing so few would load the tasks unevenly."""
+    n_tasks = min(n_groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(n_tasks, number).groupBy(number)
 
 
 def _ngrams(order: int, block: pa.Table) -> tuple[Ngrams, np.ndarray]:
@@ -83,7 +89,7 @@ def _ngrams(order: int, block: pa.Table) -> tuple[Ngrams, np.ndarray]:
 def _requests(order: int, n_shards: int, block: pa.Table) -> pa.Table:
     ngrams, by_key = _ngrams(order, block)
     keys = ngrams.keys[by_key]
-    shards = ((keys >> 32) * n_shards >> 32).astype(np.int64)
+    shards = ((keys >> 32) * n_shards >> 32).astype(np.int32)
     offsets = run_offsets(shards)
     return pa.table(
         {
