@@ -7,9 +7,9 @@ those encodings with array operations. Nothing is shuffled.
 import hashlib
 import json
 import os
-from collections.abc import Buffer, Iterable, Iterator
+from collections.abc import Buffer, Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 from typing import Self
 
@@ -21,7 +21,7 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobasket.llm.arrays import bytes_of, offsets_of, split_words, spread
+from cobasket.llm.arrays import in_parts, offsets_of, slices, split_words
 from cobasket.llm.bpe_trie import WORD_END, TrieEncoder
 from cobasket.llm.documents import with_fields
 
@@ -36,8 +36,11 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Up to here, in the Latin blocks, NFC changes nothing and all versions of Unicode agree.
 _LAST_LATIN = "ɏ"
 
-# A task forgets the encodings that it has made when they are this many.
-_MOST_REMEMBERED = 600_000
+# A task remembers the encodings of this many runs, and of as many words.
+_MOST_REMEMBERED = 500_000
+
+# A task decodes about this many tokens at a time for their digests.
+_TOKENS_AT_ONCE = 1 << 16
 
 # Ids and decoded texts are larger than their input, so Spark should hand over less of it at a time.
 _BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
@@ -98,7 +101,7 @@ class WordBpe:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = None
             for texts in batches:
-                encoder = encoder or _TextEncoder(self)
+                encoder = encoder or TextEncoder(self)
                 yield encoder.encode(texts)
 
         return encode(F.coalesce(text, F.lit("")))
@@ -127,10 +130,12 @@ class WordBpe:
         @F.arrow_udf(f"{schema}, token_ids array<int>" if keep_ids else schema)
         def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for lists in batches:
+                parts = slices(lists.value_lengths().to_numpy(), _TOKENS_AT_ONCE)
+                texts = chain.from_iterable(self._decoded(lists[part]) for part in parts)
                 results = {
                     "n_tokens": lists.value_lengths().cast(pa.int64()),
                     "ids_sha256": _sha256(ids.values.to_numpy().astype("<u4") for ids in lists),
-                    "decoded_sha256": _sha256(text.as_buffer() for text in self._decoded(lists)),
+                    "decoded_sha256": _sha256(text.as_buffer() for text in texts),
                 }
                 if keep_ids:
                     results["token_ids"] = lists
@@ -148,43 +153,66 @@ class WordBpe:
         return pc.binary_join(known, " ")
 
 
-class _TextEncoder:
+class _Memo:
+    """Lists of ids by key. As Arrow arrays they take a fraction of the memory of a dictionary."""
+
+    def __init__(self, capacity: int) -> None:
+        self._capacity = capacity
+        self._keys, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def get(self, keys: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct keys. New ones are encoded, and push out those unused for longest."""
+        places = pc.index_in(self._keys, keys).fill_null(-1).to_numpy()
+        used = np.flatnonzero(places >= 0)
+        sources = np.full(len(keys), -1)
+        sources[places[used]] = np.arange(len(used))
+        new, ids = np.flatnonzero(sources < 0), self._ids.take(used)
+        if len(new):
+            sources[new] = np.arange(len(used), len(keys))
+            ids = pa.concat_arrays([ids, encode(keys.take(new))])
+        ids = ids.take(sources)
+        older = np.flatnonzero(places < 0)[: max(self._capacity - len(keys), 0)]
+        self._keys = pa.concat_arrays([keys, self._keys.take(older)])
+        self._ids = pa.concat_arrays([ids, self._ids.take(older)])
+        return ids
+
+
+class TextEncoder:
     """One task's encoder. It remembers the ids of *runs* between white space, and of words."""
 
-    def __init__(self, vocabulary: WordBpe) -> None:
+    def __init__(self, vocabulary: WordBpe, n_remembered: int = _MOST_REMEMBERED) -> None:
         self._trie_encoder = TrieEncoder(vocabulary.symbol_ids, vocabulary.merges)
-        self._special = {s: np.int32(n).tobytes() for s, n in vocabulary.special_ids.items()}
+        self._special = vocabulary.special_ids
         self._split_special = regex.compile(r"(\L<special>)", special=[*self._special] or " ").split
         self._find_words = regex.compile(_WORD_PATTERN).findall
         steps = [tokenizers.normalizers.NFC(), tokenizers.normalizers.Lowercase()]
         self._normalizer = tokenizers.normalizers.Sequence(steps)
         pattern = tokenizers.Regex(_WORD_PATTERN)
         self._splitter = tokenizers.pre_tokenizers.Split(pattern, "removed", invert=True)
-        self._of_runs: dict[bytes, bytes] = {}
-        self._of_words: dict[str, bytes] = dict(self._special)
+        self._of_runs, self._of_words = _Memo(n_remembered), _Memo(n_remembered)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if len(self._of_runs) + len(self._of_words) > _MOST_REMEMBERED:
-            self._of_runs, self._of_words = {}, dict(self._special)
+        """The ids of each text. None may be null."""
         runs = split_words(texts)
         codes, distinct = runs.coded()
-        distinct = distinct.to_numpy(False).tolist()
-        self._learn([run for run in distinct if run not in self._of_runs])
-        data, offsets = bytes_of(pa.array([*map(self._of_runs.get, distinct)], pa.binary()))
-        ids = data.view(np.int32)
-        starts = offsets // ids.itemsize
-        counts = np.diff(starts)[codes]
-        per_text = offsets_of(counts)[runs.offsets].astype(np.int32)
-        return pa.ListArray.from_arrays(per_text, ids[spread(starts[codes], counts)])
-
-    def _learn(self, runs: list[bytes]) -> None:
-        of_words = self._of_words
-        in_runs = [self._words(run.decode()) for run in runs]
-        new = [word for word in dict.fromkeys(chain.from_iterable(in_runs)) if word not in of_words]
-        ids, offsets = self._trie_encoder.encode([word.encode() for word in new])
-        data, borders = ids.tobytes(), (ids.itemsize * offsets).tolist()
-        of_words.update(zip(new, [data[start:end] for start, end in pairwise(borders)]))
-        self._of_runs.update(zip(runs, [b"".join(map(of_words.get, words)) for words in in_runs]))
+        return _chained(self._of_runs.get(distinct, self._encode_runs).take(codes), runs.offsets)
+
+    def _encode_runs(self, runs: pa.Array) -> pa.Array:
+        words = in_parts(self._split_runs, runs)
+        coded = words.values.dictionary_encode()
+        ids = self._of_words.get(coded.dictionary, self._encode_words)
+        return _chained(ids.take(coded.indices), words.offsets.to_numpy())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        ids, offsets = self._trie_encoder.encode(words.to_numpy(False).tolist())
+        merged = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        special_ids = pa.array(zip(self._special.values()), merged.type)
+        special = special_ids.take(pc.index_in(words, pa.array([*self._special], words.type)))
+        return pc.coalesce(special, merged)
+
+    def _split_runs(self, runs: pa.Array) -> pa.Array:
+        strings = runs.cast(pa.string()).to_numpy(False)
+        return pa.array(map(self._words, strings), pa.list_(pa.binary()))
 
     def _words(self, run: str) -> list[str]:
         """The special tokens and normalised words in a run."""
@@ -199,6 +227,11 @@ class _TextEncoder:
         return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
 
 
+def _chained(lists: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """One list of all that lie between each two of the ``offsets``."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
+
+
 def _sha256(values: Iterable[Buffer]) -> pa.Array:
     return pa.array([hashlib.sha256(value).hexdigest() for value in values], pa.string())
 

@@ -6,6 +6,7 @@ import random
 import struct
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from cobasket.execution.constants import constant_frame
 from cobasket.llm import jobs
-from cobasket.llm.bpe import WordBpe
+from cobasket.llm.bpe import TextEncoder, WordBpe
 from cobasket.llm.bpe_trie import WORD_END, TrieEncoder
 from tests.helpers import in_order, plan_of, rows_of
 from tests.llm.corpora import (
@@ -77,6 +78,17 @@ def test_odd_texts_match_the_library(spark, vocabulary, library):
     assert rows_of(decoded) == in_order(expected)
 
 
+@pytest.mark.parametrize("n_remembered", [0, 60, 10_000])
+def test_what_a_task_remembers_does_not_change_the_ids(vocabulary, library, n_remembered):
+    rng = random.Random(1)
+    batches = [[prose(rng, 30, lang), prose(rng, 9)] for lang in ("aa", "bb", "cc") * 5]
+    batches += [[""], ["\xa0"], ["ka<|endoftext|>", " "], ["KA"], batches[0], batches[0]]
+    encoder = TextEncoder(vocabulary, n_remembered)
+    for texts in [[""], *batches]:
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_decoding_skips_what_it_does_not_know(spark, vocabulary):
     lists = constant_frame(spark, [(None,), ([],), ([0, None, -1, 10**6, 256],)], "ids array<int>")
     assert rows_of(lists.select(vocabulary.decode(F.col("ids")))) == [("! !</w>",), ("",), ("",)]
