@@ -52,3 +52,6 @@ PREFIX_CODES = Setting("spark.cobasket.prefixCodes", 1_000_000)
 
 # A stream takes waiting files in batches of about this size, and leaves the rest to the next batch.
 BATCH_BYTES = Setting("spark.cobasket.batchBytes", 256 * 1024**3)
+
+# A stream that holds keys back hashes them into this many state shards, fixed at its first start.
+STATE_SHARDS = Setting("spark.cobasket.stateShards", 2048)

@@ -1,24 +1,27 @@
 """Item supports among the keys that have passed a row filter so far.
 
-The history lies in Spark's keyed state, so a batch looks up only its own pairs and keys:
+The history lies in Spark's keyed state, in two steps:
 
-- each pair is remembered, to tell whether it is new;
-- each key has its number of rows and, until it qualifies, its items. Those are at most
-  ``row_filter``, so no key's state grows with its basket.
+- A key's rows wait until it qualifies. Those are at most ``row_filter``, so no key's state grows
+  with its basket. The keys are hashed into shards, because a Python call for each key would cost
+  far more than the work in it. A batch reads and writes just the shards that it touches.
+- Each pair of a qualified key is remembered, to tell whether it is new.
 """
 
+import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import save
+from cobasket.execution.settings import STATE_SHARDS
 from cobasket.mining.coding import totals
+from cobasket.sources import files
 from cobasket.stores.versioned import VersionedTable
 from cobasket.streaming.runner import BatchJob, state_on_disk
 
@@ -37,61 +40,86 @@ class QualifiedSupports(BatchJob):
         self._supports = VersionedTable(spark, f"{self.folder}/supports", _SUPPORT_SCHEMA)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow the rows; :meth:`absorb` gets the new pairs and qualified keys among them."""
-        rows = stream.select("basket_id", "item")
-        qualified = _qualified_keys(rows, self.row_filter)
-        events = rows.dropDuplicates().unionByName(qualified, allowMissingColumns=True)
+        """Follow the rows; :meth:`absorb` gets each pair once, when it starts to count."""
+        rows = stream.select("basket_id", "item").dropna()
+        pairs = _qualified_pairs(rows, self.row_filter, self._n_shards())
         with state_on_disk(self.spark):
-            return super().start(events, interval)
+            return super().start(pairs.dropDuplicates(), interval)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Add one to an item's support for each of its pairs that starts to count in this batch."""
-        events = save(batch)
-        qualified = events.where("released IS NOT NULL")
-        new = lookup(events.frame.where("item IS NOT NULL"), qualified, "basket_id", "semi")
-        gained = new.select("item").union(qualified.frame.selectExpr("explode(released)"))
-        supports = self._supports.latest(before=batch_id).union(gained.selectExpr("item", "1L"))
+        # A replayed batch skips the write, but must still be read for Spark to commit its state.
+        gained = save(batch.groupBy("item").count()).frame
+        supports = self._supports.latest(before=batch_id).union(gained)
         self._supports.write(totals(supports, ["item"], ["support"]), batch_id)
 
     def supports(self) -> DataFrame:
         """Every ``item`` of a qualified key, and the number of such keys that hold it."""
         return self._supports.latest()
 
+    def _n_shards(self) -> int:
+        """The number of shards at the first start. With any other, keys would miss their state."""
+        if markers := files.glob(self.spark, self.folder, "shards=*"):
+            return int(markers[0].rsplit("=", 1)[1])
+        if self._supports.versions():
+            raise ValueError(f"{self.folder} holds state without shards; start in a new folder")
+        n_shards = STATE_SHARDS.get(self.spark)
+        files.write_text(self.spark, f"{self.folder}/shards={n_shards}", "")
+        return n_shards
 
-def _qualified_keys(rows: DataFrame, row_filter: int) -> DataFrame:
-    """A batch's keys that have qualified, each with the waiting items ``released`` just now.
+
+def _qualified_pairs(rows: DataFrame, row_filter: int, n_shards: int) -> DataFrame:
+    """The pairs of keys that have qualified, with repeats; those of other keys are held back.
 
     The task functions are closures, so that executors need not have this package installed.
     """
+    pair = ["basket_id", "item"]
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per key before the shuffle. A key that is sure to qualify needs no items."""
+        """Count each pair's rows. A key that is sure to qualify books them all on one pair."""
         for batch in batches:
-            per_key = pa.table(batch).group_by("basket_id", use_threads=False)
-            keys, n_rows, items = per_key.aggregate([([], "count_all"), ("item", "distinct")])
-            items = pc.if_else(pc.greater(n_rows, row_filter), pa.scalar([], items.type), items)
-            yield from pa.table({"basket_id": keys, "n_rows": n_rows, "few": items}).to_batches()
+            keys = batch["basket_id"].dictionary_encode().indices.to_numpy()
+            _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+            is_sure = counts > row_filter
+            n_rows = np.where(is_sure[keys], 0, 1)
+            n_rows[firsts[is_sure]] = counts[is_sure]
+            booked = pa.table(batch).append_column("n_rows", pa.array(n_rows, pa.int64()))
+            sums = booked.group_by(pair, use_threads=False).aggregate([("n_rows", "sum")])
+            yield from sums.rename_columns(booked.column_names).to_batches()
 
     def advance(
-        key: tuple, summaries: Iterator[pd.DataFrame], state: GroupState
+        _shard: tuple, parts: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        n_rows, waiting = state.getOption or (0, [])
-        arrived = set()
-        for summary in summaries:
-            n_rows += int(summary["n_rows"].to_numpy().sum())
-            if n_rows <= row_filter:
-                arrived.update(*summary["few"])
-        if n_rows <= row_filter:
-            state.update((n_rows, sorted(arrived.union(waiting))))
-        else:
-            state.update((n_rows, []))
-            yield pd.DataFrame({"basket_id": key, "released": [waiting]})
-
-    summaries = rows.mapInArrow(summarise, "basket_id string, n_rows long, few array<string>")
-    return summaries.groupBy("basket_id").applyInPandasWithState(
-        advance,
-        outputStructType="basket_id string, released array<string>",
-        stateStructType="n_rows long, waiting array<string>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+        """The state maps each key to the items of its rows, or to None once it has qualified."""
+        waiting = json.loads(state.get[0]) if state.exists else {}
+        for part in parts:
+            released = set()
+            for key, item, n_rows in zip(*(part[name].tolist() for name in (*pair, "n_rows"))):
+                items = waiting.setdefault(key, []) if n_rows else None
+                if items is None:
+                    released.add((key, item))
+                elif len(items) + n_rows <= row_filter:
+                    items += [item] * n_rows
+                else:
+                    released.update((key, each) for each in (*items, item))
+                    waiting[key] = None
+            if released:
+                yield pd.DataFrame(list(released), columns=["key", "item"])
+        state.update((json.dumps(waiting, separators=(",", ":")),))
+
+    # A pair without rows needs no state, so the pairs of a very large key spread over all shards.
+    shard = f"pmod(xxhash64(basket_id, if(n_rows = 0, item, NULL)), {n_shards}) AS shard"
+    released = (
+        rows.mapInArrow(summarise, "basket_id string, item string, n_rows long")
+        .selectExpr("*", shard)
+        .groupBy("shard")
+        .applyInPandasWithState(
+            advance,
+            outputStructType="key string, item string",
+            stateStructType="waiting string",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
     )
+    # Spark can shuffle this operator's rows only after a projection, which the renaming provides.
+    return released.toDF(*pair)

@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cobasket import MinSupport
+from cobasket.execution.settings import STATE_SHARDS
 from cobasket.sources.csv_exports import follow_exports
 from cobasket.sources.retail import SCAN_SCHEMA
 from cobasket.streaming.alerts import WatchSetAlerts
@@ -98,6 +99,22 @@ def test_qualifying_reads_no_stored_pairs(spark, replay, tmp_path):
     assert {path.parents[1].name for path in tmp_path.glob("job/**/*.parquet")} == {"supports"}
 
 
+def test_waiting_keys_share_as_many_shards_as_at_the_first_start(spark, configure, tmp_path):
+    inbox, schema = f"{tmp_path}/inbox", "basket_id string, item string"
+    first = [(str(n), "x") for n in range(500)]
+    second = [("7", "y"), ("7", "y"), ("8", "y"), *(("9", item) for item in "abcd")]
+    n_state_rows = []
+    for n_shards, pairs in ((4, first), (7, second), (9, [("9", "e")])):
+        configure({STATE_SHARDS.key: n_shards})
+        spark.createDataFrame(pairs, schema).coalesce(1).write.mode("append").parquet(inbox)
+        job = QualifiedSupports(spark, f"{tmp_path}/job", row_filter=2)
+        query = job.start(spark.readStream.schema(schema).parquet(inbox))
+        query.awaitTermination()
+        n_state_rows.append(sum(step.numRowsTotal for step in query.lastProgress.stateOperators))
+    assert n_state_rows == [4, 4 + 7, 4 + 8]
+    assert_rows(job.supports(), [("x", 2), *((item, 1) for item in "yabcde")])
+
+
 def test_receipts_span_batches_and_late_scans_are_set_aside(replay):
     limit = timedelta(hours=48)
     job = replay(partial(ReceiptAssembly, max_delay=limit))
