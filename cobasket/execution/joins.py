@@ -22,12 +22,14 @@ def lookup(
     how: str = "inner",
     *,
     reused: bool = False,
+    costly: bool = False,
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to ``table``; ``how`` is inner, left, semi or anti.
 
     The table is broadcast if its measured size allows; a plain frame is checkpointed to measure
     it. Otherwise both sides are shuffled, with the rows of hot keys salted over as many tasks as
-    they need. Finding those keys takes one more pass over the key columns of ``rows``.
+    they need. Finding those keys takes one more pass over the key columns of ``rows``, so rows that
+    are ``costly`` to compute are saved first.
 
     If the result is ``reused``, a shuffled join is saved so that it runs once. A broadcast join is
     cheaper to run again than to write down.
@@ -40,6 +42,8 @@ def lookup(
         table = save(table.frame)
     if table.n_bytes <= limit:
         return rows.join(F.broadcast(table.frame), keys, how)
+    if costly:
+        rows = save(rows).frame
     joined = salted_join(rows, table.frame, keys, how)
     return save(joined).frame if reused else joined
 

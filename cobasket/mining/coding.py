@@ -82,7 +82,7 @@ class CodedBaskets:
         """
         names = self.vocabulary.reduced_to(self.vocabulary.frame.drop("min_support"))
         facts = [name for name in names.frame.columns if name not in (*self.by, "item", "code")]
-        named = lookup(sets.selectExpr("*", "explode(codes) AS code"), names, "code")
+        named = lookup(sets.selectExpr("*", "explode(codes) AS code"), names, "code", costly=True)
         return named.groupBy(*self.by, *sets.columns).agg(
             F.expr("sort_array(collect_list(item)) AS itemset"),
             *(F.collect_list(name).alias(name) for name in facts),
@@ -93,7 +93,8 @@ class CodedBaskets:
         firsts = self.vocabulary.selectExpr(*self.by, "code AS first", "item AS first_item")
         seconds = self.vocabulary.selectExpr("code AS second", "item AS second_item")
         split = pairs.selectExpr("*", "codes[0] AS first", "codes[1] AS second")
-        return lookup(lookup(split, firsts, "first"), seconds, "second").select(
+        half_named = lookup(split, firsts, "first", costly=True)
+        return lookup(half_named, seconds, "second", costly=True).select(
             *self.by,
             F.least("first_item", "second_item").alias("item_a"),
             F.greatest("first_item", "second_item").alias("item_b"),
