@@ -1,11 +1,15 @@
 """The frequent product pairs in sliding windows of the till feed.
 
-Late scans always count, so the state lies in tables rather than behind a watermark. Pairs are
-counted per *span*, a run of windows: a receipt within one week counts once for all windows of that
-week, and only the rare receipt that straddles weeks counts for each window apart.
+Late scans always count, so the state lies in tables rather than behind a watermark. Counts are kept
+per *span*, a run of windows: a receipt within one week counts once for all windows of that week,
+and only the rare receipt that straddles weeks counts for each window apart.
 
-A batch adds the pairs that its scans bring to their receipts, and sums the counts anew for just the
-windows that it changes. The counts are bounded by the catalogue, not by the number of scans.
+A pair can be frequent only where both its items are. So all items are counted, but pairs only among
+a span's *tracked* items: those that have been frequent in one of its windows. When an item joins
+them, its pairs are counted from the stored scans of those weeks, which keeps every support exact.
+
+A batch adds what its scans bring to their receipts, and sums the counts anew for just the windows
+that it changes.
 """
 
 from collections.abc import Collection
@@ -14,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.execution.joins import distinct_keys, lookup, rows_of_keys
-from cobasket.execution.lineage import save
+from cobasket.execution.lineage import Saved, save, save_as_table
 from cobasket.mining.baskets import Baskets
 from cobasket.mining.coding import totals
 from cobasket.mining.support import MinSupport
@@ -27,9 +31,10 @@ _MONDAY = "date_from_unix_date(int(7 * first_week - 3))"
 
 _SPAN, _PAIR = ["first_window", "last_window"], ["item_a", "item_b"]
 
-# In both tables of pairs, the row without items counts the baskets.
+# In the counts and the pairs, the row without items counts the baskets. A single item is `item_a`.
 _ROW_SCHEMA = "week long, basket_id long, item string"
 _COUNT_SCHEMA = "first_window long, last_window long, item_a string, item_b string, support long"
+_TRACKED_SCHEMA = "first_week long, item string"
 _PAIR_SCHEMA = "first_week long, item_a string, item_b string, support long, n_baskets long"
 
 
@@ -41,65 +46,105 @@ class WindowPairs(BatchJob):
         self.support = support
         self.n_weeks = n_weeks
         self._rows = VersionedTable(spark, f"{self.folder}/basket_rows", _ROW_SCHEMA)
+        self._item_counts = VersionedTable(spark, f"{self.folder}/item_counts", _COUNT_SCHEMA)
+        self._tracked = VersionedTable(spark, f"{self.folder}/tracked", _TRACKED_SCHEMA)
         self._counts = VersionedTable(spark, f"{self.folder}/counts", _COUNT_SCHEMA)
         self._pairs = VersionedTable(spark, f"{self.folder}/pairs", _PAIR_SCHEMA)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Correct the windows that the scans fall in, however old, and leave the others alone."""
+        if not self._item_counts.versions() and self._counts.versions():
+            raise ValueError(f"{self.folder} holds no item counts; start in a new folder")
         weekly = Baskets.of(batch.withColumn("week", F.expr(_WEEK)), "receipt_id", "sku", ["week"])
         self._rows.write(weekly.rows.sortWithinPartitions("basket_id"), batch_id)
-        gains = save(self._gains(batch_id))
-        if not gains.n_rows:
+        arrived, history = self._rows.version(batch_id), self._rows.accumulated(before=batch_id)
+        keys = distinct_keys(arrived, "basket_id")
+        baskets = save_as_table(self._baskets(_flagged(arrived, rows_of_keys(history, keys)))).frame
+        items = baskets.selectExpr(*_SPAN, "explode(added) AS item_a", "string(NULL) AS item_b")
+        if not (windows := self._add(self._item_counts, items, baskets, batch_id)):
             return
-        spans = gains.frame.select(*_SPAN).distinct().collect()
-        stored = self._counts.newest_parts({last for _, last in spans}, before=batch_id)
-        counts = totals(stored.unionByName(gains.frame), [*_SPAN, *_PAIR], ["support"])
-        self._counts.write(counts.hint("rebalance", "last_window"), batch_id, F.col("last_window"))
-        windows = {window for first, last in spans for window in range(first, last + 1)}
-        frequent = self._frequent(windows).hint("rebalance", "first_week")
-        self._pairs.write(frequent, batch_id, F.col("first_week"))
+        tracked = self._track(windows, batch_id)
+        if tracked.metrics["n_new"] and self._rows.versions(before=batch_id):
+            untouched = lookup(self._with_new_items(history, tracked), keys, "basket_id", "anti")
+            baskets = baskets.unionByName(self._baskets(untouched.selectExpr("*", "false is_new")))
+        pairs = _uncounted_pairs(baskets, tracked)
+        if windows := self._add(self._counts, pairs, baskets, batch_id):
+            frequent = self._frequent(self._counts, windows).hint("rebalance", "first_week")
+            self._pairs.write(frequent, batch_id, F.col("first_week"))
 
     def pairs(self) -> DataFrame:
         """Per ``window_start``: ``item_a``, ``item_b``, their ``support`` and ``n_baskets``."""
         pairs = self._pairs.newest_parts().where("item_a IS NOT NULL")
         return pairs.selectExpr(f"{_MONDAY} AS window_start", "*").drop("first_week")
 
-    def _gains(self, batch_id: int) -> DataFrame:
-        """Per span, the baskets that are new and the pairs that baskets did not hold before."""
-        basket = [*_SPAN, "basket_id"]
-        members = save(self._members(batch_id))
-        others = members.selectExpr(*basket, "item AS other", "is_new AS other_is_new")
-        pairs = (
-            lookup(members.frame.where("is_new"), others, basket)
-            .where("NOT other_is_new OR item < other")
-            .selectExpr(*_SPAN, "least(item, other) item_a", "greatest(item, other) item_b")
+    def _baskets(self, rows: DataFrame) -> DataFrame:
+        """Per receipt and span, the items that it ``held`` and those that new rows ``added``."""
+        ahead = self.n_weeks - 1
+        scans = "collect_set(struct(week, item, if(is_new, NULL, item) AS old_item)) AS scans"
+        whole = f"array(struct(week - {ahead} AS first_window, week AS last_window, scans))"
+        windows = f"flatten(transform(array_distinct(scans.week), w -> sequence(w - {ahead}, w)))"
+        single = f"""transform(array_distinct({windows}), w -> struct(w first_window, w last_window,
+            filter(scans, scan -> scan.week >= w AND scan.week <= w + {ahead}) AS scans))"""
+        return (
+            rows.groupBy("basket_id")
+            .agg(*map(F.expr, (scans, "min(week) AS week", "min(week) < max(week) AS straddles")))
+            .selectExpr(f"inline(if(straddles, {single}, {whole}))")
+            .selectExpr(
+                *_SPAN,
+                "array_intersect(scans.item, scans.old_item) AS held",
+                "array_except(scans.item, scans.old_item) AS added",
+            )
         )
-        baskets = members.frame.groupBy(*basket).agg(F.every("is_new").alias("is_new"))
-        both = pairs.unionByName(baskets.where("is_new").select(*_SPAN), allowMissingColumns=True)
-        return both.groupBy(*_SPAN, *_PAIR).agg(F.count("*").alias("support"))
 
-    def _members(self, batch_id: int) -> DataFrame:
-        """Per span, the items of the batch's receipts, and whether each ``is_new`` there."""
-        arrived = self._rows.version(batch_id)
-        keys = distinct_keys(arrived, "basket_id")
-        earlier = rows_of_keys(self._rows.accumulated(before=batch_id), keys)
-        new, old = arrived.selectExpr("*", "true is_new"), earlier.selectExpr("*", "false is_new")
-        rows = save(new.unionByName(old))
-        weeks = rows.frame.groupBy("basket_id").agg(F.expr("min(week) < max(week) AS straddles"))
-        first = f"week - {self.n_weeks - 1}"
-        whole = f"array(struct({first} AS first_window, week AS last_window))"
-        single = f"transform(sequence({first}, week), w -> struct(w first_window, w last_window))"
-        return (
-            lookup(rows.frame, rows.reduced_to(weeks.where("straddles")), "basket_id", "left")
-            .selectExpr("*", f"inline(if(straddles, {single}, {whole}))")
-            .groupBy(*_SPAN, "basket_id", "item")
-            .agg(F.every("is_new").alias("is_new"))
+    def _add(
+        self, table: VersionedTable, gained: DataFrame, baskets: DataFrame, batch_id: int
+    ) -> set[int]:
+        """Count the ``gained`` rows and the new baskets into a table; tell the changed windows."""
+        opened = baskets.where("size(held) = 0").select(*_SPAN)
+        both = gained.unionByName(opened, allowMissingColumns=True)
+        gains = save(
+            both.groupBy(*_SPAN, *_PAIR).agg(F.count("*").alias("support")),
+            spans="collect_set(struct(first_window, last_window))",
+        )
+        if spans := gains.metrics["spans"]:
+            stored = table.newest_parts({last for _, last in spans}, before=batch_id)
+            counts = totals(stored.unionByName(gains.frame), [*_SPAN, *_PAIR], ["support"])
+            table.write(counts.hint("rebalance", "last_window"), batch_id, F.col("last_window"))
+        return {window for first, last in spans for window in range(first, last + 1)}
+
+    def _track(self, windows: Collection[int], batch_id: int) -> Saved:
+        """The tracked items of the spans around ``windows``, and whether each ``is_new`` there."""
+        ahead = self.n_weeks - 1
+        is_near = F.col("first_week").between(min(windows) - ahead, max(windows) + ahead)
+        known = self._tracked.accumulated(before=batch_id).where(is_near)
+        frequent = self._frequent(self._item_counts, windows).where("item_a IS NOT NULL")
+        risen = frequent.selectExpr("first_week", "item_a AS item").subtract(known)
+        self._tracked.write(risen, batch_id)
+        whole = f"""transform(sequence(first_week, first_week + {ahead}),
+            week -> struct(week - {ahead} AS first_window, week AS last_window))"""
+        single = "struct(first_week AS first_window, first_week AS last_window)"
+        return save(
+            _flagged(self._tracked.version(batch_id), known)
+            .selectExpr("*", f"inline(array_append({whole}, {single}))")
+            .groupBy(*_SPAN, "item")
+            .agg(F.every("is_new").alias("is_new")),
+            n_new="count_if(is_new)",
+            new_from="min(if(is_new, last_window, NULL))",
+            new_until=f"max(if(is_new, first_window + {ahead}, NULL))",
         )
 
-    def _frequent(self, windows: Collection[int]) -> DataFrame:
+    def _with_new_items(self, history: DataFrame, tracked: Saved) -> DataFrame:
+        """All stored rows of the receipts that hold a newly tracked item in a week of its span."""
+        weeks = f"explode(sequence(last_window, first_window + {self.n_weeks - 1})) AS week"
+        wanted = tracked.frame.where("is_new").selectExpr(weeks, "item").distinct()
+        in_range = F.col("week").between(tracked.metrics["new_from"], tracked.metrics["new_until"])
+        holders = lookup(history.where(in_range), wanted, ["week", "item"], "semi")
+        return rows_of_keys(history, distinct_keys(holders, "basket_id"))
+
+    def _frequent(self, table: VersionedTable, windows: Collection[int]) -> DataFrame:
         ends = {window + ahead for window in windows for ahead in range(self.n_weeks)}
         counts = (
-            self._counts.newest_parts(ends)
+            table.newest_parts(ends)
             .withColumn("first_week", F.explode(F.sequence(*_SPAN)))
             .where(F.col("first_week").isin(*windows))
         )
@@ -108,3 +153,17 @@ class WindowPairs(BatchJob):
         is_frequent = F.col("support") >= self.support.column("n_baskets")
         sized = lookup(sums, sizes.toDF("first_week", "n_baskets"), "first_week")
         return sized.where(is_frequent | F.isnull("item_a"))
+
+
+def _flagged(new: DataFrame, old: DataFrame) -> DataFrame:
+    return new.selectExpr("*", "true is_new").unionByName(old.selectExpr("*", "false is_new"))
+
+
+def _uncounted_pairs(baskets: DataFrame, tracked: Saved) -> DataFrame:
+    """Each basket's pairs of tracked items, of which one is new to it or newly tracked."""
+    rows = baskets.selectExpr(*_SPAN, "size(held) AS n_held", "concat(held, added) AS items")
+    for item in _PAIR:
+        members = rows.selectExpr("*", f"posexplode(items) AS ({item}_place, {item})")
+        rows = lookup(members, tracked.renamed(*_SPAN, item, f"{item}_is_new"), [*_SPAN, item])
+    is_new = "item_a_is_new OR item_b_is_new OR greatest(item_a_place, item_b_place) >= n_held"
+    return rows.where("item_a < item_b").where(is_new).select(*_SPAN, *_PAIR)

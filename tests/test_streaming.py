@@ -149,6 +149,31 @@ def test_windows_are_corrected_for_late_scans(replay):
     assert_rows(job.pairs(), expected)
 
 
+def test_an_items_pairs_are_counted_only_once_it_is_frequent_and_then_in_full(spark, tmp_path):
+    job, scans = WindowPairs(spark, str(tmp_path), MinSupport(4), n_weeks=2), []
+
+    def deliver(batch_id: int, receipts: list[tuple[int, int, str]]) -> None:
+        rows = [(n, sku, MONDAY + timedelta(weeks=w)) for n, w, skus in receipts for sku in skus]
+        schema = "receipt_id long, sku string, scanned_at timestamp_ntz"
+        job.absorb(spark.createDataFrame(rows, schema), batch_id)
+        scans.extend(rows)
+
+    deliver(0, [(1, 0, "abcxyz"), (2, 0, "ab"), (2, 1, "c"), (3, 1, "abc"), (4, 0, "ab")])
+    counted = spark.read.parquet(f"{tmp_path}/counts", recursiveFileLookup=True)
+    assert set(rows_of(counted, "item_a", "item_b")) == {(None, None), ("a", "b")}
+
+    deliver(1, [(4, 0, "c"), (3, 1, "c"), (5, 2, "ac"), (6, 2, "ac")])
+    deliver(2, [(7, 2, "ac"), (8, 1, "bc")])
+    expected = []
+    for week in range(-1, 3):
+        start, end = MONDAY + timedelta(weeks=week), MONDAY + timedelta(weeks=week + 2)
+        pairs = [scan[:2] for scan in scans if start <= scan[2] < end]
+        found, n_baskets = frequent(pairs, 4), len(contents(pairs))
+        expected += [(start.date(), *s, n, n_baskets) for s, n in found.items() if len(s) == 2]
+    assert len(expected) == 4
+    assert_rows(job.pairs(), expected)
+
+
 @pytest.mark.parametrize("make_job", [partial(WindowPairs, n_weeks=2), RunningItemsets])
 def test_a_late_scan_reads_no_more_after_a_longer_history(spark, tmp_path, make_job):
     def scans(first: int, stop: int, skus: str):
