@@ -14,6 +14,7 @@ Either way only combinations that occur are counted, and no task holds more than
 """
 
 import logging
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -28,7 +29,7 @@ from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import Saved, save, save_as_table, tasks_for
 from cobasket.execution.settings import PREFIX_CODES
 from cobasket.functions.planning import computed_once
-from cobasket.mining import in_task
+from cobasket.mining import in_task, packing
 from cobasket.mining.coding import WORK, CodedBaskets, branches, totals
 from cobasket.mining.long_baskets import LongBaskets
 
@@ -36,10 +37,17 @@ _log = logging.getLogger(__name__)
 
 # Executors then need not have this package installed.
 cloudpickle.register_pickle_by_value(in_task)
+cloudpickle.register_pickle_by_value(packing)
 
 # Copying a code into a branch costs about this part of what making a row costs.
 _ROWS_PER_CODE = 1 / 16
 
+# A task unpacks about this many codes at a time.
+_CODES_PER_SHARE = 8_000_000
+
+# With more shares than this, each block would be too small to gain from compression.
+_MOST_SHARES = 8192
+
 # NumPy cannot test a Spark condition, so a search that needs one goes level by level until the
 # subsets left are few, either outright or next to the pairs that one more level would count.
 _FEW_SUBSETS = 50_000_000
@@ -150,14 +158,23 @@ class _Search:
 
     def _finished_in_tasks(self, rows: DataFrame, n_codes: float) -> DataFrame:
         key, numbers = _prefix_columns(rows), ["min_support", *self.coded.measures]
-        grouped = (
-            rows.repartition(tasks_for(rows.sparkSession, n_codes), *key)
-            .sortWithinPartitions(*key)
-            .withColumn("prefix", _prefix(rows))
-            .selectExpr("prefix", "codes", *(f"bigint(`{name}`) AS `{name}`" for name in numbers))
-        )
+        bigints = [F.expr(f"bigint(`{name}`) AS `{name}`") for name in numbers]
+        columns = [_prefix(rows).alias("prefix"), "codes", *bigints]
+        schema = rows.select("codes", *bigints).schema
         finish = partial(in_task.finish, measures=self.coded.measures, max_size=self.max_size)
-        return grouped.mapInArrow(finish, grouped.drop("prefix").schema)
+        n_tasks = tasks_for(rows.sparkSession, n_codes)
+        n_shares = n_tasks * math.ceil(n_codes / n_tasks / _CODES_PER_SHARE)
+        if not 1 < n_shares <= _MOST_SHARES:
+            grouped = rows.repartition(n_tasks, *key).sortWithinPartitions(*key)
+            return grouped.select(*columns).mapInArrow(finish, schema)
+        pack, unpack = (partial(step, numbers=numbers) for step in (packing.pack, packing.unpack))
+        return (
+            rows.select(F.pmod(F.xxhash64(*key), F.lit(n_shares)).alias("share"), *columns)
+            .mapInArrow(pack, packing.BLOCK_SCHEMA)
+            .repartitionById(n_tasks, F.expr(f"int(share % {n_tasks})"))
+            .sortWithinPartitions("share")
+            .mapInArrow(lambda blocks: finish(unpack(blocks)), schema)
+        )
 
     def _counted_in_place(self, rows: DataFrame) -> DataFrame:
         """The frequent sets of a prefix and one ``partner``. Only partial counts are shuffled."""

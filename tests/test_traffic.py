@@ -1,11 +1,38 @@
 """Jobs move, store and hold no more than they need. All rows are made up."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import pytest
 
-from cobasket import MinSupport, frequent_itemsets, frequent_pairs
-from cobasket.mining import in_task
+from cobasket import Baskets, MinSupport, frequent_itemsets, frequent_pairs
+from cobasket.execution import settings
+from cobasket.mining import in_task, packing, search
+from cobasket.mining.frequent import encode_frequent
 from tests.conftest import NO_BROADCASTS
-from tests.helpers import baskets_from, random_pairs
+from tests.helpers import baskets_from, frequent, random_pairs, supports_of
+
+
+@contextmanager
+def stages_of(spark) -> Iterator[list]:
+    """A list that afterwards holds Spark's figures for the stages run in this block."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages += map(store.lastStageAttempt, {number for job in jobs for number in job.stageIds})
+
+
+def wide_baskets(spark) -> Baskets:
+    """2,000 baskets of 60 rows each, scattered over 20,000 items."""
+    rows = spark.range(120_000).selectExpr("id div 60 AS key", "pmod(hash(id), 20000) AS item")
+    return Baskets.of(rows, "key", "item")
 
 
 @pytest.fixture
@@ -29,3 +56,22 @@ def test_too_many_items_to_broadcast_do_not_repeat_the_search(spark, configure,
     configure(NO_BROADCASTS)
     assert sorted(mine(baskets, MinSupport(3)).collect()) == expected
     assert searched.value - once == once > 0
+
+
+def test_the_search_shuffles_few_bytes_for_each_pair(spark, configure):
+    configure({settings.ROWS_PER_TASK.key: 100_000, "spark.sql.shuffle.partitions": 32})
+    coded = encode_frequent(wide_baskets(spark), MinSupport(4))
+    with stages_of(spark) as stages:
+        search.search(coded, min_size=2).collect()
+    n_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+    assert 0 < n_bytes < 2.5 * coded.short.metrics["n_pairs"]
+
+
+def test_packed_branches_match_brute_force(spark, configure, long_baskets, monkeypatch):
+    configure({settings.ROWS_PER_TASK.key: 60, "spark.sql.execution.arrow.maxRecordsPerBatch": 5})
+    monkeypatch.setattr(search, "_CODES_PER_SHARE", 20)
+    monkeypatch.setattr(packing, "_GATHERED_BYTES", 600)
+    monkeypatch.setattr(packing, "_ROWS_PER_BATCH", 3)
+    pairs = random_pairs(seed=1, n_long=4)
+    found = frequent_itemsets(baskets_from(spark, pairs), MinSupport(3))
+    assert supports_of(found) == frequent(pairs, 3)
