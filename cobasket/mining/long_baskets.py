@@ -49,20 +49,21 @@ class LongBaskets:
         search treats long baskets like all others.
         """
         return (
-            self._probe(self._candidates(short_pairs))
+            self._probe(save(self._candidates(short_pairs)).frame)
             .groupBy(*self._key, "min_support", "head", *self._measures)
             .agg(F.expr("sort_array(collect_list(partner)) AS codes"), F.expr("count(*) n_later"))
             .drop(*self._key)
         )
 
-    def _with_reach(self, rows: DataFrame, code: str) -> DataFrame:
+    def _with_reach(self, rows: DataFrame, code: str, costly: bool = False) -> DataFrame:
         reach = self._reach.selectExpr(f"code AS {code}", f"n_long AS n_with_{code}")
-        return lookup(rows, reach, code, "left").fillna({f"n_with_{code}": 0})
+        return lookup(rows, reach, code, "left", costly=costly).fillna({f"n_with_{code}": 0})
 
     def _candidates(self, short_pairs: DataFrame) -> DataFrame:
         """The pairs that may be frequent, given that ``n_long`` long baskets at most hold them."""
         pairs = short_pairs.selectExpr("*", "codes[0] AS head", "codes[1] AS partner")
-        pairs = self._with_reach(self._with_reach(pairs, "head"), "partner").select(
+        pairs = self._with_reach(pairs, "head", costly=True)
+        pairs = self._with_reach(pairs, "partner", costly=True).select(
             F.expr("min_support + n_with_head AS min_support"),
             F.expr("least(n_with_head, n_with_partner) AS n_long"),
             "head",

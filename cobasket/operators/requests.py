@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
-from cobasket.execution.lineage import save
+from cobasket.execution.lineage import Saved, save
 from cobasket.mining.baskets import Baskets
 from cobasket.mining.frequent import frequent_itemsets
 
@@ -55,13 +55,7 @@ def run_requests(requests: DataFrame, pairs: Baskets) -> RequestResults:
     lowest = F.min("min_support").alias("min_support")
     variants = checked.reduced_to(valid.groupBy(*_VARIANT).agg(lowest))
 
-    both_cases = "stack(2, 1, basket_id, item, 2, item, basket_id) AS (case_no, basket_id, item)"
-    oriented = pairs.rows.selectExpr(both_cases)
-    row_counts = oriented.groupBy("case_no", "basket_id").count()
-    keys = lookup(row_counts, variants, "case_no").where("count > row_filter")
-    keys = keys.select(*_VARIANT, "basket_id")
-    baskets = Baskets(lookup(oriented, keys, ["case_no", "basket_id"], reused=True), _VARIANT)
-
+    baskets = _baskets_of(variants, pairs)
     mined = lookup(frequent_itemsets(baskets, variants), checked.reduced_to(valid), _VARIANT)
     wanted = mined.where("support >= min_support")
     itemsets = save(wanted.select("request_id", "itemset", "size", "support")).frame
@@ -79,3 +73,14 @@ def run_requests(requests: DataFrame, pairs: Baskets) -> RequestResults:
         )
     )
     return RequestResults(itemsets, summary)
+
+
+def _baskets_of(variants: Saved, pairs: Baskets) -> Baskets:
+    """Each variant's baskets. Only those with a filter, all of case 1, need their rows counted."""
+    both_cases = "stack(2, 1, basket_id, item, 2, item, basket_id) AS (case_no, basket_id, item)"
+    oriented, variants = pairs.rows.selectExpr(both_cases), variants.select(*_VARIANT)
+    whole = lookup(oriented, variants.where("row_filter = 0"), "case_no")
+    given, key = oriented.where("case_no = 1"), ["case_no", "basket_id"]
+    counts = lookup(given.groupBy(*key).count(), variants.where("row_filter > 0"), "case_no")
+    filtered = lookup(given, counts.where("count > row_filter").drop("count"), key, reused=True)
+    return Baskets(whole.unionByName(filtered), _VARIANT)

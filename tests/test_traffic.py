@@ -10,6 +10,7 @@ from cobasket import Baskets, MinSupport, frequent_itemsets, frequent_pairs
 from cobasket.execution import settings
 from cobasket.mining import in_task, packing, search
 from cobasket.mining.frequent import encode_frequent
+from cobasket.operators import requests
 from tests.conftest import NO_BROADCASTS
 from tests.helpers import baskets_from, frequent, random_pairs, supports_of
 
@@ -75,3 +76,18 @@ def test_packed_branches_match_brute_force(spark, configure, long_baskets, monke
     pairs = random_pairs(seed=1, n_long=4)
     found = frequent_itemsets(baskets_from(spark, pairs), MinSupport(3))
     assert supports_of(found) == frequent(pairs, 3)
+
+
+def test_requests_with_long_baskets_do_not_repeat_the_search(
+    spark, configure, long_baskets, searched
+):
+    configure({settings.PREFIX_CODES.key: 1_000_000})
+    pairs = [(str(key), f"{key // 2}{side}") for key in range(12) for side in "ab"]
+    pairs += [("guest", item) for _, item in pairs]
+    baskets = Baskets(spark.createDataFrame(pairs, ["basket_id", "item"]))
+    schema = "request_id long, case_no string, min_support string, row_filter string"
+    table = spark.createDataFrame([(1, "1", "3", None)], schema)
+    configure(NO_BROADCASTS)
+    assert requests.run_requests(table, baskets).summary.collect() == [(1, "done", 13, 18, 2)]
+    # Six different short baskets propose a pair each, and are then searched with the guest's six.
+    assert searched.value == 6 + (6 + 6)
