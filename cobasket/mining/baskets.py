@@ -1,5 +1,6 @@
 """Baskets: the distinct items seen under each key."""
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -23,6 +24,11 @@ _RESERVED = set(
 )
 
 
+def lowest_code(n_rows: int) -> int:
+    """A number that the code of every item with more than ``n_rows`` rows reaches."""
+    return math.floor(2 * math.log2(max(n_rows, 1))) << 56
+
+
 class Baskets:
     """Baskets held as ``(basket_id, item)`` rows, without nulls but possibly with repeats.
 

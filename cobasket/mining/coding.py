@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cobasket.execution.joins import lookup
 from cobasket.execution.lineage import Saved, save
+from cobasket.execution.settings import BROADCAST_BYTES
 from cobasket.mining.baskets import Baskets
 
 _log = logging.getLogger(__name__)
@@ -22,6 +23,7 @@ WORK = {
     "n_codes": "coalesce(sum(size(codes)), 0)",
     "n_pairs": "coalesce(sum(0.5D * size(codes) * (size(codes) - 1)), 0)",
     "n_subsets": "coalesce(sum(pow(2, size(codes))), 0)",
+    "longest": "coalesce(max(size(codes)), 0)",
 }
 
 
@@ -133,7 +135,11 @@ def encode(
         long = save(lookup(members, totals(long_rows, key, [weight]), key) if weight else members)
         rows = lookup(rows, long_keys, baskets.key, "anti")
         _log.info("left %d items of long baskets as rows", long.n_rows)
-    short = save(lookup(rows, codes, item_key).groupBy(*key).agg(*map(F.expr, per_basket)), **WORK)
+    coded = lookup(rows, codes, item_key)
+    if saved.n_bytes > BROADCAST_BYTES.get(rows.sparkSession):
+        # A shuffled join scatters each basket, and partial baskets of one item outweigh the rows.
+        coded = coded.repartition(*baskets.key)
+    short = save(coded.groupBy(*key).agg(*map(F.expr, per_basket)), **WORK)
     _log.info("packed %d baskets over %d items", short.n_rows, saved.n_rows)
     return CodedBaskets(saved, short, long, baskets.key, ["support", *filter(None, [weight])])
 

@@ -30,6 +30,7 @@ from cobasket.execution.lineage import Saved, save, save_as_table, tasks_for
 from cobasket.execution.settings import PREFIX_CODES
 from cobasket.functions.planning import computed_once
 from cobasket.mining import in_task, packing
+from cobasket.mining.baskets import lowest_code
 from cobasket.mining.coding import WORK, CodedBaskets, branches, totals
 from cobasket.mining.long_baskets import LongBaskets
 
@@ -80,13 +81,14 @@ class _Frontier:
     n_codes: float  # in all branches together
     most_per_prefix: int  # codes that any one prefix can have
     n_subsets: float  # sets that a search without any pruning would count
+    longest: int  # codes that any one branch can have
 
     @classmethod
     def of(cls, saved: Saved) -> Self:
         """Split rows, saved with their ``WORK``, at each of their codes."""
         work = saved.metrics
         rows = branches(saved.spread_for(work["n_pairs"] * _ROWS_PER_CODE))
-        return cls(rows, work["n_pairs"], work["n_codes"], work["n_subsets"])
+        return cls(rows, work["n_pairs"], work["n_codes"], work["n_subsets"], work["longest"])
 
     def plus(self, more: Saved) -> Self:
         """Add further branches, saved with their ``WORK``."""
@@ -95,6 +97,7 @@ class _Frontier:
             self.n_codes + more.metrics["n_codes"],
             self.most_per_prefix + more.metrics["n_codes"],
             self.n_subsets + more.metrics["n_subsets"],
+            max(self.longest, more.metrics["longest"]),
         )
 
 
@@ -145,15 +148,16 @@ class _Search:
             return None, rows
         if frontier.most_per_prefix <= limit:
             return rows, None
+        # A prefix has no more branches than its head has rows, so a rare head needs no measuring.
+        popular = rows.where(F.col("head") >= lowest_code(limit // frontier.longest))
         sizes = save(
-            rows.groupBy(*key).agg(F.expr(f"sum(n_later) > {limit} AS is_large")),
-            n_large="count_if(is_large)",
+            totals(popular, key, ["n_later"]).where(f"n_later > {limit}"), n_codes="sum(n_later)"
         )
-        if sizes.metrics["n_large"] == 0:
+        if not sizes.n_rows:
             return rows, None
-        if sizes.metrics["n_large"] == sizes.n_rows:
+        if sizes.metrics["n_codes"] >= frontier.n_codes:
             return None, rows
-        large = sizes.where("is_large").select(*key)
+        large = sizes.select(*key)
         return lookup(rows, large, key, "anti"), lookup(rows, large, key, "semi")
 
     def _finished_in_tasks(self, rows: DataFrame, n_codes: float) -> DataFrame:

@@ -91,3 +91,11 @@ def test_requests_with_long_baskets_do_not_repeat_the_search(
     assert requests.run_requests(table, baskets).summary.collect() == [(1, "done", 13, 18, 2)]
     # Six different short baskets propose a pair each, and are then searched with the guest's six.
     assert searched.value == 6 + (6 + 6)
+
+
+def test_the_prefixes_of_rare_items_are_not_measured(spark, configure):
+    configure({settings.PREFIX_CODES.key: 10_000})
+    coded = encode_frequent(wide_baskets(spark).with_more_rows_than(50), MinSupport(3))
+    with stages_of(spark) as stages:
+        search.search(coded, min_size=2)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) <= coded.short.n_rows
