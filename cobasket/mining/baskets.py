@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +41,7 @@ class Baskets:
         self.rows = rows
         self.by = list(by)
         self.key = [*by, "basket_id"]
+        self._censuses: dict[int, Saved] = {}
 
     @classmethod
     def of(
@@ -120,9 +120,13 @@ class Baskets:
         scaled = self.counts().withColumn("min_support", support.column("n_baskets"))
         return self._census.reduced_to(scaled)
 
-    def item_codes(self) -> Saved:
-        """One row per group and item: its ``n_rows`` and a ``code`` that sorts rare items first."""
-        return self._census.where("item IS NOT NULL").select(*self.by, "item", "n_rows", "code")
+    def item_codes(self, min_rows: int = 1) -> Saved:
+        """One row per group and item: its ``n_rows`` and a ``code`` that sorts rare items first.
+
+        Items with fewer than ``min_rows`` rows are left out. Each such limit has its own codes.
+        """
+        items = self._census_from(min_rows).where("item IS NOT NULL")
+        return items.select(*self.by, "item", "n_rows", "code")
 
     def long_keys(self, n_items: int) -> Saved | None:
         """The keys with too many rows to gather in one array, or None if that would do no harm.
@@ -154,11 +158,21 @@ class Baskets:
             F.sum("n_rows").alias("n_rows"),
         )
 
-    @cached_property
+    @property
     def _census(self) -> Saved:
-        """Rows per item, baskets per group and the long keys, in one table."""
+        """Any census, for what they all say about the baskets."""
+        return self._census_from(max(self._censuses, default=1))
+
+    def _census_from(self, min_rows: int) -> Saved:
+        if min_rows not in self._censuses:
+            self._censuses[min_rows] = self._take_census(min_rows)
+        return self._censuses[min_rows]
+
+    def _take_census(self, min_rows: int) -> Saved:
+        """Rows per item from ``min_rows`` up, baskets per group and the long keys, in one table."""
         limit = LONG_BASKET_ROWS.get(self.rows.sparkSession)
         items = self.rows.groupBy(*self.by, "item").agg(F.expr("count(*) AS n_rows"))
+        items = items.where(F.col("n_rows") >= min_rows)
         keys = (
             self.rows.groupBy(*self.key)
             .count()

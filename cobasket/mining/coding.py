@@ -135,7 +135,7 @@ def encode(
         long = save(lookup(members, totals(long_rows, key, [weight]), key) if weight else members)
         rows = lookup(rows, long_keys, baskets.key, "anti")
         _log.info("left %d items of long baskets as rows", long.n_rows)
-    coded = lookup(rows, codes, item_key)
+    coded = lookup(rows, codes, item_key, selective=bool(baskets.by))
     if saved.n_bytes > BROADCAST_BYTES.get(rows.sparkSession):
         # A shuffled join scatters each basket, and partial baskets of one item outweigh the rows.
         coded = coded.repartition(*baskets.key)

@@ -71,7 +71,10 @@ def encode_frequent(
     detail: str | None = None,
 ) -> CodedBaskets:
     """Encode the baskets without the items that have too few rows to be frequent."""
-    vocabulary = _items_with_thresholds(baskets, support).frame.where("n_rows >= min_support")
+    # Many small groups have nearly as many items as rows, most of them below any group's threshold.
+    min_rows = support.count if baskets.by and isinstance(support, MinSupport) else 1
+    counted = _items_with_thresholds(baskets, support, min_rows)
+    vocabulary = counted.frame.where("n_rows >= min_support")
     if items is not None:
         vocabulary = vocabulary.join(items, "item")
     return encode(baskets, vocabulary.drop("n_rows"), weight, detail)
@@ -87,9 +90,11 @@ def encode_across_groups(baskets: Baskets, support: MinSupport) -> CodedBaskets:
     return encode(baskets, lookup(items.frame, wanted, "item", "semi").drop("n_rows"))
 
 
-def _items_with_thresholds(baskets: Baskets, support: MinSupport | Saved) -> Saved:
+def _items_with_thresholds(
+    baskets: Baskets, support: MinSupport | Saved, min_rows: int = 1
+) -> Saved:
     """Each item's code and ``n_rows``, with the ``min_support`` of its group."""
-    items, is_rule = baskets.item_codes(), isinstance(support, MinSupport)
+    items, is_rule = baskets.item_codes(min_rows), isinstance(support, MinSupport)
     if baskets.by:
         table = baskets.thresholds(support) if is_rule else support
         thresholds = table.select(*baskets.by, "min_support")

@@ -43,7 +43,7 @@ def card_habit_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     scans = retail.table(spark, data_dir, "till_scans")
     receipts = Baskets.of(scans, "receipt_id", "sku", by=["card_no"])
     habits = frequent_itemsets(receipts, MinSupport.one_in(4, at_least=3))
-    return flat(lookup(habits, receipts.counts(), "card_no"))
+    return flat(lookup(habits, receipts.counts(), "card_no", costly=True))
 
 
 _CARD_SCANS_SQL = "SELECT card_no, receipt_id, sku FROM till_scans"

@@ -99,3 +99,15 @@ def test_the_prefixes_of_rare_items_are_not_measured(spark, configure):
     with stages_of(spark) as stages:
         search.search(coded, min_size=2)
     assert sum(stage.shuffleWriteRecords() for stage in stages) <= coded.short.n_rows
+
+
+def test_items_that_are_rare_in_their_group_are_shuffled_only_to_be_counted(spark, configure):
+    configure({settings.BROADCAST_BYTES.key: 3000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    n_rows, item = 100_000, "if(id % 250 < 2, id % 250, id) AS item"
+    rows = spark.range(n_rows).selectExpr("id div 1000 AS card", "id div 250 AS key", item)
+    baskets = Baskets.of(rows, "key", "item", by=["card"])
+    with stages_of(spark) as stages:
+        found = frequent_itemsets(baskets, MinSupport.one_in(4, at_least=3)).collect()
+    habits = [["0"], ["0", "1"], ["1"]]
+    assert sorted(found) == [(card, s, len(s), 4) for card in range(100) for s in habits]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.2 * n_rows
