@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from cobasket.execution.settings import ROWS_PER_TASK, unless_set
+from cobasket.execution.settings import HELD_ROWS, ROWS_PER_TASK, unless_set
 
 # Producing fewer rows than this takes less time than starting another task.
 _SMALLEST_USEFUL_TASK = 100_000
@@ -157,6 +157,11 @@ def tasks_for(spark: SparkSession, output_rows: float) -> int:
     return min(wanted, max(_MOST_TASKS_PER_CORE * n_cores, n_shuffle_partitions))
 
 
+def tasks_to_hold(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share ``n_rows`` rows so that none needs more memory as they grow."""
+    return max(tasks_for(spark, n_rows), math.ceil(n_rows / HELD_ROWS.get(spark)))
+
+
 def _observed(
     frame: DataFrame, metrics: dict[str, str], store: Callable[[DataFrame], DataFrame]
 ) -> Saved:

@@ -41,6 +41,9 @@ HOT_KEY_ROWS = Setting("spark.cobasket.hotKeyRows", 1_000_000)
 # Rows that one task should produce when it expands baskets into item combinations.
 ROWS_PER_TASK = Setting("spark.cobasket.rowsPerTask", 4_000_000)
 
+# Rows that one task should hold in memory when it sorts or groups a whole load or batch.
+HELD_ROWS = Setting("spark.cobasket.heldRows", 500_000)
+
 # A key with more rows than this is a long basket, whose items are not gathered for mining.
 LONG_BASKET_ROWS = Setting("spark.cobasket.longBasketRows", 1024)
 

@@ -106,7 +106,7 @@ def ingest_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
     """Load the new files at ``exports`` into the store at ``output``; count each stored pair."""
     store = PairStore(spark, output)
     store.load(exports)
-    return Baskets(store.pairs()).members()
+    return store.pair_counts()
 
 
 def mining_requests_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

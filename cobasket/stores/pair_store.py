@@ -1,9 +1,15 @@
 """Loading CSV exports into a table of pairs, with unreadable lines in a quarantine."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobasket.execution.lineage import tasks_to_hold
 from cobasket.execution.ordering import numbered
+from cobasket.execution.settings import unless_set
+from cobasket.mining.coding import totals
 from cobasket.sources import csv_exports
 from cobasket.stores.versioned import VersionedTable
 
@@ -12,6 +18,9 @@ _SCHEMA = "file_name string, basket_id string, item string, reason string, raw_l
 # New files are loaded this many at a time, which bounds the list of paths given to the reader.
 _FILES_PER_LOAD = 10_000
 
+# With a file open for each destination, a task need not sort its lines before it writes them.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "4")
+
 
 class PairStore:
     """The pairs and the quarantined lines of all files loaded so far.
@@ -36,13 +45,33 @@ class PairStore:
             rows = _routed(csv_exports.classified(lines, header)).unionByName(
                 page.withColumn("destination", F.lit("files")), allowMissingColumns=True
             )
-            self._loads.write(rows, part=F.col("destination"))
+            with unless_set(self._spark, *_OPEN_FILES):
+                self._loads.write(rows, part=F.col("destination"))
         return new.n_rows
 
     def pairs(self) -> DataFrame:
         """Every kept record, repeats included."""
         return self._part("pairs").select("basket_id", "item", "file_name")
 
+    def pair_counts(self) -> DataFrame:
+        """Each distinct pair, with the ``n_rows`` that it stands for.
+
+        Most pairs are rare, so a plain grouping would hold nearly all that a task reads. Repeats
+        are merged batch by batch instead, and added up by as many tasks as the rows call for.
+        """
+        pair = ["basket_id", "item"]
+
+        def merge_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                groups = pa.table(batch).group_by(pair, use_threads=False)
+                counts = groups.aggregate([([], "count_all")])
+                yield from counts.rename_columns([*pair, "n_rows"]).to_batches()
+
+        rows = self.pairs().select(*pair)
+        merged = rows.mapInArrow(merge_repeats, "basket_id string, item string, n_rows long")
+        spread = merged.repartition(tasks_to_hold(self._spark, rows.count()), *pair)
+        return totals(spread, pair, ["n_rows"])
+
     def quarantine(self) -> DataFrame:
         """Every line with a single field or a broken quote."""
         return self._part("quarantine").select("file_name", "reason", "raw_line")

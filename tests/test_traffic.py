@@ -11,6 +11,7 @@ from cobasket.execution import settings
 from cobasket.mining import in_task, packing, search
 from cobasket.mining.frequent import encode_frequent
 from cobasket.operators import requests
+from cobasket.plans.exports import ingest_exports
 from tests.conftest import NO_BROADCASTS
 from tests.helpers import baskets_from, frequent, random_pairs, supports_of
 
@@ -111,3 +112,17 @@ def test_items_that_are_rare_in_their_group_are_shuffled_only_to_be_counted(spar
     habits = [["0"], ["0", "1"], ["1"]]
     assert sorted(found) == [(card, s, len(s), 4) for card in range(100) for s in habits]
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.2 * n_rows
+
+
+def test_a_task_needs_no_more_memory_for_a_larger_export(spark, configure, tmp_path):
+    configure({settings.HELD_ROWS.key: 20_000, "spark.sql.files.minPartitionNum": 1})
+    peaks = []
+    for n_lines in (40_000, 400_000):
+        export = tmp_path / f"{n_lines}.csv"
+        export.write_text("key,item\n" + "".join(f"{n},a\n" for n in range(n_lines)) + "7,a\n")
+        with stages_of(spark) as stages:
+            counts = ingest_exports(spark, str(export), f"{tmp_path}/{n_lines}")
+            repeats = dict(counts.groupBy("n_rows").count().collect())
+        assert repeats == {1: n_lines - 1, 2: 1}
+        peaks.append(max(s.peakExecutionMemory() / max(s.numTasks(), 1) for s in stages))
+    assert peaks[1] <= 1.02 * peaks[0]
