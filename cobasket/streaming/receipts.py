@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cobasket.execution.lineage import save
-from cobasket.functions.itemsets import canonical
+from cobasket.execution.lineage import save_as_table, tasks_to_hold
 from cobasket.sources.retail import SCAN_SCHEMA
 from cobasket.stores.versioned import KeyedTable, VersionedTable
 from cobasket.streaming.runner import BatchJob
@@ -16,6 +16,10 @@ _BASKET_SCHEMA = (
 )
 _REJECTED_SCHEMA = f"{SCAN_SCHEMA}, reason string"
 
+# Scans whose ids differ only in this many low bits are shuffled together. Where ids are serial,
+# that keeps a receipt's scans side by side, so they compress well and are merged where they lie.
+_RUN_BITS = 10
+
 
 class ReceiptAssembly(BatchJob):
     """Merges till scans into a table of receipts, and sets unusable or late scans aside.
@@ -39,16 +43,23 @@ class ReceiptAssembly(BatchJob):
             .when(F.isnull("scanned_at"), "no_scan_time")
             .when(F.col("received_at") - F.col("scanned_at") > F.lit(self.max_delay), "too_late")
         )
-        delivered = batch.withColumn("reason", reason).select(*self._rejected.schema.names)
-        scans = self._first_deliveries(delivered, batch_id)
+        delivered = batch.select(*StructType.fromDDL(SCAN_SCHEMA).names)
+        scans = self._first_deliveries(delivered, batch_id).withColumn("reason", reason)
         self._seen.write(scans, batch_id)
         self._rejected.write(scans.where("reason IS NOT NULL"), batch_id)
 
-        parts = save(_assembled(scans.where("reason IS NULL"))).frame
+        accepted = scans.where("reason IS NULL").selectExpr(
+            "receipt_id", "sku", "1L AS n_scans", "scanned_at AS first_scanned_at"
+        )
+        stored = _as_lines(self._baskets.rows_for(accepted, before=batch_id))
         merged = (
-            parts.unionByName(self._baskets.rows_for(parts, before=batch_id))
+            accepted.unionByName(stored)
             .groupBy("receipt_id")
-            .agg(canonical(F.flatten(F.collect_list("items"))).alias("items"), *_scan_totals())
+            .agg(
+                F.sort_array(F.collect_set("sku")).alias("items"),
+                F.sum("n_scans").alias("n_scans"),
+                F.min("first_scanned_at").alias("first_scanned_at"),
+            )
         )
         self._baskets.upsert(merged, batch_id)
 
@@ -66,17 +77,24 @@ class ReceiptAssembly(BatchJob):
 
     def _first_deliveries(self, delivered: DataFrame, batch_id: int) -> DataFrame:
         """Each scan once, unless an earlier batch had it. Only the ids in range are read."""
-        scans = save(delivered.distinct(), lowest="min(scan_id)", highest="max(scan_id)")
-        in_range = F.col("scan_id").between(scans.metrics["lowest"], scans.metrics["highest"])
-        seen = self._seen.accumulated(before=batch_id).where(in_range)
-        return save(scans.frame.join(seen, "scan_id", "anti")).frame
-
-
-def _assembled(scans: DataFrame) -> DataFrame:
-    counted = scans.selectExpr("receipt_id", "sku", "1L n_scans", "scanned_at first_scanned_at")
-    lines = counted.groupBy("receipt_id", "sku").agg(*_scan_totals())
-    return lines.groupBy("receipt_id").agg(F.collect_list("sku").alias("items"), *_scan_totals())
-
-
-def _scan_totals() -> list[Column]:
-    return [F.sum("n_scans").alias("n_scans"), F.min("first_scanned_at").alias("first_scanned_at")]
+        extent = delivered.selectExpr("count(*)", "min(scan_id)", "max(scan_id)")
+        n_rows, lowest, highest = extent.first()
+        seen = self._seen.accumulated(before=batch_id)
+        seen = seen.where(F.col("scan_id").between(lowest, highest))
+        was_seen = F.max("was_seen").over(Window.partitionBy("run", "scan_id"))
+        return save_as_table(
+            delivered.unionByName(seen.selectExpr("*", "true was_seen"), allowMissingColumns=True)
+            .withColumn("run", F.shiftright("scan_id", _RUN_BITS))
+            .repartition(tasks_to_hold(self.spark, n_rows + seen.count()), "run")
+            .withColumn("was_seen", was_seen)
+            .where("was_seen IS NULL")
+            .distinct()
+            .select(*delivered.columns)
+        ).frame
+
+
+def _as_lines(receipts: DataFrame) -> DataFrame:
+    """One row per receipt and ``sku``, of which the first carries the receipt's ``n_scans``."""
+    return receipts.selectExpr("*", "posexplode(items) AS (place, sku)").selectExpr(
+        "receipt_id", "sku", "if(place = 0, n_scans, 0) AS n_scans", "first_scanned_at"
+    )

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 import pytest
 
@@ -12,6 +13,7 @@ from cobasket.mining import in_task, packing, search
 from cobasket.mining.frequent import encode_frequent
 from cobasket.operators import requests
 from cobasket.plans.exports import ingest_exports
+from cobasket.streaming.receipts import ReceiptAssembly
 from tests.conftest import NO_BROADCASTS
 from tests.helpers import baskets_from, frequent, random_pairs, supports_of
 
@@ -126,3 +128,18 @@ def test_a_task_needs_no_more_memory_for_a_larger_export(spark, configure, tmp_p
         assert repeats == {1: n_lines - 1, 2: 1}
         peaks.append(max(s.peakExecutionMemory() / max(s.numTasks(), 1) for s in stages))
     assert peaks[1] <= 1.02 * peaks[0]
+
+
+def test_a_batch_shuffles_its_scans_once(spark, configure, tmp_path):
+    def scans(first: int, stop: int):
+        times = (f"TIMESTAMP_NTZ '2025-03-03' AS {name}" for name in ("scanned_at", "received_at"))
+        columns = "id AS scan_id", "id div 100 AS receipt_id", "string(id % 90) AS sku"
+        return spark.range(first, stop).selectExpr(*columns, *times)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    job = ReceiptAssembly(spark, str(tmp_path), timedelta(hours=48))
+    job.absorb(scans(0, 150), 0)
+    with stages_of(spark) as stages:
+        job.absorb(scans(120, 20_000), 1)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.2 * 20_000
+    assert job.baskets().selectExpr("size(items)", "n_scans").collect() == [(90, 100)] * 200
