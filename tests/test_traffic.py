@@ -1,9 +1,11 @@
 """Jobs move, store and hold no more than they need. All rows are made up."""
 
-import uuid
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import pytest
 
@@ -19,18 +21,30 @@ from tests.helpers import baskets_from, frequent, random_pairs, supports_of
 
 
 @contextmanager
-def stages_of(spark) -> Iterator[list]:
-    """A list that afterwards holds Spark's figures for the stages run in this block."""
-    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        yield stages
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages += map(store.lastStageAttempt, {number for job in jobs for number in job.stageIds})
+def tasks_of(spark) -> Iterator[list[dict]]:
+    """A list that afterwards holds the metrics of this block's tasks, from an event log."""
+    context, jvm, tasks = spark._jsc.sc(), spark._jvm, []
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), conf
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield tasks
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "log").read_bytes().splitlines())
+        tasks += (event["Task Metrics"] for event in events if "Task Metrics" in event)
+
+
+def shuffled(tasks: list[dict], unit: str) -> int:
+    return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in tasks)
 
 
 def wide_baskets(spark) -> Baskets:
@@ -65,10 +79,9 @@ def test_too_many_items_to_broadcast_do_not_repeat_the_search(spark, configure,
 def test_the_search_shuffles_few_bytes_for_each_pair(spark, configure):
     configure({settings.ROWS_PER_TASK.key: 100_000, "spark.sql.shuffle.partitions": 32})
     coded = encode_frequent(wide_baskets(spark), MinSupport(4))
-    with stages_of(spark) as stages:
+    with tasks_of(spark) as tasks:
         search.search(coded, min_size=2).collect()
-    n_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
-    assert 0 < n_bytes < 2.5 * coded.short.metrics["n_pairs"]
+    assert 0 < shuffled(tasks, "Bytes") < 2.5 * coded.short.metrics["n_pairs"]
 
 
 def test_packed_branches_match_brute_force(spark, configure, long_baskets, monkeypatch):
@@ -99,9 +112,9 @@ def test_requests_with_long_baskets_do_not_repeat_the_search(
 def test_the_prefixes_of_rare_items_are_not_measured(spark, configure):
     configure({settings.PREFIX_CODES.key: 10_000})
     coded = encode_frequent(wide_baskets(spark).with_more_rows_than(50), MinSupport(3))
-    with stages_of(spark) as stages:
+    with tasks_of(spark) as tasks:
         search.search(coded, min_size=2)
-    assert sum(stage.shuffleWriteRecords() for stage in stages) <= coded.short.n_rows
+    assert shuffled(tasks, "Records") <= coded.short.n_rows
 
 
 def test_items_that_are_rare_in_their_group_are_shuffled_only_to_be_counted(spark, configure):
@@ -109,11 +122,11 @@ def test_items_that_are_rare_in_their_group_are_shuffled_only_to_be_counted(spar
     n_rows, item = 100_000, "if(id % 250 < 2, id % 250, id) AS item"
     rows = spark.range(n_rows).selectExpr("id div 1000 AS card", "id div 250 AS key", item)
     baskets = Baskets.of(rows, "key", "item", by=["card"])
-    with stages_of(spark) as stages:
+    with tasks_of(spark) as tasks:
         found = frequent_itemsets(baskets, MinSupport.one_in(4, at_least=3)).collect()
     habits = [["0"], ["0", "1"], ["1"]]
     assert sorted(found) == [(card, s, len(s), 4) for card in range(100) for s in habits]
-    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.2 * n_rows
+    assert shuffled(tasks, "Records") < 1.2 * n_rows
 
 
 def test_a_task_needs_no_more_memory_for_a_larger_export(spark, configure, tmp_path):
@@ -121,12 +134,12 @@ def test_a_task_needs_no_more_memory_for_a_larger_export(spark, configure, tmp_p
     peaks = []
     for n_lines in (40_000, 400_000):
         export = tmp_path / f"{n_lines}.csv"
-        export.write_text("key,item\n" + "".join(f"{n},a\n" for n in range(n_lines)) + "7,a\n")
-        with stages_of(spark) as stages:
+        export.write_text("key,item\n" + "".join(f"{n},a\n" for n in range(1, n_lines)) + "7,a\n")
+        with tasks_of(spark) as tasks:
             counts = ingest_exports(spark, str(export), f"{tmp_path}/{n_lines}")
             repeats = dict(counts.groupBy("n_rows").count().collect())
-        assert repeats == {1: n_lines - 1, 2: 1}
-        peaks.append(max(s.peakExecutionMemory() / max(s.numTasks(), 1) for s in stages))
+        assert repeats == {1: n_lines - 2, 2: 1}
+        peaks.append(max(task["Peak Execution Memory"] for task in tasks))
     assert peaks[1] <= 1.02 * peaks[0]
 
 
@@ -139,7 +152,7 @@ def test_a_batch_shuffles_its_scans_once(spark, configure, tmp_path):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     job = ReceiptAssembly(spark, str(tmp_path), timedelta(hours=48))
     job.absorb(scans(0, 150), 0)
-    with stages_of(spark) as stages:
+    with tasks_of(spark) as tasks:
         job.absorb(scans(120, 20_000), 1)
-    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.2 * 20_000
+    assert shuffled(tasks, "Records") < 1.2 * 20_000
     assert job.baskets().selectExpr("size(items)", "n_scans").collect() == [(90, 100)] * 200
